@@ -1,0 +1,13 @@
+"""Control over how often an expensive column is computed."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column like `withColumn`, but compute it once per row whatever follows.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, once for
+    every mention. It does not push a filter below the generator of its column.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -1,0 +1,72 @@
+"""Numbered subfolders, each of which counts once Spark has finished writing it.
+
+Writing to a fresh subfolder leaves earlier output untouched, and the success marker that Spark
+adds last makes the whole write appear at once. That holds on object stores too.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+VERSION = "version"
+
+
+@dataclass(frozen=True)
+class Versions:
+    """The subfolders `version=1`, `version=2`, ... of `folder`, for one writer at a time."""
+
+    spark: SparkSession
+    folder: str
+
+    def next(self) -> str:
+        """The path for the next write."""
+        return self._path(max(self._numbers(), default=0) + 1)
+
+    def complete(self) -> list[str]:
+        """The paths of all finished writes, oldest first."""
+        return [self._path(number) for number in self._numbers() if self._is_complete(number)]
+
+    def latest(self) -> str | None:
+        """The path of the newest finished write, if there is one."""
+        newest_first = reversed(self._numbers())
+        return next((self._path(n) for n in newest_first if self._is_complete(n)), None)
+
+    def _numbers(self) -> list[int]:
+        return numbered_subfolders(self.spark, self.folder, VERSION)
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{VERSION}={number}"
+
+    def _is_complete(self, number: int) -> bool:
+        return exists(self.spark, f"{self._path(number)}/_SUCCESS")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists, on any file system that Spark can read."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def subfolder_values(spark: SparkSession, folder: str, label: str) -> list[str]:
+    """The values of the subfolders that are named `<label>=<value>`."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = [status.getPath().getName() for status in file_system.listStatus(location)]
+    return [name.removeprefix(f"{label}=") for name in names if name.startswith(f"{label}=")]
+
+
+def numbered_subfolders(spark: SparkSession, folder: str, label: str) -> list[int]:
+    """The numbers of the subfolders that are named `<label>=<number>`, ascending."""
+    return sorted(int(value) for value in subfolder_values(spark, folder, label))
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,59 @@
+"""Rows that micro-batches write, each batch counting once however often it is replayed."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import count, takewhile
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from phraseshelf.sinks.versions import Versions, numbered_subfolders
+
+# After this many batches their rows are folded into one snapshot, which keeps reading cheap.
+BATCHES_PER_SNAPSHOT = 20
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """A folder with the subfolders `batch=<id>` and the snapshots `before=<id>`.
+
+    `fold` condenses rows of `schema` to fewer rows that mean the same. A batch writes only its own
+    rows, so its cost does not grow with what is stored.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    fold: Callable[[DataFrame], DataFrame]
+
+    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Record a batch's rows in place of any earlier attempt, and return them as read back."""
+        first_unfolded, snapshot = self._snapshot()
+        if batch_id - first_unfolded >= BATCHES_PER_SNAPSHOT:
+            earlier = self._batches_from(first_unfolded)[: batch_id - first_unfolded]
+            folded = self.fold(self._read(snapshot + earlier))
+            folded.write.parquet(self._versions("before", batch_id).next())
+        location = self._versions("batch", batch_id).next()
+        rows.write.parquet(location)
+        return self._read([location])
+
+    def rows(self) -> DataFrame:
+        """All recorded rows, not yet folded across the newest batches."""
+        first_unfolded, snapshot = self._snapshot()
+        return self._read(snapshot + self._batches_from(first_unfolded))
+
+    def _snapshot(self) -> tuple[int, list[str]]:
+        for batch_id in reversed(numbered_subfolders(self.spark, self.folder, "before")):
+            if location := self._versions("before", batch_id).latest():
+                return batch_id, [location]
+        return 0, []
+
+    def _batches_from(self, first: int) -> list[str]:
+        locations = (self._versions("batch", batch_id).latest() for batch_id in count(first))
+        return list(takewhile(bool, locations))
+
+    def _read(self, locations: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*locations)
+
+    def _versions(self, label: str, batch_id: int) -> Versions:
+        return Versions(self.spark, f"{self.folder}/{label}={batch_id}")
