@@ -1,4 +1,4 @@
-"""Strict readings of the fields of delimited text.
+"""The fields of delimited text, written and read exactly.
 
 Spark's CSV reader and its casts forgive too much for a load that must tell good lines from bad:
 they trim spaces, accept signs and exponents, and repair stray quotes.
@@ -7,6 +7,8 @@ they trim spaces, accept signs and exponents, and repair stray quotes.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BYTE_ORDER_MARK = "\ufeff"
+
 # A bare field, or a quoted one in which a backslash escapes and two quotes stand for one.
 _CSV_FIELD = r'"(?:[^"\\]++|\\.|"")*+"|[^,"]*+'
 
@@ -26,6 +28,13 @@ def plain_year(text: Column) -> Column:
     return F.when(F.length(text) <= 4, plain_integer(text))
 
 
+def quoted_if_needed(text: Column, separator: str) -> Column:
+    """The text as a field: in quotes, with its own doubled, if a reader could mistake any of it."""
+    quote = F.lit('"')
+    quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    return F.when(text.rlike(rf'["\r\n\Q{separator}\E{BYTE_ORDER_MARK}]'), quoted).otherwise(text)
+
+
 def unquoted(field: Column) -> Column:
     """A field without the quotes that wrap it, if any; doubled quotes inside become one."""
     wrapped = field.startswith('"') & field.endswith('"') & (field != '"')

@@ -28,6 +28,8 @@ INTERVALS = {80: 1.2815516, 95: 1.9599640}
 # Models with a root nearer to the unit circle than this are rejected as unstable.
 MIN_ROOT = 1.01
 FITTING_STEPS = 12
+# The last digits of a sum depend on the shape of the batch, so estimates are cut to this many.
+DECIMALS = 8
 
 _MODEL = {"p": "INT", "d": "INT", "q": "INT"} | dict.fromkeys(
     [*COEFFICIENTS, "constant", "variance", "aicc"], "DOUBLE"
@@ -68,12 +70,13 @@ def _fit_batch(batch: pa.RecordBatch, last_year: int) -> pa.RecordBatch:
         values = np.where(drifting, values - _lagged(values, 1), values) * begun
         d += drifting
     length, has_constant = begun.sum(axis=0), d < 2
-    constant = values.sum(axis=0) / length * has_constant
+    constant = np.where(has_constant, values.sum(axis=0) / length, 0).round(DECIMALS)
     centred = (values - constant) * begun
 
     p, q, coefficients, aicc = _select(centred, length, has_constant)
     shocks = _innovations(centred, coefficients)[0]
-    variance = (shocks**2).sum(axis=0) / np.maximum(length - p - q - has_constant, 1)
+    freedom = np.maximum(length - p - q - has_constant, 1)
+    variance = ((shocks**2).sum(axis=0) / freedom).round(DECIMALS)
     centres = _response(np.pad(shocks, ((0, HORIZON), (0, 0))), coefficients)[-HORIZON:] + constant
     weights = _response(np.eye(HORIZON, 1) * np.ones(len(batch)), coefficients)
     for done in reversed(range(MAX_ORDER)):
@@ -106,7 +109,7 @@ def _select(centred: np.ndarray, length: np.ndarray, has_constant: np.ndarray) -
     deviance = length * (np.log(2 * np.pi * np.maximum(squares, NOISE) / length) + 1)
     aicc = np.where(spare > 0, deviance + 2 * parameters * length / np.maximum(spare, 1), np.inf)
     best, phrases = aicc.argmin(axis=0), np.arange(len(length))
-    return *orders[best].T, coefficients[best, :, phrases].T, aicc[best, phrases]
+    return *orders[best].T, coefficients[best, :, phrases].T, aicc[best, phrases].round(DECIMALS)
 
 
 def _least_squares(centred: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +120,7 @@ def _least_squares(centred: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.
         return best, (centred**2).sum(axis=0)
     step, lowest = np.zeros_like(best), np.full(centred.shape[1], np.inf)
     for _ in range(FITTING_STEPS):
-        trial = best + step
+        trial = (best + step).round(DECIMALS)
         stable = _is_stable(trial[:MAX_ORDER]) & _is_stable(-trial[MAX_ORDER:])
         trial = np.where(stable, trial, best)
         shocks, unsmoothed = _innovations(centred, trial)
@@ -129,8 +132,8 @@ def _least_squares(centred: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.
         gram = np.einsum("itn,jtn->nij", slopes, slopes) + np.sqrt(NOISE) * np.eye(len(free))
         onward = np.linalg.solve(gram, np.einsum("itn,tn->ni", slopes, shocks)[..., None])
         squares = np.einsum("tn,tn->n", shocks, shocks)
-        better = squares < lowest
-        best, lowest = np.where(better, trial, best), np.minimum(squares, lowest)
+        better = squares < lowest - NOISE
+        best, lowest = np.where(better, trial, best), np.where(better, squares, lowest)
         step[free] = np.where(better, onward[..., 0].T, step[free] / 3)
     return best, lowest
 

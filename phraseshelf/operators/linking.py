@@ -8,8 +8,10 @@ The `evidence` of a link, strongest first:
 - 'retitled': the ISBNs agree though the titles do not, as for a translation.
 - 'known_alias': another volume of this title was linked by its ISBN.
 - 'similar_title': the title is one typing error from that of one reader book alone.
+- 'other_edition': several ISBNs have the title, but its words are too rare for that to be chance.
+  The link goes to the lowest of them that the readers know.
 
-A volume stays unlinked as 'shared_title' if its title fits several books, or else as 'unknown'.
+A volume stays unlinked as 'shared_title' if a plain title fits several books, or else as 'unknown'.
 Every step is a lookup in a table with one row per key, so no candidate pairs are formed.
 """
 
@@ -28,6 +30,8 @@ from phraseshelf.scratch import materialize
 MAX_TITLE_DIFFERENCE = 0.3
 # In a title shorter than this, one other letter tends to make another title rather than a typo.
 MIN_TYPO_LENGTH = 8
+# A title is distinctive if, were words combined at random, fewer titles than this would have its.
+MAX_CHANCE_TITLES = 0.3
 # A reader book is named by its ISBN-13, or by this and its title if it has none.
 UNNUMBERED = "title:"
 
@@ -109,9 +113,24 @@ def _title_owners(records: DataFrame, volumes: DataFrame) -> DataFrame:
     def owner(name: str) -> Column:
         return F.when(contested & (F.count(name) > 0), _SEVERAL).otherwise(_only(name))
 
-    return uses.groupBy("key").agg(
-        owner("bearer").alias("by_title"), owner("by_isbn").alias("by_alias")
+    owners = uses.groupBy("key").agg(
+        owner("bearer").alias("by_title"),
+        owner("by_isbn").alias("by_alias"),
+        F.min("bearer").alias("first_bearer"),
     )
+    edition = F.when(F.col("chance_titles") < MAX_CHANCE_TITLES, F.col("first_bearer"))
+    weighed = owners.join(_chance_titles(records), "key", "left")
+    return weighed.select("key", "by_title", "by_alias", edition.alias("by_edition"))
+
+
+def _chance_titles(records: DataFrame) -> DataFrame:
+    """Per reader title, how many titles would have all its words if words came independently."""
+    titles = records.select("key").dropna().distinct()
+    total = titles.count()
+    words = titles.withColumn("word", F.explode(F.array_distinct(F.split("key", " "))))
+    counted = lookup_join(words, words.groupBy("word").count(), "word")
+    chance = total * F.product(F.col("count") / total)
+    return counted.groupBy("key").agg(F.round(chance, 9).alias("chance_titles"))
 
 
 def _similar_titles(volumes: DataFrame, titles: DataFrame) -> DataFrame:
@@ -133,6 +152,7 @@ def _decide(volumes: DataFrame) -> DataFrame:
         F.when(F.isnotnull("by_isbn") & F.col("titles_agree"), link("identifier", "by_isbn"))
         .when(F.col("by_title") != _SEVERAL, link("title", "by_title"))
         .when(F.isnotnull("by_isbn"), link("retitled", "by_isbn"))
+        .when(F.isnotnull("by_edition"), link("other_edition", "by_edition"))
         .when((by_name == _SEVERAL) | other_isbn, link("shared_title", nothing))
         .when(F.isnotnull("by_alias"), link("known_alias", "by_alias"))
         .when(F.isnotnull("by_typo"), link("similar_title", "by_typo"))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phraseshelf.models import arima, baselines, books, curves, neighbors, pooled, smoothing
+from phraseshelf.models import arima, baselines, books, clusters, neighbors, pooled, smoothing
+from phraseshelf.models.curves import decade_curves
 from phraseshelf.operators import corpus
 from phraseshelf.sources.tables import read_table, read_tables
 
@@ -37,12 +38,12 @@ def pooled_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_clusters(spark: SparkSession, data_dir: str, *, count: int = 8) -> DataFrame:
     """Group all phrases into kinds of history, from long faded to newly rising."""
-    return curves.clusters(curves.decade_curves(read_table(spark, data_dir, "bigrams")), count)
+    return clusters.cluster(decade_curves(read_table(spark, data_dir, "bigrams")), count)
 
 
 def approx_trend_neighbors(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """Find for every phrase a few others with nearly the most similar history."""
-    return neighbors.nearest(curves.decade_curves(read_table(spark, data_dir, "bigrams")), count)
+    return neighbors.nearest(decade_curves(read_table(spark, data_dir, "bigrams")), count)
 
 
 def predict_categories(spark: SparkSession, data_dir: str) -> DataFrame:

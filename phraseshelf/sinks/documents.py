@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phraseshelf.sinks.versions import exists
+from phraseshelf.folders import exists
 
 SCHEMA = (
     "doc_id STRING,"

@@ -1,21 +1,24 @@
 """Text exports. A rerun supersedes the earlier output with a new version folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from phraseshelf.functions.fields import BYTE_ORDER_MARK, quoted_if_needed
 from phraseshelf.sinks.versions import Versions
 
 # A file whose fields may hold line breaks cannot be split among tasks, so files are kept small.
 MAX_RECORDS_PER_FILE = 1_000_000
 
+# With these options, Spark's CSV reader returns every field exactly as it was exported.
 _DIALECT = {
-    "header": False,
     "encoding": "UTF-8",
+    "multiLine": True,
     "lineSep": "\n",
     "quote": '"',
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "charToEscapeQuoteEscaping": '"',
+    "mode": "FAILFAST",
 }
 
 
@@ -26,8 +29,10 @@ def write_delimited(rows: DataFrame, folder: str, separator: str) -> DataFrame:
     The format cannot tell null text from empty text; both come back empty.
     """
     spark = rows.sparkSession
-    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    writer.csv(Versions(spark, folder).next(), sep=separator)
+    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns)
+    records = rows.select(F.concat_ws(separator, *(quoted_if_needed(t, separator) for t in texts)))
+    writer = records.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    writer.text(Versions(spark, folder).next(), lineSep="\n")
     return read_delimited(spark, folder, rows.schema, separator)
 
 
@@ -35,14 +40,19 @@ def read_delimited(
     spark: SparkSession, folder: str, schema: StructType | str, separator: str
 ) -> DataFrame:
     """Read the current version of an export that `write_delimited` made."""
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(**_DIALECT)
     return reader.csv(current_version(spark, folder), sep=separator).fillna("")
 
 
 def write_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Export the column `line` as text files, and return it as read back."""
-    spark = lines.sparkSession
-    lines.select("line").write.text(Versions(spark, folder).next(), lineSep="\n")
+    spark, line = lines.sparkSession, F.col("line")
+    # Readers drop a byte order mark that opens a file, so a first line's own gets another in front.
+    first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    placed = lines.withColumn("opens_file", F.monotonically_increasing_id() == first_id)
+    guard = F.when(F.col("opens_file") & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    guarded = placed.select(F.concat_ws("", guard, line))
+    guarded.write.text(Versions(spark, folder).next(), lineSep="\n")
     return spark.read.schema("line STRING").text(current_version(spark, folder), lineSep="\n")
 
 

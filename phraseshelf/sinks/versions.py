@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from phraseshelf.folders import exists, numbered_subfolders
+
 VERSION = "version"
 
 
@@ -39,34 +41,3 @@ class Versions:
 
     def _is_complete(self, number: int) -> bool:
         return exists(self.spark, f"{self._path(number)}/_SUCCESS")
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether the path exists, on any file system that Spark can read."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path in full, with its file system."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
-def subfolder_values(spark: SparkSession, folder: str, label: str) -> list[str]:
-    """The values of the subfolders that are named `<label>=<value>`."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = [status.getPath().getName() for status in file_system.listStatus(location)]
-    return [name.removeprefix(f"{label}=") for name in names if name.startswith(f"{label}=")]
-
-
-def numbered_subfolders(spark: SparkSession, folder: str, label: str) -> list[int]:
-    """The numbers of the subfolders that are named `<label>=<number>`, ascending."""
-    return sorted(int(value) for value in subfolder_values(spark, folder, label))
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

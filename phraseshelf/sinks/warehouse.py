@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from phraseshelf import scratch
+from phraseshelf.folders import qualified, subfolder_values
 from phraseshelf.operators.joins import lookup_join
-from phraseshelf.sinks.versions import VERSION, Versions, qualified, subfolder_values
+from phraseshelf.sinks.versions import VERSION, Versions
 
 
 class TableExistsError(RuntimeError):

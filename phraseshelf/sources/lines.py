@@ -2,10 +2,11 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from phraseshelf.folders import qualified
 from phraseshelf.scratch import materialize
 from phraseshelf.sources.tables import SCHEMAS, read_table
 
@@ -32,7 +33,8 @@ def read_lines(
         return lines if numbered else lines.drop("line_no")
     schema = StructType.fromDDL(SCHEMAS[table])
     stored = StructType([field for field in schema if field.name not in ("file_name", "line_no")])
-    text = spark.read.schema(stored).text(files, lineSep="\n", pathGlobFilter=pattern)
+    reader = spark.read.schema(stored).options(lineSep="\n", pathGlobFilter=pattern)
+    text = _read_flat(spark, reader, files) if stored.names == ["line"] else reader.text(files)
     lines = text.withColumns(
         {
             "file_name": _file_name(),
@@ -51,6 +53,17 @@ def name_fits(file_name: Column, pattern: str) -> Column:
     return file_name.like(re.sub(r"[\\%_]", r"\\\g<0>", pattern).replace("*", "%"))
 
 
+def _read_flat(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFrame:
+    """Read the files that lie directly in the folder.
+
+    Left to itself, Spark takes a subfolder such as `version=1` for a partition, and then reads
+    that alone. A recursive lookup turns this off; the filter acts on the list of files.
+    """
+    depth = len(re.findall("[^/]+", qualified(spark, folder))) + 1
+    found_depth = F.regexp_count("_metadata.file_path", F.lit("[^/]+"))
+    return reader.text(folder, recursiveFileLookup=True).where(found_depth == depth)
+
+
 def _file_name() -> Column:
     # Spark reports the name as part of a URI, in which a plus sign stands for itself.
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
