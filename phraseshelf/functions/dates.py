@@ -52,29 +52,20 @@ def real_datetime(text: Column) -> Column:
 
 def minute_label(time: Column) -> Column:
     """A zoneless time as yyyy-MM-dd HH:mm."""
-    return F.concat(
-        _day_label(time, "yyyy-MM-dd "), _pad(F.hour(time), 2), F.lit(":"), _pad(F.minute(time), 2)
-    )
+    return F.substring(_written_out(time), 1, len("yyyy-MM-dd HH:mm"))
 
 
 def millisecond_label(time: Column) -> Column:
     """A zoneless time as yyyyMMddHHmmssSSS."""
-    milliseconds = F.floor(F.extract(F.lit("second"), time) * 1000)
-    return F.concat(
-        day_label(time), _pad(F.hour(time), 2), _pad(F.minute(time), 2), _pad(milliseconds, 5)
-    )
+    return F.rpad(F.translate(_written_out(time), "-:. ", ""), len("yyyyMMddHHmmssSSS"), "0")
 
 
 def day_label(time: Column) -> Column:
     """A zoneless time as yyyyMMdd."""
-    return _day_label(time, "yyyyMMdd")
+    return F.replace(_written_out(time.cast("date")), F.lit("-"))
 
 
-def _day_label(time: Column, pattern: str) -> Column:
-    # Formatting the time itself would pass it through the session's zone, and shift the hour
-    # that this zone skips in spring.
-    return F.date_format(time.cast("date"), pattern)
-
-
-def _pad(number: Column, width: int) -> Column:
-    return F.lpad(number.cast("string"), width, "0")
+def _written_out(time: Column) -> Column:
+    # `date_format` would pass the time through the session's zone, and shift the hour that this
+    # zone skips in spring.
+    return time.cast("string")

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraseshelf.functions.numbers import NOISE, zero_if_negligible
-from phraseshelf.models.series import HORIZON, log_counts, phrase_series, steps
+from phraseshelf.models.series import HORIZON, log_counts, steps
 from phraseshelf.operators.batches import map_batches, to_lists
+from phraseshelf.operators.series import phrase_series
 
 # Each of p, d and q is at most 2, so a model has these coefficients; unused ones are 0.
 MAX_ORDER = 2

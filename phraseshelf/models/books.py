@@ -13,6 +13,7 @@ from phraseshelf.models.regression import fit_linear
 from phraseshelf.operators import volumes
 from phraseshelf.operators.joins import lookup_join
 from phraseshelf.operators.matching import reader_isbn
+from phraseshelf.operators.placement import spread
 from phraseshelf.operators.ratings import given_rating
 from phraseshelf.operators.volumes import BOOK
 from phraseshelf.scratch import materialize
@@ -36,7 +37,8 @@ def predict_categories(hits: DataFrame) -> DataFrame:
     titles = materialize(titles.withColumn("data_set", _data_set("category", "unlabeled")))
     training = titles.where(F.col("data_set") == "train")
 
-    votes = lookup_join(_words(titles).select("title", "word"), _cues(training), "word")
+    words = lookup_join(_words(titles).select("title", "word"), _cues(training), "word")
+    votes = spread(words, "title").select("title", F.inline("cues"))
     scores = votes.groupBy("title", "category").agg(F.sum("strength").alias("score"))
     winners = scores.groupBy("title").agg(_leading_category(F.col("score")).alias("predicted"))
     commonest = training.groupBy("category").count().agg(_leading_category(F.col("count"))).scalar()
@@ -75,7 +77,7 @@ def _words(titles: DataFrame) -> DataFrame:
 
 
 def _cues(training: DataFrame) -> DataFrame:
-    """The model: per word, the categories it points to, and how strongly."""
+    """The model: per word, its `cues`. Their shares add up to 1 at most, so there are few."""
     pairs = _words(training).groupBy("word", "category").agg(F.count("*").alias("titles"))
     totals = pairs.groupBy("word").agg(F.sum("titles").alias("word_titles"))
     share = F.col("titles") / (F.col("word_titles") + WORD_PRIOR)
@@ -83,7 +85,8 @@ def _cues(training: DataFrame) -> DataFrame:
     # any order.
     strength = (share * share * 1e9).cast("bigint")
     cues = lookup_join(pairs, totals, "word").where(share >= MIN_CUE_SHARE)
-    return cues.select("word", "category", strength.alias("strength"))
+    entries = F.collect_list(F.struct("category", strength.alias("strength")))
+    return cues.groupBy("word").agg(entries.alias("cues"))
 
 
 def _rated_books(hits: DataFrame, reader_ratings: DataFrame) -> DataFrame:

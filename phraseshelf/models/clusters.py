@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from phraseshelf.operators.batches import map_batches, to_lists, to_matrix
 
-SAMPLE_SIZE = 1024
+SAMPLE_SIZE = 4096
 STARTS = 8
 SEED = 1
 MAX_PASSES = 50
-# Clustering stops once no centre moves further than this; curves have length 1.
-TOLERANCE = 0.005
+# Clustering stops once at most this share of the curves is nearer to another cluster's mean.
+TOLERANCE = 0.01
 
 _FIXED_POINT = 2**40
 
@@ -30,10 +30,11 @@ def cluster(curves: DataFrame, count: int) -> DataFrame:
     Clusters are numbered by when their phrases flourished: 0 has faded longest ago.
     """
     centres = means = _starting_centres(curves, count)
-    for _ in range(MAX_PASSES if len(centres) else 0):
-        centres, means = means, _member_means(curves, means)
-        if np.linalg.norm(means - centres, axis=1).max() < TOLERANCE:
+    for done in range(MAX_PASSES if len(centres) else 0):
+        next_means, moved_share = _member_means(curves, means, centres)
+        if done and moved_share <= TOLERANCE:
             break
+        centres, means = means, next_means
     label = partial(_label, centres=centres, means=means)
     return map_batches(curves, label, "phrase STRING, cluster_id INT, distance DOUBLE")
 
@@ -59,29 +60,39 @@ def _cluster_sample(points: np.ndarray, count: int, random: np.random.Generator)
         nearest = _nearest(points, centres)
         for number in np.unique(nearest):
             centres[number] = points[nearest == number].mean(axis=0)
+        if np.array_equal(nearest, _nearest(points, centres)):
+            break
     return centres
 
 
-def _member_means(curves: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """One pass: the mean of the curves nearest to each centre. A centre without any stays put."""
-    schema = "number BIGINT, members BIGINT, sums ARRAY<BIGINT>"
-    partial_sums = map_batches(curves, partial(_sum_members, centres=centres), schema)
-    parts = partial_sums.select("number", "members", F.posexplode("sums").alias("place", "part"))
-    totals = parts.groupBy("number", "place").agg(
-        F.sum(F.col("part").cast("decimal(28, 0)")), F.sum("members")
+def _member_means(
+    curves: DataFrame, centres: np.ndarray, earlier: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """One pass: the mean of the curves nearest to each centre, which stays put without any.
+
+    Also returns the share of the curves that had another cluster under the `earlier` centres.
+    """
+    schema = "number BIGINT, members BIGINT, moved BIGINT, sums ARRAY<BIGINT>"
+    batches = map_batches(curves, partial(_sum_members, centres=centres, earlier=earlier), schema)
+    sums = (f"sum(CAST(sums[{place}] AS DECIMAL(28)))" for place in range(centres.shape[1]))
+    totals = batches.groupBy("number").agg(
+        F.sum("members").alias("members"), F.sum("moved").alias("moved"), *map(F.expr, sums)
     )
-    means = centres.copy()
-    for number, place, total, members in totals.collect():
-        means[number, place] = int(total) / (members * _FIXED_POINT)
-    return means
+    clusters, means = totals.collect(), centres.copy()
+    for number, members, _, *coordinates in clusters:
+        means[number] = [int(total) / (members * _FIXED_POINT) for total in coordinates]
+    return means, sum(row.moved for row in clusters) / sum(row.members for row in clusters)
 
 
-def _sum_members(batch: pa.RecordBatch, centres: np.ndarray) -> pa.RecordBatch:
+def _sum_members(batch: pa.RecordBatch, centres: np.ndarray, earlier: np.ndarray) -> pa.RecordBatch:
     points = to_matrix(batch["curve"])
     nearest, whole = _nearest(points, centres), np.rint(points * _FIXED_POINT).astype(np.int64)
     numbers, members = np.unique(nearest, return_counts=True)
+    moved = np.bincount(nearest[nearest != _nearest(points, earlier)], minlength=len(centres))
     sums = np.array([whole[nearest == number].sum(axis=0) for number in numbers])
-    return pa.record_batch({"number": numbers, "members": members, "sums": to_lists(sums)})
+    return pa.record_batch(
+        {"number": numbers, "members": members, "moved": moved[numbers], "sums": to_lists(sums)}
+    )
 
 
 def _label(batch: pa.RecordBatch, centres: np.ndarray, means: np.ndarray) -> pa.RecordBatch:
@@ -90,7 +101,9 @@ def _label(batch: pa.RecordBatch, centres: np.ndarray, means: np.ndarray) -> pa.
     heydays = means @ np.arange(means.shape[1]) / means.sum(axis=1)
     cluster_ids = heydays.argsort().argsort().astype(np.int32)[nearest]
     distances = np.linalg.norm(points - means[nearest], axis=1).round(10)
-    return pa.record_batch([batch["phrase"], cluster_ids, distances], ["phrase", "cluster_id", "distance"])
+    return pa.record_batch(
+        {"phrase": batch["phrase"], "cluster_id": cluster_ids, "distance": distances}
+    )
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -3,21 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phraseshelf.functions.dates import decade_of
 from phraseshelf.operators import corpus
 from phraseshelf.scratch import materialize
 
 
 def decade_curves(bigrams: DataFrame) -> DataFrame:
     """Per phrase, its `curve`: its share of each decade of the corpus, scaled to length 1."""
-    totals = corpus.decade_totals(bigrams).orderBy("decade").collect()
-    entries = F.collect_list(F.struct("decade", "match_count"))
-    by_phrase = corpus.decade_counts(bigrams).groupBy("phrase")
-    counts = by_phrase.agg(F.map_from_entries(entries).alias("counts"))
+    totals = sorted(corpus.decade_totals(bigrams).collect())
     shares = [
-        F.coalesce(F.try_element_at("counts", F.lit(decade)), F.lit(0)) / total
-        for decade, total in totals
+        F.expr(f"sum(if(decade = {decade}, match_count, 0)) / {total}") for decade, total in totals
     ]
-    curves = counts.select("phrase", F.array(shares).cast("array<double>").alias("curve"))
+    dated = corpus.usable(bigrams).withColumn("decade", decade_of(F.col("pub_year")))
+    curves = dated.groupBy("phrase").agg(F.array(shares).cast("array<double>").alias("curve"))
     measured = curves.withColumn("length", _length(F.col("curve")))
     scaled = F.transform("curve", lambda share: share / F.col("length"))
     return materialize(measured.select("phrase", scaled.alias("curve")))

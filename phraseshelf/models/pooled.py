@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraseshelf.models.regression import fit_linear
-from phraseshelf.models.series import HORIZON, count_in, phrase_series, steps
+from phraseshelf.models.series import HORIZON, steps
+from phraseshelf.operators.series import BLOCK_YEARS, counts_of, phrase_series
 from phraseshelf.scratch import materialize
 
 # The spans that describe a phrase's past: years back from the last known one, both ends included.
@@ -55,18 +56,22 @@ def backtest(bigrams: DataFrame, last_year: int) -> DataFrame:
 
 def _cases(series: DataFrame, origins: list[int]) -> DataFrame:
     """Per phrase and origin year: the levels up to that year, and the counts that followed."""
-    origin = F.col("origin")
+    earliest = min(origins) - max(far for _, far in SPANS)
+    blocks = range(earliest - earliest % BLOCK_YEARS, max(origins) + HORIZON + 1, BLOCK_YEARS)
+
+    def counts_from(step: int, years: int) -> Column:
+        return F.expr(f"slice(counts, origin + {step + 1 - blocks[0]}, {years})")
 
     def level(near: int, far: int) -> Column:
-        counts = F.transform(F.sequence(origin - far, origin - near), count_in)
-        return F.log1p(F.get(F.sort_array(counts), (far - near) // 2))
+        return F.log1p(F.sort_array(counts_from(-far, far - near + 1))[(far - near) // 2])
 
-    placed = series.withColumn("origin", F.explode(F.lit(origins)))
-    return placed.where(F.col("first_year") <= origin).select(
+    dense = series.withColumn("counts", counts_of(blocks))
+    placed = dense.withColumn("origin", F.explode(F.lit(origins)))
+    return placed.where(F.col("first_year") <= F.col("origin")).select(
         "phrase",
-        origin,
+        "origin",
         *(level(*span).alias(name) for name, span in zip(_LEVELS, SPANS)),
-        F.transform(steps(), lambda step: count_in(origin + step)).alias("followed"),
+        counts_from(1, HORIZON).alias("followed"),
     )
 
 

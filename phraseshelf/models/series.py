@@ -1,30 +1,16 @@
-"""A phrase's series: its match count in every year from its first on, 0 where it is absent."""
+"""What the forecast models share: their horizon, and series as NumPy matrices."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from phraseshelf.operators import corpus
+from phraseshelf.operators.series import BLOCK_YEARS
 
 # How many years every model predicts, and how many are held back to test it.
 HORIZON = 10
 
 
-def phrase_series(bigrams: DataFrame) -> DataFrame:
-    """One row per phrase, with its `first_year` and `counts`, a map with one entry per year."""
-    entries = F.collect_list(F.struct("pub_year", "match_count"))
-    by_phrase = corpus.yearly_counts(bigrams).groupBy("phrase")
-    return by_phrase.agg(
-        F.min("pub_year").alias("first_year"), F.map_from_entries(entries).alias("counts")
-    )
-
-
-def count_in(year: Column | int) -> Column:
-    """The value in `year` of a row's `counts`."""
-    return F.coalesce(F.try_element_at("counts", F.lit(year)), F.lit(0))
-
-
 def steps() -> Column:
     """The array 1, 2, ... of the years ahead that are predicted."""
     return F.sequence(F.lit(1), F.lit(HORIZON))
@@ -35,13 +21,13 @@ def log_counts(batch: pa.RecordBatch, last_year: int) -> tuple[np.ndarray, np.nd
 
     Returns ln(1 + count), and whether the phrase's series has begun in that year.
     """
-    first_years = batch["first_year"].to_numpy()
+    first_years, maps = batch["first_year"].to_numpy(), batch["matches"]
     start = min(int(first_years.min()), last_year)
-    counts = batch["counts"]
-    entries = counts.values[counts.offsets[0].as_py() : counts.offsets[-1].as_py()]
-    years, matches = (field.to_numpy() for field in entries.flatten())
-    phrases = np.repeat(np.arange(len(batch)), np.diff(counts.offsets))
-    seen = years <= last_year
+    blocks, sums = maps.values[maps.offsets[0].as_py() : maps.offsets[-1].as_py()].flatten()
+    matches = sums.flatten().to_numpy()
+    years = np.add.outer(blocks.to_numpy(), np.arange(BLOCK_YEARS)).ravel()
+    phrases = np.repeat(np.arange(len(batch)), np.diff(maps.offsets) * BLOCK_YEARS)
+    seen = (matches > 0) & (years <= last_year)
     values = np.zeros((last_year - start + 1, len(batch)))
     values[years[seen] - start, phrases[seen]] = np.log1p(matches[seen])
     return values, np.arange(start, last_year + 1)[:, None] >= first_years

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phraseshelf.functions.numbers import NEGLIGIBLE, NOISE
-from phraseshelf.models.series import HORIZON, count_in, log_counts, phrase_series
+from phraseshelf.models.series import HORIZON, log_counts
 from phraseshelf.operators.batches import map_batches, to_lists
+from phraseshelf.operators.series import count_in, phrase_series
 
 DAMPING = 0.9
 # The candidate weights of a new year in the level and in the trend. Earlier ones win ties.

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 
 Batches = Iterator[pa.RecordBatch]
 
+# With this many rows, a matrix of yearly counts still fits the processor's cache.
+BATCH_ROWS = 1024
+
 
 def map_partitions(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: str
@@ -22,8 +25,14 @@ def map_partitions(
 def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Apply `function` to each non-empty batch of rows."""
-    return map_partitions(rows, lambda batches: map(function, filter(len, batches)), schema)
+    """Apply `function` to the rows in non-empty batches of at most BATCH_ROWS."""
+
+    def apply(batches: Batches) -> Batches:
+        for batch in batches:
+            for start in range(0, len(batch), BATCH_ROWS):
+                yield function(batch.slice(start, BATCH_ROWS))
+
+    return map_partitions(rows, apply, schema)
 
 
 def map_groups(

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraseshelf.functions.dates import decade_of
-from phraseshelf.functions.text import is_tagged, shard_of
+from phraseshelf.functions.text import shard_of
 from phraseshelf.operators.joins import lookup_join
-from phraseshelf.operators.ranking import first_per_group, with_running_total
+from phraseshelf.operators.ranking import first_per_group
 from phraseshelf.scratch import materialize
 
 COLUMNS = ("phrase", "pub_year", "match_count", "volume_count")
@@ -22,15 +22,6 @@ def count_sums() -> list[Column]:
     return [F.sum("match_count").alias("match_count"), F.sum("volume_count").alias("volume_count")]
 
 
-def yearly_counts(bigrams: DataFrame) -> DataFrame:
-    """One row per phrase and year.
-
-    From here on a phrase has no more rows than the corpus has years, however often it is repeated
-    in the table, so windows and lists per phrase are safe.
-    """
-    return usable(bigrams).groupBy("phrase", "pub_year").agg(*count_sums())
-
-
 def phrase_counts(bigrams: DataFrame) -> DataFrame:
     """One row per phrase, with its counts over all years."""
     return usable(bigrams).groupBy("phrase").agg(*count_sums())
@@ -48,9 +39,20 @@ def decade_totals(bigrams: DataFrame) -> DataFrame:
     return grouped.agg(F.sum("match_count").alias("decade_total"))
 
 
+def year_totals(bigrams: DataFrame) -> DataFrame:
+    """One row per year, with the matches of all phrases as `year_total`."""
+    return usable(bigrams).groupBy("pub_year").agg(F.sum("match_count").alias("year_total"))
+
+
 def latest_year(bigrams: DataFrame) -> int:
-    """The last year in which any phrase occurs; 0 for an empty corpus."""
-    return usable(bigrams).agg(F.max("pub_year")).first()[0] or 0
+    """The last year in which any phrase occurs; 0 for an empty corpus.
+
+    The last year of any row takes only one narrow column to find, and nearly always qualifies.
+    """
+    last = bigrams.agg(F.max("pub_year")).first()[0]
+    if usable(bigrams).where(F.col("pub_year") == last).isEmpty():
+        last = usable(bigrams).agg(F.max("pub_year")).first()[0]
+    return last or 0
 
 
 def lookup(bigrams: DataFrame, phrase: str) -> DataFrame:
@@ -67,37 +69,6 @@ def of_phrases(bigrams: DataFrame, rows: DataFrame) -> DataFrame:
     return lookup_join(bigrams, materialize(rows.select("phrase").distinct()), "phrase", "semi")
 
 
-def ranked_totals(bigrams: DataFrame) -> DataFrame:
-    """Per phrase: its counts, its span of years, its peak, and its rank, which ties share."""
-    years = yearly_counts(bigrams).groupBy("phrase")
-    totals = materialize(
-        years.agg(
-            *count_sums(),
-            F.count("*").alias("year_count"),
-            F.min("pub_year").alias("first_year"),
-            F.max("pub_year").alias("last_year"),
-            F.min_by("pub_year", F.struct(-F.col("match_count"), "pub_year")).alias("peak_year"),
-            F.max("match_count").alias("peak_count"),
-        )
-    )
-    # Only the distinct totals are put in order. There are far fewer of them than phrases.
-    ties = totals.groupBy("match_count").agg(F.count("*").alias("tied"))
-    counted = with_running_total(ties, "at_least", F.col("tied"), [], [F.desc("match_count")])
-    rank = F.col("at_least") - F.col("tied") + 1
-    ranks = counted.select("match_count", rank.alias("frequency_rank"))
-    return lookup_join(totals, ranks, "match_count")
-
-
-def pooled_spellings(bigrams: DataFrame) -> DataFrame:
-    """Yearly counts of the untagged phrases in lower case, with each year's leading spelling."""
-    years = yearly_counts(bigrams.where(~is_tagged(F.col("phrase"))))
-    return years.groupBy(F.lower("phrase").alias("folded_phrase"), "pub_year").agg(
-        F.sum("match_count").alias("match_count"),
-        F.count("*").alias("spellings"),
-        F.min_by("phrase", F.struct(-F.col("match_count"), "phrase")).alias("top_spelling"),
-    )
-
-
 def decade_leaders(bigrams: DataFrame, count: int) -> DataFrame:
     """The `count` most frequent phrases of each decade, with their `share` of it."""
     counts = decade_counts(bigrams)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phraseshelf.operators.corpus import count_sums
+from phraseshelf.operators.corpus import COLUMNS, count_sums
+from phraseshelf.scratch import materialize
 
 KEY = ["phrase", "pub_year"]
 _LINE_ORDER = ("delivery_id", "file_name", "line_no")
@@ -22,19 +23,26 @@ def last_counts(counts: DataFrame) -> DataFrame:
 
 
 def upsert(stored: DataFrame, counts: DataFrame) -> DataFrame:
-    """The yearly counts after the delivered ones; `outcome` is 'kept', 'updated' or 'inserted'."""
-    old, new = stored.alias("old"), last_counts(counts).alias("new")
+    """The yearly counts after the delivered ones; `outcome` is 'kept', 'updated' or 'inserted'.
+
+    Deliveries tend to cover recent years. The stored rows of earlier ones are not shuffled.
+    """
+    updates = materialize(last_counts(counts).select(*COLUMNS))
+    first_year = updates.agg(F.min("pub_year")).first()[0] or 0
+    earlier = F.col("pub_year") < first_year
+    old, new = stored.where(~earlier).alias("old"), updates.alias("new")
     outcome = (
         F.when(F.isnull("new.match_count"), "kept")
         .when(F.isnull("old.match_count"), "inserted")
         .otherwise("updated")
     )
-    return old.join(new, KEY, "full").select(
+    merged = old.join(new, KEY, "full").select(
         *KEY,
         F.coalesce("new.match_count", "old.match_count").alias("match_count"),
         F.coalesce("new.volume_count", "old.volume_count").alias("volume_count"),
         outcome.alias("outcome"),
     )
+    return merged.union(stored.where(earlier).select(*COLUMNS, F.lit("kept")))
 
 
 def upsert_summary(merged: DataFrame) -> DataFrame:

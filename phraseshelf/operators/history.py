@@ -7,7 +7,7 @@ from phraseshelf.functions import dates
 from phraseshelf.functions.text import shard_of
 from phraseshelf.operators import corpus
 from phraseshelf.operators.joins import lookup_join
-from phraseshelf.operators.ranking import first_per_group, with_previous
+from phraseshelf.operators.ranking import first_per_group, with_slice
 from phraseshelf.scratch import materialize
 
 INDEX_PREFIX = "history_"
@@ -97,18 +97,23 @@ def trending(history: DataFrame, min_runs: int, factor: int) -> DataFrame:
 
 
 def rating_drift(history: DataFrame) -> DataFrame:
-    """Per phrase and category rated at least twice: its first and last rating and largest step."""
+    """Per phrase and category rated at least twice: its first and last rating and largest step.
+
+    A series may be too long for one task. So each slice of it is summed up, and then the slices.
+    """
     series, order = ["phrase", "category"], ["logged_at", "entry_id"]
     rated = distinct_entries(history).dropna(subset=["category", "rating"])
-    stepped = with_previous(rated, ["rating"], series, order)
-    drift = stepped.groupBy(series).agg(
-        F.count("*").alias("entries"),
-        F.min_by("rating", F.struct(*order)).alias("first_rating"),
-        F.max_by("rating", F.struct(*order)).alias("last_rating"),
-        F.max("logged_at").alias("last_logged_at"),
-        F.max(F.abs(F.col("rating") - F.col("previous.rating"))).alias("largest_step"),
+    spans = with_slice(rated, series, order).withColumns(
+        {
+            "entries": F.lit(1),
+            "first_rating": F.col("rating"),
+            "last_rating": F.col("rating"),
+            "last_logged_at": F.col("logged_at"),
+            "largest_step": F.lit(0.0),
+        }
     )
-    return drift.where(F.col("entries") >= 2)
+    slices = _joined_spans(spans, [*series, "slice"], order)
+    return _joined_spans(slices, series, ["slice"]).where(F.col("entries") >= 2)
 
 
 def shard_demand(history: DataFrame, bigrams: DataFrame) -> DataFrame:
@@ -139,5 +144,19 @@ def distinct_entries(history: DataFrame) -> DataFrame:
     return history.select("entry_id", "phrase", "category", "rating", "logged_at").distinct()
 
 
+def _joined_spans(spans: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """Sum up each group's consecutive spans of entries as one span."""
+    in_order = Window.partitionBy(group).orderBy(order)
+    step = F.abs(F.col("first_rating") - F.lag("last_rating").over(in_order))
+    placed = spans.withColumns({"step": step, "place": F.row_number().over(in_order)})
+    return placed.groupBy(group).agg(
+        F.sum("entries").alias("entries"),
+        F.min_by("first_rating", "place").alias("first_rating"),
+        F.max_by("last_rating", "place").alias("last_rating"),
+        F.max("last_logged_at").alias("last_logged_at"),
+        F.max(F.greatest("largest_step", "step")).alias("largest_step"),
+    )
+
+
 def _daily_runs(history: DataFrame) -> DataFrame:
     return history.groupBy("phrase", log_day()).agg(F.count_distinct("run_id").alias("runs"))

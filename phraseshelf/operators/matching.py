@@ -7,7 +7,7 @@ from phraseshelf.functions.identifiers import normal_isbn, scheme_of
 from phraseshelf.functions.numbers import NOISE, without_noise
 from phraseshelf.functions.text import title_key
 from phraseshelf.operators import ratings, volumes
-from phraseshelf.operators.columns import computed_once
+from phraseshelf.operators.placement import computed_once
 from phraseshelf.operators.joins import lookup_join
 from phraseshelf.operators.ratings import given_rating
 from phraseshelf.operators.volumes import BOOK

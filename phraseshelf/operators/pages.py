@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraseshelf.operators.joins import lookup_join
+from phraseshelf.operators.placement import spread
 from phraseshelf.scratch import materialize
 from phraseshelf.sources.pages import parse_pages
 
@@ -94,8 +95,8 @@ def _with_offsets(searches: DataFrame, page_size: int) -> DataFrame:
     block_starts = F.explode(F.sequence(F.lit(0), last, F.lit(span)))
     blocks = searches.where(last >= 0).withColumn("block", block_starts)
     offsets = F.sequence("block", F.least(F.col("block") + span - 1, last), F.lit(page_size))
-    spread = blocks.repartition("search_id", "block")
-    return spread.withColumn("start_index", F.explode(offsets.cast("array<int>")))
+    start_indexes = F.explode(offsets.cast("array<int>"))
+    return spread(blocks, "search_id", "block").withColumn("start_index", start_indexes)
 
 
 def _item_count() -> Column:

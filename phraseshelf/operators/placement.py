@@ -1,4 +1,4 @@
-"""Control over how often an expensive column is computed."""
+"""Control over where expensive work is done, and how often."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +11,11 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     every mention. It does not push a filter below the generator of its column.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal the rows out to all tasks by `key`, ahead of a step that costs far more than they weigh.
+
+    Spark merges partitions that are small in bytes, unless it was told how many to make.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)

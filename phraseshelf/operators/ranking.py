@@ -38,6 +38,14 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Order, count:
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def with_slice(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """Add `slice`, which cuts the rows, by `group` and then `order`, into ranges of even size.
+
+    The borders come from a sample, so a result that is read twice must be written down first.
+    """
+    return rows.repartitionByRange(*group, *order).withColumn("slice", F.spark_partition_id())
+
+
 def with_running_total(
     rows: DataFrame, name: str, amount: Column, group: Sequence[str], order: Order
 ) -> DataFrame:
@@ -45,8 +53,8 @@ def with_running_total(
 
     `order` must leave no ties within a group. An empty `group` orders all rows together.
     """
-    sliced, piece = _sliced(rows, group, order), [*group, "_slice"]
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sliced, piece = materialize(with_slice(rows, group, order)), [*group, "slice"]
+    earlier = Window.partitionBy(*group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     totals = sliced.groupBy(piece).agg(F.sum(amount).alias("_total"))
     carried = totals.select(*piece, F.sum("_total").over(earlier).alias("_carried"))
     so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -61,22 +69,16 @@ def with_previous(
 
     `order` is ascending and must leave no ties within a group.
     """
-    sliced, piece = _sliced(rows, group, order), [*group, "_slice"]
+    sliced, piece = materialize(with_slice(rows, group, order)), [*group, "slice"]
     values = F.struct(*columns)
     ends = sliced.groupBy(piece).agg(F.max_by(values, F.struct(*order)).alias("_end"))
-    across = Window.partitionBy(*group).orderBy("_slice")
+    across = Window.partitionBy(*group).orderBy("slice")
     carried = ends.select(*piece, F.lag("_end").over(across).alias("_carried"))
     within = F.lag(values).over(Window.partitionBy(piece).orderBy(*order))
     joined = _with_carried(sliced.withColumn("previous", within), carried, piece)
     return joined.select(*rows.columns, F.coalesce("previous", "_carried").alias("previous"))
 
 
-def _sliced(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
-    # Range borders come from a sample, so the slices are written down before they are read twice.
-    ranged = rows.repartitionByRange(*group, *order)
-    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-
-
 def _with_carried(sliced: DataFrame, carried: DataFrame, piece: Sequence[str]) -> DataFrame:
     # Only the first group of a slice can have begun earlier: one row per slice at most.
     continued = carried.where(F.col("_carried").isNotNull())

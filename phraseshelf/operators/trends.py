@@ -1,11 +1,20 @@
 """How the frequency of phrases moves over the years. A year without a row counts as 0."""
 
-from pyspark.sql import DataFrame, Window
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phraseshelf.operators import corpus
+from phraseshelf.functions.text import is_tagged
+from phraseshelf.operators import corpus, series
 from phraseshelf.operators.joins import lookup_join
-from phraseshelf.operators.ranking import first_per_group, first_rows, highest_first
+from phraseshelf.operators.ranking import (
+    first_per_group,
+    first_rows,
+    highest_first,
+    with_running_total,
+)
+from phraseshelf.operators.series import BLOCK_YEARS, count_before
 from phraseshelf.scratch import materialize
 
 # A burst is measured against this many preceding years; growth compares two spans of this length.
@@ -14,42 +23,97 @@ COMPARED_YEARS = 10
 
 def with_yearly_change(bigrams: DataFrame) -> DataFrame:
     """Yearly counts with `match_change` from the calendar year before; null in the first year."""
-    by_year = Window.partitionBy("phrase").orderBy("pub_year")
-    gap = F.col("pub_year").cast("bigint") - F.lag("pub_year").over(by_year)
-    year_before = F.when(gap == 1, F.lag("match_count").over(by_year)).when(gap > 1, 0)
-    change = F.col("match_count") - year_before
-    return corpus.yearly_counts(bigrams).withColumn("match_change", change)
+    change = F.col("match_count") - count_before(1)
+    return series.with_years(series.with_past(series.year_blocks(bigrams))).select(
+        "phrase",
+        "pub_year",
+        "match_count",
+        F.get("volumes", "place").alias("volume_count"),
+        F.when(F.col("pub_year") > F.col("first_year"), change).alias("match_change"),
+    )
+
+
+def ranked_totals(bigrams: DataFrame) -> DataFrame:
+    """Per phrase: its counts, its span of years, its peak, and its rank, which ties share."""
+    peak = F.array_max("matches")
+    peak_year = (F.col("block") + F.array_position("matches", peak) - 1).cast("int")
+    blocks = series.year_blocks(bigrams).withColumns({"peak": peak, "peak_year": peak_year})
+    totals = materialize(
+        blocks.groupBy("phrase").agg(
+            F.sum("all_matches").alias("match_count"),
+            F.sum("all_volumes").alias("volume_count"),
+            F.sum(F.array_size(F.array_remove("matches", 0))).alias("year_count"),
+            F.min("first_year").alias("first_year"),
+            F.max("last_year").alias("last_year"),
+            F.min_by("peak_year", F.struct(-F.col("peak"), "peak_year")).alias("peak_year"),
+            F.max("peak").alias("peak_count"),
+        )
+    )
+    # Only the distinct totals are put in order. There are far fewer of them than phrases.
+    ties = totals.groupBy("match_count").agg(F.count("*").alias("tied"))
+    counted = with_running_total(ties, "at_least", F.col("tied"), [], [F.desc("match_count")])
+    rank = F.col("at_least") - F.col("tied") + 1
+    ranks = counted.select("match_count", rank.alias("frequency_rank"))
+    return lookup_join(totals, ranks, "match_count")
+
+
+def pooled_spellings(bigrams: DataFrame) -> DataFrame:
+    """Yearly counts of the untagged phrases in lower case, with each year's leading spelling.
+
+    Most blocks of years have one spelling, and are spared the shuffle of their single years.
+    """
+    blocks = series.year_blocks(bigrams.where(~is_tagged(F.col("phrase"))))
+    folded = blocks.withColumn("folded_phrase", F.lower("phrase"))
+    alone = F.count("*").over(Window.partitionBy("folded_phrase", "block")) == 1
+    years = series.with_years(folded.withColumn("alone", alone))
+    key = ["folded_phrase", "pub_year"]
+    pooled = years.where(~F.col("alone")).groupBy(key).agg(
+        F.sum("match_count").alias("match_count"),
+        F.count("*").alias("spellings"),
+        F.min_by("phrase", F.struct(-F.col("match_count"), "phrase")).alias("top_spelling"),
+    )
+    return pooled.union(years.where("alone").select(*key, "match_count", F.lit(1), "phrase"))
 
 
 def smoothed_frequency(bigrams: DataFrame, radius: int) -> DataFrame:
     """Occurrences per million in every corpus year since a phrase first appeared.
 
-    `smoothed` is the mean over the years at most `radius` away.
+    `smoothed` is the mean over those of these years that are at most `radius` away.
     """
-    totals = _year_totals(bigrams)
-    filled = _with_absent_years(corpus.yearly_counts(bigrams), totals).join(totals, "pub_year")
-    nearby = _calendar_window().rangeBetween(-radius, radius)
-    relative = filled.withColumn("per_million", 1e6 * F.col("match_count") / F.col("year_total"))
-    return relative.select(
+    margin = ceil(radius / BLOCK_YEARS) * BLOCK_YEARS
+    around = [F.col("block") + step for step in range(-margin, margin + 1, BLOCK_YEARS)]
+    blocks = series.phrase_series(bigrams).select("*", F.inline(_calendar(bigrams, radius)))
+    begun = blocks.where(F.col("block") + BLOCK_YEARS > F.col("first_year"))
+    years = (
+        begun.withColumn("counts", series.counts_of(around))
+        .select("phrase", "first_year", "counts", F.inline("years"))
+        .where(F.col("pub_year") >= F.col("first_year"))
+    )
+
+    def per_million(step: int) -> str:
+        return f"get(counts, place + {margin + step}) * get(weights, {radius + step})"
+
+    nearby = " + ".join(per_million(step) for step in range(-radius, radius + 1))
+    year_count = f"get(reach, int(least(pub_year - first_year, {radius})))"
+    return years.selectExpr(
         "phrase",
         "pub_year",
-        "match_count",
-        "per_million",
-        F.avg("per_million").over(nearby).alias("smoothed"),
+        f"get(counts, place + {margin}) AS match_count",
+        f"{per_million(0)} AS per_million",
+        f"({nearby}) / {year_count} AS smoothed",
     )
 
 
 def bursts(bigrams: DataFrame, min_count: int, factor: int) -> DataFrame:
     """The years with `min_count` matches and `factor` times the mean of the ten years before."""
-    before = F.sum("match_count").over(_calendar_window().rangeBetween(-COMPARED_YEARS, -1))
-    age = F.col("pub_year").cast("bigint") - F.min("pub_year").over(_calendar_window())
-    years = corpus.yearly_counts(bigrams).withColumns(
-        {"before": F.coalesce(before, F.lit(0)), "age": age}
-    )
     matches = F.col("match_count")
-    sudden = (matches >= min_count) & (matches * COMPARED_YEARS >= factor * F.col("before"))
-    return years.where(sudden & (F.col("age") >= COMPARED_YEARS)).select(
-        "phrase", "pub_year", "match_count", (F.col("before") / COMPARED_YEARS).alias("baseline")
+    before = sum(count_before(years) for years in range(1, COMPARED_YEARS + 1))
+    blocks = series.with_past(series.year_blocks(bigrams))
+    return (
+        series.with_years(blocks.where(F.array_max("matches") >= min_count))
+        .where((matches >= min_count) & (F.col("pub_year") - COMPARED_YEARS >= F.col("first_year")))
+        .where(matches * COMPARED_YEARS >= factor * before)
+        .select("phrase", "pub_year", "match_count", (before / COMPARED_YEARS).alias("baseline"))
     )
 
 
@@ -85,7 +149,7 @@ def most_correlated(bigrams: DataFrame, phrase: str, count: int) -> DataFrame:
     """
     years = _centred_curve(bigrams, phrase)
     year_count, target_squares = years.agg(F.count("*"), F.sum(F.pow("target", 2))).first()
-    others = corpus.yearly_counts(bigrams).where(F.col("phrase") != phrase)
+    others = series.yearly_counts(bigrams).where(F.col("phrase") != phrase)
     share = F.col("match_count") / F.col("year_total")
     absent = 1 - F.try_divide(F.count("*"), F.lit(year_count))
     # Over all years the centred target adds up to 0, which its float sum would only approach.
@@ -93,7 +157,7 @@ def most_correlated(bigrams: DataFrame, phrase: str, count: int) -> DataFrame:
     products = F.count("*") * (F.covar_pop(share, "target") + offset)
     squares = F.count("*") * (F.var_pop(share) + absent * F.pow(F.avg(share), 2))
     correlation = F.try_divide(products, F.sqrt(squares * F.lit(target_squares)))
-    curves = lookup_join(others, years, "pub_year").groupBy("phrase")
+    curves = others.join(years, "pub_year").groupBy("phrase")
     correlated = curves.agg(correlation.alias("correlation")).dropna()
     return first_rows(correlated, [highest_first("correlation"), "phrase"], count)
 
@@ -110,21 +174,27 @@ def _centred_curve(bigrams: DataFrame, phrase: str) -> DataFrame:
     return years.withColumn("target", F.col("target") - F.lit(mean))
 
 
-def _year_totals(bigrams: DataFrame) -> DataFrame:
-    by_year = corpus.usable(bigrams).groupBy("pub_year")
-    return materialize(by_year.agg(F.sum("match_count").alias("year_total")))
+def _calendar(bigrams: DataFrame, radius: int) -> Column:
+    """An array of the corpus's blocks, each with its `years`.
 
-
-def _with_absent_years(counts: DataFrame, years: DataFrame) -> DataFrame:
-    """Follow each row with a row of 0 for every one of `years` before the phrase's next row."""
-    calendar = years.agg(F.array_sort(F.collect_list("pub_year"))).scalar()
-    placed = counts.withColumn("place", F.array_position(calendar, F.col("pub_year")).cast("int"))
-    next_place = F.coalesce(F.lead("place").over(_calendar_window()), F.array_size(calendar) + 1)
-    spans = placed.withColumn("length", next_place - F.col("place"))
-    covered = F.posexplode(F.slice(calendar, "place", "length")).alias("step", "pub_year")
-    matches = F.when(F.col("step") == 0, F.col("match_count")).otherwise(0)
-    return spans.select("phrase", "match_count", covered).withColumn("match_count", matches)
-
-
-def _calendar_window():
-    return Window.partitionBy("phrase").orderBy("pub_year")
+    A year has the `weights` that turn the counts from `radius` years before it to `radius` years
+    after it into occurrences per million, 0 outside the corpus. Its `reach` says how many corpus
+    years that covers for a phrase that began 0, 1, ... `radius` years before.
+    """
+    year, width = F.col("pub_year"), 2 * radius + 1
+    entries = F.collect_list(F.struct(year, 1e6 / F.col("year_total")))
+    known = corpus.year_totals(bigrams).agg(F.map_from_entries(entries).alias("known"))
+    weights = F.transform(
+        F.sequence(year - radius, year + radius),
+        lambda other: F.coalesce(F.try_element_at("known", other), F.lit(0.0)),
+    )
+    reach = F.transform(
+        F.sequence(F.lit(0), F.lit(radius)),
+        lambda age: F.array_size(F.array_remove(F.slice(weights, radius - age + 1, width), 0)),
+    )
+    place = series.place_in_block(year)
+    details = F.struct(year, place.alias("place"), weights.alias("weights"), reach.alias("reach"))
+    years = known.withColumn("pub_year", F.explode(F.map_keys("known")))
+    by_block = years.groupBy((year - place).alias("block"))
+    blocks = by_block.agg(F.collect_list(details).alias("years"))
+    return blocks.agg(F.collect_list(F.struct("block", "years"))).scalar()

@@ -1,8 +1,10 @@
-"""Texts that are one typing error apart, found by an equi-join.
+"""Texts that are one typing error apart, found by equi-joins.
 
-A known text is filed under each way to cut one character out of it: the text before the cut and
-the text after. A typed text asks for those cuts that a replaced, missing or extra character would
-explain. Every match is a true one, so each key can be reduced to its best text before the join.
+One error leaves the first or the second half of a text intact, so texts that share no half with
+the other side are ruled out first. Each remaining known text is filed under every way to cut one
+character out of it, and a typed text asks for those cuts that a replaced, missing or extra
+character would explain. Every match is a true one, so each key can be reduced to its best text
+before the join, and no pairs are formed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from phraseshelf.operators import corpus, history
 from phraseshelf.operators.joins import lookup_join
+from phraseshelf.operators.placement import spread
 from phraseshelf.scratch import materialize
 
 _KEY = ["cut", "rest"]
@@ -21,16 +24,13 @@ def best_neighbors(typed: DataFrame, known: DataFrame, text: str, preference: Co
 
     Typed texts must not be known themselves. Those without a neighbour give no row.
     """
-    asked = materialize(_asked_keys(typed, text))
-    every_cut = F.explode(F.sequence(F.lit(_UNCUT), F.length(text))).alias("cut")
-    filed = known.select(text, preference.alias("preference"), every_cut)
-    keyed = filed.select("cut", _without(text, F.col("cut")).alias("rest"), "preference")
-    offers = (
-        keyed.join(asked, _KEY, "left_semi")
-        .groupBy(_KEY)
-        .agg(F.min("preference").alias("best"), F.max("preference").alias("worst"))
-    )
-    answered = lookup_join(asked, offers, _KEY).groupBy(text)
+    typed_halves = typed.select(text, _halves(text, length_changes=(-1, 0, 1)))
+    known_halves = known.select(text, preference.alias("preference"), _halves(text))
+    near = materialize(lookup_join(known_halves, _distinct_halves(typed_halves), "half", "semi"))
+    hopeful = lookup_join(typed_halves, _distinct_halves(near), "half", "semi").select(text)
+
+    asked = _asked_keys(spread(hopeful, text).distinct(), text)
+    answered = lookup_join(asked, _offers(spread(near, text), text), _KEY).groupBy(text)
     return answered.agg(F.min("best").alias("best"), F.max("worst").alias("worst"))
 
 
@@ -48,6 +48,27 @@ def phrase_suggestions(search_history: DataFrame, bigrams: DataFrame) -> DataFra
     )
 
 
+def _halves(text: str, length_changes: tuple[int, ...] = (0,)) -> Column:
+    """A `half` for either end of the text, cut as in a text that is longer by each change."""
+    halves = []
+    for change in length_changes:
+        length = F.length(text) + change
+        head = F.shiftright(length, 1)
+        halves.append(F.xxhash64(length, F.left(text, head)))
+        halves.append(F.xxhash64(F.right(text, length - head), length))
+    return F.explode(F.array(halves)).alias("half")
+
+
+def _distinct_halves(rows: DataFrame) -> DataFrame:
+    return rows.select("half").distinct()
+
+
+def _offers(known: DataFrame, text: str) -> DataFrame:
+    cuts = known.withColumn("cut", F.explode(F.sequence(F.lit(_UNCUT), F.length(text))))
+    by_key = cuts.groupBy("cut", _without(text, F.col("cut")).alias("rest"))
+    return by_key.agg(F.min("preference").alias("best"), F.max("preference").alias("worst"))
+
+
 def _asked_keys(typed: DataFrame, text: str) -> DataFrame:
     place = F.col("place")
     places = typed.select(text, F.explode(F.sequence(F.lit(1), F.length(text) + 1)).alias("place"))

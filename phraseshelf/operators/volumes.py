@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraseshelf.functions import dates
-from phraseshelf.operators.columns import computed_once
+from phraseshelf.operators.placement import computed_once
 
 # What tells one book from another within a search or a phrase.
 BOOK = ("title", "isbn13", "category")

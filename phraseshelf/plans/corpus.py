@@ -21,7 +21,7 @@ def phrase_year_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phrase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every phrase's total frequency, its rank, its span of years and its peak."""
-    return corpus.ranked_totals(read_table(spark, data_dir, "bigrams"))
+    return trends.ranked_totals(read_table(spark, data_dir, "bigrams"))
 
 
 def smoothed_relative_frequency(
@@ -33,7 +33,7 @@ def smoothed_relative_frequency(
 
 def case_insensitive_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build yearly series that pool upper and lower case, and name the leading spelling."""
-    return corpus.pooled_spellings(read_table(spark, data_dir, "bigrams"))
+    return trends.pooled_spellings(read_table(spark, data_dir, "bigrams"))
 
 
 def top_phrases_per_decade(spark: SparkSession, data_dir: str, *, count: int = 20) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phraseshelf.functions.text import shard_of
-from phraseshelf.operators import corpus, deliveries
+from phraseshelf.operators import corpus, deliveries, series
 from phraseshelf.scratch import materialize, new_folder
 from phraseshelf.sinks.exports import write_lines
 from phraseshelf.sinks.warehouse import Warehouse
@@ -67,7 +67,7 @@ def upsert_bigram_deliveries(
     delivery wins. Unreadable lines are kept in the table `quarantined_bigram_lines`.
     """
     warehouse = warehouse or Warehouse(spark)
-    initial = corpus.yearly_counts(read_table(spark, data_dir, "bigrams"))
+    initial = series.yearly_counts(read_table(spark, data_dir, "bigrams"))
     stored = warehouse.read_or_create("yearly_counts", initial)
     lines = read_lines(spark, data_dir, "bigram_lines", files=files)
     typed = corpus_files.typed_lines(lines)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from phraseshelf.functions.fields import plain_integer
 from phraseshelf.functions.links import anchor_targets
-from phraseshelf.operators.columns import computed_once
+from phraseshelf.operators.placement import computed_once
 
 # The corpus edition in use, the name pattern of its two-letter shards, and where they are served.
 EDITION = "eng-all-2gram-20120701"

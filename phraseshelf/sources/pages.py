@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phraseshelf.operators.columns import computed_once
+from phraseshelf.operators.placement import computed_once
 from phraseshelf.sources.tables import read_table
 
 # The members of an answer that the jobs use; any others are skipped.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from phraseshelf.functions.dates import real_date, real_datetime
 from phraseshelf.functions.fields import plain_decimal, plain_year, unquoted
-from phraseshelf.operators.columns import computed_once
+from phraseshelf.operators.placement import computed_once
 from phraseshelf.sources.lines import name_fits
 
 
