@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# A bare field, or a quoted one in which a backslash escapes and two quotes stand for one.
-_CSV_FIELD = r'"(?:[^"\\]++|\\.|"")*+"|[^,"]*+'
-
 
 def plain_decimal(text: Column) -> Column:
     """The number if the text is ASCII digits with an optional point and digits, else null."""
@@ -41,14 +38,16 @@ def unquoted(field: Column) -> Column:
     return F.when(wrapped, F.replace(_inside(field), F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def is_csv_record(line: Column, field_count: int) -> Column:
-    """Whether the line is exactly `field_count` well-formed comma-separated fields."""
-    return line.rlike(rf"(?s)\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD})){{{field_count - 1}}}\z")
+def is_csv_record(line: Column, field_count: int, separator: str = ",") -> Column:
+    """Whether the line is exactly `field_count` well-formed fields."""
+    field = _csv_field(separator)
+    return line.rlike(rf"(?s)\A(?:{field})(?:\Q{separator}\E(?:{field})){{{field_count - 1}}}\z")
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of a well-formed comma-separated line, still quoted."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"(?s)({_CSV_FIELD}),"), 1)
+def csv_fields(line: Column, separator: str = ",") -> Column:
+    """The fields of a well-formed line, still quoted."""
+    closed_field = rf"(?s)({_csv_field(separator)})\Q{separator}\E"
+    return F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(closed_field), 1)
 
 
 def csv_text(field: Column) -> Column:
@@ -57,5 +56,10 @@ def csv_text(field: Column) -> Column:
     return F.when(field.startswith('"'), unescaped).otherwise(field)
 
 
+def _csv_field(separator: str) -> str:
+    """A quoted field, in which a backslash escapes and two quotes stand for one, or a bare one."""
+    return rf'"(?:[^"\\]++|\\.|"")*+"|[^\Q{separator}\E"]*+'
+
+
 def _inside(field: Column) -> Column:
     return F.substring(field, 2, F.length(field) - 2)

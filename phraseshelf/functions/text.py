@@ -1,6 +1,8 @@
 """Keys derived from phrases and titles."""
 
+import re
 import unicodedata
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +17,14 @@ _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _LAT
 def shard_of(phrase: Column) -> Column:
     """The corpus shard of a phrase: its first two letters in lower case, if both are ASCII."""
     prefix = F.substring(phrase, 1, 2)
-    return F.when(prefix.rlike("[A-Za-z]{2}"), F.lower(prefix)).otherwise(OTHER_SHARD)
+    # The first use of `lower` in a JVM loads Unicode tables for longer than a lookup takes.
+    lowered = F.translate(prefix, ascii_uppercase, ascii_lowercase)
+    return F.when(prefix.rlike("[A-Za-z]{2}"), lowered).otherwise(OTHER_SHARD)
+
+
+def fits(text: Column, pattern: str) -> Column:
+    """Whether the text fits a pattern in which `*` stands for any text."""
+    return text.like(re.sub(r"[\\%_]", r"\\\g<0>", pattern).replace("*", "%"))
 
 
 def is_tagged(phrase: Column) -> Column:

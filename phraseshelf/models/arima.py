@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from phraseshelf.functions.numbers import NOISE, zero_if_negligible
 from phraseshelf.models.series import HORIZON, log_counts, steps
 from phraseshelf.operators.batches import map_batches, to_lists
-from phraseshelf.operators.series import phrase_series
 
 # Each of p, d and q is at most 2, so a model has these coefficients; unused ones are 0.
 MAX_ORDER = 2
@@ -37,7 +36,7 @@ _MODEL = {"p": "INT", "d": "INT", "q": "INT"} | dict.fromkeys(
 )
 
 
-def forecast(bigrams: DataFrame, last_year: int) -> DataFrame:
+def forecast(series: DataFrame, last_year: int) -> DataFrame:
     """Per phrase and year after `last_year`: its model, its forecast and the intervals around it.
 
     `constant` is the mean of the differenced series, which for d = 1 is the yearly drift.
@@ -45,7 +44,7 @@ def forecast(bigrams: DataFrame, last_year: int) -> DataFrame:
     """
     model = ", ".join(f"{name} {data_type}" for name, data_type in _MODEL.items())
     schema = f"phrase STRING, {model}, centres ARRAY<DOUBLE>, spreads ARRAY<DOUBLE>"
-    fitted = map_batches(phrase_series(bigrams), partial(_fit_batch, last_year=last_year), schema)
+    fitted = map_batches(series, partial(_fit_batch, last_year=last_year), schema)
 
     def count_at(deviations: float) -> Column:
         centre, spread = (F.element_at(name, F.col("step")) for name in ("centres", "spreads"))

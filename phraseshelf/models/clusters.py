@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phraseshelf.models.curves import draw
 from phraseshelf.operators.batches import map_batches, to_lists, to_matrix
 
 SAMPLE_SIZE = 4096
@@ -41,8 +42,7 @@ def cluster(curves: DataFrame, count: int) -> DataFrame:
 
 def _starting_centres(curves: DataFrame, count: int) -> np.ndarray:
     """The best of several clusterings of a sample, which saves most passes over all curves."""
-    shapes = curves.select(F.col("curve").cast("array<float>")).distinct()
-    sample = shapes.orderBy(F.xxhash64("curve")).limit(SAMPLE_SIZE).toArrow()
+    sample = draw(curves.select(F.col("curve").cast("array<float>")), SAMPLE_SIZE)
     if not len(sample):
         return np.empty((0, 0))
     points = to_matrix(sample["curve"].combine_chunks()).astype(float)

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phraseshelf.models.curves import draw
 from phraseshelf.operators.batches import map_batches, map_groups, to_matrix
 from phraseshelf.operators.joins import lookup_join
 from phraseshelf.scratch import materialize
@@ -29,8 +30,7 @@ SEED = 1
 def nearest(curves: DataFrame, count: int) -> DataFrame:
     """For each phrase, `count` others with nearly the closest curves, and the true distances."""
     pivot_count = min(curves.count() // CURVES_PER_PIVOT + 1, MAX_PIVOTS)
-    shuffled = curves.orderBy(F.xxhash64("phrase"), "phrase")
-    pivots = shuffled.limit(max(pivot_count, count + 1)).toArrow()
+    pivots = draw(curves, max(pivot_count, count + 1))
     # A few curves stand by in every block, so that one with few members has enough to offer.
     search = partial(_search_block, standby=pivots.slice(0, count + 1), count=count)
     found = map_groups(

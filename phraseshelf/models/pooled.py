@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from phraseshelf.models.regression import fit_linear
 from phraseshelf.models.series import HORIZON, steps
-from phraseshelf.operators.series import BLOCK_YEARS, counts_of, phrase_series
+from phraseshelf.operators.series import BLOCK_YEARS, counts_of
 from phraseshelf.scratch import materialize
 
 # The spans that describe a phrase's past: years back from the last known one, both ends included.
@@ -28,10 +28,10 @@ _LEVELS = [f"level_{near}_{far}" for near, far in SPANS]
 _FEATURES = ["step", *_LEVELS, *(f"{level}_by_step" for level in _LEVELS)]
 
 
-def backtest(bigrams: DataFrame, last_year: int) -> DataFrame:
+def backtest(series: DataFrame, last_year: int) -> DataFrame:
     """Predict the ten years up to `last_year` without looking at them, each with an interval."""
     origin = last_year - HORIZON
-    cases = materialize(_cases(phrase_series(bigrams), [origin - HORIZON, origin]))
+    cases = materialize(_cases(series, [origin - HORIZON, origin]))
     past = _examples(cases.where(F.col("origin") < origin))
     centre = F.greatest(_fit(past), F.lit(0.0))
     band = F.least(F.floor("centre"), F.lit(BANDS - 1))

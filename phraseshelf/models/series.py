@@ -16,10 +16,10 @@ def steps() -> Column:
     return F.sequence(F.lit(1), F.lit(HORIZON))
 
 
-def log_counts(batch: pa.RecordBatch, last_year: int) -> tuple[np.ndarray, np.ndarray]:
+def count_matrix(batch: pa.RecordBatch, last_year: int) -> tuple[np.ndarray, np.ndarray]:
     """A batch of `phrase_series` through `last_year`, with a row per year and a column per phrase.
 
-    Returns ln(1 + count), and whether the phrase's series has begun in that year.
+    Returns the counts, and whether the phrase's series has begun in that year.
     """
     first_years, maps = batch["first_year"].to_numpy(), batch["matches"]
     start = min(int(first_years.min()), last_year)
@@ -29,5 +29,11 @@ def log_counts(batch: pa.RecordBatch, last_year: int) -> tuple[np.ndarray, np.nd
     phrases = np.repeat(np.arange(len(batch)), np.diff(maps.offsets) * BLOCK_YEARS)
     seen = (matches > 0) & (years <= last_year)
     values = np.zeros((last_year - start + 1, len(batch)))
-    values[years[seen] - start, phrases[seen]] = np.log1p(matches[seen])
+    values[years[seen] - start, phrases[seen]] = matches[seen]
     return values, np.arange(start, last_year + 1)[:, None] >= first_years
+
+
+def log_counts(batch: pa.RecordBatch, last_year: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like `count_matrix`, with ln(1 + count) for each count."""
+    counts, begun = count_matrix(batch, last_year)
+    return np.log1p(counts), begun

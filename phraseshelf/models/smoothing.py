@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from phraseshelf.functions.numbers import NEGLIGIBLE, NOISE
 from phraseshelf.models.series import HORIZON, log_counts
 from phraseshelf.operators.batches import map_batches, to_lists
-from phraseshelf.operators.series import count_in, phrase_series
+from phraseshelf.operators.series import count_in
 
 DAMPING = 0.9
 # The candidate weights of a new year in the level and in the trend. Earlier ones win ties.
@@ -25,23 +25,22 @@ BETAS = (0.0, 0.1, 0.3)
 _FIT = "STRUCT<alpha: DOUBLE, beta: DOUBLE, forecast: ARRAY<DOUBLE>>"
 
 
-def forecast(bigrams: DataFrame, last_year: int) -> DataFrame:
+def forecast(series: DataFrame, last_year: int) -> DataFrame:
     """Each phrase's forecast for the years after `last_year`, with the parameters it chose."""
-    fitted = _with_fits(phrase_series(bigrams), {"fit": last_year}, keep=["phrase"])
+    fitted = _with_fits(series, {"fit": last_year}, keep=["phrase"])
     ahead = F.posexplode("fit.forecast").alias("place", "forecast")
     pub_year = (F.col("place") + last_year + 1).alias("pub_year")
     years = fitted.select("phrase", "fit.alpha", "fit.beta", ahead)
     return years.select("phrase", pub_year, "alpha", "beta", "forecast")
 
 
-def chart(bigrams: DataFrame, last_year: int) -> DataFrame:
+def chart(series: DataFrame, last_year: int) -> DataFrame:
     """Each phrase's `observed` series followed by its `forecast`.
 
     `backtest` shows how far to trust it: what the method predicts for the last ten known years
     when it is not shown them.
     """
     cutoff = last_year - HORIZON
-    series = phrase_series(bigrams)
     fitted = _with_fits(series, {"fit": last_year, "trial": cutoff}, keep=series.columns)
     year = F.col("pub_year")
     years = F.explode(F.sequence("first_year", F.lit(last_year + HORIZON)))

@@ -108,6 +108,11 @@ def next_words(bigrams: DataFrame, count: int) -> DataFrame:
     )
 
 
+def shard_sizes(bigrams: DataFrame) -> DataFrame:
+    """Per shard, its number of `stored_rows`."""
+    return bigrams.groupBy("shard").agg(F.count("*").alias("stored_rows"))
+
+
 def quality_by_shard(bigrams: DataFrame) -> DataFrame:
     """Per shard, the rows that are unreadable or impossible and the keys that occur twice."""
     matches, volumes = F.col("match_count"), F.col("volume_count")

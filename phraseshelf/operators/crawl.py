@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from phraseshelf.functions.fields import plain_decimal
 from phraseshelf.operators.joins import lookup_join
-from phraseshelf.operators.ranking import with_running_total
+from phraseshelf.operators.ranking import with_previous, with_running_totals
 from phraseshelf.scratch import materialize
 
 # The site's language code for English.
@@ -51,6 +51,25 @@ def upsert(stored: DataFrame, records: DataFrame) -> DataFrame:
     return kept.withColumn("outcome", F.lit("kept")).unionByName(changed)
 
 
+def changes(records: DataFrame) -> DataFrame:
+    """The refetches that found another rating or language than the successful call before them."""
+    rating = plain_decimal(F.col("average_rating")).alias("rating")
+    order, values = ["fetched_at", "record_id"], ["rating", "language_code"]
+    fetches = records.where(succeeded()).select("book_id", *order, rating, "language_code")
+    steps = with_previous(fetches.distinct(), ["fetched_at", *values], ["book_id"], order)
+    before = F.struct([F.col(f"previous.{name}").alias(name) for name in values])
+    return steps.where(F.isnotnull("previous") & (F.struct(values) != before)).select(
+        "book_id",
+        "record_id",
+        "fetched_at",
+        F.col("previous.fetched_at").alias("previous_fetched_at"),
+        F.col("previous.rating").alias("old_rating"),
+        F.col("rating").alias("new_rating"),
+        F.col("previous.language_code").alias("old_language"),
+        F.col("language_code").alias("new_language"),
+    )
+
+
 def gaps(records: DataFrame) -> DataFrame:
     """The maximal ranges of book ids without a successful call, between the lowest and highest id.
 
@@ -59,7 +78,7 @@ def gaps(records: DataFrame) -> DataFrame:
     """
     tried = records.groupBy("book_id").agg(F.bool_or(succeeded()).alias("done"))
     book, done, gap = F.col("book_id"), F.col("done"), F.col("gap")
-    counted = with_running_total(tried, "done_so_far", done.cast("int"), [], ["book_id"])
+    counted = with_running_totals(tried, {"done_so_far": done.cast("int")}, [], ["book_id"])
     own_gap = F.col("done_so_far")
     members = counted.withColumn("gap", F.explode(F.sequence(own_gap - done.cast("int"), own_gap)))
     borders = members.groupBy("gap").agg(

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phraseshelf.operators.corpus import COLUMNS, count_sums
+from phraseshelf.operators.corpus import COLUMNS, count_sums, of_phrases
+from phraseshelf.operators.series import yearly_counts
 from phraseshelf.scratch import materialize
 
 KEY = ["phrase", "pub_year"]
@@ -55,6 +56,24 @@ def upsert_summary(merged: DataFrame) -> DataFrame:
     )
 
 
+def revisions(bigrams: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per delivery and year, what the lines that no later one overrules would do to the corpus.
+
+    `revised_share` is the sum of the changes, up or down, as a share of the matches they recount.
+    """
+    updates = materialize(last_counts(counts).select("delivery_id", *KEY, "match_count"))
+    stored = yearly_counts(of_phrases(bigrams, updates))
+    compared = updates.join(stored.select(*KEY, F.col("match_count").alias("old")), KEY, "left")
+    change = F.col("match_count") - F.col("old")
+    return compared.groupBy("delivery_id", "pub_year").agg(
+        F.count_if(F.isnull("old")).alias("added"),
+        F.count_if(change == 0).alias("confirmed"),
+        F.count_if(change > 0).alias("raised"),
+        F.count_if(change < 0).alias("lowered"),
+        (F.sum(F.abs(change)) / F.sum("old")).alias("revised_share"),
+    )
+
+
 def audit(listed: DataFrame, lines: DataFrame) -> DataFrame:
     """Each listed or delivered file as 'delivered', 'missing' or 'unlisted', with its last copy."""
     copies = lines.groupBy("file_name", "delivery_id").agg(F.count("*").alias("lines"))

@@ -131,7 +131,7 @@ def shard_demand(history: DataFrame, bigrams: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("known"), F.col("runs"))).alias("answerable"),
         )
     )
-    sizes = bigrams.groupBy("shard").agg(F.count("*").alias("stored_rows"))
+    sizes = corpus.shard_sizes(bigrams)
     # One row per shard is left, and two letters make only 676 of them.
     by_demand = Window.orderBy(F.desc("answerable"), "shard")
     everything = by_demand.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -9,8 +9,10 @@ from phraseshelf.functions.text import title_key
 from phraseshelf.operators import ratings, volumes
 from phraseshelf.operators.placement import computed_once
 from phraseshelf.operators.joins import lookup_join
+from phraseshelf.operators.ranking import with_running_totals
 from phraseshelf.operators.ratings import given_rating
 from phraseshelf.operators.volumes import BOOK
+from phraseshelf.scratch import materialize
 
 MIN_BOOKS_TO_CORRELATE = 5
 
@@ -54,6 +56,23 @@ def merge_on_normal_isbn(hits: DataFrame, reader_ratings: DataFrame) -> DataFram
     return merged.select(*BOOK, "normal_isbn", "matched", "rating")
 
 
+def unrated_in_demand(hits: DataFrame, reader_ratings: DataFrame) -> DataFrame:
+    """The ISBNs that searches found but readers have not rated, the most often found first.
+
+    `covered_share` is the share of all their hits that this one and those before it account for.
+    """
+    written = hits.groupBy("isbn13").agg(F.count("*").alias("hits"), F.min("title").alias("title"))
+    normal = computed_once(written, "isbn13", normal_isbn(F.col("isbn13")))
+    by_isbn = normal.where(F.isnotnull("isbn13")).groupBy("isbn13")
+    found = by_isbn.agg(F.min("title").alias("title"), F.sum("hits").alias("hits"))
+    rated = reader_ratings.where(given_rating().isNotNull()).select(reader_isbn().alias("isbn13"))
+    wanted = materialize(lookup_join(found, rated.distinct(), "isbn13", "anti"))
+    amounts = {"place": F.lit(1), "hits_so_far": F.col("hits")}
+    queue = with_running_totals(wanted, amounts, [], [F.desc("hits"), "isbn13"])
+    covered = F.col("hits_so_far") / wanted.agg(F.sum("hits")).scalar()
+    return queue.select("place", "isbn13", "title", "hits", covered.alias("covered_share"))
+
+
 def ratings_by_title(hits: DataFrame, reader_ratings: DataFrame) -> DataFrame:
     """For volumes whose identifier no reader row has, the mean reader rating of their title."""
     books = hits.select("title", "isbn13").dropna().distinct()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from phraseshelf.functions.numbers import NOISE
 from phraseshelf.operators.joins import lookup_join
-from phraseshelf.operators.ranking import with_running_total
+from phraseshelf.operators.ranking import with_running_totals
 from phraseshelf.scratch import materialize
 
 
@@ -91,7 +91,7 @@ def _shareable(members: DataFrame) -> DataFrame:
     holders = members.groupBy("member").agg(F.count("*").alias("holders"))
     common = lookup_join(members, holders.where(F.col("holders") > 1), "member")
     most_common_first = [F.desc("holders"), F.desc("member")]
-    counted = with_running_total(common, "remaining", F.lit(1), ["set_id"], most_common_first)
+    counted = with_running_totals(common, {"remaining": F.lit(1)}, ["set_id"], most_common_first)
     return counted.select("member", "set_id", "size", "remaining")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from phraseshelf.operators.joins import lookup_join
 from phraseshelf.operators.placement import spread
 from phraseshelf.scratch import materialize
-from phraseshelf.sources.pages import parse_pages
+from phraseshelf.sources.pages import COUNTED_ITEM, parse_pages
 
 # The most volumes that the service returns in one answer.
 PAGE_SIZE = 40
@@ -39,7 +39,7 @@ def items(pages: DataFrame) -> DataFrame:
 
 def answered(pages: DataFrame) -> DataFrame:
     """The pages on which the service reported a total, with `total_items` and `item_count`."""
-    described = parse_pages(pages).withColumns(
+    described = parse_pages(pages, COUNTED_ITEM).withColumns(
         {"total_items": F.col("page.totalItems"), "item_count": _item_count()}
     )
     return described.where(F.col("total_items").isNotNull()).drop("body", "page")
@@ -60,7 +60,8 @@ def classify(pages: DataFrame) -> DataFrame:
         "total_items": F.when(~failed, F.col("page.totalItems")),
         "body": F.when(failed, F.col("body")),
     }
-    return parse_pages(pages).withColumn("page_status", status).withColumns(counts).drop("page")
+    parsed = parse_pages(pages, COUNTED_ITEM)
+    return parsed.withColumn("page_status", status).withColumns(counts).drop("page")
 
 
 def mark_refetches(pages: DataFrame) -> DataFrame:
@@ -71,6 +72,27 @@ def mark_refetches(pages: DataFrame) -> DataFrame:
     return lookup_join(pages, first, request).select(*pages.columns, refetched.alias("refetched"))
 
 
+def daily_usage(pages: DataFrame) -> DataFrame:
+    """Per day, what became of the requests: each is `failed`, `empty`, `repeated` or `useful`.
+
+    Of the pages with items at one offset of a search, the first to land is the useful one.
+    """
+    status = F.col("page_status")
+    has_items = status == "ok"
+    classified = materialize(classify(pages).drop("body", "total_items"))
+    first_pages = classified.where(has_items).groupBy("search_id", "start_index")
+    first_ids = first_pages.agg(F.min("page_id").alias("page_id"), F.lit(True).alias("first"))
+    marked = classified.join(first_ids.select("page_id", "first"), "page_id", "left")
+    return marked.groupBy(F.col("fetched_at").cast("date").alias("fetch_day")).agg(
+        F.count("*").alias("requests"),
+        F.count_if(status.isin(*FAILED_STATUSES)).alias("failed"),
+        F.count_if(status == "end").alias("empty"),
+        F.count_if(has_items & F.isnull("first")).alias("repeated"),
+        F.count("first").alias("useful"),
+        F.sum(F.when(F.col("first"), F.col("item_count")).otherwise(0)).alias("volumes"),
+    )
+
+
 def fetch_plan(searches: DataFrame, pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Every offset that a search's first reported total calls for, and whether it has `landed`.
 

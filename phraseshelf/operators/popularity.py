@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phraseshelf.operators import corpus, ratings, volumes
+from phraseshelf.operators.ranking import RANKING_DECIMALS, with_rank
 from phraseshelf.operators.volumes import BOOK
+from phraseshelf.scratch import materialize
 
 
 def report(hits: DataFrame, reader_ratings: DataFrame, bigrams: DataFrame) -> DataFrame:
@@ -21,6 +23,24 @@ def report(hits: DataFrame, reader_ratings: DataFrame, bigrams: DataFrame) -> Da
     return joined.fillna(0, ["match_count", "volume_count", "books", "categories"])
 
 
+def ranking(reports: DataFrame, prior_books: int) -> DataFrame:
+    """Rank the phrases of `report` by frequency, by rating, and by the sum of these two ranks.
+
+    The `weighted_rating` is reckoned as if a phrase had `prior_books` more books of the overall
+    mean rating, so that one well-liked book does not put it on top.
+    """
+    phrases = materialize(reports.select("phrase", "match_count", "books", "rating"))
+    points = F.coalesce(F.col("books") * F.col("rating"), F.lit(0.0))
+    overall = phrases.agg(F.try_divide(F.sum(points), F.sum("books"))).first()[0]
+    weighted = F.try_divide(points + prior_books * F.lit(overall), F.col("books") + prior_books)
+    weighed = phrases.withColumn("weighted_rating", F.round(weighted, RANKING_DECIMALS))
+    by_frequency = materialize(with_rank(weighed, "frequency_rank", "match_count"))
+    by_rating = with_rank(by_frequency, "rating_rank", "weighted_rating")
+    standing = -(F.col("frequency_rank") + F.col("rating_rank"))
+    combined = materialize(by_rating.withColumn("standing", standing))
+    return with_rank(combined, "popularity_rank", "standing").drop("standing")
+
+
 def by_decade(hits: DataFrame, reader_ratings: DataFrame, bigrams: DataFrame) -> DataFrame:
     """One row per phrase of `hits` and decade in which it was printed or has rated books."""
     frequency = corpus.decade_counts(corpus.of_phrases(bigrams, hits))

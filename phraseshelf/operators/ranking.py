@@ -4,7 +4,7 @@ A window sends a whole group to one task. The top-k operators cut each task's ro
 shuffle instead, and the running operators work on range slices and carry one value per slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,20 +46,34 @@ def with_slice(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame
     return rows.repartitionByRange(*group, *order).withColumn("slice", F.spark_partition_id())
 
 
-def with_running_total(
-    rows: DataFrame, name: str, amount: Column, group: Sequence[str], order: Order
+def with_running_totals(
+    rows: DataFrame, amounts: Mapping[str, Column], group: Sequence[str], order: Order
 ) -> DataFrame:
-    """Add the sum of `amount` over each row and those before it in its group.
+    """Add, under its name, the sum of each amount over the row and those before it in its group.
 
     `order` must leave no ties within a group. An empty `group` orders all rows together.
     """
     sliced, piece = materialize(with_slice(rows, group, order)), [*group, "slice"]
+    sums = {name: F.sum(amount) for name, amount in amounts.items()}
+    totals = sliced.groupBy(piece).agg(*(total.alias(name) for name, total in sums.items()))
     earlier = Window.partitionBy(*group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    totals = sliced.groupBy(piece).agg(F.sum(amount).alias("_total"))
-    carried = totals.select(*piece, F.sum("_total").over(earlier).alias("_carried"))
+    carry = F.struct([F.sum(name).over(earlier).alias(name) for name in sums])
+    carried = totals.select(*piece, F.when(F.count("*").over(earlier) > 0, carry).alias("_carried"))
     so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = _with_carried(sliced.withColumn(name, F.sum(amount).over(so_far)), carried, piece)
-    return joined.select(*rows.columns, (F.col(name) + F.ifnull("_carried", F.lit(0))).alias(name))
+    within = sliced.withColumns({name: total.over(so_far) for name, total in sums.items()})
+    whole = [(F.col(name) + F.ifnull(f"_carried.{name}", F.lit(0))).alias(name) for name in sums]
+    return _with_carried(within, carried, piece).select(*rows.columns, *whole)
+
+
+def with_rank(rows: DataFrame, name: str, value: str) -> DataFrame:
+    """Add 1 plus the number of rows with a higher `value`. `rows` are read twice.
+
+    Only the distinct values are put in order, and a value that many rows share costs no more.
+    """
+    ties = rows.groupBy(value).agg(F.count("*").alias("tied"))
+    counted = with_running_totals(ties, {"at_least": F.col("tied")}, [], [F.desc(value)])
+    rank = F.col("at_least") - F.col("tied") + 1
+    return lookup_join(rows, counted.select(value, rank.alias(name)), value)
 
 
 def with_previous(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from phraseshelf.functions.dates import decade_of
 from phraseshelf.operators import volumes
 from phraseshelf.operators.joins import lookup_join
-from phraseshelf.operators.ranking import first_per_group, highest_first, with_running_total
+from phraseshelf.operators.ranking import first_per_group, highest_first, with_running_totals
 from phraseshelf.operators.volumes import BOOK
 
 
@@ -80,7 +80,7 @@ def phrase_books(hits: DataFrame, reader_ratings: DataFrame) -> DataFrame:
 def shelf_order(books: DataFrame) -> DataFrame:
     """Number each phrase's books in `place`: by category, and within it best first."""
     order = ["category", highest_first("rating"), "title", "isbn13"]
-    return with_running_total(books, "place", F.lit(1), ["phrase"], order)
+    return with_running_totals(books, {"place": F.lit(1)}, ["phrase"], order)
 
 
 def category_summary(hits: DataFrame, reader_ratings: DataFrame) -> DataFrame:

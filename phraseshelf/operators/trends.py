@@ -1,38 +1,16 @@
 """How the frequency of phrases moves over the years. A year without a row counts as 0."""
 
-from math import ceil
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phraseshelf.functions.text import is_tagged
 from phraseshelf.operators import corpus, series
-from phraseshelf.operators.joins import lookup_join
-from phraseshelf.operators.ranking import (
-    first_per_group,
-    first_rows,
-    highest_first,
-    with_running_total,
-)
-from phraseshelf.operators.series import BLOCK_YEARS, count_before
+from phraseshelf.operators.ranking import first_per_group, first_rows, highest_first, with_rank
 from phraseshelf.scratch import materialize
 
 # A burst is measured against this many preceding years; growth compares two spans of this length.
 COMPARED_YEARS = 10
 
 
-def with_yearly_change(bigrams: DataFrame) -> DataFrame:
-    """Yearly counts with `match_change` from the calendar year before; null in the first year."""
-    change = F.col("match_count") - count_before(1)
-    return series.with_years(series.with_past(series.year_blocks(bigrams))).select(
-        "phrase",
-        "pub_year",
-        "match_count",
-        F.get("volumes", "place").alias("volume_count"),
-        F.when(F.col("pub_year") > F.col("first_year"), change).alias("match_change"),
-    )
-
-
 def ranked_totals(bigrams: DataFrame) -> DataFrame:
     """Per phrase: its counts, its span of years, its peak, and its rank, which ties share."""
     peak = F.array_max("matches")
@@ -49,65 +27,13 @@ def ranked_totals(bigrams: DataFrame) -> DataFrame:
             F.max("peak").alias("peak_count"),
         )
     )
-    # Only the distinct totals are put in order. There are far fewer of them than phrases.
-    ties = totals.groupBy("match_count").agg(F.count("*").alias("tied"))
-    counted = with_running_total(ties, "at_least", F.col("tied"), [], [F.desc("match_count")])
-    rank = F.col("at_least") - F.col("tied") + 1
-    ranks = counted.select("match_count", rank.alias("frequency_rank"))
-    return lookup_join(totals, ranks, "match_count")
-
-
-def pooled_spellings(bigrams: DataFrame) -> DataFrame:
-    """Yearly counts of the untagged phrases in lower case, with each year's leading spelling.
-
-    Most blocks of years have one spelling, and are spared the shuffle of their single years.
-    """
-    blocks = series.year_blocks(bigrams.where(~is_tagged(F.col("phrase"))))
-    folded = blocks.withColumn("folded_phrase", F.lower("phrase"))
-    alone = F.count("*").over(Window.partitionBy("folded_phrase", "block")) == 1
-    years = series.with_years(folded.withColumn("alone", alone))
-    key = ["folded_phrase", "pub_year"]
-    pooled = years.where(~F.col("alone")).groupBy(key).agg(
-        F.sum("match_count").alias("match_count"),
-        F.count("*").alias("spellings"),
-        F.min_by("phrase", F.struct(-F.col("match_count"), "phrase")).alias("top_spelling"),
-    )
-    return pooled.union(years.where("alone").select(*key, "match_count", F.lit(1), "phrase"))
-
-
-def smoothed_frequency(bigrams: DataFrame, radius: int) -> DataFrame:
-    """Occurrences per million in every corpus year since a phrase first appeared.
-
-    `smoothed` is the mean over those of these years that are at most `radius` away.
-    """
-    margin = ceil(radius / BLOCK_YEARS) * BLOCK_YEARS
-    around = [F.col("block") + step for step in range(-margin, margin + 1, BLOCK_YEARS)]
-    blocks = series.phrase_series(bigrams).select("*", F.inline(_calendar(bigrams, radius)))
-    begun = blocks.where(F.col("block") + BLOCK_YEARS > F.col("first_year"))
-    years = (
-        begun.withColumn("counts", series.counts_of(around))
-        .select("phrase", "first_year", "counts", F.inline("years"))
-        .where(F.col("pub_year") >= F.col("first_year"))
-    )
-
-    def per_million(step: int) -> str:
-        return f"get(counts, place + {margin + step}) * get(weights, {radius + step})"
-
-    nearby = " + ".join(per_million(step) for step in range(-radius, radius + 1))
-    year_count = f"get(reach, int(least(pub_year - first_year, {radius})))"
-    return years.selectExpr(
-        "phrase",
-        "pub_year",
-        f"get(counts, place + {margin}) AS match_count",
-        f"{per_million(0)} AS per_million",
-        f"({nearby}) / {year_count} AS smoothed",
-    )
+    return with_rank(totals, "frequency_rank", "match_count")
 
 
 def bursts(bigrams: DataFrame, min_count: int, factor: int) -> DataFrame:
     """The years with `min_count` matches and `factor` times the mean of the ten years before."""
     matches = F.col("match_count")
-    before = sum(count_before(years) for years in range(1, COMPARED_YEARS + 1))
+    before = sum(series.count_before(years) for years in range(1, COMPARED_YEARS + 1))
     blocks = series.with_past(series.year_blocks(bigrams))
     return (
         series.with_years(blocks.where(F.array_max("matches") >= min_count))
@@ -172,29 +98,3 @@ def _centred_curve(bigrams: DataFrame, phrase: str) -> DataFrame:
     level = F.min("target") == F.max("target")
     mean = years.agg(F.when(level, F.min("target")).otherwise(F.avg("target"))).first()[0]
     return years.withColumn("target", F.col("target") - F.lit(mean))
-
-
-def _calendar(bigrams: DataFrame, radius: int) -> Column:
-    """An array of the corpus's blocks, each with its `years`.
-
-    A year has the `weights` that turn the counts from `radius` years before it to `radius` years
-    after it into occurrences per million, 0 outside the corpus. Its `reach` says how many corpus
-    years that covers for a phrase that began 0, 1, ... `radius` years before.
-    """
-    year, width = F.col("pub_year"), 2 * radius + 1
-    entries = F.collect_list(F.struct(year, 1e6 / F.col("year_total")))
-    known = corpus.year_totals(bigrams).agg(F.map_from_entries(entries).alias("known"))
-    weights = F.transform(
-        F.sequence(year - radius, year + radius),
-        lambda other: F.coalesce(F.try_element_at("known", other), F.lit(0.0)),
-    )
-    reach = F.transform(
-        F.sequence(F.lit(0), F.lit(radius)),
-        lambda age: F.array_size(F.array_remove(F.slice(weights, radius - age + 1, width), 0)),
-    )
-    place = series.place_in_block(year)
-    details = F.struct(year, place.alias("place"), weights.alias("weights"), reach.alias("reach"))
-    years = known.withColumn("pub_year", F.explode(F.map_keys("known")))
-    by_block = years.groupBy((year - place).alias("block"))
-    blocks = by_block.agg(F.collect_list(details).alias("years"))
-    return blocks.agg(F.collect_list(F.struct("block", "years"))).scalar()

@@ -59,5 +59,20 @@ def completeness(volumes: DataFrame, group: str) -> DataFrame:
     )
 
 
+def conflicts(volumes: DataFrame) -> DataFrame:
+    """The identifiers that come with several titles, categories or years, and how many of each."""
+    identified = volumes.where(F.col("isbn13") != "")
+    # Counting three kinds of values triples the rows, so repeats are added up first.
+    pub_year = dates.year_in(F.col("published_date")).alias("pub_year")
+    variants = identified.groupBy("isbn13", "title", "category", pub_year).count()
+    identifiers = variants.groupBy("isbn13").agg(
+        F.sum("count").alias("hits"),
+        F.count_distinct("title").alias("titles"),
+        F.count_distinct("category").alias("categories"),
+        F.count_distinct("pub_year").alias("years"),
+    )
+    return identifiers.where(F.greatest("titles", "categories", "years") > 1)
+
+
 def _is_described() -> Column:
     return F.isnotnull("title") & F.isnotnull("isbn13") & F.isnotnull("category")

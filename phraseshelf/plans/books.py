@@ -71,6 +71,14 @@ def category_decade_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.rollup(_dated_hits(spark, data_dir))
 
 
+def identifier_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the identifiers whose volumes disagree on title, category or year of publication.
+
+    The rating table has one row per identifier, and keeps only the earliest of these versions.
+    """
+    return volumes.conflicts(read_table(spark, data_dir, "volume_hits"))
+
+
 def approx_books_per_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate in one shuffle how many different books each phrase has found."""
     return sketches.books_per_phrase(read_table(spark, data_dir, "volume_hits"))

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phraseshelf.operators import corpus, sketches, trends
+from phraseshelf.operators import charts, corpus, sketches, trends
 from phraseshelf.sources.tables import read_table
 
-# The phrase that the single-phrase reports show when none is given.
+# What the reports on one phrase or pattern show when none is given.
 DEFAULT_PHRASE = "thalen voric"
+DEFAULT_PATTERN = "thalen *"
 
 
 def phrase_lookup(spark: SparkSession, data_dir: str, *, phrase: str = DEFAULT_PHRASE) -> DataFrame:
@@ -16,7 +17,7 @@ def phrase_lookup(spark: SparkSession, data_dir: str, *, phrase: str = DEFAULT_P
 
 def phrase_year_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every phrase's yearly series, with the change from the year before."""
-    return trends.with_yearly_change(read_table(spark, data_dir, "bigrams"))
+    return charts.with_yearly_change(read_table(spark, data_dir, "bigrams"))
 
 
 def phrase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +29,19 @@ def smoothed_relative_frequency(
     spark: SparkSession, data_dir: str, *, radius: int = 3
 ) -> DataFrame:
     """Chart every phrase's frequency relative to the growing corpus, gaps filled and smoothed."""
-    return trends.smoothed_frequency(read_table(spark, data_dir, "bigrams"), radius)
+    return charts.smoothed_frequency(read_table(spark, data_dir, "bigrams"), radius)
 
 
 def case_insensitive_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build yearly series that pool upper and lower case, and name the leading spelling."""
-    return trends.pooled_spellings(read_table(spark, data_dir, "bigrams"))
+    return charts.pooled_spellings(read_table(spark, data_dir, "bigrams"))
+
+
+def wildcard_phrase_series(
+    spark: SparkSession, data_dir: str, *, pattern: str = DEFAULT_PATTERN, count: int = 10
+) -> DataFrame:
+    """Chart the most frequent phrases that fit a pattern, in which `*` stands for any text."""
+    return charts.leading_matches(read_table(spark, data_dir, "bigrams"), pattern, count)
 
 
 def top_phrases_per_decade(spark: SparkSession, data_dir: str, *, count: int = 20) -> DataFrame:

@@ -10,7 +10,7 @@ from phraseshelf.sinks.exports import write_lines
 from phraseshelf.sinks.warehouse import Warehouse
 from phraseshelf.sources import corpus_files
 from phraseshelf.sources.lines import read_lines
-from phraseshelf.sources.tables import read_table
+from phraseshelf.sources.tables import read_table, table_path
 
 _DELIVERED_FILE = ["delivery_id", "file_name"]
 
@@ -77,6 +77,30 @@ def upsert_bigram_deliveries(
     return deliveries.upsert_summary(warehouse.replace("yearly_counts", merged))
 
 
+def delivery_revisions(
+    spark: SparkSession, data_dir: str, *, files: str | None = None
+) -> DataFrame:
+    """Show how far each delivery would change the stored counts, before it is merged into them."""
+    typed = corpus_files.typed_lines(read_lines(spark, data_dir, "bigram_lines", files=files))
+    bigrams = read_table(spark, data_dir, "bigrams")
+    return deliveries.revisions(bigrams, typed.where(deliveries.is_count()))
+
+
+def partition_corpus(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Rewrite the corpus by shard and in phrase order, so that a lookup reads next to nothing.
+
+    `output` becomes a `data_dir` for the corpus reports, and must not hold a corpus yet. Returns
+    the size of each shard as read back.
+    """
+    output = output or new_folder(spark, "corpus")
+    # Cut by year too, so that neither a large shard nor an often repeated phrase fills one task.
+    order = ["shard", "phrase", "pub_year"]
+    ordered = read_table(spark, data_dir, "bigrams").repartitionByRange(*order)
+    writer = ordered.sortWithinPartitions(*order).write.partitionBy("shard")
+    writer.parquet(table_path(output, "bigrams"))
+    return corpus.shard_sizes(read_table(spark, output, "bigrams"))
+
+
 def shard_delivery_audit(
     spark: SparkSession,
     data_dir: str,

@@ -42,6 +42,13 @@ def page_validation(
     )
 
 
+def daily_request_usage(
+    spark: SparkSession, data_dir: str, *, files: str | None = None
+) -> DataFrame:
+    """Show how much of the service's daily quota went to failed, empty and repeated requests."""
+    return pages.daily_usage(read_pages(spark, data_dir, files))
+
+
 def page_fetch_plan(
     spark: SparkSession,
     data_dir: str,

@@ -2,9 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phraseshelf.models import arima, baselines, books, clusters, neighbors, pooled, smoothing
+from phraseshelf.models import (
+    arima,
+    baselines,
+    books,
+    clusters,
+    comparison,
+    neighbors,
+    pooled,
+    shifts,
+    smoothing,
+)
 from phraseshelf.models.curves import decade_curves
 from phraseshelf.operators import corpus
+from phraseshelf.operators.series import phrase_series
 from phraseshelf.sources.tables import read_table, read_tables
 
 
@@ -20,20 +31,31 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def damped_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every phrase by exponential smoothing, with parameters chosen per phrase."""
-    bigrams = read_table(spark, data_dir, "bigrams")
-    return smoothing.forecast(bigrams, corpus.latest_year(bigrams))
+    return smoothing.forecast(*_series_and_last_year(spark, data_dir))
 
 
 def auto_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose and fit an ARIMA model for every phrase, and forecast with 80% and 95% intervals."""
-    bigrams = read_table(spark, data_dir, "bigrams")
-    return arima.forecast(bigrams, corpus.latest_year(bigrams))
+    return arima.forecast(*_series_and_last_year(spark, data_dir))
 
 
 def pooled_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one model on all phrases, and test it and its 80% intervals on the last ten years."""
+    return pooled.backtest(*_series_and_last_year(spark, data_dir))
+
+
+def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every forecast model on the last ten years, to choose the one to serve."""
+    return comparison.compare(*_series_and_last_year(spark, data_dir))
+
+
+def phrase_level_shifts(
+    spark: SparkSession, data_dir: str, *, min_explained: float = 0.8
+) -> DataFrame:
+    """Find the phrases whose share of the corpus moved to a lasting new level, and when."""
     bigrams = read_table(spark, data_dir, "bigrams")
-    return pooled.backtest(bigrams, corpus.latest_year(bigrams))
+    year_totals = dict(corpus.year_totals(bigrams).collect())
+    return shifts.level_shifts(phrase_series(bigrams), year_totals, min_explained)
 
 
 def trend_clusters(spark: SparkSession, data_dir: str, *, count: int = 8) -> DataFrame:
@@ -54,3 +76,8 @@ def predict_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate ratings for unrated volumes, so that a phrase's rating rests on all its books."""
     return books.predict_ratings(*read_tables(spark, data_dir, "volume_hits", "reader_ratings"))
+
+
+def _series_and_last_year(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    bigrams = read_table(spark, data_dir, "bigrams")
+    return phrase_series(bigrams), corpus.latest_year(bigrams)

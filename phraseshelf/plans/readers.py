@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from phraseshelf.operators import crawl
+from phraseshelf.operators import crawl, matching
 from phraseshelf.scratch import new_folder
 from phraseshelf.sinks.exports import write_delimited, write_lines
 from phraseshelf.sinks.warehouse import Warehouse
 from phraseshelf.sources import rating_files
 from phraseshelf.sources.lines import read_lines
-from phraseshelf.sources.tables import SCHEMAS, read_table, table_path
+from phraseshelf.sources.tables import SCHEMAS, read_table, read_tables, table_path
 
 READER_RATINGS = "reader_ratings"
 # The name under which earlier merges left their output among the crawl's files.
@@ -55,6 +55,7 @@ def load_reader_ratings(
     spark: SparkSession,
     data_dir: str,
     *,
+    tab_separated: bool = False,
     files: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
@@ -64,8 +65,9 @@ def load_reader_ratings(
     """
     warehouse = warehouse or Warehouse(spark)
     lines = read_lines(spark, data_dir, "rating_lines", rating_files.PATTERN, files=files)
-    warehouse.replace("quarantined_rating_lines", rating_files.bad_lines(lines))
-    return warehouse.replace(READER_RATINGS, rating_files.typed_rows(lines))
+    separator = "\t" if tab_separated else ","
+    warehouse.replace("quarantined_rating_lines", rating_files.bad_lines(lines, separator))
+    return warehouse.replace(READER_RATINGS, rating_files.typed_rows(lines, separator))
 
 
 def upsert_reader_ratings(
@@ -83,6 +85,16 @@ def crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.gaps(read_table(spark, data_dir, "rating_records"))
 
 
+def crawl_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue the books that searches find but readers' ratings lack, for the rate-limited crawl."""
+    return matching.unrated_in_demand(*read_tables(spark, data_dir, "volume_hits", READER_RATINGS))
+
+
+def reader_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the refetches that changed a book's rating or language, to see how fast they age."""
+    return crawl.changes(read_table(spark, data_dir, "rating_records"))
+
+
 def catalog_reader_ratings(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """The catalog's reader ratings: as last loaded into the warehouse, else the input table."""
     if warehouse.exists(READER_RATINGS):

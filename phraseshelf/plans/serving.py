@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phraseshelf.models import smoothing
-from phraseshelf.operators import corpus, popularity, ratings
+from phraseshelf.operators import corpus, popularity, ratings, series
 from phraseshelf.operators.joins import lookup_join
 from phraseshelf.sinks.warehouse import Warehouse
 from phraseshelf.sources.tables import read_table, read_tables
@@ -44,6 +44,11 @@ def popularity_report(
     return warehouse.replace("popularity", popularity.report(hits, readers, bigrams))
 
 
+def popularity_ranking(spark: SparkSession, data_dir: str, *, prior_books: int = 5) -> DataFrame:
+    """Rank the searched phrases by frequency and rating together, discounting thin ratings."""
+    return popularity.ranking(popularity.report(*_popularity_inputs(spark, data_dir)), prior_books)
+
+
 def searched_phrase_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -61,7 +66,8 @@ def searched_phrase_forecast(
         wanted = corpus.of_phrases(bigrams, read_table(spark, data_dir, "searches"))
     else:
         wanted = corpus.lookup(bigrams, phrase)
-    return warehouse.replace("forecasts", smoothing.chart(wanted, corpus.latest_year(bigrams)))
+    charts = smoothing.chart(series.phrase_series(wanted), corpus.latest_year(bigrams))
+    return warehouse.replace("forecasts", charts)
 
 
 def frequency_rating_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:

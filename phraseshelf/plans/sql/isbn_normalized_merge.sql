@@ -1,24 +1,8 @@
--- uses: described_hits
-WITH written AS (
-    SELECT isbn13 AS id FROM volume_hits
-    UNION SELECT isbn13 FROM reader_ratings
-    UNION SELECT isbn10 FROM reader_ratings
-),
-normal AS (
-    SELECT id, CASE
-        WHEN regexp_full_match(bare, '[0-9]{13}') THEN bare
-        WHEN regexp_full_match(bare, '[0-9]{9}[0-9Xx]') THEN stem || (10 - list_sum(
-            [try_cast(stem[i] AS INT) * if(i % 2 = 0, 3, 1) FOR i IN range(1, 13)]) % 10) % 10
-        END AS normal_isbn
-    FROM (SELECT id, regexp_replace(id, '[- ]', '', 'g') AS bare, '978' || bare[1:9] AS stem
-        FROM written)
-),
-readers AS (
-    SELECT coalesce(a.normal_isbn, b.normal_isbn) AS reader_isbn, rating
-    FROM reader_ratings LEFT JOIN normal a ON a.id = isbn13 LEFT JOIN normal b ON b.id = isbn10
-)
+-- uses: described_hits, normal_isbns, numbered_readers
 SELECT title, isbn13, category, normal_isbn, count(reader_isbn) > 0 AS matched,
     avg(if(r.rating > 0, (v.rating + r.rating) / 2, v.rating)) AS rating
-FROM described_hits v JOIN normal ON id = isbn13 LEFT JOIN readers r ON reader_isbn = normal_isbn
+FROM described_hits v
+JOIN normal_isbns ON id = isbn13
+LEFT JOIN numbered_readers r ON reader_isbn = normal_isbn
 WHERE v.rating IS NOT NULL
 GROUP BY ALL

@@ -1,12 +1,5 @@
--- uses: parsed_pages
-SELECT page_id, search_id,
-    CASE
-        WHEN coalesce(body, '') = '' THEN 'missing'
-        WHEN page IS NULL THEN 'malformed'
-        WHEN (page ->> '$.error') IS NOT NULL THEN 'error'
-        WHEN coalesce(json_array_length(page, '$.items'), 0) = 0 THEN 'end'
-        ELSE 'ok' END AS page_status,
-    if(page_status = 'ok', json_array_length(page, '$.items'), 0)::INT AS item_count,
+-- uses: classified_pages
+SELECT page_id, search_id, page_status, item_count,
     if(page_status IN ('ok', 'end'), page ->> '$.totalItems', NULL)::INT AS total_items,
     row_number() OVER (PARTITION BY search_id, start_index ORDER BY page_id) > 1 AS refetched
-FROM parsed_pages
+FROM classified_pages

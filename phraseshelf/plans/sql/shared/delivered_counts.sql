@@ -1,5 +1,5 @@
 -- uses: delivered_lines
-SELECT phrase, pub_year, match_count, volume_count
+SELECT delivery_id, phrase, pub_year, match_count, volume_count
 FROM delivered_lines
 WHERE phrase <> '' AND pub_year IS NOT NULL AND match_count IS NOT NULL AND volume_count IS NOT NULL
 QUALIFY row_number() OVER (

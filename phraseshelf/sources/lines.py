@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from phraseshelf.folders import qualified
+from phraseshelf.functions.text import fits
 from phraseshelf.scratch import materialize
 from phraseshelf.sources.tables import SCHEMAS, read_table
 
@@ -29,7 +30,7 @@ def read_lines(
     Numbering the lines of raw files costs a pass, which `numbered=False` saves.
     """
     if files is None:
-        lines = read_table(spark, data_dir, table).where(name_fits(F.col("file_name"), pattern))
+        lines = read_table(spark, data_dir, table).where(fits(F.col("file_name"), pattern))
         return lines if numbered else lines.drop("line_no")
     schema = StructType.fromDDL(SCHEMAS[table])
     stored = StructType([field for field in schema if field.name not in ("file_name", "line_no")])
@@ -48,11 +49,6 @@ def read_lines(
     return lines.select([name for name in schema.names if name != "line_no"])
 
 
-def name_fits(file_name: Column, pattern: str) -> Column:
-    """Whether the name fits a pattern in which `*` stands for any text."""
-    return file_name.like(re.sub(r"[\\%_]", r"\\\g<0>", pattern).replace("*", "%"))
-
-
 def _read_flat(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFrame:
     """Read the files that lie directly in the folder.
 

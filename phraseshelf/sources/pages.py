@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from phraseshelf.operators.placement import computed_once
 from phraseshelf.sources.tables import read_table
 
-# The members of an answer that the jobs use; any others are skipped.
+# The members of an answer, and of each of its items, that the jobs use; any others are skipped.
 PAGE_SCHEMA = """STRUCT<
-    totalItems: INT,
-    items: ARRAY<STRUCT<volumeInfo: STRUCT<
-        title: STRING,
-        industryIdentifiers: ARRAY<STRUCT<identifier: STRING>>,
-        categories: ARRAY<STRING>,
-        averageRating: DOUBLE,
-        publishedDate: STRING>>>,
-    error: STRUCT<code: INT, message: STRING>>"""
+    totalItems: INT, items: ARRAY<{item}>, error: STRUCT<code: INT, message: STRING>>"""
+VOLUME_ITEM = """STRUCT<volumeInfo: STRUCT<
+    title: STRING,
+    industryIdentifiers: ARRAY<STRUCT<identifier: STRING>>,
+    categories: ARRAY<STRING>,
+    averageRating: DOUBLE,
+    publishedDate: STRING>>"""
+# For jobs that only count the items, and need not have their text decoded.
+COUNTED_ITEM = "STRUCT<>"
 
 _ENVELOPE_SCHEMA = f"pages ARRAY<{PAGE_SCHEMA}>, closed BOOLEAN, unreadable STRING"
 _STRICT_JSON = {
@@ -31,6 +32,7 @@ def read_pages(
     """Read the raw pages of one search or all, from the table or from the folder `files`.
 
     That folder holds one file per answer: `search_id=<id>/start_index=<offset>/<page_id>.json`.
+    A page counts as fetched when its file was written.
     """
     if files is None:
         pages = read_table(spark, data_dir, "volume_pages")
@@ -39,14 +41,15 @@ def read_pages(
     return pages if search_id is None else pages.where(F.col("search_id") == search_id)
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, item_schema: str = VOLUME_ITEM) -> DataFrame:
     """Add `page`: the parsed `body`, or null unless the body is one complete JSON object.
 
     Spark's parser stops at the end of the first value and ignores what follows. Read inside an
     envelope, a body with anything left over breaks the envelope and is noticed.
     """
     wrapped = F.concat(F.lit('{"pages":['), "body", F.lit('],"closed":true}'))
-    parsed = computed_once(pages, "_envelope", F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON))
+    schema = _ENVELOPE_SCHEMA.format(item=item_schema)
+    parsed = computed_once(pages, "_envelope", F.from_json(wrapped, schema, _STRICT_JSON))
     envelope = F.col("_envelope")
     whole = envelope.closed & envelope.unreadable.isNull() & (F.array_size(envelope.pages) == 1)
     return parsed.withColumn("page", F.when(whole, F.get(envelope.pages, 0))).drop("_envelope")
@@ -56,4 +59,6 @@ def _read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.schema("body STRING, search_id BIGINT, start_index INT")
     page_id = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
     files = reader.text(folder, wholetext=True, pathGlobFilter="*.json")
-    return files.select(page_id.alias("page_id"), "search_id", "start_index", "body")
+    written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    fetched_at = F.convert_timezone(None, F.lit("UTC"), written).alias("fetched_at")
+    return files.select(page_id.alias("page_id"), "search_id", "start_index", fetched_at, "body")

@@ -1,4 +1,4 @@
-"""The comma-separated files of reader ratings that the crawl leaves in its output folder."""
+"""The CSV files of reader ratings that the crawl leaves in its output folder."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +9,14 @@ PATTERN = "reviews*.csv"
 FIELDS = ("title", "isbn10", "isbn13", "rating")
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
+def bad_lines(lines: DataFrame, separator: str) -> DataFrame:
     """The lines that are not one whole record."""
-    return lines.where(~is_csv_record(F.col("line"), len(FIELDS)))
+    return lines.where(~is_csv_record(F.col("line"), len(FIELDS), separator))
 
 
-def typed_rows(lines: DataFrame) -> DataFrame:
+def typed_rows(lines: DataFrame, separator: str) -> DataFrame:
     """One row per well-formed line; a rating that is no plain number becomes null."""
-    records = lines.where(is_csv_record(F.col("line"), len(FIELDS)))
-    split = records.select(csv_fields(F.col("line")).alias("fields"))
+    records = lines.where(is_csv_record(F.col("line"), len(FIELDS), separator))
+    split = records.select(csv_fields(F.col("line"), separator).alias("fields"))
     texts = [csv_text(F.get("fields", place)).alias(name) for place, name in enumerate(FIELDS)]
     return split.select(texts).withColumn("rating", plain_decimal(F.col("rating")))

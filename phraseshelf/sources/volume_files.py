@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from phraseshelf.functions.dates import real_date, real_datetime
 from phraseshelf.functions.fields import plain_decimal, plain_year, unquoted
+from phraseshelf.functions.text import fits
 from phraseshelf.operators.placement import computed_once
-from phraseshelf.sources.lines import name_fits
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def typed_rows(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _split(lines: DataFrame, layout: Layout) -> DataFrame:
-    own = lines.where(name_fits(F.col("file_name"), layout.pattern))
+    own = lines.where(fits(F.col("file_name"), layout.pattern))
     return computed_once(own, "_fields", F.transform(F.split("line", "\t"), unquoted))
 
 
