@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phraseshelf.models import arima, pooled, smoothing
+from phraseshelf.operators.series import phrase_series
 from phraseshelf.plans import predictions, serving
 from phraseshelf.sources.tables import read_table
 from tests.compare import rows_of, run_sql
@@ -76,8 +77,8 @@ def test_neither_held_back_years_nor_row_order_move_a_backtest(spark, awkward_di
     bigrams = read_table(spark, awkward_dir, "bigrams")
     inflated = F.when(F.col("pub_year") > CUTOFF, 777).otherwise(F.col("match_count"))
     altered = bigrams.withColumn("match_count", inflated).repartition(5)
-    results = [model(rows, LAST_YEAR).select("phrase", "pub_year", *columns) for rows in (bigrams, altered)]
-    first, second = (rows_of(result.dropna()) for result in results)
+    results = [model(phrase_series(rows), LAST_YEAR) for rows in (bigrams, altered)]
+    first, second = (rows_of(rows.select("phrase", "pub_year", *columns).dropna()) for rows in results)
     assert first and first == second
 
 
@@ -118,10 +119,10 @@ def test_arima_recovers_known_processes(spark, tables):
 
 
 def test_arima_fits_every_awkward_series_whatever_its_batch(spark, awkward_dir, configure):
-    bigrams = read_table(spark, awkward_dir, "bigrams")
-    together = arima.forecast(bigrams, LAST_YEAR).orderBy("phrase", "pub_year").toPandas()
+    series = phrase_series(read_table(spark, awkward_dir, "bigrams"))
+    together = arima.forecast(series, LAST_YEAR).orderBy("phrase", "pub_year").toPandas()
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
-    alone = arima.forecast(bigrams, LAST_YEAR).orderBy("phrase", "pub_year").toPandas()
+    alone = arima.forecast(series, LAST_YEAR).orderBy("phrase", "pub_year").toPandas()
     pd.testing.assert_frame_equal(together, alone, check_exact=True)
     assert len(together) == 10 * len(true_counts(awkward_dir))
     assert np.isfinite(together.drop(columns=["phrase", "aicc"])).all(axis=None)

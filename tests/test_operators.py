@@ -28,7 +28,7 @@ def lopsided():
 
 def test_running_total_continues_across_slices(spark, lopsided):
     frame = spark.createDataFrame(lopsided[::-1], "name STRING, position INT, value INT")
-    result = ranking.with_running_total(frame, "total", F.col("value"), ["name"], ["position"])
+    result = ranking.with_running_totals(frame, {"total": F.col("value")}, ["name"], ["position"])
     groups = groupby(lopsided, key=lambda row: row[0])
     expected = [total for _, rows in groups for total in accumulate(row[2] for row in rows)]
     assert [row[3] for row in rows_of(result)] == expected
