@@ -85,4 +85,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind == list[str]:
         command.add_argument(flag, nargs="+")
     else:
-        command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+        hint = None if parameter.default is None else "default: %(default)s"
+        command.add_argument(flag, type=kind, default=parameter.default, help=hint)

@@ -1,23 +1,24 @@
 """A look at folders on any file system that Spark can read."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether the path exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, with its file system."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def subfolder_values(spark: SparkSession, folder: str, label: str) -> list[str]:
     """The values of the subfolders that are named `<label>=<value>`."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -29,6 +30,7 @@ def numbered_subfolders(spark: SparkSession, folder: str, label: str) -> list[in
     return sorted(int(value) for value in subfolder_values(spark, folder, label))
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's `FileSystem` and `Path` for the path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -60,6 +60,11 @@ def millisecond_label(time: Column) -> Column:
     return F.rpad(F.translate(_written_out(time), "-:. ", ""), len("yyyyMMddHHmmssSSS"), "0")
 
 
+def millisecond_number(time: Column) -> Column:
+    """The whole milliseconds from the start of the calendar to a zoneless time."""
+    return F.timestamp_diff("MILLISECOND", F.expr("TIMESTAMP_NTZ '0001-01-01'"), time)
+
+
 def day_label(time: Column) -> Column:
     """A zoneless time as yyyyMMdd."""
     return F.replace(_written_out(time.cast("date")), F.lit("-"))

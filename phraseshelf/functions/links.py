@@ -12,10 +12,11 @@ _OPENING_TAG = rf"<[a-z][^\s/>]*+(?:[\s/]|{_ATTRIBUTE})*+(?:>|\z)"
 # Consuming comments, scripts and whole tags keeps link-like text inside them from being read.
 _MARKUP = rf"(?is){_COMMENT}|{_SCRIPT}|{_OPENING_TAG}"
 _HREF = rf"(?is)\A<a(?=[\s/])(?:[\s/]|(?!href[\s/>=]){_ATTRIBUTE})*+href\s*+=\s*+({_VALUE}).*>\z"
+_IN_QUOTES = r"""(?s)\A(["'])(.*)\1\z"""
 
 
 def anchor_targets(html: Column) -> Column:
     """The href of every <a> element that has one, as written."""
     markup = F.regexp_extract_all(html, F.lit(_MARKUP), 0)
     values = F.array_remove(F.transform(markup, lambda tag: F.regexp_extract(tag, _HREF, 1)), "")
-    return F.transform(values, lambda value: F.regexp_replace(value, r"(?s)\A([\"'])(.*)\1\z", "$2"))
+    return F.transform(values, lambda value: F.regexp_replace(value, _IN_QUOTES, "$2"))

@@ -27,7 +27,9 @@ KPSS_CRITICAL = 0.463
 INTERVALS = {80: 1.2815516, 95: 1.9599640}
 # Models with a root nearer to the unit circle than this are rejected as unstable.
 MIN_ROOT = 1.01
+# A fit ends after this many steps, or when the next promises to remove less of the squares.
 FITTING_STEPS = 12
+FITTING_TOLERANCE = 1e-4
 # The last digits of a sum depend on the shape of the batch, so estimates are cut to this many.
 DECIMALS = 8
 
@@ -102,8 +104,9 @@ def _kpss(values: np.ndarray, begun: np.ndarray) -> np.ndarray:
 
 def _select(centred: np.ndarray, length: np.ndarray, has_constant: np.ndarray) -> tuple:
     """Fit every p and q, and return the orders, coefficients and AICc of each phrase's best."""
-    orders = np.array(list(product(range(MAX_ORDER + 1), repeat=2)), dtype=np.int32)
-    coefficients, squares = map(np.array, zip(*(_least_squares(centred, p, q) for p, q in orders)))
+    fits = _fit_all_orders(centred)
+    orders = np.array(list(fits), dtype=np.int32)
+    coefficients, squares = map(np.array, zip(*fits.values()))
     parameters = orders.sum(axis=1)[:, None] + has_constant + 1
     spare = length - parameters - 1
     deviance = length * (np.log(2 * np.pi * np.maximum(squares, NOISE) / length) + 1)
@@ -112,32 +115,56 @@ def _select(centred: np.ndarray, length: np.ndarray, has_constant: np.ndarray) -
     return *orders[best].T, coefficients[best, :, phrases].T, aicc[best, phrases].round(DECIMALS)
 
 
-def _least_squares(centred: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray]:
-    """Gauss-Newton from white noise; where a step is unstable or no better, the next is shorter."""
-    free = [*range(p), *range(MAX_ORDER, MAX_ORDER + q)]
-    best = np.zeros((len(COEFFICIENTS), centred.shape[1]))
-    if not free:
-        return best, (centred**2).sum(axis=0)
-    step, lowest = np.zeros_like(best), np.full(centred.shape[1], np.inf)
+def _fit_all_orders(centred: np.ndarray) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
+    """The coefficients and sum of squares per p and q. Each fit starts from a simpler one."""
+    white_noise = np.zeros((len(COEFFICIENTS), centred.shape[1])), (centred**2).sum(axis=0)
+    fits = {(0, 0): white_noise}
+    for p, q in list(product(range(MAX_ORDER + 1), repeat=2))[1:]:
+        fewer_ar, ar_squares = fits.get((p - 1, q), white_noise)
+        fewer_ma, ma_squares = fits.get((p, q - 1), white_noise)
+        start = np.where(ar_squares < ma_squares + NOISE, fewer_ar, fewer_ma)
+        fits[p, q] = _least_squares(centred, start, p, q)
+    return fits
+
+
+def _least_squares(
+    centred: np.ndarray, start: np.ndarray, p: int, q: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Step on while that promises a gain; after a step that is unstable or no better, less far."""
+    best, step = start.copy(), np.zeros_like(start)
+    lowest, active = np.full(centred.shape[1], np.inf), np.arange(centred.shape[1])
     for _ in range(FITTING_STEPS):
         trial = (best + step).round(DECIMALS)
         stable = _is_stable(trial[:MAX_ORDER]) & _is_stable(-trial[MAX_ORDER:])
-        trial = np.where(stable, trial, best)
-        shocks, unsmoothed = _innovations(centred, trial)
-        echoes = _recursion(shocks, -trial[MAX_ORDER:])
-        slopes = np.array(
-            [_lagged(unsmoothed, lag + 1) for lag in range(p)]
-            + [_lagged(echoes, lag + 1) for lag in range(q)]
-        )
-        gram = np.einsum("itn,jtn->nij", slopes, slopes) + np.sqrt(NOISE) * np.eye(len(free))
-        onward = np.linalg.solve(gram, np.einsum("itn,tn->ni", slopes, shocks)[..., None])
-        squares = np.einsum("tn,tn->n", shocks, shocks)
-        better = squares < lowest - NOISE
-        best, lowest = np.where(better, trial, best), np.where(better, squares, lowest)
-        step[free] = np.where(better, onward[..., 0].T, step[free] / 3)
+        trial = np.where(stable, trial, best).take(active, axis=1)
+        squares, onward, promised = _gauss_newton(centred.take(active, axis=1), trial, p, q)
+        better = squares < lowest[active] - NOISE
+        best[:, active[better]], lowest[active[better]] = trial[:, better], squares[better]
+        step[:, active] = np.where(better, onward, step[:, active] / 3)
+        active = active[promised > FITTING_TOLERANCE * squares]
+        if not len(active):
+            break
     return best, lowest
 
 
+def _gauss_newton(
+    centred: np.ndarray, coefficients: np.ndarray, p: int, q: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sum of squares at these coefficients, the step from there, and the gain it promises."""
+    shocks, unsmoothed = _innovations(centred, coefficients)
+    echoes = _recursion(shocks, -coefficients[MAX_ORDER:])
+    slopes = np.array(
+        [_lagged(unsmoothed, lag + 1) for lag in range(p)]
+        + [_lagged(echoes, lag + 1) for lag in range(q)]
+    )
+    gram = np.einsum("itn,jtn->nij", slopes, slopes) + np.sqrt(NOISE) * np.eye(p + q)
+    descent = np.einsum("itn,tn->ni", slopes, shocks)
+    solution = np.linalg.solve(gram, descent[..., None])[..., 0]
+    step = np.zeros_like(coefficients)
+    step[[*range(p), *range(MAX_ORDER, MAX_ORDER + q)]] = solution.T
+    return np.einsum("tn,tn->n", shocks, shocks), step, (solution * descent).sum(axis=1)
+
+
 def _is_stable(feedback: np.ndarray) -> np.ndarray:
     first, second = feedback[0] * MIN_ROOT, feedback[1] * MIN_ROOT**2
     return (np.abs(second) < 1) & (np.abs(first) + second < 1)
@@ -155,7 +182,10 @@ def _response(shocks: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
 
 
 def _moving_sum(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return values + weights[0] * _lagged(values, 1) + weights[1] * _lagged(values, 2)
+    result = values.copy()
+    for lag, weight in enumerate(weights, start=1):
+        result[lag:] += weight * values[:-lag]
+    return result
 
 
 def _recursion(values: np.ndarray, feedback: np.ndarray) -> np.ndarray:

@@ -43,7 +43,10 @@ def backtest(bigrams: DataFrame) -> DataFrame:
         "mean": lambda step: F.col("mean"),
         "line": lambda step: F.greatest(_line_at(step), F.lit(0.0)),
     }
-    errors = {f"{name}_error": _mean_error(F.transform(steps(), f)) for name, f in forecasts.items()}
+    errors = {
+        f"{name}_error": _mean_error(F.transform(steps(), forecast))
+        for name, forecast in forecasts.items()
+    }
     tested = _with_line(sums.where(F.col("years") >= HORIZON)).withColumns(errors)
     tolerated = F.least(*errors) + NEGLIGIBLE
     best = F.coalesce(*(F.when(F.col(f"{name}_error") <= tolerated, name) for name in forecasts))

@@ -93,7 +93,10 @@ def _rated_books(hits: DataFrame, reader_ratings: DataFrame) -> DataFrame:
     by_book = volumes.described(hits).groupBy(*BOOK)
     books = by_book.agg(
         F.avg("rating").alias("rating"), F.min(year_in(F.col("published_date"))).alias("year")
-    ).withColumns({"isbn": normal_isbn(F.col("isbn13")), "data_set": _data_set("rating", "unrated")})
+    )
+    books = books.withColumns(
+        {"isbn": normal_isbn(F.col("isbn13")), "data_set": _data_set("rating", "unrated")}
+    )
     by_isbn = reader_ratings.groupBy(reader_isbn().alias("isbn"))
     readers = by_isbn.agg(F.avg(given_rating()).alias("reader_rating")).dropna()
     return lookup_join(books, readers, "isbn", "left")
@@ -106,7 +109,7 @@ def _with_features(
     categories = books.groupBy("category").agg(
         F.sum(surplus).alias("category_surplus"), F.count_if(is_training).alias("category_books")
     )
-    # A training book is left out of its own category's mean, or the model would trust that too much.
+    # A training book is left out of its own category's mean, or the model would overrate that.
     peers = F.col("category_books") - is_training.cast("int") + CATEGORY_PRIOR
     category = (F.col("category_surplus") - surplus) / peers
     year = F.coalesce(F.tanh((F.col("year") - F.lit(mean_year)) / 200), F.lit(0.0))

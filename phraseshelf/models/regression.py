@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,8 @@ def fit_linear(
         F.col(target).alias("label"),
         (F.lit(1.0) if weight is None else weight).alias("weight"),
     )
-    model = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight").fit(training)
+    # This is plain least squares. `LinearRegression` would read the examples again for a summary.
+    model = GeneralizedLinearRegression(regParam=RIDGE, weightCol="weight").fit(training)
     factors = model.coefficients.toArray().round(COEFFICIENT_DECIMALS).tolist()
     intercept = F.lit(round(model.intercept, COEFFICIENT_DECIMALS))
     return sum((F.col(name) * factor for name, factor in zip(features, factors)), intercept)

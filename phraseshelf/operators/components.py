@@ -1,10 +1,10 @@
 """Connected components of a graph of any size and shape.
 
-In each pass, every task contracts the edges it holds to one root per local component. Nodes that
-got different roots in different tasks tie those roots together, which gives the much smaller graph
-of the next pass. Roots are picked by a hash that changes from pass to pass, so that even a long
-chain is done in a logarithmic number of passes (Bögeholz et al., "In-database connected component
-analysis", 2020).
+The first pass gives each list of linked nodes its lowest as their root. Nodes with several roots
+tie those together, which gives the much smaller graph of the next pass. From then on, every task
+contracts the edges it holds to one root per local component. These roots are picked by a hash that
+changes from pass to pass, so that even a long chain is done in a logarithmic number of passes
+(Bögeholz et al., "In-database connected component analysis", 2020).
 """
 
 import numpy as np
@@ -20,28 +20,39 @@ from phraseshelf.scratch import materialize
 EDGES_PER_PORTION = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of the text edges `node`, `neighbor`; a loop declares a lone node.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label the texts in the arrays `nodes`, each of which links all its members.
 
     Returns `node`, `component`, which is the lowest node connected to it, and `component_size`.
     """
+    rooted = links.withColumn("root", F.array_min("nodes"))
+    offers = rooted.select(F.explode("nodes").alias("node"), "root").distinct()
     levels = []
     while True:
-        local_roots = materialize(_contract(edges, seed=len(levels)))
-        roots = local_roots.groupBy("node").agg(F.min("root").alias("root"))
+        roots, ties = _settle(materialize(offers))
         levels.append(roots)
-        rivals = lookup_join(local_roots.withColumnRenamed("root", "rival"), roots, "node")
-        ties = rivals.where(F.col("root") != F.col("rival")).select("root", "rival").distinct()
-        edges = materialize(ties.toDF("node", "neighbor"))
-        if edges.isEmpty():
+        if ties is None:
             break
-    labels = materialize(_composed(levels))
+        offers = _contract(ties, seed=len(levels))
+    labels = _composed(levels)
     components = labels.groupBy("root").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
     return lookup_join(labels, components, "root").drop("root")
 
 
+def _settle(offers: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Each node's lowest root, and the edges that tie its other roots to that one, if any."""
+    several = (F.min("root") < F.max("root")).alias("contested")
+    settled = materialize(offers.groupBy("node").agg(F.min("root").alias("root"), several))
+    roots, contested = settled.drop("contested"), settled.where("contested")
+    if contested.isEmpty():
+        return roots, None
+    rivals = lookup_join(offers.withColumnRenamed("root", "rival"), contested, "node")
+    ties = rivals.where(F.col("root") != F.col("rival")).select("root", "rival").distinct()
+    return roots, ties.toDF("node", "neighbor")
+
+
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
     forward = F.struct("node", "neighbor")
     backward = F.struct(F.col("neighbor").alias("node"), F.col("node").alias("neighbor"))
@@ -58,7 +69,7 @@ def _composed(levels: list[DataFrame]) -> DataFrame:
     final = levels[-1]
     for level in reversed(levels[:-1]):
         joined = lookup_join(level, final.toDF("root", "later_root"), "root", "left")
-        final = joined.select("node", F.coalesce("later_root", "root").alias("root"))
+        final = materialize(joined.select("node", F.coalesce("later_root", "root").alias("root")))
     return final
 
 

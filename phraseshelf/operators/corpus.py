@@ -1,5 +1,7 @@
 """Totals, rankings and checks over the yearly counts of two-word phrases."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ from phraseshelf.scratch import materialize
 
 COLUMNS = ("phrase", "pub_year", "match_count", "volume_count")
 
+# A list of phrases is broadcast up to this size, each counted as its text and a hash table entry.
+MAX_BROADCAST_BYTES = 64 * 1024**2
+_ENTRY_BYTES = 64
+
 
 def usable(bigrams: DataFrame) -> DataFrame:
     """The rows that are fully readable and count at least one occurrence."""
@@ -60,13 +66,27 @@ def lookup(bigrams: DataFrame, phrase: str) -> DataFrame:
     return bigrams.where((F.col("shard") == shard_of(F.lit(phrase))) & (F.col("phrase") == phrase))
 
 
-def of_phrases(bigrams: DataFrame, rows: DataFrame) -> DataFrame:
-    """The stored rows of the phrases that occur in `rows`.
+def for_phrases(
+    bigrams: DataFrame, wanted: DataFrame, aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows of `aggregate(bigrams)` whose phrase occurs in `wanted`.
 
-    The phrases are written down first. If Spark then finds them few enough to broadcast, the
-    corpus is filtered where it is read instead of being shuffled.
+    Few phrases are broadcast, and filter the corpus where it is read. Many are joined to the
+    aggregate, which must treat each phrase on its own. Either way no stored row is shuffled.
     """
-    return lookup_join(bigrams, materialize(rows.select("phrase").distinct()), "phrase", "semi")
+    phrases = materialize(wanted.select("phrase").distinct())
+    size = phrases.agg(F.sum(F.octet_length("phrase") + _ENTRY_BYTES)).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return aggregate(bigrams.join(F.broadcast(phrases), "phrase", "left_semi"))
+    return aggregate(bigrams).join(phrases, "phrase", "left_semi")
+
+
+def word_pairs(phrases: DataFrame) -> DataFrame:
+    """The rows whose phrase is two words, with `first_word` and `second_word` added."""
+    split = phrases.withColumn("words", F.split("phrase", " "))
+    pairs = split.where((F.array_size("words") == 2) & ~F.array_contains("words", ""))
+    words = {"first_word": F.get("words", 0), "second_word": F.get("words", 1)}
+    return pairs.withColumns(words).drop("words")
 
 
 def decade_leaders(bigrams: DataFrame, count: int) -> DataFrame:
@@ -84,14 +104,7 @@ def next_words(bigrams: DataFrame, count: int) -> DataFrame:
 
     `lift` is how much likelier the second word is after this first word than after any.
     """
-    words = phrase_counts(bigrams).select(F.split("phrase", " ").alias("words"), "match_count")
-    pairs = materialize(
-        words.where((F.array_size("words") == 2) & ~F.array_contains("words", "")).select(
-            F.get("words", 0).alias("first_word"),
-            F.get("words", 1).alias("second_word"),
-            "match_count",
-        )
-    )
+    pairs = materialize(word_pairs(phrase_counts(bigrams)).drop("phrase", "volume_count"))
     matches = F.sum("match_count")
     firsts = pairs.groupBy("first_word").agg(matches.alias("first_total"))
     seconds = pairs.groupBy("second_word").agg(matches.alias("second_total"))

@@ -29,11 +29,8 @@ def newest(records: DataFrame, key: str) -> DataFrame:
     return records.groupBy(key).agg(record.alias("record")).select(key, "record.*")
 
 
-def upsert(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The stored ratings with each freshly rated ISBN-13 down to its newest record.
-
-    `outcome` says whether a row was 'kept', 'updated' or 'inserted'.
-    """
+def rating_updates(records: DataFrame) -> DataFrame:
+    """The calls that gave an English book's ISBN-13 a readable `rating`."""
     offers = english(records).select(
         "fetched_at",
         "record_id",
@@ -42,9 +39,16 @@ def upsert(stored: DataFrame, records: DataFrame) -> DataFrame:
         "isbn13",
         plain_decimal(F.col("average_rating")).alias("rating"),
     )
-    usable = offers.where((F.col("isbn13") != "") & F.col("rating").isNotNull())
+    return offers.where((F.col("isbn13") != "") & F.col("rating").isNotNull())
+
+
+def upsert(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The stored ratings with each freshly rated ISBN-13 down to its newest record.
+
+    `outcome` says whether a row was 'kept', 'updated' or 'inserted'.
+    """
     columns = ["title", "isbn10", "isbn13", "rating"]
-    updates = materialize(newest(usable, "isbn13").select(columns))
+    updates = materialize(newest(rating_updates(records), "isbn13").select(columns))
     known = stored.select("isbn13", F.lit("updated").alias("outcome")).distinct()
     changed = updates.join(known, "isbn13", "left").fillna({"outcome": "inserted"})
     kept = lookup_join(stored.select(columns), updates.select("isbn13"), "isbn13", "left_anti")

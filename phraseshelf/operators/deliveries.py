@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phraseshelf.operators.corpus import COLUMNS, count_sums, of_phrases
+from phraseshelf.operators.corpus import COLUMNS, count_sums, for_phrases
 from phraseshelf.operators.series import yearly_counts
 from phraseshelf.scratch import materialize
 
@@ -29,8 +29,7 @@ def upsert(stored: DataFrame, counts: DataFrame) -> DataFrame:
     Deliveries tend to cover recent years. The stored rows of earlier ones are not shuffled.
     """
     updates = materialize(last_counts(counts).select(*COLUMNS))
-    first_year = updates.agg(F.min("pub_year")).first()[0] or 0
-    earlier = F.col("pub_year") < first_year
+    earlier = _predates(updates)
     old, new = stored.where(~earlier).alias("old"), updates.alias("new")
     outcome = (
         F.when(F.isnull("new.match_count"), "kept")
@@ -62,7 +61,7 @@ def revisions(bigrams: DataFrame, counts: DataFrame) -> DataFrame:
     `revised_share` is the sum of the changes, up or down, as a share of the matches they recount.
     """
     updates = materialize(last_counts(counts).select("delivery_id", *KEY, "match_count"))
-    stored = yearly_counts(of_phrases(bigrams, updates))
+    stored = for_phrases(bigrams.where(~_predates(updates)), updates, yearly_counts)
     compared = updates.join(stored.select(*KEY, F.col("match_count").alias("old")), KEY, "left")
     change = F.col("match_count") - F.col("old")
     return compared.groupBy("delivery_id", "pub_year").agg(
@@ -91,3 +90,8 @@ def audit(listed: DataFrame, lines: DataFrame) -> DataFrame:
     return files.select(
         "file_name", status.alias("file_status"), "deliveries", "last_delivery_id", "last_lines"
     )
+
+
+def _predates(updates: DataFrame) -> Column:
+    """Whether a row is older than every update. The year is a constant, so it reaches the scan."""
+    return F.col("pub_year") < (updates.agg(F.min("pub_year")).first()[0] or 0)

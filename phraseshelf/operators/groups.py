@@ -36,12 +36,8 @@ def editions(items: DataFrame, reader_ratings: DataFrame) -> DataFrame:
     """Each identifier's group: all that a chain of volumes or reader rows lists together."""
     listed = items.select(F.col("volume.industryIdentifiers.identifier").alias("identifiers"))
     lists = listed.union(reader_ratings.select(F.array("isbn10", "isbn13")))
-    named = lists.select(F.filter("identifiers", lambda value: value != "").alias("identifiers"))
-    # Linking each identifier to the lowest of its list connects as much as all pairs would.
-    edges = named.select(
-        F.explode("identifiers").alias("node"), F.array_min("identifiers").alias("neighbor")
-    )
-    return connected_components(edges.distinct()).toDF("identifier", "group_id", "group_size")
+    named = lists.select(F.filter("identifiers", lambda value: value != "").alias("nodes"))
+    return connected_components(named).toDF("identifier", "group_id", "group_size")
 
 
 def _phrase_books(hits: DataFrame) -> DataFrame:

@@ -47,11 +47,12 @@ def as_documents(entries: DataFrame, time: Column, identity: Column) -> DataFram
     return labelled.withColumns({"doc_id": doc_id, "document": document})
 
 
-def mark_shared_times(documents: DataFrame) -> DataFrame:
+def mark_shared_times(entries: DataFrame) -> DataFrame:
     """Add `time_id_shared`: whether an id made of the time alone would have collided."""
-    crowded = documents.groupBy("time_id").count().where(F.col("count") > 1)
-    shared = crowded.select("time_id", F.lit(True).alias("time_id_shared"))
-    return lookup_join(documents, shared, "time_id", "left").fillna({"time_id_shared": False})
+    timed = entries.withColumn("millisecond", dates.millisecond_number(F.col("logged_at")))
+    crowded = timed.groupBy("millisecond").count().where(F.col("count") > 1)
+    marked = lookup_join(timed, crowded, "millisecond", "left")
+    return marked.select(*entries.columns, F.isnotnull("count").alias("time_id_shared"))
 
 
 def phrase_runs(history: DataFrame) -> DataFrame:

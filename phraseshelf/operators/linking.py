@@ -63,7 +63,8 @@ def _only(value: Column | str) -> Column:
 
 def _reader_records(reader_ratings: DataFrame) -> DataFrame:
     """Name each reader row's book. A row without ISBN joins the only ISBN with its title."""
-    rows = materialize(reader_ratings.select("title", "rating", _key(), reader_isbn().alias("isbn")))
+    isbn = reader_isbn().alias("isbn")
+    rows = materialize(reader_ratings.select("title", "rating", _key(), isbn))
     numbers = rows.where(F.isnotnull("key")).groupBy("key").agg(_only("isbn").alias("title_isbn"))
     book = F.coalesce(
         "isbn", F.nullif("title_isbn", F.lit(_SEVERAL)), F.concat(F.lit(UNNUMBERED), "key")
@@ -89,6 +90,7 @@ def _matched_by_isbn(hits: DataFrame, books: DataFrame) -> DataFrame:
         F.min("reader_book").alias("by_isbn"), F.min_by("reader_key", "reader_book").alias("theirs")
     )
     allowed = MAX_TITLE_DIFFERENCE * F.greatest(F.length("key"), F.length("theirs"))
+    is_sound = has_right_check_digit(identifier)
     return lookup_join(volumes, stems, "stem", "left").select(
         "title",
         "isbn13",
@@ -96,7 +98,7 @@ def _matched_by_isbn(hits: DataFrame, books: DataFrame) -> DataFrame:
         "by_isbn",
         F.coalesce(F.levenshtein("key", "theirs") <= allowed, F.lit(True)).alias("titles_agree"),
         # A sound ISBN that no reader has is a book of its own, whatever its title.
-        F.when(F.isnull("by_isbn") & has_right_check_digit(identifier), F.col("stem")).alias("stem"),
+        F.when(F.isnull("by_isbn") & is_sound, F.col("stem")).alias("stem"),
     )
 
 

@@ -7,8 +7,8 @@ from phraseshelf.functions.identifiers import normal_isbn, scheme_of
 from phraseshelf.functions.numbers import NOISE, without_noise
 from phraseshelf.functions.text import title_key
 from phraseshelf.operators import ratings, volumes
-from phraseshelf.operators.placement import computed_once
 from phraseshelf.operators.joins import lookup_join
+from phraseshelf.operators.placement import computed_once
 from phraseshelf.operators.ranking import with_running_totals
 from phraseshelf.operators.ratings import given_rating
 from phraseshelf.operators.volumes import BOOK
@@ -56,6 +56,21 @@ def merge_on_normal_isbn(hits: DataFrame, reader_ratings: DataFrame) -> DataFram
     return merged.select(*BOOK, "normal_isbn", "matched", "rating")
 
 
+def merge_on_work(hits: DataFrame, reader_ratings: DataFrame, editions: DataFrame) -> DataFrame:
+    """The merged rating of each book, matched with the reader rows of all editions of its `work`.
+
+    `editions` gives each `identifier` a `group_id`, the same for both ISBNs of a reader row.
+    """
+    works = materialize(editions.selectExpr("identifier AS isbn13", "group_id AS work"))
+    books = volumes.rated(hits).groupBy(*BOOK).agg(F.avg("rating").alias("rating"))
+    either_isbn = F.coalesce(F.nullif("isbn13", F.lit("")), "isbn10")
+    readers = reader_ratings.select(either_isbn.alias("isbn13"), "rating")
+    merged = ratings.blend(
+        lookup_join(books, works, "isbn13", "left"), lookup_join(readers, works, "isbn13"), "work"
+    )
+    return merged.select(*BOOK, "work", "matched", "rating")
+
+
 def unrated_in_demand(hits: DataFrame, reader_ratings: DataFrame) -> DataFrame:
     """The ISBNs that searches found but readers have not rated, the most often found first.
 

@@ -3,10 +3,13 @@
 The input has one row per `owner` and `member`. Two owners are similar if they share `min_shared`
 members and these are at least `min_similarity` of the members of either (Jaccard similarity).
 
+Sets of one size that differ only in members that nobody else holds are alike: each overlaps any
+other set equally. So one of them is compared for all, however many copies and near copies exist.
+
 Members are put in one order, rarest first. Two similar sets must then meet among their first few
 members (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008), so only
 those propose pairs. A member that nearly everyone holds comes last and proposes none, yet counts
-when a pair is verified. No set is ever gathered in one row, and equal sets are compared once.
+when a pair is verified. No set is ever gathered in one row.
 """
 
 from dataclasses import dataclass
@@ -22,28 +25,20 @@ from phraseshelf.scratch import materialize
 
 @dataclass(frozen=True)
 class Overlaps:
-    """Similar sets in a form that stays small however many owners hold the same set.
+    """Similar sets in a form that stays small however many owners hold sets that are alike.
 
-    `copies` gives each `owner` of a large enough set its `size` and `set_id`, the lowest owner of
-    an equal set. `matches` has the similar pairs `set_a`, `set_b` among the different sets.
+    `owners` gives each `owner` that may have a match its `set_id`, the lowest owner of a set that
+    is alike. `matches` has the similar pairs `set_a`, `set_b`. A set is paired with itself if it
+    stands for several owners that are similar to each other.
     """
 
-    copies: DataFrame
+    owners: DataFrame
     matches: DataFrame
 
     def pairs(self) -> DataFrame:
         """Every similar pair `owner_a` < `owner_b`, with `shared` and `similarity`."""
-        repeated = self.copies.where(F.col("owner") != F.col("set_id"))
-        self_matches = repeated.select(
-            F.col("set_id").alias("set_a"),
-            F.col("set_id").alias("set_b"),
-            F.col("size").alias("shared"),
-            F.lit(1.0).alias("similarity"),
-        )
-        owners = self.copies.select("set_id", "owner")
-        matches = self.matches.unionByName(self_matches.distinct())
-        ones = lookup_join(matches, owners.toDF("set_a", "one"), "set_a")
-        both = lookup_join(ones, owners.toDF("set_b", "other"), "set_b")
+        ones = lookup_join(self.matches, self.owners.toDF("set_a", "one"), "set_a")
+        both = lookup_join(ones, self.owners.toDF("set_b", "other"), "set_b")
         once = (F.col("set_a") != F.col("set_b")) | (F.col("one") < F.col("other"))
         return both.where(once).select(
             F.least("one", "other").alias("owner_a"),
@@ -53,46 +48,60 @@ class Overlaps:
         )
 
     def links(self) -> DataFrame:
-        """Edges `node`, `neighbor` that connect the same owners as `pairs`, but are far fewer."""
-        within = self.copies.select(F.col("owner").alias("node"), F.col("set_id").alias("neighbor"))
-        return within.union(self.matches.select("set_a", "set_b"))
+        """Arrays `nodes` that connect the same owners as `pairs`, but are far fewer."""
+        between = materialize(self.matches.select(F.array("set_a", "set_b").alias("nodes")))
+        matched = between.select(F.explode("nodes").alias("set_id")).distinct()
+        within = lookup_join(self.owners, matched, "set_id", "left_semi")
+        return between.union(within.select(F.array("owner", "set_id")))
 
 
 def find_overlaps(memberships: DataFrame, min_shared: int, min_similarity: float) -> Overlaps:
     """Find all similar sets. `memberships` has distinct rows and is read several times."""
-    copies = materialize(_equal_sets(memberships, min_shared))
-    sets = copies.where(F.col("owner") == F.col("set_id")).select("set_id", "size")
-    members = lookup_join(memberships.withColumnRenamed("owner", "set_id"), sets, "set_id")
-    shareable = materialize(_shareable(members))
-    candidates = _candidates(shareable, min_shared, min_similarity)
+    holders = memberships.groupBy("member").agg(F.count("*").alias("holders"))
+    shareable = materialize(lookup_join(memberships, holders.where("holders > 1"), "member"))
+    owners = materialize(_alike_sets(memberships, shareable, min_shared, min_similarity))
+    stands_in = F.col("owner") == F.col("set_id")
+
+    members = materialize(_ordered_members(shareable, owners.where(stands_in)))
+    between = _with_shared(_candidates(members, min_shared, min_similarity), members)
+    within = owners.where(~stands_in).selectExpr(
+        "set_id AS set_a", "set_id AS set_b", "size AS size_a", "size AS size_b", "common AS shared"
+    )
     similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
-    verified = _with_shared(candidates, shareable).select(
+    measured = between.unionByName(within.distinct()).select(
         "set_a", "set_b", "shared", similarity.alias("similarity")
     )
     similar = (F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity)
-    return Overlaps(copies, verified.where(similar))
+    return Overlaps(owners.select("set_id", "owner"), measured.where(similar))
 
 
-def _equal_sets(memberships: DataFrame, min_size: int) -> DataFrame:
-    """Recognize equal sets by their size and a 120-bit fingerprint that needs no order."""
+def _alike_sets(
+    memberships: DataFrame, shareable: DataFrame, min_shared: int, min_similarity: float
+) -> DataFrame:
+    """The owners that have enough members in `common` with others, with `size` and `set_id`.
+
+    Those members are recognized by a 120-bit fingerprint that needs no order.
+    """
     digest = F.md5("member")
     halves = [F.conv(F.substring(digest, start, 15), 16, 10).cast("bigint") for start in (1, 16)]
-    sets = memberships.groupBy("owner").agg(
-        F.count("*").alias("size"),
+    profiles = shareable.groupBy("owner").agg(
+        F.count("*").alias("common"),
         F.struct([F.bit_xor(half) for half in halves]).alias("fingerprint"),
     )
-    large = sets.where(F.col("size") >= min_size)
-    lowest = large.groupBy("size", "fingerprint").agg(F.min("owner").alias("set_id"))
-    return lookup_join(large, lowest, ["size", "fingerprint"]).drop("fingerprint")
+    sizes = memberships.groupBy("owner").agg(F.count("*").alias("size"))
+    common = F.col("common")
+    enough = (common >= min_shared) & (common / F.col("size") >= min_similarity)
+    sets = profiles.join(sizes, "owner").where(enough)
+    lowest = sets.groupBy("size", "fingerprint").agg(F.min("owner").alias("set_id"))
+    return lookup_join(sets, lowest, ["size", "fingerprint"]).drop("fingerprint")
 
 
-def _shareable(members: DataFrame) -> DataFrame:
-    """The members that several sets hold; `remaining` counts those from here to the set's end."""
-    holders = members.groupBy("member").agg(F.count("*").alias("holders"))
-    common = lookup_join(members, holders.where(F.col("holders") > 1), "member")
+def _ordered_members(shareable: DataFrame, sets: DataFrame) -> DataFrame:
+    """The shareable members of `sets`; `remaining` counts those from here to the set's end."""
+    members = shareable.join(sets, "owner").select("member", "holders", "set_id", "size")
     most_common_first = [F.desc("holders"), F.desc("member")]
-    counted = with_running_totals(common, {"remaining": F.lit(1)}, ["set_id"], most_common_first)
-    return counted.select("member", "set_id", "size", "remaining")
+    counted = with_running_totals(members, {"remaining": F.lit(1)}, ["set_id"], most_common_first)
+    return counted.drop("holders")
 
 
 def _candidates(shareable: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:

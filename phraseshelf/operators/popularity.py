@@ -11,7 +11,7 @@ from phraseshelf.scratch import materialize
 
 def report(hits: DataFrame, reader_ratings: DataFrame, bigrams: DataFrame) -> DataFrame:
     """One row per phrase of `hits`, even if it has neither corpus counts nor rated books."""
-    frequency = corpus.phrase_counts(corpus.of_phrases(bigrams, hits))
+    frequency = corpus.phrase_counts(bigrams)
     books = ratings.phrase_books(hits, reader_ratings).groupBy("phrase")
     esteem = books.agg(
         F.count("*").alias("books"),
@@ -43,7 +43,7 @@ def ranking(reports: DataFrame, prior_books: int) -> DataFrame:
 
 def by_decade(hits: DataFrame, reader_ratings: DataFrame, bigrams: DataFrame) -> DataFrame:
     """One row per phrase of `hits` and decade in which it was printed or has rated books."""
-    frequency = corpus.decade_counts(corpus.of_phrases(bigrams, hits))
+    frequency = corpus.for_phrases(bigrams, hits, corpus.decade_counts)
     dated = volumes.dated(volumes.rated(hits))
     books = ratings.merge(dated, reader_ratings, ["phrase", "decade", *BOOK])
     esteem = ratings.summarize(books, ["phrase", "decade"])

@@ -6,7 +6,7 @@ shuffle instead, and the running operators work on range slices and carry one va
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from phraseshelf.operators.joins import lookup_join
@@ -56,7 +56,7 @@ def with_running_totals(
     sliced, piece = materialize(with_slice(rows, group, order)), [*group, "slice"]
     sums = {name: F.sum(amount) for name, amount in amounts.items()}
     totals = sliced.groupBy(piece).agg(*(total.alias(name) for name, total in sums.items()))
-    earlier = Window.partitionBy(*group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _before(group, ["slice"])
     carry = F.struct([F.sum(name).over(earlier).alias(name) for name in sums])
     carried = totals.select(*piece, F.when(F.count("*").over(earlier) > 0, carry).alias("_carried"))
     so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -83,14 +83,48 @@ def with_previous(
 
     `order` is ascending and must leave no ties within a group.
     """
+    return _with_last(rows, "previous", F.struct(*columns), group, order)
+
+
+def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+    """Add the values that a row's `key` had at its `time`; they are null before the first version.
+
+    Besides the key and its values, a version has the time `since` when it holds, and a whole
+    `number`, the highest of which wins among versions of one instant. Both sides are merged into
+    one ordered series, so no row is paired with the versions that it does not get.
+    """
+    values = F.struct(versions.drop(key, "since", "number").columns)
+    changes = versions.select(key, "since", "number", values.alias("values"))
+    # Numbering the rows by hash lets a slice end among those of one key and instant.
+    questions = rows.select(
+        key,
+        F.col(time).alias("since"),
+        F.xxhash64(*rows.columns).alias("number"),
+        F.struct(rows.columns).alias("row"),
+    )
+    events = changes.unionByName(questions, allowMissingColumns=True)
+    marked = events.withColumn("asks", F.isnotnull("row"))
+    answered = _with_last(marked, "answer", F.col("values"), [key], ["since", "asks", "number"])
+    return answered.where("asks").select("row.*", "answer.*")
+
+
+def _with_last(
+    rows: DataFrame, name: str, value: Column, group: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add the last `value` that is not null among the rows before this one in its group."""
     sliced, piece = materialize(with_slice(rows, group, order)), [*group, "slice"]
-    values = F.struct(*columns)
-    ends = sliced.groupBy(piece).agg(F.max_by(values, F.struct(*order)).alias("_end"))
-    across = Window.partitionBy(*group).orderBy("slice")
-    carried = ends.select(*piece, F.lag("_end").over(across).alias("_carried"))
-    within = F.lag(values).over(Window.partitionBy(piece).orderBy(*order))
-    joined = _with_carried(sliced.withColumn("previous", within), carried, piece)
-    return joined.select(*rows.columns, F.coalesce("previous", "_carried").alias("previous"))
+    ends = sliced.groupBy(piece).agg(
+        F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias("_end")
+    )
+    carry = F.last("_end", ignorenulls=True).over(_before(group, ["slice"]))
+    within = F.last(value, ignorenulls=True).over(_before(piece, order))
+    carried = ends.select(*piece, carry.alias("_carried"))
+    joined = _with_carried(sliced.withColumn(name, within), carried, piece)
+    return joined.select(*rows.columns, F.coalesce(name, "_carried").alias(name))
+
+
+def _before(group: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _with_carried(sliced: DataFrame, carried: DataFrame, piece: Sequence[str]) -> DataFrame:

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from phraseshelf.functions.dates import decade_of
 from phraseshelf.operators import volumes
 from phraseshelf.operators.joins import lookup_join
-from phraseshelf.operators.ranking import first_per_group, highest_first, with_running_totals
+from phraseshelf.operators.ranking import (
+    as_of_join,
+    first_per_group,
+    highest_first,
+    with_running_totals,
+)
 from phraseshelf.operators.volumes import BOOK
 
 
@@ -23,17 +28,21 @@ def given_rating() -> Column:
 
 
 def scored_pairs(rated_volumes: DataFrame, reader_ratings: DataFrame) -> DataFrame:
-    """Every pair of a volume and a reader row, with its `score`, to explain a merged rating."""
+    """Every pair of a volume and a reader row, with its `score`, to explain a merged rating.
+
+    Spark cannot split a hot key on the right of a left join, but can on both sides of an inner one.
+    """
     readers = reader_ratings.select(
         "isbn13", F.lit(True).alias("matched"), F.col("rating").alias("reader_rating")
     )
-    own, theirs = F.col("rating"), F.col("reader_rating")
-    return rated_volumes.join(readers, "isbn13", "left").select(
+    paired = rated_volumes.join(readers, "isbn13")
+    alone = lookup_join(rated_volumes, readers.select("isbn13").distinct(), "isbn13", "left_anti")
+    return paired.unionByName(alone, allowMissingColumns=True).select(
         *rated_volumes.drop("rating").columns,
-        own.alias("volume_rating"),
+        F.col("rating").alias("volume_rating"),
         F.isnotnull("matched").alias("matched"),
-        theirs,
-        F.when(theirs > 0, (own + theirs) / 2).otherwise(own).alias("score"),
+        "reader_rating",
+        _pair_score().alias("score"),
     )
 
 
@@ -116,3 +125,23 @@ def one_per_identifier(hits: DataFrame, reader_ratings: DataFrame) -> DataFrame:
         "rating",
         decade_of(F.col("earliest.pub_year")).alias("decade"),
     )
+
+
+def as_of_searches(found: DataFrame, searches: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per search and category, the merged rating by the `updates` that were fetched by then."""
+    books = volumes.rated(found).groupBy("search_id", *BOOK).agg(F.avg("rating").alias("rating"))
+    versions = updates.selectExpr(
+        "isbn13", "fetched_at AS since", "record_id AS number", "rating AS reader_rating"
+    )
+    timed = lookup_join(books, searches, "search_id")
+    paired = as_of_join(timed, versions, "isbn13", "searched_at")
+    return paired.groupBy("search_id", "category", "phrase").agg(
+        F.count("*").alias("books"),
+        F.count_if(F.col("reader_rating") > 0).alias("reader_rated_books"),
+        F.avg(_pair_score()).alias("rating"),
+    )
+
+
+def _pair_score() -> Column:
+    own, theirs = F.col("rating"), F.col("reader_rating")
+    return F.when(theirs > 0, (own + theirs) / 2).otherwise(own)

@@ -1,8 +1,9 @@
 """How the frequency of phrases moves over the years. A year without a row counts as 0."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from phraseshelf.functions.numbers import without_noise
 from phraseshelf.operators import corpus, series
 from phraseshelf.operators.ranking import first_per_group, first_rows, highest_first, with_rank
 from phraseshelf.scratch import materialize
@@ -45,17 +46,7 @@ def bursts(bigrams: DataFrame, min_count: int, factor: int) -> DataFrame:
 
 def movers(bigrams: DataFrame, count: int, min_matches: int) -> DataFrame:
     """The `count` phrases that rose most, and fell most, between the last two spans of years."""
-    border = corpus.latest_year(bigrams) - COMPARED_YEARS
-    year, matches = F.col("pub_year"), F.col("match_count")
-    spans = (
-        corpus.usable(bigrams)
-        .where(year > border - COMPARED_YEARS)
-        .groupBy("phrase")
-        .agg(
-            F.sum(F.when(year <= border, matches).otherwise(0)).alias("earlier"),
-            F.sum(F.when(year > border, matches).otherwise(0)).alias("recent"),
-        )
-    )
+    spans = _last_two_spans(bigrams, COMPARED_YEARS)
     earlier, recent, growth = F.col("earlier"), F.col("recent"), F.col("growth")
     moving = spans.where((earlier + recent >= min_matches) & (recent != earlier)).withColumns(
         {
@@ -68,6 +59,46 @@ def movers(bigrams: DataFrame, count: int, min_matches: int) -> DataFrame:
     return ranked.select("direction", "place", "phrase", "earlier", "recent", "growth")
 
 
+def context_drift(bigrams: DataFrame, years: int, min_matches: int) -> DataFrame:
+    """Per word, how far the mix of its phrases moved between the last two spans of `years`.
+
+    `drift` is 1 less the cosine between its phrases' counts in the two spans: 0 for the same mix,
+    and 1 if no phrase occurs in both. A word needs `min_matches` in each span.
+    """
+    pairs = corpus.word_pairs(_last_two_spans(bigrams, years))
+    words = F.array_distinct(F.array("first_word", "second_word"))
+    earlier, recent = F.col("earlier").cast("double"), F.col("recent").cast("double")
+    lengths = F.sqrt(F.sum(earlier * earlier) * F.sum(recent * recent))
+
+    def leading_phrase(span: str) -> Column:
+        return F.min_by("phrase", F.struct(-F.col(span), "phrase")).alias(f"{span}_phrase")
+
+    by_word = pairs.withColumn("word", F.explode(words)).groupBy("word")
+    drifts = by_word.agg(
+        F.count("*").alias("phrases"),
+        F.sum("earlier").alias("earlier"),
+        F.sum("recent").alias("recent"),
+        leading_phrase("earlier"),
+        leading_phrase("recent"),
+        without_noise(1 - F.try_divide(F.sum(earlier * recent), lengths)).alias("drift"),
+    )
+    return drifts.where(F.least("earlier", "recent") >= min_matches)
+
+
+def cohorts(bigrams: DataFrame) -> DataFrame:
+    """Per `debut`, the decade in which phrases first occur, how many occur in each `decade`.
+
+    `survival` is their share of all phrases of that debut, and `share` their part of the decade's
+    matches. Every window here holds one row per decade at most.
+    """
+    debut = F.min("decade").over(Window.partitionBy("phrase"))
+    by_cell = corpus.decade_counts(bigrams).withColumn("debut", debut).groupBy("debut", "decade")
+    cells = by_cell.agg(F.count("*").alias("phrases"), F.sum("match_count").alias("match_count"))
+    survival = F.col("phrases") / F.max("phrases").over(Window.partitionBy("debut"))
+    share = F.col("match_count") / F.sum("match_count").over(Window.partitionBy("decade"))
+    return cells.withColumns({"survival": survival, "share": share})
+
+
 def most_correlated(bigrams: DataFrame, phrase: str, count: int) -> DataFrame:
     """The `count` phrases whose yearly share of the corpus correlates best with that of `phrase`.
 
@@ -88,6 +119,17 @@ def most_correlated(bigrams: DataFrame, phrase: str, count: int) -> DataFrame:
     return first_rows(correlated, [highest_first("correlation"), "phrase"], count)
 
 
+def _last_two_spans(bigrams: DataFrame, years: int) -> DataFrame:
+    """Per phrase, its matches in the corpus's last `years` (`recent`) and as many `earlier`."""
+    border = corpus.latest_year(bigrams) - years
+    year, matches = F.col("pub_year"), F.col("match_count")
+    by_phrase = corpus.usable(bigrams).where(year > border - years).groupBy("phrase")
+    return by_phrase.agg(
+        F.sum(F.when(year <= border, matches).otherwise(0)).alias("earlier"),
+        F.sum(F.when(year > border, matches).otherwise(0)).alias("recent"),
+    )
+
+
 def _centred_curve(bigrams: DataFrame, phrase: str) -> DataFrame:
     """Per corpus year, its total and the phrase's share of it less the mean share (`target`)."""
     own = F.sum(F.when(F.col("phrase") == phrase, F.col("match_count")).otherwise(0))

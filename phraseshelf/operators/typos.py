@@ -2,9 +2,9 @@
 
 One error leaves the first or the second half of a text intact, so texts that share no half with
 the other side are ruled out first. Each remaining known text is filed under every way to cut one
-character out of it, and a typed text asks for those cuts that a replaced, missing or extra
-character would explain. Every match is a true one, so each key can be reduced to its best text
-before the join, and no pairs are formed.
+character out of its other half, and a typed text asks for those cuts that a replaced, missing or
+extra character would explain. Every match is a true one, so each key can be reduced to its best
+text before the join, and no pairs are formed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,11 @@ from phraseshelf.operators.joins import lookup_join
 from phraseshelf.operators.placement import spread
 from phraseshelf.scratch import materialize
 
-_KEY = ["cut", "rest"]
+# The kinds of error, by how much longer the known text is than the typed one.
+_MISSING, _REPLACED, _EXTRA = 1, 0, -1
 _UNCUT = 0
+# Sorting by a hash first spares Spark most comparisons of nearly equal texts.
+_KEY = ["hash", "cut", "rest"]
 
 
 def best_neighbors(typed: DataFrame, known: DataFrame, text: str, preference: Column) -> DataFrame:
@@ -24,13 +27,13 @@ def best_neighbors(typed: DataFrame, known: DataFrame, text: str, preference: Co
 
     Typed texts must not be known themselves. Those without a neighbour give no row.
     """
-    typed_halves = typed.select(text, _halves(text, length_changes=(-1, 0, 1)))
-    known_halves = known.select(text, preference.alias("preference"), _halves(text))
-    near = materialize(lookup_join(known_halves, _distinct_halves(typed_halves), "half", "semi"))
-    hopeful = lookup_join(typed_halves, _distinct_halves(near), "half", "semi").select(text)
+    errors = typed.select(text, F.explode(F.lit([_MISSING, _REPLACED, _EXTRA])).alias("error"))
+    typed_halves = errors.select("*", _halves(text, F.length(text) + F.col("error")))
+    known_halves = known.select(text, preference.alias("preference"), _halves(text, F.length(text)))
+    near = materialize(_sharing_a_half(known_halves, typed_halves))
+    hopeful = _sharing_a_half(typed_halves, near)
 
-    asked = _asked_keys(spread(hopeful, text).distinct(), text)
-    answered = lookup_join(asked, _offers(spread(near, text), text), _KEY).groupBy(text)
+    answered = _questions(hopeful, text).join(_offers(near, text), _KEY).groupBy(text)
     return answered.agg(F.min("best").alias("best"), F.max("worst").alias("worst"))
 
 
@@ -48,37 +51,46 @@ def phrase_suggestions(search_history: DataFrame, bigrams: DataFrame) -> DataFra
     )
 
 
-def _halves(text: str, length_changes: tuple[int, ...] = (0,)) -> Column:
-    """A `half` for either end of the text, cut as in a text that is longer by each change."""
-    halves = []
-    for change in length_changes:
-        length = F.length(text) + change
-        head = F.shiftright(length, 1)
-        halves.append(F.xxhash64(length, F.left(text, head)))
-        halves.append(F.xxhash64(F.right(text, length - head), length))
-    return F.explode(F.array(halves)).alias("half")
+def _halves(text: str, known_length: Column) -> Column:
+    """A row for either end of the text, cut as in a known text of that length.
 
+    If this `half` is intact, the error lies at a place from `first` to `last`. Each range reaches
+    one place beyond the text, which stands for leaving it uncut.
+    """
+    middle = F.shiftright(known_length, 1)
+    head = F.xxhash64(known_length, F.left(text, middle))
+    tail = F.xxhash64(F.right(text, known_length - middle), known_length)
+
+    def half(content: Column, first: Column, last: Column) -> Column:
+        return F.struct(content.alias("half"), first.alias("first"), last.alias("last"))
+
+    return F.inline(F.array(half(head, middle + 1, known_length + 1), half(tail, F.lit(0), middle)))
 
-def _distinct_halves(rows: DataFrame) -> DataFrame:
-    return rows.select("half").distinct()
 
+def _sharing_a_half(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return lookup_join(rows, others.select("half").distinct(), "half", "left_semi")
 
-def _offers(known: DataFrame, text: str) -> DataFrame:
-    cuts = known.withColumn("cut", F.explode(F.sequence(F.lit(_UNCUT), F.length(text))))
-    by_key = cuts.groupBy("cut", _without(text, F.col("cut")).alias("rest"))
+
+def _offers(known_halves: DataFrame, text: str) -> DataFrame:
+    cut = F.when(F.col("place") <= F.length(text), F.col("place")).otherwise(_UNCUT)
+    by_key = _keyed(known_halves, text, cut, _shortened(text)).groupBy(_KEY)
     return by_key.agg(F.min("preference").alias("best"), F.max("preference").alias("worst"))
 
 
-def _asked_keys(typed: DataFrame, text: str) -> DataFrame:
-    place = F.col("place")
-    places = typed.select(text, F.explode(F.sequence(F.lit(1), F.length(text) + 1)).alias("place"))
-    shortened = F.when(place <= F.length(text), _without(text, place))
-    missing = F.struct(place.alias("cut"), F.col(text).alias("rest"))
-    replaced = F.struct(place.alias("cut"), shortened.alias("rest"))
-    extra = F.struct(F.lit(_UNCUT).alias("cut"), shortened.alias("rest"))
-    return places.select(text, F.inline(F.array(missing, replaced, extra))).dropna()
+def _questions(typed_halves: DataFrame, text: str) -> DataFrame:
+    error = F.col("error")
+    cut = F.when(error == _EXTRA, _UNCUT).otherwise(F.col("place"))
+    rest = F.when(error == _MISSING, F.col(text)).otherwise(_shortened(text))
+    return _keyed(typed_halves, text, cut, rest)
+
+
+def _keyed(halves: DataFrame, text: str, cut: Column, rest: Column) -> DataFrame:
+    """A row with its key for every `place` at which the error may lie."""
+    places = spread(halves, text).withColumn("place", F.explode(F.sequence("first", "last")))
+    keyed = places.withColumns({"cut": cut, "rest": rest})
+    return keyed.withColumn("hash", F.xxhash64("cut", "rest"))
 
 
-def _without(text: str, place: Column) -> Column:
-    """The text without its character at `place`, counted from 1; unchanged for place 0."""
-    return F.concat(F.left(text, place - 1), F.substr(text, place + 1))
+def _shortened(text: str) -> Column:
+    """The text without its character at `place`, counted from 1, if it has one there."""
+    return F.concat_ws("", F.left(text, F.col("place") - 1), F.substr(text, F.col("place") + 1))

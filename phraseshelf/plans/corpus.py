@@ -75,6 +75,18 @@ def similar_trends(
     return trends.most_correlated(read_table(spark, data_dir, "bigrams"), phrase, count)
 
 
+def word_context_drift(
+    spark: SparkSession, data_dir: str, *, years: int = 50, min_matches: int = 100
+) -> DataFrame:
+    """Measure for every word how much the phrases that it occurs in have changed."""
+    return trends.context_drift(read_table(spark, data_dir, "bigrams"), years, min_matches)
+
+
+def vocabulary_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each decade's new phrases through later decades, to see how many stay in print."""
+    return trends.cohorts(read_table(spark, data_dir, "bigrams"))
+
+
 def approx_vocabulary_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different phrases each year, decade and century has."""
     return sketches.vocabulary_by_period(read_table(spark, data_dir, "bigrams"))

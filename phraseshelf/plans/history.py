@@ -18,10 +18,10 @@ def history_documents(
 ) -> DataFrame:
     """Publish the history as JSON documents in daily indexes; publishing again adds none."""
     warehouse = warehouse or Warehouse(spark)
-    entries = history.distinct_entries(read_table(spark, data_dir, "search_history"))
-    documents = materialize(history.as_documents(entries, F.col("logged_at"), F.col("entry_id")))
-    append_documents(documents, warehouse.path(HISTORY_FOLDER))
-    return history.mark_shared_times(documents).select(
+    entries = materialize(history.distinct_entries(read_table(spark, data_dir, "search_history")))
+    time, identity = F.col("logged_at"), F.col("entry_id")
+    append_documents(history.as_documents(entries, time, identity), warehouse.path(HISTORY_FOLDER))
+    return history.as_documents(history.mark_shared_times(entries), time, identity).select(
         "entry_id",
         "index_name",
         "time_id",

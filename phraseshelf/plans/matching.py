@@ -38,6 +38,14 @@ def edition_groups(spark: SparkSession, data_dir: str, *, files: str | None = No
     return groups.editions(items, read_table(spark, data_dir, "reader_ratings"))
 
 
+def edition_rating_merge(
+    spark: SparkSession, data_dir: str, *, files: str | None = None
+) -> DataFrame:
+    """Merge both rating sources by work, so that a reprint shares the readers' ratings too."""
+    editions = edition_groups(spark, data_dir, files=files)
+    return matching.merge_on_work(*_both_sources(spark, data_dir), editions)
+
+
 def related_phrases(
     spark: SparkSession, data_dir: str, *, min_shared: int = 3, min_similarity: float = 0.5
 ) -> DataFrame:

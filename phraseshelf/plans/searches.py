@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phraseshelf.operators import history, pages, ratings, results, volumes
+from phraseshelf.operators import crawl, history, pages, ratings, results, volumes
 from phraseshelf.operators.joins import lookup_join
 from phraseshelf.operators.volumes import BOOK
 from phraseshelf.plans.history import HISTORY_FOLDER
@@ -12,7 +12,7 @@ from phraseshelf.scratch import materialize
 from phraseshelf.sinks.documents import append_documents
 from phraseshelf.sinks.warehouse import Warehouse
 from phraseshelf.sources.pages import read_pages
-from phraseshelf.sources.tables import read_table
+from phraseshelf.sources.tables import read_table, read_tables
 
 
 def search_to_history(
@@ -73,6 +73,18 @@ def dated_rating_merge(
     return warehouse.replace("dated_books", ratings.merge(kept, readers, edition))
 
 
+def ratings_as_of_search(
+    spark: SparkSession, data_dir: str, *, files: str | None = None
+) -> DataFrame:
+    """Rate each search's categories with the reader ratings as they stood when it was made.
+
+    The main job uses today's ratings. This one rebuilds a lost history without that hindsight.
+    """
+    searches, records = read_tables(spark, data_dir, "searches", "rating_records")
+    found = pages.flatten(read_pages(spark, data_dir, files))
+    return ratings.as_of_searches(found, searches, crawl.rating_updates(records))
+
+
 def replace_phrase_results(
     spark: SparkSession,
     data_dir: str,

@@ -63,11 +63,11 @@ def searched_phrase_forecast(
     warehouse = warehouse or Warehouse(spark)
     bigrams = read_table(spark, data_dir, "bigrams")
     if phrase is None:
-        wanted = corpus.of_phrases(bigrams, read_table(spark, data_dir, "searches"))
+        searches = read_table(spark, data_dir, "searches")
+        wanted = corpus.for_phrases(bigrams, searches, series.phrase_series)
     else:
-        wanted = corpus.lookup(bigrams, phrase)
-    charts = smoothing.chart(series.phrase_series(wanted), corpus.latest_year(bigrams))
-    return warehouse.replace("forecasts", charts)
+        wanted = series.phrase_series(corpus.lookup(bigrams, phrase))
+    return warehouse.replace("forecasts", smoothing.chart(wanted, corpus.latest_year(bigrams)))
 
 
 def frequency_rating_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:

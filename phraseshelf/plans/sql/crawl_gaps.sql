@@ -1,4 +1,6 @@
-WITH tried AS (SELECT book_id, bool_or(fetch_error IS NULL) AS done FROM rating_records GROUP BY ALL),
+WITH tried AS (
+    SELECT book_id, bool_or(fetch_error IS NULL) AS done FROM rating_records GROUP BY ALL
+),
 open_ids AS (
     SELECT book_id, done, book_id - row_number() OVER (ORDER BY book_id) AS run
     FROM (SELECT unnest(range(min(book_id), max(book_id) + 1)) AS book_id FROM tried)

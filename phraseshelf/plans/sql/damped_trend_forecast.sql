@@ -18,6 +18,8 @@ tied AS (
     SELECT * FROM smoothed WHERE pub_year = last_year
     QUALIFY squares <= min(squares) OVER (PARTITION BY phrase) + 1e-9
 ),
-chosen AS (SELECT * FROM tied QUALIFY row_number() OVER (PARTITION BY phrase ORDER BY alpha, beta) = 1)
+chosen AS (
+    SELECT * FROM tied QUALIFY row_number() OVER (PARTITION BY phrase ORDER BY alpha, beta) = 1
+)
 SELECT phrase, (last_year + h)::INT AS pub_year, alpha, beta, if(raw < 1e-6, 0, raw) AS forecast
 FROM (SELECT *, exp(level + trend * 9 * (1 - 0.9 ** h)) - 1 AS raw FROM chosen, range(1, 11) t(h))

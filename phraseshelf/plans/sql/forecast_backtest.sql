@@ -2,7 +2,8 @@
 WITH fitted AS (
     SELECT phrase, arg_max(match_count, pub_year) AS last_count,
         avg(match_count) FILTER (pub_year >= last_year - 19) AS mean_count,
-        regr_slope(match_count, pub_year) AS slope, avg(match_count) AS level, avg(pub_year) AS centre
+        regr_slope(match_count, pub_year) AS slope,
+        avg(match_count) AS level, avg(pub_year) AS centre
     FROM filled_series
     WHERE first_year <= last_year - 19 AND pub_year <= last_year - 10
     GROUP BY ALL

@@ -1,5 +1,7 @@
 -- uses: yearly_counts
-WITH known AS (SELECT phrase AS word, sum(match_count)::BIGINT AS total FROM yearly_counts GROUP BY ALL),
+WITH known AS (
+    SELECT phrase AS word, sum(match_count)::BIGINT AS total FROM yearly_counts GROUP BY ALL
+),
 lacking AS (
     SELECT phrase, count(DISTINCT run_id) AS runs
     FROM search_history ANTI JOIN known ON phrase = word

@@ -1,8 +1,7 @@
+-- uses: rating_updates
 WITH updates AS (
-    SELECT title, isbn AS isbn10, isbn13, average_rating::DOUBLE AS rating
-    FROM rating_records
-    WHERE fetch_error IS NULL AND language_code = 'eng' AND isbn13 <> ''
-        AND regexp_full_match(average_rating, '[0-9]+(\.[0-9]+)?')
+    SELECT title, isbn10, isbn13, rating
+    FROM rating_updates
     QUALIFY row_number() OVER (PARTITION BY isbn13 ORDER BY fetched_at DESC, record_id DESC) = 1
 )
 SELECT *, 'kept' AS outcome FROM reader_ratings ANTI JOIN updates USING (isbn13)

@@ -1,5 +1,7 @@
 """Volumes as tab-separated files: exporting them, checking them and loading them into tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,16 +79,18 @@ def load_and_merge_volume_files(
     spark: SparkSession,
     data_dir: str,
     *,
+    quoted: bool = True,
     files: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Load the sound `*.rated.tsv` files, and append their merged ratings to `merged_ratings`.
 
     Replaces the tables `rated_export`, `rated_export_rejects` and `rated_export_readers`. A book
-    and date that the result already holds is not appended again.
+    and date that the result already holds is not appended again. Unless `quoted`, quotes are plain
+    text, as in a database's bulk load of text files.
     """
     warehouse = warehouse or Warehouse(spark)
-    loaded = _load(warehouse, "rated_export", data_dir, files, RATED)
+    loaded = _load(warehouse, "rated_export", data_dir, files, replace(RATED, quoted=quoted))
     readers = read_table(spark, data_dir, "reader_ratings")
     edition = [*BOOK, "pub_date", "pub_year", "decade"]
     merged = ratings.merge(loaded, warehouse.replace("rated_export_readers", readers), edition)
@@ -99,6 +103,7 @@ def top_category_tables(
     data_dir: str,
     *,
     count: int = 10,
+    quoted: bool = True,
     files: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
@@ -106,10 +111,11 @@ def top_category_tables(
 
     Replaces the tables `dated_export` and `dated_export_rejects`, and creates `top_categories` and
     `top_category_volumes`. If one of the last two exists, it stops before changing anything.
+    Unless `quoted`, quotes are plain text.
     """
     warehouse = warehouse or Warehouse(spark)
     warehouse.require_absent("top_categories", "top_category_volumes")
-    loaded = _load(warehouse, "dated_export", data_dir, files, DATED)
+    loaded = _load(warehouse, "dated_export", data_dir, files, replace(DATED, quoted=quoted))
     largest = categories.largest_per_group(loaded, "file_name", count)
     members = loaded.join(warehouse.create("top_categories", largest), ["file_name", "category"])
     return warehouse.create("top_category_volumes", members)

@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from phraseshelf.folders import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,11 +20,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and return them as read back.
 
     The lineage ends at files that outlive any executor. Later steps read only the columns they
-    need, and Spark knows the true size when it decides whether the rows may be broadcast.
+    need, and Spark knows the true size when it decides whether the rows may be broadcast. The
+    subfolder that is made here for them, and nothing else, is removed when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    file_system, made_here = locate(spark, path)
+    file_system.deleteOnExit(made_here)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from phraseshelf.folders import exists
+
 SCHEMAS = {
     # One row per search that a user made.
     "searches": "search_id BIGINT, phrase STRING, searched_at TIMESTAMP_NTZ",
@@ -59,6 +61,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream, with its declared schema; files added to it later follow."""
+    if not exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"There is no table at {table_path(data_dir, name)}.")
     # A stream refuses the path of a single file but takes a pattern, which fits folders as well.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)

@@ -25,10 +25,11 @@ class Field:
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns of the files whose name fits `pattern`."""
+    """The columns of the files whose name fits `pattern`, and whether fields may be `quoted`."""
 
     pattern: str
     fields: tuple[Field, ...]
+    quoted: bool = True
 
 
 def _text(name: str, max_length: int) -> Field:
@@ -84,7 +85,8 @@ def typed_rows(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def _split(lines: DataFrame, layout: Layout) -> DataFrame:
     own = lines.where(fits(F.col("file_name"), layout.pattern))
-    return computed_once(own, "_fields", F.transform(F.split("line", "\t"), unquoted))
+    fields = F.split("line", "\t")
+    return computed_once(own, "_fields", F.transform(fields, unquoted) if layout.quoted else fields)
 
 
 def _text_at(place: int) -> Column:

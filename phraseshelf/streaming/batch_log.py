@@ -29,19 +29,20 @@ class BatchLog:
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Record a batch's rows in place of any earlier attempt, and return them as read back."""
-        first_unfolded, snapshot = self._snapshot()
+        first_unfolded, _ = self._snapshot()
         if batch_id - first_unfolded >= BATCHES_PER_SNAPSHOT:
-            earlier = self._batches_from(first_unfolded)[: batch_id - first_unfolded]
-            folded = self.fold(self._read(snapshot + earlier))
+            folded = self.fold(self.rows(before=batch_id))
             folded.write.parquet(self._versions("before", batch_id).next())
         location = self._versions("batch", batch_id).next()
         rows.write.parquet(location)
         return self._read([location])
 
-    def rows(self) -> DataFrame:
-        """All recorded rows, not yet folded across the newest batches."""
+    def rows(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those `before` the running one; not yet wholly folded."""
         first_unfolded, snapshot = self._snapshot()
-        return self._read(snapshot + self._batches_from(first_unfolded))
+        batch_ids = count(first_unfolded) if before is None else range(first_unfolded, before)
+        locations = (self._versions("batch", batch_id).latest() for batch_id in batch_ids)
+        return self._read([*snapshot, *takewhile(bool, locations)])
 
     def _snapshot(self) -> tuple[int, list[str]]:
         for batch_id in reversed(numbered_subfolders(self.spark, self.folder, "before")):
@@ -49,10 +50,6 @@ class BatchLog:
                 return batch_id, [location]
         return 0, []
 
-    def _batches_from(self, first: int) -> list[str]:
-        locations = (self._versions("batch", batch_id).latest() for batch_id in count(first))
-        return list(takewhile(bool, locations))
-
     def _read(self, locations: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*locations)
 

@@ -59,16 +59,19 @@ class LiveTable:
         that the batch touched, from all their condensed facts so far.
         """
         subject = self.key[0]
+
+        def for_log(rows: DataFrame) -> DataFrame:
+            return condense(rows).sortWithinPartitions(subject)
+
         folder = f"{warehouse.path(self.name)}/facts"
-        log = BatchLog(warehouse.spark, folder, condense(facts).schema, condense)
+        log = BatchLog(warehouse.spark, folder, condense(facts).schema, for_log)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            touched = log.add(batch_id, condense(batch)).select(subject)
-            # The range lets Parquet skip the files of earlier batches that hold other subjects.
-            lowest, highest = touched.agg(F.min(subject), F.max(subject)).first()
-            nearby = log.rows().where(F.col(subject).between(lowest, highest))
-            relevant = lookup_join(nearby, touched.distinct(), subject, "left_semi")
-            self._upsert(warehouse, summarize(condense(relevant)), batch_id)
+            relevant = log.add(batch_id, for_log(batch))
+            if batch_id > 0:
+                earlier = _of_same_subjects(log.rows(before=batch_id), relevant, subject)
+                relevant = condense(relevant.union(earlier))
+            self._upsert(warehouse, summarize(relevant), batch_id)
 
         run_stream(facts.writeStream.foreachBatch(apply), warehouse, self.name, every)
         return self.read(warehouse)
@@ -105,3 +108,10 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _of_same_subjects(logged: DataFrame, new: DataFrame, subject: str) -> DataFrame:
+    # The log's files are sorted, so the range lets Parquet skip the parts about other subjects.
+    lowest, highest = new.agg(F.min(subject), F.max(subject)).first()
+    nearby = logged.where(F.col(subject).between(lowest, highest))
+    return lookup_join(nearby, new.select(subject).distinct(), subject, "left_semi")

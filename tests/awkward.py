@@ -33,7 +33,8 @@ BROKEN_BODIES = [
     "{'totalItems': 1}",
     '{"totalItems": 3, "items": null}',
     '{"totalItems": 3, "items": [null, {}, {"volumeInfo": null}]}',
-    '{"items": [{"volumeInfo": {"title": "T", "industryIdentifiers": [null, {"identifier": "Z"}]}}]}',
+    body({"volumeInfo": {"title": "T", "industryIdentifiers": [None, {"identifier": "Z"}]}}),
+    '{"items": [{"volumeInfo": {"title": "No total"}}]}',
     '{"error": {}}',
     '{"error": null, "totalItems": 0}',
     '{"error": {"code": 429}, "totalItems": 9, "items": [{"volumeInfo": {"title": "Both"}}]}',
@@ -76,7 +77,7 @@ def _numbered(files: dict[str, list[str]]) -> list[tuple]:
 def _volume_lines() -> list[tuple]:
     layouts = {
         "rated": ["9780306406157", "Law", "1999-07-01", "4.5", "Title", "1999", "1990"],
-        "dated": ["0306406152", "Law", "1999-07-01", "Title", "1999", "1990", "1999-07-01 12:00:00"],
+        "dated": ["0306406152", "Law", "1999-07-01", "Name", "1999", "1990", "1999-07-01 12:00:00"],
     }
     odd_fields = [
         *("", '""', '"', '"""Q"""', 'a""b', '"1999"', "1999.0", "4.", "-1", " 4", "12345", "٤"),
@@ -102,7 +103,8 @@ def _rating_lines() -> list[tuple]:
         *('"open,1,2,4', 'mid"dle,1,2,4', '"a"b,1,2,4', '"""",1,2,4.', '""",1,2,4', "a,1,2,1e3"),
         '"' + "long \\, " * 5000 + '",1,2,0',
     ]
-    others = dict.fromkeys(["merged.csv", "other.csv", "reviews.CSV", "reviews_1.csv.tmp"], lines[:3])
+    leftovers = ["merged.csv", "other.csv", "reviews.CSV", "reviews_1.csv.tmp"]
+    others = dict.fromkeys(leftovers, lines[:3])
     return _numbered({"reviews_1.csv": lines, "reviews.csv": lines[:2], **others})
 
 
@@ -133,7 +135,8 @@ def _bigram_lines() -> list[tuple]:
         texts = [*PHRASES, '" \\', "ab new", "a", "KK"]
         columns = (texts, ["2007", "2008", "2009", "year"], counts, counts)
         mixed = ["\t".join(map(_pick, columns)) for _ in range(60)]
-        return [*mixed, "", "\t", "no tabs 2008 1 1", "ab new\t2001\t1\t1\textra", "ab new\t2001\t1"]
+        misshapen = ["", "\t", "no tabs 2008 1 1", "ab new\t2001\t1\t1\textra", "ab new\t2001\t1"]
+        return [*mixed, *misshapen]
 
     return [(n, *row) for n in (1, 2, 10) for row in _numbered({name: lines() for name in names})]
 
@@ -155,7 +158,8 @@ def _history() -> list[tuple]:
     entries = []
     for entry_id in range(500):
         day = _pick([0, 1, 6, 7, 7, 7, 7, 15, 15, 15])
-        logged = START + timedelta(days=day, hours=_pick([0, 21.5]), microseconds=_pick([-1, 0, 999]))
+        offset = timedelta(days=day, hours=_pick([0, 21.5]), microseconds=_pick([-1, 0, 999]))
+        logged = START + offset
         arrived = logged + timedelta(seconds=_pick([0, 3600, 3600.000001, 250_000]))
         details = _pick(typed), _pick(CATEGORIES), _pick(RATINGS)
         entries.append((entry_id, entry_id // 3, *details, logged, arrived))
@@ -167,7 +171,8 @@ def _index_pages() -> list[tuple]:
     html = f"""<link href="{url}-li.gz"><!-- <a href="{url}-co.gz"> --><abbr href="{url}-br.gz">
         <a href="{url}-th.gz">th</a><A\nHREF = '{url}-th.gz'><a href={url}-no.gz class=x>
         <a data-href="{url}-da.gz"><a title="a > b href=x" href="{url}-ti.gz"><a name="top">
-        <a href="{url}-ab_gz"><a href="{url}-a_.gz"><a href="{url}-AB.gz"><a href="{BASE_URL}{url}-tw.gz">
+        <a href="{url}-ab_gz"><a href="{url}-a_.gz"><a href="{url}-AB.gz">
+        <a href="{BASE_URL}{url}-tw.gz">
         <a href="{url}-fi.gz" href="{url}-se.gz"><a href=""><!-- <a href="{url}-op.gz">"""
     return [(1, "first", html), (2, "copy", html), (3, "lost", None), (4, "error", "<p>404")]
 

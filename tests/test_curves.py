@@ -21,7 +21,8 @@ def true_curves(data_dir) -> pd.DataFrame:
 
 
 def distances(points: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-    columns = {name: np.linalg.norm(points.values - row, axis=1) for name, row in zip(others.index, others.values)}
+    rows = zip(others.index, others.values)
+    columns = {name: np.linalg.norm(points.values - row, axis=1) for name, row in rows}
     return pd.DataFrame(columns, index=points.index)
 
 
@@ -41,7 +42,8 @@ def share_of_close_neighbors(result: pd.DataFrame, shapes: pd.DataFrame) -> floa
 
 def test_clusters_are_tight_and_settled(spark, sample_dir):
     shapes = true_curves(sample_dir)
-    result = predictions.trend_clusters(spark, sample_dir).toPandas().set_index("phrase").sort_index()
+    clustered = predictions.trend_clusters(spark, sample_dir)
+    result = clustered.toPandas().set_index("phrase").sort_index()
     means = shapes.groupby(result.cluster_id).mean()
     to_means = distances(shapes, means)
     assert list(means.index) == list(range(8))
@@ -80,4 +82,7 @@ def test_few_or_equal_curves(spark, tables, monkeypatch, copies):
     assert np.allclose(clusters.distance, 0)
 
     result = predictions.approx_trend_neighbors(spark, data_dir).toPandas()
-    assert result.empty if copies == 0 else share_of_close_neighbors(result, true_curves(data_dir)) == 1
+    if copies == 0:
+        assert result.empty
+    else:
+        assert share_of_close_neighbors(result, true_curves(data_dir)) == 1

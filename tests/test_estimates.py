@@ -22,7 +22,8 @@ def data_dir(request):
 def test_few_books_are_counted_exactly(spark, data_dir):
     exact = """SELECT phrase, count(*) AS hits, count(DISTINCT isbn13) AS approx_books
         FROM volume_hits WHERE isbn13 IS NOT NULL GROUP BY ALL"""
-    assert_same_rows(books.approx_books_per_phrase(spark, data_dir).toArrow(), run_sql(exact, data_dir))
+    result = books.approx_books_per_phrase(spark, data_dir)
+    assert_same_rows(result.toArrow(), run_sql(exact, data_dir))
 
 
 def test_many_books_are_estimated_the_same_in_any_order(spark):
@@ -44,10 +45,14 @@ def test_a_small_vocabulary_is_counted_exactly(spark, data_dir):
 
 def test_a_phrase_of_many_years_counts_once_in_a_large_vocabulary(spark):
     bigrams = spark.range(600_000).selectExpr(
-        "string(id div 6) AS phrase", "int(1990 + id % 10) AS pub_year", "1 AS match_count", "1 AS volume_count"
+        "string(id div 6) AS phrase",
+        "int(1990 + id % 10) AS pub_year",
+        "1 AS match_count",
+        "1 AS volume_count",
     )
     for row in sketches.vocabulary_by_period(bigrams).collect():
-        assert row.approx_phrases == pytest.approx(60_000 if row.grain == "year" else 100_000, rel=0.04)
+        phrases = 60_000 if row.grain == "year" else 100_000
+        assert row.approx_phrases == pytest.approx(phrases, rel=0.04)
 
 
 def test_quantiles_lie_within_their_rank_error(spark, large_sample_dir):
@@ -71,7 +76,8 @@ def test_frequent_searches_of_a_small_table_are_exact(spark, data_dir):
 
 @pytest.mark.parametrize("popular", [3, 40])
 def test_frequent_searches_stand_out_from_a_long_tail(spark, popular):
-    phrase = F.when(F.col("id") < popular**2 * 50, F.floor(F.sqrt(F.col("id") / 50))).otherwise(F.col("id"))
+    number = F.col("id")
+    phrase = F.when(number < popular**2 * 50, F.floor(F.sqrt(number / 50))).otherwise(number)
     searches = spark.range(300_000).select(phrase.cast("string").alias("phrase"))
     counts = searches.toPandas().phrase.value_counts()
     result = sketches.frequent_phrases(searches, 20).toPandas().set_index("phrase")
@@ -81,7 +87,8 @@ def test_frequent_searches_stand_out_from_a_long_tail(spark, popular):
 
 
 def test_each_title_gets_its_usual_category_and_a_known_prediction(spark, data_dir):
-    exact = """SELECT title, first(category ORDER BY category IS NULL, n DESC, category) AS category,
+    exact = """SELECT title,
+            first(category ORDER BY category IS NULL, n DESC, category) AS category,
             CASE WHEN count(category) = 0 THEN 'unlabeled'
                 WHEN length(title) % 5 = 0 THEN 'test' ELSE 'train' END AS data_set
         FROM (SELECT title, category, count(*) AS n FROM volume_hits GROUP BY ALL)
@@ -125,10 +132,13 @@ def test_held_out_labels_move_no_prediction(spark, sample_dir):
     for predict, label, wrong in trials:
         spoiled = F.when(F.length("title") % 5 == 0, wrong).otherwise(F.col(label))
         altered = hits.withColumn(label, spoiled).repartition(5)
-        assert rows_of(predict(hits).drop(label, "data_set")) == rows_of(predict(altered).drop(label, "data_set"))
+        first, second = (rows_of(predict(rows).drop(label, "data_set")) for rows in (hits, altered))
+        assert first == second
 
 
-@pytest.mark.parametrize(("title", "category", "rating"), [("Title", None, None), ("Four", "Fiction", 4.0)])
+@pytest.mark.parametrize(
+    ("title", "category", "rating"), [("Title", None, None), ("Four", "Fiction", 4.0)]
+)
 def test_predictions_from_no_or_one_training_row(spark, tables, title, category, rating):
     data_dir = tables(volume_hits=[hit("a b", "13", title, date=None)], reader_ratings=[])
     assert predictions.predict_categories(spark, data_dir).first().predicted == category

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from phraseshelf.models import arima, pooled, smoothing
+from phraseshelf.models import arima, pooled, shifts, smoothing
 from phraseshelf.operators.series import phrase_series
 from phraseshelf.plans import predictions, serving
 from phraseshelf.sources.tables import read_table
@@ -78,7 +78,7 @@ def test_neither_held_back_years_nor_row_order_move_a_backtest(spark, awkward_di
     inflated = F.when(F.col("pub_year") > CUTOFF, 777).otherwise(F.col("match_count"))
     altered = bigrams.withColumn("match_count", inflated).repartition(5)
     results = [model(phrase_series(rows), LAST_YEAR) for rows in (bigrams, altered)]
-    first, second = (rows_of(rows.select("phrase", "pub_year", *columns).dropna()) for rows in results)
+    first, second = (rows_of(r.select("phrase", "pub_year", *columns).dropna()) for r in results)
     assert first and first == second
 
 
@@ -101,7 +101,8 @@ def simulate(kind: str, random: np.random.Generator) -> np.ndarray:
 
 def test_arima_recovers_known_processes(spark, tables):
     random = np.random.default_rng(6)
-    series = {f"{kind} {n}": simulate(kind, random) for kind in ("walk", "level") for n in range(150)}
+    kinds = ("walk", "level")
+    series = {f"{kind} {n}": simulate(kind, random) for kind in kinds for n in range(150)}
     counts = np.expm1(pd.DataFrame(series, index=range(1809, 2019))).astype(int).unstack()
     rows = [bigram(phrase, year, n) for (phrase, year), n in counts.items() if year <= LAST_YEAR]
     result = predictions.auto_arima_forecast(spark, tables(bigrams=rows)).toPandas()
@@ -127,3 +128,56 @@ def test_arima_fits_every_awkward_series_whatever_its_batch(spark, awkward_dir,
     assert len(together) == 10 * len(true_counts(awkward_dir))
     assert np.isfinite(together.drop(columns=["phrase", "aicc"])).all(axis=None)
     assert together.eval("0 <= low95 <= low80 <= forecast <= high80 <= high95").all()
+
+
+def test_the_comparison_scores_every_model_on_the_same_years(spark, sample_dir):
+    scores = predictions.forecast_model_comparison(spark, sample_dir).toPandas()
+    counts = true_counts(sample_dir)
+    tested = counts[counts.loc[:, :CUTOFF].any(axis=1)]
+    errors = scores.pivot(index="years_ahead", columns="model", values="log_error")
+    naive = [log_error(tested[CUTOFF], tested[CUTOFF + ahead]) for ahead in range(1, 11)]
+    assert set(scores.phrases) == {len(tested)}
+    assert list(errors["last"]) == pytest.approx(naive)
+    assert (errors[["arima", "damped", "pooled"]].mean() < errors["last"].mean()).all()
+    assert set(scores.dropna().model) == {"arima", "pooled"}
+
+
+def best_cut(counts: pd.Series, totals: pd.Series) -> tuple[int, float]:
+    """Try every cut of one series, and return the best with the share of deviance it removes."""
+    counts = counts.loc[counts.gt(0).idxmax() :]
+
+    def deviance(span: pd.Series) -> float:
+        expected = totals[span.index] * span.sum() / totals[span.index].sum()
+        return (span * np.log((span / expected)[span > 0])).sum()
+
+    cuts = range(shifts.MIN_SPAN, len(counts) - shifts.MIN_SPAN + 1)
+    left, cut = min((deviance(counts.iloc[:n]) + deviance(counts.iloc[n:]), n) for n in cuts)
+    return counts.index[cut], 1 - left / deviance(counts)
+
+
+def test_a_lasting_step_is_a_shift_but_a_spike_or_a_growing_corpus_is_not(spark, tables):
+    years, random = np.arange(1950, 2009), np.random.default_rng(8)
+    rates = {
+        "the rest": 10_000,
+        "no change": 40,
+        "step up": np.where(years < 1980, 20, 60),
+        "died out": np.where(years < 1991, 30, 0),
+        "one spike": np.where(years == 1975, 400, 20),
+        "late start": np.where(years < 1985, 0, 50),
+    }
+    rows = [
+        bigram(phrase, int(year), int(count))
+        for phrase, rate in rates.items()
+        for year, count in zip(years, random.poisson(rate * 1.03 ** (years - 1950)))
+    ]
+    data_dir = tables(bigrams=[*rows, bigram("too young", 2004, 9), bigram(None, 1990, 5)])
+    found = predictions.phrase_level_shifts(spark, data_dir).toPandas().set_index("phrase")
+    assert found.pub_year.to_dict() == {"step up": 1980, "died out": 1991}
+    assert found.after["step up"] / found.before["step up"] == pytest.approx(3, rel=0.1)
+
+    counts = true_counts(data_dir)
+    every_cut = predictions.phrase_level_shifts(spark, data_dir, min_explained=0).collect()
+    assert {row.phrase for row in every_cut} == set(rates)
+    for row in every_cut:
+        expected = best_cut(counts.loc[row.phrase], counts.sum())
+        assert (row.pub_year, row.explained) == pytest.approx(expected)

@@ -24,7 +24,11 @@ CASES = {
         "2000-02-29": date(2000, 2, 29),
         **dict.fromkeys(["1900-02-29", "1983", " 1983-05-12", "1983-05-12\n", "0000-07-01"]),
     },
-    fields.plain_decimal: {"4": 4.0, "03.50": 3.5, **dict.fromkeys(["4.", ".5", "1e3", "4\n", "NaN"])},
+    fields.plain_decimal: {
+        "4": 4.0,
+        "03.50": 3.5,
+        **dict.fromkeys(["4.", ".5", "1e3", "4\n", "NaN"]),
+    },
     fields.plain_integer: {"000000000007": 7, **dict.fromkeys(["2147483648", "+1", " 1", ""])},
     fields.unquoted: {'"""Red"""': '"Red"', '"': '"', '""': "", 'a""b': 'a""b'},
     identifiers.normal_isbn: {
@@ -109,7 +113,8 @@ def test_links_agree_with_an_html_parser(spark):
         """<A\nHREF = 'one'><a href=two/ x><a x=y href="it's"/><a title="a"href="tight">""",
         """<img alt="<a href='in-value'>"><a title="<!--" href="after"><p>--></p>""",
         """<script>s = '<a href="script">'</script><style>/* <a href=css> */</style><a href=z>""",
-        """<a data-href="no"><a hreflang="en" href="yes"><area href="map"><a href>1 < 2<a href=3>""",
+        """<a data-href="no"><a hreflang="en" href="yes"><area href="map">
+            <a href>1 < 2<a href=3>""",
         """<!-- <a href="hidden"> --><a href="first" href="second"><a href="cut""",
         "<a " + "x='y' " * 20_000 + "href=far>",
     ]

@@ -9,10 +9,10 @@ from phraseshelf.plans import corpus, deliveries, fetching, history, readers, se
 from phraseshelf.plans import volume_files as files
 from phraseshelf.sinks.documents import read_documents
 from phraseshelf.sinks.warehouse import TableExistsError
-from phraseshelf.sources.tables import read_table, table_path
+from phraseshelf.sources.tables import table_path
 from tests.awkward import START, TABLES
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.inputs import body, item, write_files
+from tests.inputs import bigram, body, item, write_files
 
 
 def stored(warehouse, name):
@@ -39,10 +39,13 @@ def test_a_rerun_changes_nothing(spark, job, awkward_dir, warehouse):
     assert_matches_sql(job(spark, awkward_dir, warehouse=warehouse), job, awkward_dir)
 
 
-@pytest.mark.parametrize("job", [readers.upsert_reader_ratings, deliveries.upsert_bigram_deliveries])
+@pytest.mark.parametrize(
+    "job", [readers.upsert_reader_ratings, deliveries.upsert_bigram_deliveries]
+)
 def test_a_repeated_upsert_changes_no_value(spark, job, awkward_dir, warehouse):
     runs = [job(spark, awkward_dir, warehouse=warehouse) for _ in range(2)]
-    first, second = (rows_of(run.drop("outcome", "updated_years", "inserted_years")) for run in runs)
+    outcomes = ["outcome", "updated_years", "inserted_years"]
+    first, second = (rows_of(run.drop(*outcomes)) for run in runs)
     assert first == second
 
 
@@ -74,7 +77,7 @@ def test_the_main_job_uses_ratings_loaded_into_the_warehouse(spark, tables, ware
     assert searches.search_to_history(spark, data_dir, warehouse=warehouse).first().rating == 3.5
 
 
-def test_history_documents_are_published_once_with_their_nulls(spark, awkward_dir, warehouse, tmp_path):
+def test_documents_are_published_once_with_their_nulls(spark, awkward_dir, warehouse, tmp_path):
     for _ in range(2):
         result = history.history_documents(spark, awkward_dir, warehouse=warehouse).collect()
     on_disk = [
@@ -98,7 +101,9 @@ def test_one_search_is_exported_in_the_layout_that_the_load_takes(spark, tables,
     assert dated == '13\tLaw\t1983-05\t"""Red"", é"\t1983\t1980\t1983-05 12:00:00\n'
 
     folder = write_files(tmp_path / "inbox", [("one.rated.tsv", 1, rated.rstrip("\n"))])
-    assert files.load_and_merge_volume_files(spark, data_dir, files=folder).first().title == '"Red", é'
+    for quoted, title in ((True, '"Red", é'), (False, '"""Red"", é"')):
+        loaded = files.load_and_merge_volume_files(spark, data_dir, quoted=quoted, files=folder)
+        assert loaded.first().title == title
 
 
 @pytest.fixture(scope="module")
@@ -140,7 +145,8 @@ def test_raw_files_give_the_same_result(spark, job, folder, raw_folders, awkward
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
     good = "13\tLaw\t1983-05-15\t4\tTitle\t1983\t1980\r"
-    lines = [(name, n, good if n % 7 else "cut") for name in ("a.rated.tsv", "b.rated.tsv") for n in range(1, 200)]
+    names = ["a.rated.tsv", "b.rated.tsv"]
+    lines = [(name, n, good if n % 7 else "cut") for name in names for n in range(1, 200)]
     result = files.volume_file_validation(spark, "", files=write_files(tmp_path, lines))
     assert rows_of(result) == [(name, n, "fields") for name, n, line in lines if line == "cut"]
 
@@ -148,14 +154,16 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, configur
 def test_a_merge_into_the_crawl_folder_never_reads_its_output(spark, tmp_path):
     folder = write_files(tmp_path, [("a.csv", 1, "x"), ("b.csv", 1, "x"), ("merged.csv", 1, "old")])
     for _ in range(2):
-        assert rows_of(readers.merge_rating_files(spark, "", files=folder, output=folder)) == [("x", 2)]
+        merged = readers.merge_rating_files(spark, "", files=folder, output=folder)
+        assert rows_of(merged) == [("x", 2)]
 
 
 def test_files_with_a_bad_line_are_listed(spark, awkward_dir, warehouse):
     bad = files.volume_file_validation(spark, awkward_dir, warehouse=warehouse)
     files.load_and_merge_volume_files(spark, awkward_dir, warehouse=warehouse)
     files.top_category_tables(spark, awkward_dir, warehouse=warehouse)
-    listed = stored(warehouse, "rated_export_rejects").union(stored(warehouse, "dated_export_rejects"))
+    rated, dated = (stored(warehouse, f"{kind}_export_rejects") for kind in ("rated", "dated"))
+    listed = rated.union(dated)
     assert rows_of(listed.drop("reasons")) == rows_of(bad.groupBy("file_name").count())
     quarantined = stored(warehouse, "quarantined_volume_lines").drop("reason")
     assert set(rows_of(quarantined)) < set(TABLES["volume_lines"])
@@ -206,16 +214,32 @@ def test_shards_load_by_name_and_the_rest_later(spark, awkward_dir, warehouse):
 
 
 def test_a_lookup_opens_no_other_shard(spark, awkward_dir, tmp_path):
-    path = table_path(str(tmp_path), "bigrams")
-    read_table(spark, awkward_dir, "bigrams").write.partitionBy("shard").parquet(path)
-    for file in Path(path).glob("shard=other/*.parquet"):
+    deliveries.partition_corpus(spark, awkward_dir, output=str(tmp_path))
+    others = list(Path(table_path(str(tmp_path), "bigrams")).glob("shard=other/*.parquet"))
+    assert others
+    for file in others:
         file.write_text("Made-up damage: reading this file would fail.")
-    assert_matches_sql(corpus.phrase_lookup(spark, str(tmp_path)), corpus.phrase_lookup, awkward_dir)
+    job = corpus.phrase_lookup
+    assert_matches_sql(job(spark, str(tmp_path)), job, awkward_dir)
+
+
+def test_only_the_star_is_a_wildcard(spark, tables):
+    phrases = ["5% a_b", "5% a_", "55 a_b", "5% axb"]
+    data_dir = tables(bigrams=[bigram(phrase, 2000, 1) for phrase in phrases])
+    result = corpus.wildcard_phrase_series(spark, data_dir, pattern="5% a_*")
+    assert rows_of(result.select("phrase", "share")) == [("5% a_", 0.5), ("5% a_b", 0.5)]
+
+
+def test_reader_ratings_may_be_tab_separated(spark, tables):
+    data_dir = tables(rating_lines=[("reviews.csv", 1, "One, two\t10\t13\t3.5")])
+    loaded = readers.load_reader_ratings(spark, data_dir, tab_separated=True)
+    assert rows_of(loaded) == [("One, two", "10", "13", 3.5)]
 
 
 def test_the_rating_export_takes_a_range_of_ids(spark, tables):
     records = [(n, n, START, None, f"T{n}", None, "", "eng", "4") for n in range(5)]
-    result = readers.export_english_ratings(spark, tables(rating_records=records), first_id=1, last_id=2)
+    data_dir = tables(rating_records=records)
+    result = readers.export_english_ratings(spark, data_dir, first_id=1, last_id=2)
     assert rows_of(result) == [("T1", "", "", "4"), ("T2", "", "", "4")]
 
 

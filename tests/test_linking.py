@@ -42,7 +42,8 @@ def test_each_kind_of_evidence(spark, tables, many_tasks):
         ("", ""): ("unknown", None),
     }
     hits = [hit("a b", isbn13, title) for title, isbn13 in [*expected, *expected, (None, None)]]
-    links = link_books_across_sources(spark, tables(volume_hits=hits, reader_ratings=readers)).collect()
+    data_dir = tables(volume_hits=hits, reader_ratings=readers)
+    links = link_books_across_sources(spark, data_dir).collect()
     assert len(links) == len(expected)
     assert {(r.title, r.isbn13): (r.evidence, r.reader_book) for r in links} == expected
     assert {r.reader_rating for r in links if r.reader_book == RIVER} == {3.0}

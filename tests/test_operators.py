@@ -41,10 +41,33 @@ def test_previous_row_is_found_across_slices(spark, lopsided):
     assert found == [(name, n, n - 1 if n else None) for name, n, _ in lopsided]
 
 
+def test_an_as_of_join_finds_the_version_in_force_across_slices(spark, lopsided):
+    versions = [
+        ("hot", 10, 1, "early"),
+        ("hot", 350, 3, "winner"),
+        ("hot", 350, 2, "loser"),
+        ("hot", 390, 4, None),
+        ("a", 1, 5, "too late"),
+        ("other", 0, 6, "unasked"),
+    ]
+
+    def in_force(name, position):
+        begun = [version for version in versions if version[0] == name and version[1] <= position]
+        return max(begun)[3] if begun else None
+
+    result = ranking.as_of_join(
+        spark.createDataFrame(lopsided * 2, "name STRING, position INT, value INT"),
+        spark.createDataFrame(versions * 2, "name STRING, since INT, number INT, label STRING"),
+        "name",
+        "position",
+    )
+    assert rows_of(result) == [(*row, in_force(*row[:2])) for row in lopsided for _ in range(2)]
+
+
 def test_merged_rating_counts_unrated_reader_rows_as_pairs(spark):
     volumes = [("A", 4.0), ("A", 2.0), ("B", 5.0), ("C", 1.0)]
     readers = [("A", 5.0), ("A", 0.0), ("B", None), ("B", -1.0), (None, 3.0)]
-    frames = [spark.createDataFrame(rows, "isbn13 STRING, rating DOUBLE") for rows in (volumes, readers)]
+    frames = [spark.createDataFrame(rows, ["isbn13", "rating"]) for rows in (volumes, readers)]
     merged = ratings.merge(*frames, ["isbn13"])
     assert rows_of(merged) == [("A", (4.5 + 4 + 3.5 + 2) / 4), ("B", 5.0), ("C", 1.0)]
 
@@ -55,8 +78,10 @@ def test_components_of_chains_hubs_and_lone_nodes(spark, configure, monkeypatch,
     monkeypatch.setattr(components, "EDGES_PER_PORTION", portion)
     chain, spokes = [f"c{n:04}" for n in range(600)], [f"s{n}" for n in range(300)]
     edges = [*zip(chain, chain[1:]), *((spoke, "é hub") for spoke in spokes), ("", ""), ("y", "x")]
-    result = components.connected_components(spark.createDataFrame(edges * 2, ["node", "neighbor"]))
-    groups = [chain, [*spokes, "é hub"], [""], ["x", "y"]]
+    lists = [(list(nodes),) for nodes in [*edges, ("u", "v", "w"), ("lone",), ()]]
+    links = spark.createDataFrame([*lists, *lists, (None,)], "nodes ARRAY<STRING>")
+    result = components.connected_components(links)
+    groups = [chain, [*spokes, "é hub"], [""], ["x", "y"], ["u", "v", "w"], ["lone"]]
     assert rows_of(result) == sorted((n, min(group), len(group)) for group in groups for n in group)
 
 
@@ -68,6 +93,8 @@ def test_overlaps_equal_a_comparison_of_all_pairs(spark, min_shared, min_similar
         for n in range(160)
     }
     sets |= {f"p{n}": sets[f"o{n % 3 + 5:03}"] for n in range(9)}
+    for n in range(40):
+        sets[f"q{n}"] = sets[f"o{n % 2 + 5:03}"] | {f"own {n} {m}" for m in range(n % 5)}
     rows = [(owner, member) for owner, members in sets.items() for member in members]
     memberships = spark.createDataFrame(rows, ["owner", "member"])
     everything = [
@@ -75,20 +102,39 @@ def test_overlaps_equal_a_comparison_of_all_pairs(spark, min_shared, min_similar
         for a, b in combinations(sorted(sets), 2)
     ]
     expected = [pair for pair in everything if pair[2] >= min_shared and pair[3] >= min_similarity]
-    assert rows_of(find_overlaps(memberships, min_shared, min_similarity).pairs()) == expected
+    overlaps = find_overlaps(memberships, min_shared, min_similarity)
+    assert rows_of(overlaps.pairs()) == expected
+    links = [row.nodes for row in overlaps.links().collect()]
+    assert joined_by(links) == joined_by(pair[:2] for pair in expected)
+
+
+def joined_by(links) -> set[frozenset]:
+    groups = set()
+    for link in map(frozenset, links):
+        touched = {group for group in groups if group & link}
+        groups = groups - touched | {link.union(*touched)}
+    return groups
+
+
+def test_a_crowd_of_near_copies_is_linked_without_pairing_it(spark):
+    members = "explode(array('a', 'b', 'c', 'd', concat('own', id))) AS member"
+    overlaps = find_overlaps(spark.range(20_000).selectExpr("string(id) AS owner", members), 3, 0.5)
+    assert overlaps.matches.count() == 1
+    assert overlaps.links().count() == 20_001
 
 
 def test_typo_neighbors_equal_edit_distance_one(spark):
-    texts = ["".join(text) for length in range(5) for text in product("a \U0001f4d6", repeat=length)]
+    alphabet = "a \U0001f4d6"
+    texts = ["".join(text) for length in range(6) for text in product(alphabet, repeat=length)]
     Random(3).shuffle(texts)
 
     def edits(text):
         cuts = [(text[:n], text[n:]) for n in range(len(text) + 1)]
-        additions = ["", *"a \U0001f4d6"]
-        return {head + new + tail[skip:] for head, tail in cuts for new in additions for skip in (0, 1)}
+        additions = ["", *alphabet]
+        return {head + new + tail[n:] for head, tail in cuts for new in additions for n in (0, 1)}
 
     for typed, known in ((texts[:100], texts[100:]), (texts[100:], texts[:100])):
-        frames = [spark.createDataFrame([(text,) for text in side], ["text"]) for side in (typed, known)]
+        frames = [spark.createDataFrame(zip(side), "text STRING") for side in (typed, known)]
         near = {text: edits(text) & set(known) for text in typed}
         expected = sorted((text, min(found), max(found)) for text, found in near.items() if found)
         assert rows_of(best_neighbors(*frames, "text", F.col("text"))) == expected
@@ -114,7 +160,7 @@ def test_a_huge_total_is_planned_without_gap_or_overlap(spark):
 
 def test_json_that_only_lenient_parsers_accept_is_malformed(spark):
     # Made-up bodies, each broken on purpose.
-    bodies = ['{"totalItems": 1,}', '{"x": NaN}', '{"x": "a\tb"}', '{"items": [{"x": tru}]}', "{}]}"]
+    bodies = ['{"totalItems": 1,}', '{"x": NaN}', '{"x": "a\tb"}', '{"items":[{"x": tru}]}', "{}]}"]
     rows = [(n, 1, 0, START, text) for n, text in enumerate(bodies)]
     classified = pages.classify(spark.createDataFrame(rows, SCHEMAS["volume_pages"]))
     assert rows_of(classified.select("page_status").distinct()) == [("malformed",)]

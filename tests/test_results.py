@@ -1,10 +1,12 @@
 """Every job that has a SQL statement returns what the statement does."""
 
+import re
+
 import pytest
 
 from phraseshelf.cli import jobs
 from phraseshelf.specs import sql_for
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 every_job = pytest.mark.parametrize("job", jobs().values(), ids=jobs())
 exact_jobs = pytest.mark.parametrize("job", [job for job in jobs().values() if sql_for(job)])
@@ -12,11 +14,15 @@ exact_jobs = pytest.mark.parametrize("job", [job for job in jobs().values() if s
 
 @exact_jobs
 def test_sample_tables(spark, job, sample_dir):
-    assert_matches_sql(job(spark, sample_dir), job, sample_dir)
+    result = job(spark, sample_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, job, sample_dir)
 
 
 @exact_jobs
-def test_awkward_rows_in_many_tasks_and_a_foreign_zone(spark, job, awkward_dir, many_tasks, configure):
+def test_awkward_rows_in_many_tasks_and_a_foreign_zone(
+    spark, job, awkward_dir, many_tasks, configure
+):
     configure({"spark.sql.session.timeZone": "America/New_York"})
     assert_matches_sql(job(spark, awkward_dir), job, awkward_dir)
 

@@ -33,9 +33,13 @@ def forget_commit(folder, batch_id):
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_shuffled_arrivals_with_replayed_batches(spark, job, tables, warehouse, tmp_path, monkeypatch):
+def test_shuffled_arrivals_with_replayed_batches(
+    spark, job, tables, warehouse, tmp_path, monkeypatch
+):
     monkeypatch.setattr(batch_log, "BATCHES_PER_SNAPSHOT", 2)
-    arriving = {name: Random(5).sample(TABLES[name], len(TABLES[name])) for name in STREAMED_TABLES[job]}
+    arriving = {
+        name: Random(5).sample(TABLES[name], len(TABLES[name])) for name in STREAMED_TABLES[job]
+    }
     data_dir = tables(**{name: rows for name, rows in TABLES.items() if name not in arriving})
     for batch_id in range(BATCHES):
         tables(**{name: rows[batch_id::BATCHES] for name, rows in arriving.items()})
@@ -66,3 +70,9 @@ def test_a_log_folds_old_batches_and_counts_a_replay_once(spark, tmp_path, monke
     for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 6, 7):
         log.add(batch_id, spark.range(batch_id, batch_id + 1))
     assert rows_of(log.rows()) == [(6,), (7,), (sum(range(6)),)]
+    assert rows_of(log.rows(before=7)) == [(6,), (sum(range(6)),)]
+
+
+def test_a_missing_table_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="rating_records"):
+        feeds.stream_latest_ratings(spark, str(tmp_path))
