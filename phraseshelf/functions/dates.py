@@ -57,7 +57,16 @@ def minute_label(time: Column) -> Column:
 
 def millisecond_label(time: Column) -> Column:
     """A zoneless time as yyyyMMddHHmmssSSS."""
-    return F.rpad(F.translate(_written_out(time), "-:. ", ""), len("yyyyMMddHHmmssSSS"), "0")
+    digits = _written_out(time)
+    for separator in "-:. ":
+        digits = F.replace(digits, F.lit(separator))
+    return F.rpad(digits, len("yyyyMMddHHmmssSSS"), "0")
+
+
+def from_millisecond_label(label: Column) -> Column:
+    """The zoneless time that a `millisecond_label` stands for."""
+    pointed = F.regexp_replace(label, r"[0-9]{3}\z", ".$0")
+    return F.to_timestamp_ntz(pointed, F.lit("yyyyMMddHHmmss.SSS"))
 
 
 def millisecond_number(time: Column) -> Column:
@@ -67,7 +76,7 @@ def millisecond_number(time: Column) -> Column:
 
 def day_label(time: Column) -> Column:
     """A zoneless time as yyyyMMdd."""
-    return F.replace(_written_out(time.cast("date")), F.lit("-"))
+    return F.replace(F.substring(_written_out(time), 1, len("yyyy-MM-dd")), F.lit("-"))
 
 
 def _written_out(time: Column) -> Column:

@@ -49,4 +49,6 @@ def distinct_words(text: Column) -> Column:
 
 def without_accents(text: Column) -> Column:
     """The text without the accents of Latin letters, whether built in or combining."""
-    return F.translate(F.regexp_replace(text, r"[\u0300-\u036f]", ""), _LATIN, _UNACCENTED)
+    stripped = F.translate(F.regexp_replace(text, r"[\u0300-\u036f]", ""), _LATIN, _UNACCENTED)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, text).otherwise(stripped)

@@ -122,4 +122,5 @@ def _with_features(
         "category_effect_if_read": category * read,
         "year_effect_if_read": year * read,
     }
-    return lookup_join(books, categories, "category").withColumns(features), list(features)
+    joined = lookup_join(books, materialize(categories), "category")
+    return joined.withColumns(features), list(features)

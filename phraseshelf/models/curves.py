@@ -13,6 +13,7 @@ _SPARE_LOTS = 100
 
 def decade_curves(bigrams: DataFrame) -> DataFrame:
     """Per phrase, its `curve`: its share of each decade of the corpus, scaled to length 1."""
+    # One row per decade, however large the corpus is.
     totals = sorted(corpus.decade_totals(bigrams).collect())
     shares = [
         F.expr(f"sum(if(decade = {decade}, match_count, 0)) / {total}") for decade, total in totals

@@ -2,11 +2,12 @@
 
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraseshelf.functions.text import fits, is_tagged
 from phraseshelf.operators import corpus, series
+from phraseshelf.operators.joins import lookup_join
 from phraseshelf.operators.ranking import first_rows
 from phraseshelf.operators.series import BLOCK_YEARS
 from phraseshelf.scratch import materialize
@@ -16,10 +17,7 @@ def with_yearly_change(bigrams: DataFrame) -> DataFrame:
     """Yearly counts with `match_change` from the calendar year before; null in the first year."""
     change = F.col("match_count") - series.count_before(1)
     return series.with_years(series.with_past(series.year_blocks(bigrams))).select(
-        "phrase",
-        "pub_year",
-        "match_count",
-        F.get("volumes", "place").alias("volume_count"),
+        *corpus.COLUMNS,
         F.when(F.col("pub_year") > F.col("first_year"), change).alias("match_change"),
     )
 
@@ -27,20 +25,21 @@ def with_yearly_change(bigrams: DataFrame) -> DataFrame:
 def pooled_spellings(bigrams: DataFrame) -> DataFrame:
     """Yearly counts of the untagged phrases in lower case, with each year's leading spelling.
 
-    Most blocks of years have one spelling, and are spared the shuffle of their single years.
+    Most phrases have one spelling, and are spared the shuffle of their single years.
     """
-    blocks = series.year_blocks(bigrams.where(~is_tagged(F.col("phrase"))))
-    folded = blocks.withColumn("folded_phrase", F.lower("phrase"))
-    alone = F.count("*").over(Window.partitionBy("folded_phrase", "block")) == 1
-    years = series.with_years(folded.withColumn("alone", alone))
+    folded = F.lower("phrase").alias("folded_phrase")
+    varied = bigrams.select("phrase").distinct().groupBy(folded).count()
+    blocks = series.year_blocks(bigrams.where(~is_tagged(F.col("phrase")))).select("*", folded)
+    marked = lookup_join(blocks, materialize(varied.where("count > 1")), "folded_phrase", "left")
+    years, alone = series.with_years(marked), F.isnull("count")
     key = ["folded_phrase", "pub_year"]
-    rivals = years.where(~F.col("alone")).groupBy(key)
+    rivals = years.where(~alone).groupBy(key)
     pooled = rivals.agg(
         F.sum("match_count").alias("match_count"),
         F.count("*").alias("spellings"),
         F.min_by("phrase", F.struct(-F.col("match_count"), "phrase")).alias("top_spelling"),
     )
-    return pooled.union(years.where("alone").select(*key, "match_count", F.lit(1), "phrase"))
+    return pooled.union(years.where(alone).select(*key, "match_count", F.lit(1), "phrase"))
 
 
 def leading_matches(bigrams: DataFrame, pattern: str, count: int) -> DataFrame:
@@ -54,7 +53,7 @@ def leading_matches(bigrams: DataFrame, pattern: str, count: int) -> DataFrame:
     leaders = first_rows(phrases, [F.desc("total"), "phrase"], count)
     years = fitting.groupBy("pub_year").agg(matches.alias("year_total"))
     share = F.col("match_count") / F.col("year_total")
-    charted = fitting.join(leaders, "phrase").join(years, "pub_year")
+    charted = fitting.join(F.broadcast(leaders), "phrase").join(years, "pub_year")
     return charted.select("place", "phrase", "pub_year", "match_count", share.alias("share"))
 
 

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phraseshelf.functions.text import shard_of
 from phraseshelf.operators.corpus import COLUMNS, count_sums, for_phrases
-from phraseshelf.operators.series import yearly_counts
+from phraseshelf.operators.series import with_years, year_blocks, yearly_counts
 from phraseshelf.scratch import materialize
 
 KEY = ["phrase", "pub_year"]
+_VALUES = ("match_count", "volume_count", "shard")
 _LINE_ORDER = ("delivery_id", "file_name", "line_no")
 
 
@@ -23,12 +25,22 @@ def last_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy(KEY).agg(last.alias("last")).select(*KEY, "last.*")
 
 
+def with_shard(rows: DataFrame) -> DataFrame:
+    """Add the `shard` of each row's phrase."""
+    return rows.withColumn("shard", shard_of(F.col("phrase")))
+
+
+def unique_counts(bigrams: DataFrame) -> DataFrame:
+    """The corpus with one row per phrase and year, as `upsert` needs it."""
+    return with_years(with_shard(year_blocks(bigrams))).select(*COLUMNS, "shard")
+
+
 def upsert(stored: DataFrame, counts: DataFrame) -> DataFrame:
     """The yearly counts after the delivered ones; `outcome` is 'kept', 'updated' or 'inserted'.
 
     Deliveries tend to cover recent years. The stored rows of earlier ones are not shuffled.
     """
-    updates = materialize(last_counts(counts).select(*COLUMNS))
+    updates = materialize(with_shard(last_counts(counts).select(*COLUMNS)))
     earlier = _predates(updates)
     old, new = stored.where(~earlier).alias("old"), updates.alias("new")
     outcome = (
@@ -38,11 +50,10 @@ def upsert(stored: DataFrame, counts: DataFrame) -> DataFrame:
     )
     merged = old.join(new, KEY, "full").select(
         *KEY,
-        F.coalesce("new.match_count", "old.match_count").alias("match_count"),
-        F.coalesce("new.volume_count", "old.volume_count").alias("volume_count"),
+        *(F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in _VALUES),
         outcome.alias("outcome"),
     )
-    return merged.union(stored.where(earlier).select(*COLUMNS, F.lit("kept")))
+    return merged.union(stored.where(earlier).select(*KEY, *_VALUES, F.lit("kept")))
 
 
 def upsert_summary(merged: DataFrame) -> DataFrame:

@@ -24,11 +24,11 @@ def log_day() -> Column:
     return F.col("logged_at").cast("date").alias("log_day")
 
 
-def as_documents(entries: DataFrame, time: Column, identity: Column) -> DataFrame:
+def as_documents(entries: DataFrame, time: Column, run: Column, identity: Column) -> DataFrame:
     """Add the `document` for each phrase, category and rating, with its `doc_id` and index.
 
     Ids start with the time, so that they sort by it, and end with the entry's `identity`, so that
-    two entries of one millisecond cannot overwrite each other.
+    two entries of one millisecond cannot overwrite each other. `run` names the search behind it.
     """
     labelled = entries.withColumns(
         {
@@ -44,7 +44,32 @@ def as_documents(entries: DataFrame, time: Column, identity: Column) -> DataFram
         F.col("logged_minute").alias("timestamp"),
     )
     doc_id = F.concat_ws("-", "time_id", identity)
-    return labelled.withColumns({"doc_id": doc_id, "document": document})
+    return labelled.withColumns({"doc_id": doc_id, "run": run, "document": document})
+
+
+def entry_documents(entries: DataFrame) -> DataFrame:
+    """`as_documents` for the entries of the stored history."""
+    run = F.concat(F.lit("run-"), "run_id")
+    return as_documents(entries, F.col("logged_at"), run, F.col("entry_id"))
+
+
+def search_documents(categories: DataFrame) -> DataFrame:
+    """`as_documents` for the rated categories of new searches."""
+    run = F.concat(F.lit("search-"), "search_id")
+    identity = F.concat_ws("-", "search_id", F.md5("category"))
+    return as_documents(categories, F.col("searched_at"), run, identity)
+
+
+def from_documents(documents: DataFrame) -> DataFrame:
+    """Published documents as history entries, with hashes for ids and times to the millisecond."""
+    return documents.select(
+        F.xxhash64("doc_id").alias("entry_id"),
+        F.xxhash64("run").alias("run_id"),
+        F.col("document.query").alias("phrase"),
+        "document.category",
+        "document.rating",
+        dates.from_millisecond_label(F.substring_index("doc_id", "-", 1)).alias("logged_at"),
+    )
 
 
 def mark_shared_times(entries: DataFrame) -> DataFrame:
@@ -72,7 +97,7 @@ def daily_leaders(history: DataFrame, count: int) -> DataFrame:
 
 def daily_ratings(history: DataFrame) -> DataFrame:
     """Per phrase, category and day, the number of entries and their mean rating."""
-    entries = distinct_entries(history).where(F.col("category").isNotNull())
+    entries = distinct_entries(history.drop("run_id")).where(F.col("category").isNotNull())
     return entries.groupBy("phrase", "category", log_day()).agg(
         F.count("*").alias("entries"), F.avg("rating").alias("rating")
     )
@@ -103,7 +128,7 @@ def rating_drift(history: DataFrame) -> DataFrame:
     A series may be too long for one task. So each slice of it is summed up, and then the slices.
     """
     series, order = ["phrase", "category"], ["logged_at", "entry_id"]
-    rated = distinct_entries(history).dropna(subset=["category", "rating"])
+    rated = distinct_entries(history.drop("run_id")).dropna(subset=["category", "rating"])
     spans = with_slice(rated, series, order).withColumns(
         {
             "entries": F.lit(1),
@@ -142,7 +167,7 @@ def shard_demand(history: DataFrame, bigrams: DataFrame) -> DataFrame:
 
 def distinct_entries(history: DataFrame) -> DataFrame:
     """Each entry once, however often it was delivered."""
-    return history.select("entry_id", "phrase", "category", "rating", "logged_at").distinct()
+    return history.drop("arrived_at").distinct()
 
 
 def _joined_spans(spans: DataFrame, group: list[str], order: list[str]) -> DataFrame:

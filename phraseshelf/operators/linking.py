@@ -90,13 +90,14 @@ def _matched_by_isbn(hits: DataFrame, books: DataFrame) -> DataFrame:
         F.min("reader_book").alias("by_isbn"), F.min_by("reader_key", "reader_book").alias("theirs")
     )
     allowed = MAX_TITLE_DIFFERENCE * F.greatest(F.length("key"), F.length("theirs"))
+    agree = (F.col("key") == F.col("theirs")) | (F.levenshtein("key", "theirs") <= allowed)
     is_sound = has_right_check_digit(identifier)
     return lookup_join(volumes, stems, "stem", "left").select(
         "title",
         "isbn13",
         "key",
         "by_isbn",
-        F.coalesce(F.levenshtein("key", "theirs") <= allowed, F.lit(True)).alias("titles_agree"),
+        F.coalesce(agree, F.lit(True)).alias("titles_agree"),
         # A sound ISBN that no reader has is a book of its own, whatever its title.
         F.when(F.isnull("by_isbn") & is_sound, F.col("stem")).alias("stem"),
     )

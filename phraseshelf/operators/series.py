@@ -35,16 +35,16 @@ def year_blocks(bigrams: DataFrame) -> DataFrame:
 
 
 def with_years(blocks: DataFrame) -> DataFrame:
-    """Repeat each block for every `pub_year` that has a `match_count`, at its `place` in it."""
+    """Repeat each block for every `pub_year` that has counts, which are at its `place` in it."""
     years = blocks.select("*", F.posexplode("matches").alias("place", "match_count"))
-    return years.where(F.col("match_count") > 0).withColumn("pub_year", F.expr("block + place"))
+    return years.where(F.col("match_count") > 0).withColumns(
+        {"pub_year": F.col("block") + F.col("place"), "volume_count": F.get("volumes", "place")}
+    )
 
 
 def yearly_counts(bigrams: DataFrame) -> DataFrame:
     """One row per phrase and year in which it occurs."""
-    volume_count = F.get("volumes", "place").alias("volume_count")
-    years = with_years(year_blocks(bigrams))
-    return years.select("phrase", "pub_year", "match_count", volume_count)
+    return with_years(year_blocks(bigrams)).select(*corpus.COLUMNS)
 
 
 def with_past(blocks: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ def ranked_totals(bigrams: DataFrame) -> DataFrame:
     peak = F.array_max("matches")
     peak_year = (F.col("block") + F.array_position("matches", peak) - 1).cast("int")
     blocks = series.year_blocks(bigrams).withColumns({"peak": peak, "peak_year": peak_year})
+    # Higher peaks win, then earlier years. As a struct, this order would make Spark sort the rows.
+    height = F.col("peak").cast("decimal(20)") * 2**32 - F.col("peak_year")
     totals = materialize(
         blocks.groupBy("phrase").agg(
             F.sum("all_matches").alias("match_count"),
@@ -24,7 +26,7 @@ def ranked_totals(bigrams: DataFrame) -> DataFrame:
             F.sum(F.array_size(F.array_remove("matches", 0))).alias("year_count"),
             F.min("first_year").alias("first_year"),
             F.max("last_year").alias("last_year"),
-            F.min_by("peak_year", F.struct(-F.col("peak"), "peak_year")).alias("peak_year"),
+            F.max_by("peak_year", height).alias("peak_year"),
             F.max("peak").alias("peak_count"),
         )
     )
@@ -114,7 +116,8 @@ def most_correlated(bigrams: DataFrame, phrase: str, count: int) -> DataFrame:
     products = F.count("*") * (F.covar_pop(share, "target") + offset)
     squares = F.count("*") * (F.var_pop(share) + absent * F.pow(F.avg(share), 2))
     correlation = F.try_divide(products, F.sqrt(squares * F.lit(target_squares)))
-    curves = others.join(years, "pub_year").groupBy("phrase")
+    # `years` has one row per calendar year at most.
+    curves = others.join(F.broadcast(years), "pub_year").groupBy("phrase")
     correlated = curves.agg(correlation.alias("correlation")).dropna()
     return first_rows(correlated, [highest_first("correlation"), "phrase"], count)
 

@@ -16,58 +16,94 @@ def volume_preview(spark: SparkSession, data_dir: str, *, count: int = 10) -> Da
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn raw publication dates into a year, a decade, a typed date and its noon."""
+    """Turn raw publication dates into a year, a decade, a typed date and its noon.
+
+    One row per hit whose date names a year. `date_text` is that date filled up to a day; `pub_date`
+    and `pub_datetime` are null if no such day exists.
+    """
     dated = volumes.dated(read_table(spark, data_dir, "volume_hits"))
     return volumes.with_typed_dates(dated).drop("title", "category", "rating")
 
 
 def ratings_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each rated volume beside every reader row that matches it, with the pair's score."""
+    """Show each rated volume beside every reader row that matches it, with the pair's score.
+
+    This explains a merged rating, which is the mean `score` of a book's rows here. A volume that no
+    reader row matches appears once, with `matched` false.
+    """
     hits, readers = read_tables(spark, data_dir, "volume_hits", "reader_ratings")
     return ratings.scored_pairs(volumes.rated(hits).drop("published_date"), readers)
 
 
 def books_by_category_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each phrase's books with merged ratings, numbered by category and then best first."""
+    """List each phrase's books with merged ratings, numbered by category and then best first.
+
+    One row per rated book of a phrase. `place` counts from 1 within the phrase, so that the front
+    end can page through the list without sorting it.
+    """
     hits, readers = read_tables(spark, data_dir, "volume_hits", "reader_ratings")
     return ratings.shelf_order(ratings.phrase_books(hits, readers))
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the number of books, and their mean merged rating, per phrase and category."""
+    """Give the number of books, and their mean merged rating, per phrase and category.
+
+    `books` counts unrated books too, and `rated_books` those that the `rating` rests on.
+    """
     return ratings.category_summary(*read_tables(spark, data_dir, "volume_hits", "reader_ratings"))
 
 
 def top_phrases_per_category(
     spark: SparkSession, data_dir: str, *, count: int = 10, min_books: int = 3
 ) -> DataFrame:
-    """Find in each category the phrases whose books are rated best."""
+    """Find in each category the phrases whose books are rated best.
+
+    Gives `count` phrases per category. Only those with `min_books` rated books in it compete, so
+    that one well-liked book does not decide.
+    """
     hits, readers = read_tables(spark, data_dir, "volume_hits", "reader_ratings")
     return ratings.best_phrases(ratings.phrase_books(hits, readers), count, min_books)
 
 
 def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the categories with their use, and the usual spelling among their variants."""
+    """List the categories with their use, and the usual spelling among their variants.
+
+    Categories are free text. Variants differ only in case or outer spaces, and `usual_spelling` is
+    the one with the most `hits`, under which a chart can pool them.
+    """
     return categories.spellings(read_table(spark, data_dir, "volume_hits"))
 
 
 def category_decade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each phrase's volumes per decade and category, with their share of the decade."""
+    """Count each phrase's volumes per decade and category, with their share of the decade.
+
+    This feeds the chart of categories over time. Every dated hit counts, rated or not.
+    """
     return categories.decade_shares(_dated_hits(spark, data_dir))
 
 
 def top_decade_categories(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """Find each phrase's largest combinations of decade and category."""
+    """Find each phrase's largest combinations of decade and category.
+
+    Gives `count` combinations per phrase, by their `total` of dated hits.
+    """
     return categories.largest_cells(_dated_hits(spark, data_dir), count)
 
 
 def top_categories(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """Find the largest categories over all searches, with their books and phrases."""
+    """Find the largest categories over all searches, with their books and phrases.
+
+    Gives `count` rows. `total` counts dated hits; `books` and `phrases` count different ones.
+    """
     return categories.largest(_dated_hits(spark, data_dir), count)
 
 
 def category_decade_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give volume counts and ratings by category and decade, with subtotals and a grand total."""
+    """Give volume counts and ratings by category and decade, with subtotals and a grand total.
+
+    `grain` is 'cell', 'category', 'decade' or 'all'. A book counts once in each group that holds
+    it, so `books` need not add up as `hits` do.
+    """
     return categories.rollup(_dated_hits(spark, data_dir))
 
 
@@ -80,7 +116,11 @@ def identifier_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_books_per_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate in one shuffle how many different books each phrase has found."""
+    """Estimate in one shuffle how many different books each phrase has found.
+
+    One row per phrase, with its exact `hits` and `approx_books`, which is exact up to some
+    thousands and off by about 1% beyond.
+    """
     return sketches.books_per_phrase(read_table(spark, data_dir, "volume_hits"))
 
 

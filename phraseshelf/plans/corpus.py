@@ -11,87 +11,142 @@ DEFAULT_PATTERN = "thalen *"
 
 
 def phrase_lookup(spark: SparkSession, data_dir: str, *, phrase: str = DEFAULT_PHRASE) -> DataFrame:
-    """Fetch the stored rows of one phrase, reading only its shard."""
+    """Fetch the stored rows of one phrase, reading only its shard.
+
+    The rows come as they are stored, with their repeats and nulls.
+    """
     return corpus.lookup(read_table(spark, data_dir, "bigrams"), phrase).select(*corpus.COLUMNS)
 
 
 def phrase_year_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build every phrase's yearly series, with the change from the year before."""
+    """Build every phrase's yearly series, with the change from the year before.
+
+    One row per phrase and year in which it occurs. `match_change` is null in its first year.
+    """
     return charts.with_yearly_change(read_table(spark, data_dir, "bigrams"))
 
 
 def phrase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every phrase's total frequency, its rank, its span of years and its peak."""
+    """Give every phrase's total frequency, its rank, its span of years and its peak.
+
+    One row per phrase. Equal totals share a `frequency_rank`, and of equal peaks the earliest
+    counts.
+    """
     return trends.ranked_totals(read_table(spark, data_dir, "bigrams"))
 
 
 def smoothed_relative_frequency(
     spark: SparkSession, data_dir: str, *, radius: int = 3
 ) -> DataFrame:
-    """Chart every phrase's frequency relative to the growing corpus, gaps filled and smoothed."""
+    """Chart every phrase's frequency relative to the growing corpus, gaps filled and smoothed.
+
+    Raw counts mostly show that more books get printed. So each corpus year from a phrase's first
+    has its matches `per_million`, and as `smoothed` their mean within `radius` years.
+    """
     return charts.smoothed_frequency(read_table(spark, data_dir, "bigrams"), radius)
 
 
 def case_insensitive_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build yearly series that pool upper and lower case, and name the leading spelling."""
+    """Build yearly series that pool upper and lower case, and name the leading spelling.
+
+    One row per `folded_phrase` and year. Phrases with word-class tags are left out.
+    """
     return charts.pooled_spellings(read_table(spark, data_dir, "bigrams"))
 
 
 def wildcard_phrase_series(
     spark: SparkSession, data_dir: str, *, pattern: str = DEFAULT_PATTERN, count: int = 10
 ) -> DataFrame:
-    """Chart the most frequent phrases that fit a pattern, in which `*` stands for any text."""
+    """Chart the most frequent phrases that fit a pattern, in which `*` stands for any text.
+
+    One row per year of each of the `count` leaders, with its `share` of all that fit in that year.
+    """
     return charts.leading_matches(read_table(spark, data_dir, "bigrams"), pattern, count)
 
 
 def top_phrases_per_decade(spark: SparkSession, data_dir: str, *, count: int = 20) -> DataFrame:
-    """Find the most frequent phrases of each decade."""
+    """Find the most frequent phrases of each decade.
+
+    Gives `count` phrases per decade, each with its `share` of the decade's matches.
+    """
     return corpus.decade_leaders(read_table(spark, data_dir, "bigrams"), count)
 
 
 def rising_and_falling_phrases(
     spark: SparkSession, data_dir: str, *, count: int = 50, min_matches: int = 100
 ) -> DataFrame:
-    """Find the phrases that gained and lost the most in the corpus's last ten years."""
+    """Find the phrases that gained and lost the most in the corpus's last ten years.
+
+    Gives `count` phrases per `direction`. `growth` sets those years against the ten before, with 1
+    added to both. A phrase needs `min_matches` in the twenty years to compete.
+    """
     return trends.movers(read_table(spark, data_dir, "bigrams"), count, min_matches)
 
 
 def phrase_bursts(
     spark: SparkSession, data_dir: str, *, min_count: int = 50, factor: int = 4
 ) -> DataFrame:
-    """Find the years in which a phrase suddenly became far more frequent."""
+    """Find the years in which a phrase suddenly became far more frequent.
+
+    Such years mark events, and distort forecasts. A burst has at least `min_count` matches and
+    `factor` times its `baseline`, the mean of the ten years before. A phrase's first ten years are
+    not judged.
+    """
     return trends.bursts(read_table(spark, data_dir, "bigrams"), min_count, factor)
 
 
 def next_word_suggestions(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
-    """Complete a typed word to a known phrase by its most frequent second words."""
+    """Complete a typed word to a known phrase by its most frequent second words.
+
+    Gives `count` second words per first word, with their `probability` after it and their `lift`
+    over their probability after any word.
+    """
     return corpus.next_words(read_table(spark, data_dir, "bigrams"), count)
 
 
 def similar_trends(
     spark: SparkSession, data_dir: str, *, phrase: str = DEFAULT_PHRASE, count: int = 20
 ) -> DataFrame:
-    """Find the phrases whose popularity rose and fell most like that of one phrase."""
+    """Find the phrases whose popularity rose and fell most like that of one phrase.
+
+    Gives the `count` phrases whose yearly share of the corpus has the highest `correlation` with
+    that of `phrase`, or none if that one is unknown or never changes.
+    """
     return trends.most_correlated(read_table(spark, data_dir, "bigrams"), phrase, count)
 
 
 def word_context_drift(
     spark: SparkSession, data_dir: str, *, years: int = 50, min_matches: int = 100
 ) -> DataFrame:
-    """Measure for every word how much the phrases that it occurs in have changed."""
+    """Measure for every word how much the phrases that it occurs in have changed.
+
+    Compares the last `years` with as many before, for words with `min_matches` in both. `drift`
+    runs from 0 for the same mix of phrases to 1 for none in common.
+    """
     return trends.context_drift(read_table(spark, data_dir, "bigrams"), years, min_matches)
 
 
 def vocabulary_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each decade's new phrases through later decades, to see how many stay in print."""
+    """Follow each decade's new phrases through later decades, to see how many stay in print.
+
+    One row per `debut` and `decade`, with the `survival` of that cohort's phrases and their `share`
+    of the decade's matches.
+    """
     return trends.cohorts(read_table(spark, data_dir, "bigrams"))
 
 
 def approx_vocabulary_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different phrases each year, decade and century has."""
+    """Estimate how many different phrases each year, decade and century has.
+
+    One row per `grain` and `start_year`. `match_count` is exact; `approx_phrases` is exact up to
+    some thousands and off by about 1% beyond.
+    """
     return sketches.vocabulary_by_period(read_table(spark, data_dir, "bigrams"))
 
 
 def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each year's distribution of counts, to tell rare phrases from frequent ones."""
+    """Estimate each year's distribution of counts, to tell rare phrases from frequent ones.
+
+    One row per year, with its exact `row_count` and the estimates `p50`, `p90` and `p99`.
+    """
     return sketches.count_quantiles(read_table(spark, data_dir, "bigrams"))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phraseshelf.functions.text import shard_of
-from phraseshelf.operators import corpus, deliveries, series
+from phraseshelf.operators import corpus, deliveries
 from phraseshelf.scratch import materialize, new_folder
 from phraseshelf.sinks.exports import write_lines
 from phraseshelf.sinks.warehouse import Warehouse
@@ -22,7 +21,11 @@ def shard_manifest(
     base_url: str = corpus_files.BASE_URL,
     output: str | None = None,
 ) -> DataFrame:
-    """List the corpus files that the index pages link to, and write their names for the copy."""
+    """List the corpus files that the index pages link to, and write their names for the copy.
+
+    Returns each `file_name` once, with the number of `links` to it. `base_url` is cut from the
+    links.
+    """
     index_pages = read_table(spark, data_dir, "index_pages")
     listed = materialize(corpus_files.listed_files(index_pages, base_url))
     names = listed.select(F.col("file_name").alias("line"))
@@ -47,9 +50,8 @@ def load_bigram_shards(
     lines = read_lines(spark, data_dir, "bigram_lines", files=files, numbered=False)
     if shards is not None:
         lines = lines.where(corpus_files.shard_code(F.col("file_name")).isin(shards))
-    rows = corpus_files.typed_lines(lines.where(F.col("line") != "")).select(
-        *_DELIVERED_FILE, *corpus.COLUMNS, shard_of(F.col("phrase")).alias("shard")
-    )
+    typed = corpus_files.typed_lines(lines.where(F.col("line") != ""))
+    rows = deliveries.with_shard(typed.select(*_DELIVERED_FILE, *corpus.COLUMNS))
     table = warehouse.append_new("delivered_bigrams", rows, _DELIVERED_FILE, partition_by="shard")
     return table.drop(*_DELIVERED_FILE)
 
@@ -61,26 +63,30 @@ def upsert_bigram_deliveries(
     files: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Merge deliveries into the table `yearly_counts`, and sum up the outcome per phrase.
+    """Merge deliveries into the table `bigrams`, and sum up the outcome per phrase.
 
-    The table starts as the stored corpus. A recount replaces a phrase's year, and the last
-    delivery wins. Unreadable lines are kept in the table `quarantined_bigram_lines`.
+    It starts as the input table, with one row per phrase and year. A recount replaces that row, and
+    the last delivery wins. Unreadable lines are kept in the table `quarantined_bigram_lines`.
     """
     warehouse = warehouse or Warehouse(spark)
-    initial = series.yearly_counts(read_table(spark, data_dir, "bigrams"))
-    stored = warehouse.read_or_create("yearly_counts", initial)
+    initial = deliveries.unique_counts(read_table(spark, data_dir, "bigrams"))
+    stored = warehouse.read_or_create("bigrams", initial)
     lines = read_lines(spark, data_dir, "bigram_lines", files=files)
     typed = corpus_files.typed_lines(lines)
     skipped = typed.where(~deliveries.is_count()).select(lines.columns)
     warehouse.replace("quarantined_bigram_lines", skipped)
     merged = deliveries.upsert(stored, typed.where(deliveries.is_count()))
-    return deliveries.upsert_summary(warehouse.replace("yearly_counts", merged))
+    return deliveries.upsert_summary(warehouse.replace("bigrams", merged))
 
 
 def delivery_revisions(
     spark: SparkSession, data_dir: str, *, files: str | None = None
 ) -> DataFrame:
-    """Show how far each delivery would change the stored counts, before it is merged into them."""
+    """Show how far each delivery would change the stored counts, before it is merged into them.
+
+    One row per delivery and year, with the numbers of phrases `added`, `confirmed`, `raised` and
+    `lowered`. Nothing is stored.
+    """
     typed = corpus_files.typed_lines(read_lines(spark, data_dir, "bigram_lines", files=files))
     bigrams = read_table(spark, data_dir, "bigrams")
     return deliveries.revisions(bigrams, typed.where(deliveries.is_count()))
@@ -108,12 +114,20 @@ def shard_delivery_audit(
     base_url: str = corpus_files.BASE_URL,
     files: str | None = None,
 ) -> DataFrame:
-    """Compare the listed corpus files with the delivered ones, to find missing and stray files."""
+    """Compare the listed corpus files with the delivered ones, to find missing and stray files.
+
+    One row per file, whose `file_status` is 'delivered', 'missing' or 'unlisted'. An interrupted
+    copy resumes with the missing ones.
+    """
     listed = corpus_files.listed_files(read_table(spark, data_dir, "index_pages"), base_url)
     lines = read_lines(spark, data_dir, "bigram_lines", files=files, numbered=False)
     return deliveries.audit(listed, lines)
 
 
 def bigram_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per shard the stored rows that are unreadable, impossible or repeated."""
+    """Count per shard the stored rows that are unreadable, impossible or repeated.
+
+    `repeated_keys` counts the pairs of phrase and year that have several rows, and
+    `conflicting_keys` those whose rows disagree.
+    """
     return corpus.quality_by_shard(read_table(spark, data_dir, "bigrams"))

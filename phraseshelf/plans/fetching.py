@@ -11,14 +11,22 @@ from phraseshelf.sources.tables import read_table
 
 
 def flatten_volumes(spark: SparkSession, data_dir: str, *, files: str | None = None) -> DataFrame:
-    """List every volume of every readable page, complete or not."""
+    """List every volume of every readable page, complete or not.
+
+    One row per page and `item_no`, with the volume's first identifier and first category, and nulls
+    for whatever it lacks. An unreadable page hides no other.
+    """
     return pages.flatten(read_pages(spark, data_dir, files))
 
 
 def volume_completeness(
     spark: SparkSession, data_dir: str, *, files: str | None = None
 ) -> DataFrame:
-    """Count per search the volumes that lack each field, and those that reach each export."""
+    """Count per search the volumes that lack each field, and those that reach each export.
+
+    A volume counts under every `no_*` that applies. `rated`, `dated` and `rated_dated` count the
+    volumes with a title, identifier and category that also have a rating, a year or both.
+    """
     return volumes.completeness(flatten_volumes(spark, data_dir, files=files), "search_id")
 
 
@@ -45,7 +53,10 @@ def page_validation(
 def daily_request_usage(
     spark: SparkSession, data_dir: str, *, files: str | None = None
 ) -> DataFrame:
-    """Show how much of the service's daily quota went to failed, empty and repeated requests."""
+    """Show how much of the service's daily quota went to failed, empty and repeated requests.
+
+    One row per day, on which each of the `requests` is `failed`, `empty`, `repeated` or `useful`.
+    """
     return pages.daily_usage(read_pages(spark, data_dir, files))
 
 

@@ -1,11 +1,15 @@
-"""The search history: publishing it, and what it tells about the searches."""
+"""The search history: publishing it, and what it tells about the searches.
+
+The reports read the table `search_history`. With `files`, they read a folder of published documents
+instead, such as the one that the main job appends to.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phraseshelf.operators import history, sketches, typos
 from phraseshelf.scratch import materialize
-from phraseshelf.sinks.documents import JSON_FORMAT, append_documents
+from phraseshelf.sinks.documents import JSON_FORMAT, append_documents, read_documents
 from phraseshelf.sinks.warehouse import Warehouse
 from phraseshelf.sources.tables import read_table, read_tables
 
@@ -16,12 +20,15 @@ HISTORY_FOLDER = "history_documents"
 def history_documents(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish the history as JSON documents in daily indexes; publishing again adds none."""
+    """Publish the history as JSON documents in daily indexes; publishing again adds none.
+
+    Returns one row per entry with its `document` and `doc_id`. `time_id_shared` marks the entries
+    that an id made of the time alone would have let overwrite each other.
+    """
     warehouse = warehouse or Warehouse(spark)
     entries = materialize(history.distinct_entries(read_table(spark, data_dir, "search_history")))
-    time, identity = F.col("logged_at"), F.col("entry_id")
-    append_documents(history.as_documents(entries, time, identity), warehouse.path(HISTORY_FOLDER))
-    return history.as_documents(history.mark_shared_times(entries), time, identity).select(
+    append_documents(history.entry_documents(entries), warehouse.path(HISTORY_FOLDER))
+    return history.entry_documents(history.mark_shared_times(entries)).select(
         "entry_id",
         "index_name",
         "time_id",
@@ -32,38 +39,83 @@ def history_documents(
     )
 
 
-def daily_top_searches(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """Show the most searched phrases of each day."""
-    return history.daily_leaders(read_table(spark, data_dir, "search_history"), count)
+def daily_top_searches(
+    spark: SparkSession, data_dir: str, *, count: int = 10, files: str | None = None
+) -> DataFrame:
+    """Show the most searched phrases of each day.
 
+    Gives `count` phrases per day. A search counts as one of the `runs` however many categories it
+    logged, and `share` is a phrase's part of all that day's.
+    """
+    return history.daily_leaders(_entries(spark, data_dir, files), count)
 
-def daily_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each searched phrase's rating per category, day by day."""
-    return history.daily_ratings(read_table(spark, data_dir, "search_history"))
+
+def daily_category_ratings(
+    spark: SparkSession, data_dir: str, *, files: str | None = None
+) -> DataFrame:
+    """Show each searched phrase's rating per category, day by day.
+
+    One row per phrase, category and day of logging. An entry that arrived twice counts once.
+    """
+    return history.daily_ratings(_entries(spark, data_dir, files))
 
 
 def trending_searches(
-    spark: SparkSession, data_dir: str, *, min_runs: int = 5, factor: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_runs: int = 5,
+    factor: int = 3,
+    files: str | None = None,
 ) -> DataFrame:
-    """Flag the days on which a phrase was searched far more often than in the week before."""
-    return history.trending(read_table(spark, data_dir, "search_history"), min_runs, factor)
+    """Flag the days on which a phrase was searched far more often than in the week before.
+
+    A flagged day has at least `min_runs` searches, and `factor` times the daily mean of that week,
+    whose searches are given as `prior_runs`.
+    """
+    return history.trending(_entries(spark, data_dir, files), min_runs, factor)
 
 
-def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how a phrase's rating in a category moved over its repeated searches."""
-    return history.rating_drift(read_table(spark, data_dir, "search_history"))
+def rating_drift(spark: SparkSession, data_dir: str, *, files: str | None = None) -> DataFrame:
+    """Show how a phrase's rating in a category moved over its repeated searches.
 
+    One row per phrase and category that was rated at least twice, with its first and last rating
+    and the `largest_step` from one entry to the next.
+    """
+    return history.rating_drift(_entries(spark, data_dir, files))
 
-def shard_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh each corpus shard's size against the searches it answers, to pick those to load."""
-    return history.shard_demand(*read_tables(spark, data_dir, "search_history", "bigrams"))
 
+def shard_demand(spark: SparkSession, data_dir: str, *, files: str | None = None) -> DataFrame:
+    """Weigh each corpus shard's size against the searches it answers, to pick those to load.
 
-def unknown_phrase_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List searched phrases that the corpus lacks, with a known phrase one typing error away."""
-    return typos.phrase_suggestions(*read_tables(spark, data_dir, "search_history", "bigrams"))
+    One row per shard. With the shards in order of their `answerable` requests, `covered_share` says
+    how many of all requests this one and those before it would serve.
+    """
+    bigrams = read_table(spark, data_dir, "bigrams")
+    return history.shard_demand(_entries(spark, data_dir, files), bigrams)
+
+
+def unknown_phrase_suggestions(
+    spark: SparkSession, data_dir: str, *, files: str | None = None
+) -> DataFrame:
+    """List searched phrases that the corpus lacks, with a known phrase one typing error away.
+
+    One row per such phrase. The `suggestion` is the most frequent known phrase with one character
+    added, dropped or replaced, and null if there is none.
+    """
+    bigrams = read_table(spark, data_dir, "bigrams")
+    return typos.phrase_suggestions(_entries(spark, data_dir, files), bigrams)
 
 
 def approx_frequent_searches(spark: SparkSession, data_dir: str, *, count: int = 20) -> DataFrame:
-    """Estimate the most searched phrases of all time without counting every phrase."""
+    """Estimate the most searched phrases of all time without counting every phrase.
+
+    Gives `count` phrases. Their `approx_searches` are off by less than 0.03% of all searches.
+    """
     return sketches.frequent_phrases(read_table(spark, data_dir, "searches"), count)
+
+
+def _entries(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
+    if files is None:
+        return read_table(spark, data_dir, "search_history")
+    return history.from_documents(read_documents(spark, files))

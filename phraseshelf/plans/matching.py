@@ -8,32 +8,55 @@ from phraseshelf.sources.tables import read_table, read_tables
 
 
 def identifier_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per identifier scheme how many volumes find a reader rating."""
+    """Measure per identifier scheme how many volumes find a reader rating.
+
+    One row per `scheme`. `matched` counts the identifiers that the plain merge finds, and
+    `matched_by_isbn10` those that a look at the readers' other number would.
+    """
     return matching.coverage_by_scheme(*_both_sources(spark, data_dir))
 
 
 def isbn_normalized_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge both rating sources by ISBN-13, so that ISBN-10 and hyphenated numbers match too."""
+    """Merge both rating sources by ISBN-13, so that ISBN-10 and hyphenated numbers match too.
+
+    One row per rated book over all phrases, with its `normal_isbn` and merged `rating`.
+    """
     return matching.merge_on_normal_isbn(*_both_sources(spark, data_dir))
 
 
 def title_match_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find reader ratings by title for the volumes whose identifier matches nothing."""
+    """Find reader ratings by title for the volumes whose identifier matches nothing.
+
+    One row per such title and identifier that has `candidates`: rated reader rows with the same
+    `title_key`, which ignores case, punctuation and a bracketed suffix.
+    """
     return matching.ratings_by_title(*_both_sources(spark, data_dir))
 
 
 def link_books_across_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each volume to its reader book despite wrong identifiers and differing titles."""
+    """Link each volume to its reader book despite wrong identifiers and differing titles.
+
+    One row per title and identifier, with its `reader_book`, if any, and that book's title and
+    rating. `evidence` says what the decision rests on; `operators.linking` lists the kinds.
+    """
     return linking.link_books(*_both_sources(spark, data_dir))
 
 
 def rating_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the two rating sources per category, to see whether averaging them is fair."""
+    """Compare the two rating sources per category, to see whether averaging them is fair.
+
+    Covers the books that both have rated: both mean ratings, their `mean_gap`, and their
+    `correlation` where there are at least five books and both ratings vary.
+    """
     return matching.source_agreement(*_both_sources(spark, data_dir))
 
 
 def edition_groups(spark: SparkSession, data_dir: str, *, files: str | None = None) -> DataFrame:
-    """Group the identifiers of one work, so that its editions can share their ratings."""
+    """Group the identifiers of one work, so that its editions can share their ratings.
+
+    Identifiers belong together if a volume or a reader row lists both, or through any chain of
+    such. One row per `identifier`; `group_id` is the lowest of its group.
+    """
     items = pages.items(read_pages(spark, data_dir, files))
     return groups.editions(items, read_table(spark, data_dir, "reader_ratings"))
 
@@ -41,7 +64,10 @@ def edition_groups(spark: SparkSession, data_dir: str, *, files: str | None = No
 def edition_rating_merge(
     spark: SparkSession, data_dir: str, *, files: str | None = None
 ) -> DataFrame:
-    """Merge both rating sources by work, so that a reprint shares the readers' ratings too."""
+    """Merge both rating sources by work, so that a reprint shares the readers' ratings too.
+
+    One row per rated book over all phrases, with its `work` from `edition_groups`.
+    """
     editions = edition_groups(spark, data_dir, files=files)
     return matching.merge_on_work(*_both_sources(spark, data_dir), editions)
 
@@ -49,7 +75,11 @@ def edition_rating_merge(
 def related_phrases(
     spark: SparkSession, data_dir: str, *, min_shared: int = 3, min_similarity: float = 0.5
 ) -> DataFrame:
-    """Find all pairs of phrases whose searches return largely the same books."""
+    """Find all pairs of phrases whose searches return largely the same books.
+
+    A pair has at least `min_shared` books in common, and these make up `min_similarity` of the
+    books of either. The search is exact.
+    """
     hits = read_table(spark, data_dir, "volume_hits")
     return groups.related_phrases(hits, min_shared, min_similarity)
 
@@ -57,7 +87,11 @@ def related_phrases(
 def phrase_topic_groups(
     spark: SparkSession, data_dir: str, *, min_shared: int = 3, min_similarity: float = 0.5
 ) -> DataFrame:
-    """Gather the searched phrases into topics through chains of related phrases."""
+    """Gather the searched phrases into topics through chains of related phrases.
+
+    One row per phrase. A `topic` is named by its lowest phrase, and a phrase without relatives is
+    one of its own. The options are those of `related_phrases`.
+    """
     return groups.topics(read_table(spark, data_dir, "volume_hits"), min_shared, min_similarity)
 
 

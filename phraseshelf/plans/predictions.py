@@ -20,61 +20,107 @@ from phraseshelf.sources.tables import read_table, read_tables
 
 
 def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast every phrase's next ten years from its straight-line trend, as the baseline."""
+    """Forecast every phrase's next ten years from its straight-line trend, as the baseline.
+
+    One row per phrase and year ahead. The line is fitted to all years from the phrase's first, and
+    a `forecast` never falls below 0.
+    """
     return baselines.linear_forecast(read_table(spark, data_dir, "bigrams"))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test three simple forecasts of every phrase on its last ten years, and pick the best."""
+    """Test three simple forecasts of every phrase on its last ten years, and pick the best.
+
+    One row per phrase of at least twenty years, with the mean absolute errors of repeating the
+    'last' count, repeating the 'mean' of the last ten, and following the 'line'.
+    """
     return baselines.backtest(read_table(spark, data_dir, "bigrams"))
 
 
 def damped_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast every phrase by exponential smoothing, with parameters chosen per phrase."""
+    """Forecast every phrase by exponential smoothing, with parameters chosen per phrase.
+
+    One row per phrase and each of the next ten years. The trend fades, so that a recent rise is not
+    continued for good. `alpha` and `beta` are the weights that fitted the phrase best.
+    """
     return smoothing.forecast(*_series_and_last_year(spark, data_dir))
 
 
 def auto_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose and fit an ARIMA model for every phrase, and forecast with 80% and 95% intervals."""
+    """Choose and fit an ARIMA model for every phrase, and forecast with 80% and 95% intervals.
+
+    One row per phrase and each of the next ten years. It has the orders `p`, `d` and `q`, the
+    coefficients and the `aicc` of the model of ln(1 + count), and the `forecast` and its bounds as
+    counts.
+    """
     return arima.forecast(*_series_and_last_year(spark, data_dir))
 
 
 def pooled_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train one model on all phrases, and test it and its 80% intervals on the last ten years."""
+    """Train one model on all phrases, and test it and its 80% intervals on the last ten years.
+
+    One row per phrase that began before those years and each of them, with the `observed` count
+    beside a `forecast`, `low` and `high` that were made without seeing any of them.
+    """
     return pooled.backtest(*_series_and_last_year(spark, data_dir))
 
 
 def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every forecast model on the last ten years, to choose the one to serve."""
+    """Score every forecast model on the last ten years, to choose the one to serve.
+
+    One row per `model` and `years_ahead`, with its `log_error` and the `coverage` of its 80%
+    interval.
+    """
     return comparison.compare(*_series_and_last_year(spark, data_dir))
 
 
 def phrase_level_shifts(
     spark: SparkSession, data_dir: str, *, min_explained: float = 0.8
 ) -> DataFrame:
-    """Find the phrases whose share of the corpus moved to a lasting new level, and when."""
+    """Find the phrases whose share of the corpus moved to a lasting new level, and when.
+
+    Gives the first year of the new level, and the matches per million `before` and `after`. The
+    step must account for `min_explained` of how the phrase's share varies.
+    """
     bigrams = read_table(spark, data_dir, "bigrams")
+    # One row per calendar year, however large the corpus is.
     year_totals = dict(corpus.year_totals(bigrams).collect())
     return shifts.level_shifts(phrase_series(bigrams), year_totals, min_explained)
 
 
 def trend_clusters(spark: SparkSession, data_dir: str, *, count: int = 8) -> DataFrame:
-    """Group all phrases into kinds of history, from long faded to newly rising."""
+    """Group all phrases into kinds of history, from long faded to newly rising.
+
+    A history is the phrase's share of each decade, scaled so that only its shape matters. One row
+    per phrase, with its `cluster_id` below `count` and its `distance` from that cluster's mean.
+    """
     return clusters.cluster(decade_curves(read_table(spark, data_dir, "bigrams")), count)
 
 
 def approx_trend_neighbors(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
-    """Find for every phrase a few others with nearly the most similar history."""
+    """Find for every phrase a few others with nearly the most similar history.
+
+    Gives `count` neighbours per phrase, nearest first. Histories are as in `trend_clusters`. Each
+    `distance` is exact, but a nearer phrase may have been missed.
+    """
     return neighbors.nearest(decade_curves(read_table(spark, data_dir, "bigrams")), count)
 
 
 def predict_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn categories from titles, to recover the volumes that are dropped for having none."""
+    """Learn categories from titles, to recover the volumes that are dropped for having none.
+
+    One row per title, with its usual `category` and the `predicted` one. `data_set` is 'train',
+    'unlabeled', or 'test' for the titles that are held out to measure the model.
+    """
     return books.predict_categories(read_table(spark, data_dir, "volume_hits"))
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate ratings for unrated volumes, so that a phrase's rating rests on all its books."""
+    """Estimate ratings for unrated volumes, so that a phrase's rating rests on all its books.
+
+    One row per book, with its mean `rating` and the `predicted` one. `data_set` is 'train',
+    'unrated', or 'test' for the books that are held out to measure the model.
+    """
     return books.predict_ratings(*read_tables(spark, data_dir, "volume_hits", "reader_ratings"))
 
 

@@ -10,7 +10,7 @@ from phraseshelf.sinks.exports import write_delimited, write_lines
 from phraseshelf.sinks.warehouse import Warehouse
 from phraseshelf.sources import rating_files
 from phraseshelf.sources.lines import read_lines
-from phraseshelf.sources.tables import SCHEMAS, read_table, read_tables, table_path
+from phraseshelf.sources.tables import SCHEMAS, read_table, read_tables, refreshed_path, table_path
 
 READER_RATINGS = "reader_ratings"
 # The name under which earlier merges left their output among the crawl's files.
@@ -55,16 +55,17 @@ def load_reader_ratings(
     spark: SparkSession,
     data_dir: str,
     *,
+    pattern: str = rating_files.PATTERN,
     tab_separated: bool = False,
     files: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Load the crawl's `reviews*.csv` files, replacing the table `reader_ratings`.
+    """Load the crawl's CSV files whose name fits `pattern`, replacing the table `reader_ratings`.
 
     Lines that are not one whole record are kept in the table `quarantined_rating_lines`.
     """
     warehouse = warehouse or Warehouse(spark)
-    lines = read_lines(spark, data_dir, "rating_lines", rating_files.PATTERN, files=files)
+    lines = read_lines(spark, data_dir, "rating_lines", pattern, files=files)
     separator = "\t" if tab_separated else ","
     warehouse.replace("quarantined_rating_lines", rating_files.bad_lines(lines, separator))
     return warehouse.replace(READER_RATINGS, rating_files.typed_rows(lines, separator))
@@ -73,7 +74,11 @@ def load_reader_ratings(
 def upsert_reader_ratings(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Merge freshly crawled ratings into the table `reader_ratings`; the newest per ISBN wins."""
+    """Merge freshly crawled ratings into the table `reader_ratings`; the newest per ISBN wins.
+
+    Only English books with a readable rating count. Returns the new table, in which `outcome` says
+    whether a row was 'kept', 'updated' or 'inserted'.
+    """
     warehouse = warehouse or Warehouse(spark)
     stored = warehouse.read_or_create(READER_RATINGS, read_table(spark, data_dir, READER_RATINGS))
     records = read_table(spark, data_dir, "rating_records")
@@ -81,17 +86,28 @@ def upsert_reader_ratings(
 
 
 def crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ranges of book ids that the crawl has yet to fetch."""
+    """List the ranges of book ids that the crawl has yet to fetch.
+
+    One row per range from `first_id` to `last_id` without a successful call, with how many of its
+    ids have failed and how many were never tried.
+    """
     return crawl.gaps(read_table(spark, data_dir, "rating_records"))
 
 
 def crawl_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Queue the books that searches find but readers' ratings lack, for the rate-limited crawl."""
+    """Queue the books that searches find but readers' ratings lack, for the rate-limited crawl.
+
+    One row per ISBN-13, the most often found in first `place`. `covered_share` says how many of all
+    their hits a crawl up to that place would rate.
+    """
     return matching.unrated_in_demand(*read_tables(spark, data_dir, "volume_hits", READER_RATINGS))
 
 
 def reader_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the refetches that changed a book's rating or language, to see how fast they age."""
+    """List the refetches that changed a book's rating or language, to see how fast they age.
+
+    One row per such call, with the old and new values and the times of both calls.
+    """
     return crawl.changes(read_table(spark, data_dir, "rating_records"))
 
 
@@ -99,5 +115,6 @@ def catalog_reader_ratings(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """The catalog's reader ratings: as last loaded into the warehouse, else the input table."""
     if warehouse.exists(READER_RATINGS):
         return warehouse.read(READER_RATINGS)
-    schema = StructType.fromDDL(SCHEMAS[READER_RATINGS])
-    return warehouse.attach(READER_RATINGS, table_path(data_dir, READER_RATINGS), schema)
+    refreshed = refreshed_path(warehouse.spark, data_dir, READER_RATINGS)
+    location = refreshed or table_path(data_dir, READER_RATINGS)
+    return warehouse.attach(READER_RATINGS, location, StructType.fromDDL(SCHEMAS[READER_RATINGS]))

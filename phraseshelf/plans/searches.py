@@ -44,8 +44,7 @@ def search_to_history(
     search = ["search_id", "phrase", "searched_at"]
     books = warehouse.replace("search_books", ratings.merge(kept, readers, [*search, *BOOK]))
     categories = ratings.summarize(books, [*search, "category"])
-    identity = F.concat_ws("-", "search_id", F.md5("category"))
-    documents = materialize(history.as_documents(categories, F.col("searched_at"), identity))
+    documents = materialize(history.search_documents(categories))
     append_documents(documents, warehouse.path(HISTORY_FOLDER))
     return documents.select(
         "search_id", "category", "phrase", "rating", "logged_minute", "index_name"
@@ -92,22 +91,27 @@ def replace_phrase_results(
     files: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Refresh the table `phrase_results`, so that a phrase holds only its latest result.
+    """Refresh the table `volume_hits`, so that a phrase holds only its latest result.
 
-    The table starts as the stored hits. `search_id` names the search that a row came from.
+    It starts as the input table. `search_id` names the search that a row came from.
     """
     warehouse = warehouse or Warehouse(spark)
     hits = read_table(spark, data_dir, "volume_hits")
     initial = hits.withColumn("search_id", F.lit(None).cast("bigint"))
-    stored = warehouse.read_or_create("phrase_results", initial)
+    stored = warehouse.read_or_create("volume_hits", initial)
     found = pages.flatten(read_pages(spark, data_dir, files))
     refreshed = results.with_latest(stored, read_table(spark, data_dir, "searches"), found)
-    return warehouse.replace("phrase_results", refreshed)
+    return warehouse.replace("volume_hits", refreshed)
 
 
 def search_result_changes(
     spark: SparkSession, data_dir: str, *, files: str | None = None
 ) -> DataFrame:
-    """Show how a phrase's books changed from each search to the next."""
+    """Show how a phrase's books changed from each search to the next.
+
+    One row per search with books that follows another such search of its phrase. Its identifiers
+    are counted as `added`, `dropped` or `kept`, and `rerated` are the kept ones with another
+    rating.
+    """
     found = pages.flatten(read_pages(spark, data_dir, files))
     return results.changes(read_table(spark, data_dir, "searches"), found)

@@ -45,7 +45,11 @@ def popularity_report(
 
 
 def popularity_ranking(spark: SparkSession, data_dir: str, *, prior_books: int = 5) -> DataFrame:
-    """Rank the searched phrases by frequency and rating together, discounting thin ratings."""
+    """Rank the searched phrases by frequency and rating together, discounting thin ratings.
+
+    One row per phrase, with both ranks and the `popularity_rank` of their sum. Each rating is
+    weighted as if the phrase had `prior_books` more books of average rating.
+    """
     return popularity.ranking(popularity.report(*_popularity_inputs(spark, data_dir)), prior_books)
 
 
@@ -71,7 +75,10 @@ def searched_phrase_forecast(
 
 
 def frequency_rating_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each searched phrase's frequency beside the rating of its books, decade by decade."""
+    """Set each searched phrase's frequency beside the rating of its books, decade by decade.
+
+    One row per phrase and decade in which it was printed or one of its rated books was published.
+    """
     return popularity.by_decade(*_popularity_inputs(spark, data_dir))
 
 

@@ -79,18 +79,21 @@ def load_and_merge_volume_files(
     spark: SparkSession,
     data_dir: str,
     *,
+    pattern: str = RATED.pattern,
     quoted: bool = True,
     files: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Load the sound `*.rated.tsv` files, and append their merged ratings to `merged_ratings`.
+    """Load the sound files of rated volumes, and append their merged ratings to a table.
 
-    Replaces the tables `rated_export`, `rated_export_rejects` and `rated_export_readers`. A book
-    and date that the result already holds is not appended again. Unless `quoted`, quotes are plain
-    text, as in a database's bulk load of text files.
+    Takes the files whose name fits `pattern`, each whole or not at all. Unless `quoted`, quotes are
+    plain text, as in a database's bulk load. Replaces the tables `rated_export`,
+    `rated_export_rejects` and `rated_export_readers`. A book and date that `merged_ratings` already
+    holds is not appended again.
     """
     warehouse = warehouse or Warehouse(spark)
-    loaded = _load(warehouse, "rated_export", data_dir, files, replace(RATED, quoted=quoted))
+    layout = replace(RATED, pattern=pattern, quoted=quoted)
+    loaded = _load(warehouse, "rated_export", data_dir, files, layout)
     readers = read_table(spark, data_dir, "reader_ratings")
     edition = [*BOOK, "pub_date", "pub_year", "decade"]
     merged = ratings.merge(loaded, warehouse.replace("rated_export_readers", readers), edition)
@@ -103,19 +106,21 @@ def top_category_tables(
     data_dir: str,
     *,
     count: int = 10,
+    pattern: str = DATED.pattern,
     quoted: bool = True,
     files: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Load the sound `*.dated.tsv` files, and store the volumes of each one's largest categories.
+    """Load the sound files of dated volumes, and store those in each file's largest categories.
 
     Replaces the tables `dated_export` and `dated_export_rejects`, and creates `top_categories` and
     `top_category_volumes`. If one of the last two exists, it stops before changing anything.
-    Unless `quoted`, quotes are plain text.
+    `pattern` and `quoted` are as in `load_and_merge_volume_files`.
     """
     warehouse = warehouse or Warehouse(spark)
     warehouse.require_absent("top_categories", "top_category_volumes")
-    loaded = _load(warehouse, "dated_export", data_dir, files, replace(DATED, quoted=quoted))
+    layout = replace(DATED, pattern=pattern, quoted=quoted)
+    loaded = _load(warehouse, "dated_export", data_dir, files, layout)
     largest = categories.largest_per_group(loaded, "file_name", count)
     members = loaded.join(warehouse.create("top_categories", largest), ["file_name", "category"])
     return warehouse.create("top_category_volumes", members)

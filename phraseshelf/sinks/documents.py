@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from phraseshelf.folders import exists
 
 SCHEMA = (
-    "doc_id STRING,"
+    "doc_id STRING, run STRING,"
     " document STRUCT<query: STRING, category: STRING, rating: DOUBLE, timestamp: STRING>,"
     " index_name STRING"
 )
@@ -23,7 +23,7 @@ _COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 def append_documents(documents: DataFrame, folder: str) -> None:
     """Append each document to the folder of its `index_name`, unless its `doc_id` is there."""
     spark = documents.sparkSession
-    new = documents.select("doc_id", "document", "index_name")
+    new = documents.select("doc_id", "run", "document", "index_name")
     if exists(spark, folder):
         first, last = new.agg(F.min("index_name"), F.max("index_name")).first()
         stored = read_documents(spark, folder).where(F.col("index_name").between(first, last))

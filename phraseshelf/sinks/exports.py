@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from phraseshelf.functions.fields import BYTE_ORDER_MARK, quoted_if_needed
-from phraseshelf.sinks.versions import Versions
+from phraseshelf.versions import Versions
 
 # A file whose fields may hold line breaks cannot be split among tasks, so files are kept small.
 MAX_RECORDS_PER_FILE = 1_000_000

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from phraseshelf import scratch
 from phraseshelf.folders import qualified, subfolder_values
 from phraseshelf.operators.joins import lookup_join
-from phraseshelf.sinks.versions import VERSION, Versions
+from phraseshelf.versions import VERSION, Versions
 
 
 class TableExistsError(RuntimeError):
@@ -82,7 +82,9 @@ class Warehouse:
         """
         if self.exists(name):
             stored = self._attach_appends(name, rows.schema, partition_by)
-            rows = lookup_join(rows, stored.select(*key).distinct(), key, "left_anti")
+            # Once written down, few keys are seen to be few, and spare the rows a shuffle.
+            known = scratch.materialize(stored.select(*key).distinct())
+            rows = lookup_join(rows, known, key, "left_anti")
         writer = rows.write
         if partition_by is not None:
             writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)

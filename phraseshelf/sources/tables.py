@@ -1,8 +1,14 @@
-"""The input tables: one Parquet file or folder each, named `<table>.parquet`. Times are UTC."""
+"""The input tables: one Parquet file or folder each, named `<table>.parquet`. Times are UTC.
+
+Their folder may also serve as the warehouse. A table that a job has refreshed there then takes the
+place of the original for all later jobs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from phraseshelf.folders import exists
+from phraseshelf.versions import Versions
 
 SCHEMAS = {
     # One row per search that a user made.
@@ -49,8 +55,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def refreshed_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Where a job last stored the table `name` in `data_dir`, if any did."""
+    return Versions(spark, f"{data_dir}/{name}").latest()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
+    """Read a table with its declared schema; in a refreshed one, sums have widened the counts."""
+    if refreshed := refreshed_path(spark, data_dir, name):
+        return spark.read.parquet(refreshed).select(StructType.fromDDL(SCHEMAS[name]).names)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

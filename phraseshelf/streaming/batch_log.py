@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from phraseshelf.folders import numbered_subfolders
-from phraseshelf.sinks.versions import Versions
+from phraseshelf.versions import Versions
 
 # After this many batches their rows are folded into one snapshot, which keeps reading cheap.
 BATCHES_PER_SNAPSHOT = 20

@@ -56,7 +56,11 @@ def stream_phrase_totals(
     every: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Keep totals per phrase while corpus files arrive; a recount replaces the earlier count."""
+    """Keep totals per phrase while corpus files arrive; a recount replaces the earlier count.
+
+    The table `live_phrase_totals` has one row per phrase. For each of its years the line of the
+    newest delivery counts, in whatever order the files arrive.
+    """
     lines = corpus_files.typed_lines(stream_table(spark, data_dir, "bigram_lines"))
     return PHRASE_TOTALS.follow_facts(
         warehouse or Warehouse(spark),

@@ -33,7 +33,10 @@ def stream_history_append(
     every: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Append each arriving entry exactly once to the folder of the day it was logged."""
+    """Append each arriving entry exactly once to the folder of the day it was logged.
+
+    Returns the stored history. `late` marks the entries that took more than an hour to arrive.
+    """
     warehouse = warehouse or Warehouse(spark)
     entries = _first_per(_arrivals(spark, data_dir), ["entry_id"]).select(
         "entry_id",
@@ -58,7 +61,10 @@ def stream_search_popularity(
     every: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Count the searches per phrase and day; a search counts once, whatever its entries."""
+    """Count the searches per phrase and day; a search counts once, whatever its entries.
+
+    The table `live_search_popularity` files a late entry under the day it was logged.
+    """
     entries = _arrivals(spark, data_dir).select(
         history.log_day(), "phrase", "run_id", "logged_at", "position"
     )
@@ -77,7 +83,10 @@ def stream_category_ratings(
     every: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Keep each category's mean and extreme ratings over seven days, starting from every day."""
+    """Keep each category's mean and extreme ratings over seven days, starting from every day.
+
+    The table `live_category_ratings` has one row per `start_day` and category, over all phrases.
+    """
     rated = _arrivals(spark, data_dir).dropna(subset=["category", "rating"])
     entries = rated.select("entry_id", "category", "rating", "logged_at", "position")
     week = F.window("logged_at", f"{history.WEEK_DAYS} days", "1 day")

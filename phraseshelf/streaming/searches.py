@@ -39,7 +39,11 @@ def stream_search_ratings(
     every: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Keep every search's merged rating per category current while its pages land."""
+    """Keep every search's merged rating per category current while its pages land.
+
+    The table `live_search_ratings` has one row per search and category, with the ratings of
+    `search_to_history`. A batch recomputes only the searches whose pages it brings.
+    """
     found = volumes.rated(pages.flatten(stream_table(spark, data_dir, "volume_pages")))
     sightings = found.select(
         "search_id", *BOOK, F.col("rating").alias("rating_sum"), F.lit(1).alias("sightings")
@@ -90,7 +94,10 @@ def stream_decade_counts(
     every: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Keep the hits and the different books per decade and category current as pages land."""
+    """Keep the hits and the different books per decade and category current as pages land.
+
+    In the table `live_decade_counts`, a book counts once however many searches find it.
+    """
     found = pages.flatten(stream_table(spark, data_dir, "volume_pages"))
     book = ["decade", "category", "isbn13"]
     hits = volumes.dated(volumes.described(found)).select(*book, "page_id")

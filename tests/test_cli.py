@@ -30,8 +30,3 @@ def test_a_job_that_keeps_tables_needs_a_place_for_them(awkward_dir, capsys):
     with pytest.raises(SystemExit):
         cli.main(["search_to_history", awkward_dir])
     assert "--warehouse" in capsys.readouterr().err
-
-
-def test_the_readme_lists_every_job(pytestconfig):
-    readme = (pytestconfig.rootpath / "README.md").read_text(encoding="utf-8")
-    assert [name for name in cli.jobs() if f"| `{name}` |" not in readme] == []

@@ -105,9 +105,9 @@ def test_documents_that_a_stopped_job_left_behind_are_not_doubled(spark, tmp_pat
     document = {"query": "a b", "category": None, "rating": 1.0, "timestamp": "2024-03-10 02:30"}
     for doc_id, folder in (("1", "index_name=h"), ("2", "_temporary/0/task_1/index_name=h")):
         (tmp_path / folder).mkdir(parents=True)
-        line = json.dumps({"doc_id": doc_id, "document": document})
+        line = json.dumps({"doc_id": doc_id, "run": "r", "document": document})
         (tmp_path / folder / f"part-{doc_id}.json").write_text(line)
-    frame = spark.createDataFrame([(n, document, "h") for n in "123"], documents.SCHEMA)
+    frame = spark.createDataFrame([(n, "r", document, "h") for n in "123"], documents.SCHEMA)
     documents.append_documents(frame, str(tmp_path))
     assert rows_of(documents.read_documents(spark, str(tmp_path))) == rows_of(frame)
 
