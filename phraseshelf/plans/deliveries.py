@@ -38,21 +38,26 @@ def load_bigram_shards(
     data_dir: str,
     *,
     shards: list[str] | None = None,
+    first_delivery_id: int | None = None,
     files: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Load delivered corpus files into the table `delivered_bigrams`, partitioned by shard.
 
-    Loads the files of the named `shards`, or all. `files` is a folder of gzip files, laid out as
-    `delivery_id=<id>/<name>.gz`. A file that the table already holds is not loaded again.
+    Loads the files of the named `shards` or all, from `first_delivery_id` on. `files` is a folder
+    of gzip files, laid out as `delivery_id=<id>/<name>.gz`. A file that the table already holds is
+    not loaded again.
     """
     warehouse = warehouse or Warehouse(spark)
-    lines = read_lines(spark, data_dir, "bigram_lines", files=files, numbered=False)
+    lines = _delivered_lines(spark, data_dir, files, first_delivery_id, numbered=False)
     if shards is not None:
         lines = lines.where(corpus_files.shard_code(F.col("file_name")).isin(shards))
     typed = corpus_files.typed_lines(lines.where(F.col("line") != ""))
     rows = deliveries.with_shard(typed.select(*_DELIVERED_FILE, *corpus.COLUMNS))
-    table = warehouse.append_new("delivered_bigrams", rows, _DELIVERED_FILE, partition_by="shard")
+    # Raw files hold one shard each, so they are loaded without a shuffle.
+    table = warehouse.append_new(
+        "delivered_bigrams", rows, _DELIVERED_FILE, partition_by="shard", scattered=files is None
+    )
     return table.drop(*_DELIVERED_FILE)
 
 
@@ -60,18 +65,20 @@ def upsert_bigram_deliveries(
     spark: SparkSession,
     data_dir: str,
     *,
+    first_delivery_id: int | None = None,
     files: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Merge deliveries into the table `bigrams`, and sum up the outcome per phrase.
 
     It starts as the input table, with one row per phrase and year. A recount replaces that row, and
-    the last delivery wins. Unreadable lines are kept in the table `quarantined_bigram_lines`.
+    the last delivery wins. Those before `first_delivery_id` are not read. Unreadable lines are kept
+    in the table `quarantined_bigram_lines`.
     """
     warehouse = warehouse or Warehouse(spark)
     initial = deliveries.unique_counts(read_table(spark, data_dir, "bigrams"))
     stored = warehouse.read_or_create("bigrams", initial)
-    lines = read_lines(spark, data_dir, "bigram_lines", files=files)
+    lines = _delivered_lines(spark, data_dir, files, first_delivery_id)
     typed = corpus_files.typed_lines(lines)
     skipped = typed.where(~deliveries.is_count()).select(lines.columns)
     warehouse.replace("quarantined_bigram_lines", skipped)
@@ -80,14 +87,18 @@ def upsert_bigram_deliveries(
 
 
 def delivery_revisions(
-    spark: SparkSession, data_dir: str, *, files: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_delivery_id: int | None = None,
+    files: str | None = None,
 ) -> DataFrame:
     """Show how far each delivery would change the stored counts, before it is merged into them.
 
     One row per delivery and year, with the numbers of phrases `added`, `confirmed`, `raised` and
     `lowered`. Nothing is stored.
     """
-    typed = corpus_files.typed_lines(read_lines(spark, data_dir, "bigram_lines", files=files))
+    typed = corpus_files.typed_lines(_delivered_lines(spark, data_dir, files, first_delivery_id))
     bigrams = read_table(spark, data_dir, "bigrams")
     return deliveries.revisions(bigrams, typed.where(deliveries.is_count()))
 
@@ -131,3 +142,15 @@ def bigram_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     `conflicting_keys` those whose rows disagree.
     """
     return corpus.quality_by_shard(read_table(spark, data_dir, "bigrams"))
+
+
+def _delivered_lines(
+    spark: SparkSession,
+    data_dir: str,
+    files: str | None,
+    first_id: int | None,
+    *,
+    numbered: bool = True,
+) -> DataFrame:
+    only = None if first_id is None else F.col("delivery_id") >= first_id
+    return read_lines(spark, data_dir, "bigram_lines", files=files, only=only, numbered=numbered)

@@ -20,17 +20,22 @@ def search_to_history(
     data_dir: str,
     *,
     phrase: str | None = None,
+    first_search_id: int | None = None,
     files: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Rate each search's books by category, and append these ratings to the search history.
 
-    This is the main job; it runs the searches for `phrase`, or all. It replaces the tables
-    `search_volumes` and `search_books`, and leaves the merge's inputs as the session views
-    `search_volumes` and `search_reader_ratings`. Running it again appends no document twice.
+    This is the main job. It runs the searches for `phrase` or all, from `first_search_id` on, and
+    returns one row per search and category. It replaces the tables `search_volumes` and
+    `search_books`, and leaves the merge's inputs as the session views `search_volumes` and
+    `search_reader_ratings`. Running it again appends no document twice.
     """
     warehouse = warehouse or Warehouse(spark)
     searches, landed = read_table(spark, data_dir, "searches"), read_pages(spark, data_dir, files)
+    if first_search_id is not None:
+        is_new = F.col("search_id") >= first_search_id
+        searches, landed = searches.where(is_new), landed.where(is_new)
     if phrase is not None:
         searches = materialize(searches.where(F.col("phrase") == phrase))
         landed = landed.join(searches, "search_id", "left_semi")

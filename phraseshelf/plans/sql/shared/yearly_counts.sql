@@ -1,5 +1,5 @@
+-- uses: usable_bigrams
 SELECT phrase, pub_year, (floor(pub_year / 10) * 10)::INT AS decade,
     sum(match_count)::BIGINT AS match_count, sum(volume_count)::BIGINT AS volume_count
-FROM bigrams
-WHERE phrase IS NOT NULL AND pub_year IS NOT NULL AND match_count > 0 AND volume_count IS NOT NULL
+FROM usable_bigrams
 GROUP BY ALL

@@ -10,7 +10,10 @@ from pyspark.sql.types import StructType
 from phraseshelf import scratch
 from phraseshelf.folders import qualified, subfolder_values
 from phraseshelf.operators.joins import lookup_join
-from phraseshelf.versions import VERSION, Versions
+from phraseshelf.versions import Versions
+
+# The name of the subfolders, and of the partition column, that tell a table's appends apart.
+APPEND = "append"
 
 
 class TableExistsError(RuntimeError):
@@ -20,9 +23,10 @@ class TableExistsError(RuntimeError):
 class Warehouse:
     """External tables under `root`, in the catalog database `database`.
 
-    Every write goes to a new version folder, so readers see a table as it was before the write or
-    as it is after it, and a job may read the table that it is replacing. The folders alone say
-    what is stored: a new session needs no metastore to carry on.
+    Every write goes to a new subfolder, so readers see a table as it was before the write or as it
+    is after it, and a job may read the table that it is replacing. A table is either its newest
+    `version=N` or all its `append=N`. So the folders alone say what is stored, and a new session
+    needs no metastore to carry on.
 
     Without `root`, the warehouse is a new folder under `spark.checkpoint.dir`, for one-off runs.
     """
@@ -42,10 +46,13 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether a write of the table has finished."""
-        return self._versions(name).latest() is not None
+        return bool(self._versions(name).latest() or self._appends(name).latest())
 
     def read(self, name: str) -> DataFrame:
-        """Read a table that `replace` or `create` stored, in this session or an earlier one."""
+        """Read a table that was stored in this session or an earlier one."""
+        if appends := self._appends(name).complete():
+            reader = self.spark.read.option("basePath", self.path(name))
+            return reader.parquet(*appends).drop(APPEND)
         location = self._versions(name).latest()
         if location is None:
             raise FileNotFoundError(f"No table has been written to {self.path(name)}.")
@@ -73,22 +80,28 @@ class Warehouse:
                 raise TableExistsError(f"Refusing to overwrite the table in {self.path(name)}.")
 
     def append_new(
-        self, name: str, rows: DataFrame, key: Sequence[str], partition_by: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        partition_by: str | None = None,
+        *,
+        scattered: bool = True,
     ) -> DataFrame:
         """Append the rows whose `key` the table lacks, and return the whole table.
 
         They appear all at once or not at all, so the key may also name a group of rows, such as
-        the file they came from. In the catalog, the column `version` tells the appends apart.
+        the file they came from. If the rows of a partition are `scattered` over the tasks, they are
+        gathered first, so that not every task writes a file to every partition.
         """
         if self.exists(name):
             stored = self._attach_appends(name, rows.schema, partition_by)
             # Once written down, few keys are seen to be few, and spare the rows a shuffle.
             known = scratch.materialize(stored.select(*key).distinct())
             rows = lookup_join(rows, known, key, "left_anti")
-        writer = rows.write
-        if partition_by is not None:
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        writer.parquet(self._versions(name).next())
+        if partition_by is not None and scattered:
+            rows = rows.hint("rebalance", partition_by)
+        rows.write.parquet(self._appends(name).next(), partitionBy=partition_by)
         return self._attach_appends(name, rows.schema, partition_by).select(rows.columns)
 
     def attach(self, name: str, location: str, schema: StructType) -> DataFrame:
@@ -103,15 +116,15 @@ class Warehouse:
 
     def _attach_appends(self, name: str, schema: StructType, partition_by: str | None) -> DataFrame:
         table = self.table_name(name)
-        levels = VERSION if partition_by is None else f"{VERSION}, {partition_by}"
+        levels = APPEND if partition_by is None else f"{APPEND}, {partition_by}"
         self._register(
             table,
-            StructType(list(schema)).add(VERSION, "integer"),
+            StructType(list(schema)).add(APPEND, "integer"),
             f"PARTITIONED BY ({levels}) LOCATION {_quoted(self.path(name))}",
         )
         partitions = [
             f"PARTITION ({partition})"
-            for location in self._versions(name).complete()
+            for location in self._appends(name).complete()
             for partition in self._partitions_in(location, partition_by)
         ]
         if partitions:
@@ -119,11 +132,11 @@ class Warehouse:
         return self.spark.table(table)
 
     def _partitions_in(self, location: str, partition_by: str | None) -> list[str]:
-        version = location.rpartition("/")[2]
+        append = location.rpartition("/")[2]
         if partition_by is None:
-            return [version]
+            return [append]
         values = subfolder_values(self.spark, location, partition_by)
-        return [f"{version}, {partition_by}={_quoted(unquote(value))}" for value in values]
+        return [f"{append}, {partition_by}={_quoted(unquote(value))}" for value in values]
 
     def _register(self, table: str, schema: StructType, clauses: str) -> None:
         self.spark.sql(
@@ -145,6 +158,9 @@ class Warehouse:
     def _versions(self, name: str) -> Versions:
         return Versions(self.spark, self.path(name))
 
+    def _appends(self, name: str) -> Versions:
+        return Versions(self.spark, self.path(name), APPEND)
+
 
 def _types(schema: StructType) -> list[tuple[str, str]]:
     return [(field.name, field.dataType.simpleString()) for field in schema]

@@ -21,25 +21,28 @@ def read_lines(
     pattern: str = "*",
     *,
     files: str | None = None,
+    only: Column | None = None,
     numbered: bool = True,
 ) -> DataFrame:
     """Read the lines of the files whose name fits `pattern`, in the declared schema of `table`.
 
     With `files`, they come from that folder of plain or gzip UTF-8 files; any further column of
     the table is a subfolder there, as in `delivery_id=3/`. Otherwise they come from the table.
-    Numbering the lines of raw files costs a pass, which `numbered=False` saves.
+    `only` is a condition on such columns; the files that fail it are not opened. Numbering the
+    lines of raw files costs a pass, which `numbered=False` saves.
     """
+    wanted = F.lit(True) if only is None else only
     if files is None:
-        lines = read_table(spark, data_dir, table).where(fits(F.col("file_name"), pattern))
+        lines = read_table(spark, data_dir, table).where(wanted & fits(F.col("file_name"), pattern))
         return lines if numbered else lines.drop("line_no")
     schema = StructType.fromDDL(SCHEMAS[table])
     stored = StructType([field for field in schema if field.name not in ("file_name", "line_no")])
     reader = spark.read.schema(stored).options(lineSep="\n", pathGlobFilter=pattern)
     text = _read_flat(spark, reader, files) if stored.names == ["line"] else reader.text(files)
-    lines = text.withColumns(
+    lines = text.where(wanted).withColumns(
         {
             "file_name": _file_name(),
-            "line": F.regexp_replace("line", r"\r\z", ""),
+            "line": _without_carriage_return(F.col("line")),
             "_path": F.col("_metadata.file_path"),
             "_block_start": F.col("_metadata.file_block_start"),
         }
@@ -65,6 +68,10 @@ def _file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
+def _without_carriage_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def _with_line_numbers(lines: DataFrame) -> DataFrame:
     """Number each file's lines although many tasks read it, each a block of its bytes."""
     placed = materialize(lines.withColumn("_place", F.monotonically_increasing_id()))

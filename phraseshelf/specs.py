@@ -2,7 +2,8 @@
 
 A query with an exact result has `sql/<its name>.sql` beside its module. The statement favours
 clarity over speed, and the tests hold the Spark version to it. A first line `-- uses: a, b` names
-the definitions in `plans/sql/shared` that it builds on.
+the definitions in `plans/sql/shared` that it builds on. That folder also states what the
+estimates aim at, and the parts of the models' results that are exact.
 """
 
 import inspect
@@ -16,8 +17,15 @@ _USES = "-- uses:"
 def sql_for(query: Callable) -> str | None:
     """Return the self-contained statement for `query`, or None if its result is open."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
+    return _self_contained(path) if path.exists() else None
+
+
+def shared_sql(name: str) -> str:
+    """Return one of the shared definitions as a self-contained statement."""
+    return _self_contained(_SHARED / f"{name}.sql")
+
+
+def _self_contained(path: Path) -> str:
     statement = path.read_text(encoding="utf-8")
     shared = ",\n".join(f"{name} AS (\n{body})" for name, body in _shared_by(statement).items())
     return f"WITH {shared}\nSELECT * FROM (\n{statement})" if shared else statement

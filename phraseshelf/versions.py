@@ -10,15 +10,14 @@ from pyspark.sql import SparkSession
 
 from phraseshelf.folders import exists, numbered_subfolders
 
-VERSION = "version"
-
 
 @dataclass(frozen=True)
 class Versions:
-    """The subfolders `version=1`, `version=2`, ... of `folder`, for one writer at a time."""
+    """The subfolders `<label>=1`, `<label>=2`, ... of `folder`, for one writer at a time."""
 
     spark: SparkSession
     folder: str
+    label: str = "version"
 
     def next(self) -> str:
         """The path for the next write."""
@@ -34,10 +33,10 @@ class Versions:
         return next((self._path(n) for n in newest_first if self._is_complete(n)), None)
 
     def _numbers(self) -> list[int]:
-        return numbered_subfolders(self.spark, self.folder, VERSION)
+        return numbered_subfolders(self.spark, self.folder, self.label)
 
     def _path(self, number: int) -> str:
-        return f"{self.folder}/{VERSION}={number}"
+        return f"{self.folder}/{self.label}={number}"
 
     def _is_complete(self, number: int) -> bool:
         return exists(self.spark, f"{self._path(number)}/_SUCCESS")

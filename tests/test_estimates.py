@@ -8,11 +8,10 @@ from phraseshelf.models import books as models
 from phraseshelf.operators import sketches
 from phraseshelf.plans import books, corpus, history, predictions
 from phraseshelf.sources.tables import read_tables
+from phraseshelf.specs import shared_sql
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.inputs import hit
 
-USABLE = "FROM bigrams WHERE columns(*) IS NOT NULL AND match_count > 0"
-
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
@@ -20,8 +19,7 @@ def data_dir(request):
 
 
 def test_few_books_are_counted_exactly(spark, data_dir):
-    exact = """SELECT phrase, count(*) AS hits, count(DISTINCT isbn13) AS approx_books
-        FROM volume_hits WHERE isbn13 IS NOT NULL GROUP BY ALL"""
+    exact = shared_sql("exact_books_per_phrase")
     result = books.approx_books_per_phrase(spark, data_dir)
     assert_same_rows(result.toArrow(), run_sql(exact, data_dir))
 
@@ -35,10 +33,7 @@ def test_many_books_are_estimated_the_same_in_any_order(spark):
 
 
 def test_a_small_vocabulary_is_counted_exactly(spark, data_dir):
-    exact = f"""SELECT grain, pub_year // span * span AS start_year,
-            sum(match_count)::BIGINT AS match_count, count(DISTINCT phrase) AS approx_phrases
-        FROM ({USABLE}), (VALUES ('year', 1), ('decade', 10), ('century', 100)) g(grain, span)
-        GROUP BY ALL"""
+    exact = shared_sql("exact_vocabulary_by_period")
     result = corpus.approx_vocabulary_by_period(spark, data_dir)
     assert_same_rows(result.toArrow(), run_sql(exact, data_dir))
 
@@ -55,10 +50,11 @@ def test_a_phrase_of_many_years_counts_once_in_a_large_vocabulary(spark):
         assert row.approx_phrases == pytest.approx(phrases, rel=0.04)
 
 
-def test_quantiles_lie_within_their_rank_error(spark, large_sample_dir):
-    rows = run_sql(f"SELECT pub_year, match_count FROM ({USABLE})", large_sample_dir).to_pandas()
+@pytest.mark.parametrize("data_dir", ["large_sample_dir", "awkward_dir"], indirect=True)
+def test_quantiles_lie_within_their_rank_error(spark, data_dir):
+    rows = run_sql(shared_sql("usable_bigrams"), data_dir).to_pandas()
     years = {year: np.sort(counts) for year, counts in rows.groupby("pub_year").match_count}
-    result = corpus.approx_count_quantiles(spark, large_sample_dir).collect()
+    result = corpus.approx_count_quantiles(spark, data_dir).collect()
     assert {row.pub_year: row.row_count for row in result} == {y: len(c) for y, c in years.items()}
     for row in result:
         slack = 0.001 * row.row_count + 1
@@ -87,12 +83,7 @@ def test_frequent_searches_stand_out_from_a_long_tail(spark, popular):
 
 
 def test_each_title_gets_its_usual_category_and_a_known_prediction(spark, data_dir):
-    exact = """SELECT title,
-            first(category ORDER BY category IS NULL, n DESC, category) AS category,
-            CASE WHEN count(category) = 0 THEN 'unlabeled'
-                WHEN length(title) % 5 = 0 THEN 'test' ELSE 'train' END AS data_set
-        FROM (SELECT title, category, count(*) AS n FROM volume_hits GROUP BY ALL)
-        WHERE title IS NOT NULL GROUP BY title"""
+    exact = shared_sql("usual_title_categories")
     result = predictions.predict_categories(spark, data_dir).toArrow()
     assert_same_rows(result.drop_columns("predicted"), run_sql(exact, data_dir))
     titles = result.to_pandas()
@@ -107,11 +98,7 @@ def test_categories_are_predicted_far_better_than_by_the_commonest(spark, sample
 
 
 def test_each_book_gets_its_mean_rating_and_a_prediction_on_the_scale(spark, data_dir):
-    exact = """SELECT title, isbn13, category, avg(rating) AS rating,
-            CASE WHEN count(rating) = 0 THEN 'unrated'
-                WHEN length(title) % 5 = 0 THEN 'test' ELSE 'train' END AS data_set
-        FROM volume_hits WHERE columns('title|isbn13|category') IS NOT NULL
-        GROUP BY title, isbn13, category"""
+    exact = shared_sql("mean_book_ratings")
     result = predictions.predict_ratings(spark, data_dir).toArrow()
     assert_same_rows(result.drop_columns("predicted"), run_sql(exact, data_dir))
     assert result.to_pandas().predicted.between(1, 5).all()

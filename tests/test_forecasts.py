@@ -9,6 +9,7 @@ from phraseshelf.models import arima, pooled, shifts, smoothing
 from phraseshelf.operators.series import phrase_series
 from phraseshelf.plans import predictions, serving
 from phraseshelf.sources.tables import read_table
+from phraseshelf.specs import shared_sql
 from tests.compare import rows_of, run_sql
 from tests.inputs import bigram
 
@@ -18,12 +19,8 @@ CUTOFF = LAST_YEAR - 10
 
 def true_counts(data_dir) -> pd.DataFrame:
     """A row per phrase and a column per year."""
-    counts = run_sql(
-        "SELECT phrase, pub_year, sum(match_count)::BIGINT AS n FROM bigrams"
-        " WHERE columns(*) IS NOT NULL AND match_count > 0 GROUP BY ALL",
-        data_dir,
-    )
-    return counts.to_pandas().pivot(index="phrase", columns="pub_year", values="n").fillna(0)
+    counts = run_sql(shared_sql("yearly_counts"), data_dir).to_pandas()
+    return counts.pivot(index="phrase", columns="pub_year", values="match_count").fillna(0)
 
 
 def log_error(predicted, observed) -> float:
@@ -130,16 +127,26 @@ def test_arima_fits_every_awkward_series_whatever_its_batch(spark, awkward_dir,
     assert together.eval("0 <= low95 <= low80 <= forecast <= high80 <= high95").all()
 
 
-def test_the_comparison_scores_every_model_on_the_same_years(spark, sample_dir):
-    scores = predictions.forecast_model_comparison(spark, sample_dir).toPandas()
-    counts = true_counts(sample_dir)
+def compared_errors(spark, data_dir) -> pd.Series:
+    """Check that all models are scored on the same phrases and years, and return their errors."""
+    scores = predictions.forecast_model_comparison(spark, data_dir).toPandas()
+    counts = true_counts(data_dir)
     tested = counts[counts.loc[:, :CUTOFF].any(axis=1)]
     errors = scores.pivot(index="years_ahead", columns="model", values="log_error")
     naive = [log_error(tested[CUTOFF], tested[CUTOFF + ahead]) for ahead in range(1, 11)]
     assert set(scores.phrases) == {len(tested)}
     assert list(errors["last"]) == pytest.approx(naive)
-    assert (errors[["arima", "damped", "pooled"]].mean() < errors["last"].mean()).all()
     assert set(scores.dropna().model) == {"arima", "pooled"}
+    return errors.mean(skipna=False)
+
+
+def test_every_model_beats_repeating_the_last_year(spark, sample_dir):
+    errors = compared_errors(spark, sample_dir)
+    assert (errors[["arima", "damped", "pooled"]] < errors["last"]).all()
+
+
+def test_awkward_series_give_every_model_a_score(spark, awkward_dir):
+    assert np.isfinite(compared_errors(spark, awkward_dir)).sum() == 4
 
 
 def best_cut(counts: pd.Series, totals: pd.Series) -> tuple[int, float]:

@@ -9,6 +9,7 @@ from phraseshelf.plans import corpus, deliveries, fetching, history, readers, se
 from phraseshelf.plans import volume_files as files
 from phraseshelf.sinks.documents import read_documents
 from phraseshelf.sinks.warehouse import TableExistsError
+from phraseshelf.sources.corpus_files import EDITION
 from phraseshelf.sources.tables import table_path
 from tests.awkward import START, TABLES
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -213,6 +214,18 @@ def test_shards_load_by_name_and_the_rest_later(spark, awkward_dir, warehouse):
     assert_matches_sql(job(spark, awkward_dir, warehouse=warehouse), job, awkward_dir)
 
 
+def test_earlier_deliveries_are_not_opened(spark, tables, tmp_path):
+    name = f"{EDITION}-ab.gz"
+    lines = [(f"delivery_id={n}/{name}", 1, f"ab cd\t2000\t{n}\t1") for n in (9, 10)]
+    options = {"files": write_files(tmp_path / "inbox", lines), "first_delivery_id": 10}
+    (tmp_path / "inbox" / "delivery_id=9" / name).write_text("Made-up damage: this is no gzip.")
+    data_dir = tables(bigrams=[bigram("ab cd", 2000, 9)])
+    loaded = deliveries.load_bigram_shards(spark, data_dir, **options)
+    merged = deliveries.upsert_bigram_deliveries(spark, data_dir, **options)
+    assert rows_of(loaded) == [("ab cd", 2000, 10, 1, "ab")]
+    assert rows_of(merged) == [("ab cd", 1, 10, 1, 1, 0)]
+
+
 def test_a_lookup_opens_no_other_shard(spark, awkward_dir, tmp_path):
     deliveries.partition_corpus(spark, awkward_dir, output=str(tmp_path))
     others = list(Path(table_path(str(tmp_path), "bigrams")).glob("shard=other/*.parquet"))

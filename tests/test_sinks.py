@@ -5,6 +5,7 @@ import json
 from collections import Counter
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -96,9 +97,10 @@ def test_an_append_skips_stored_keys_and_ignores_an_unfinished_one(spark, wareho
     rows = [("a", 1, "x y"), ("a", 2, "it's"), ("b", 3, "x y")]
     frame = spark.createDataFrame(rows, "file STRING, value INT, part STRING")
     warehouse.append_new("loads", frame.where("file = 'a'"), ["file"], "part")
-    leave_unfinished(frame.drop("part"), f"{warehouse.path('loads')}/version=2/part=x y")
+    leave_unfinished(frame.drop("part"), f"{warehouse.path('loads')}/append=2/part=x y")
     for _ in range(2):
         assert rows_of(warehouse.append_new("loads", frame, ["file"], "part")) == rows
+    assert rows_of(warehouse.read("loads")) == rows
 
 
 def test_documents_that_a_stopped_job_left_behind_are_not_doubled(spark, tmp_path):
@@ -116,3 +118,10 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     root = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
     files = scratch.materialize(spark.range(3)).inputFiles()
     assert files and all(local(file).is_relative_to(root) for file in files)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_no_local_temporary_folder(master):
+    context = SimpleNamespace(master=master, applicationId="1", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+        scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context), "step")

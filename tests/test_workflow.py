@@ -63,7 +63,10 @@ def test_the_dashboard_shows_what_the_main_job_has_appended(spark, tables, wareh
             volume_pages=[(search_id, search_id, 0, time, page)],
             reader_ratings=[],
         )
-        searches.search_to_history(spark, data_dir, warehouse=warehouse)
+        appended = searches.search_to_history(
+            spark, data_dir, first_search_id=search_id, warehouse=warehouse
+        )
+        assert appended.count() == 2
 
     published = warehouse.path(history.HISTORY_FOLDER)
     leaders = history.daily_top_searches(spark, data_dir, files=published)
