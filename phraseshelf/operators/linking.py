@@ -66,11 +66,10 @@ def _reader_records(reader_ratings: DataFrame) -> DataFrame:
     isbn = reader_isbn().alias("isbn")
     rows = materialize(reader_ratings.select("title", "rating", _key(), isbn))
     numbers = rows.where(F.isnotnull("key")).groupBy("key").agg(_only("isbn").alias("title_isbn"))
-    book = F.coalesce(
-        "isbn", F.nullif("title_isbn", F.lit(_SEVERAL)), F.concat(F.lit(UNNUMBERED), "key")
-    )
-    named = lookup_join(rows, numbers, "key", "left").withColumn("reader_book", book)
-    return named.where(F.isnotnull("reader_book")).drop("title_isbn")
+    book = F.coalesce(F.nullif("title_isbn", F.lit(_SEVERAL)), F.concat(F.lit(UNNUMBERED), "key"))
+    unnumbered = lookup_join(rows.where(F.isnull("isbn") & F.isnotnull("key")), numbers, "key")
+    numbered = rows.where(F.isnotnull("isbn")).withColumn("reader_book", F.col("isbn"))
+    return numbered.unionByName(unnumbered.withColumn("reader_book", book).drop("title_isbn"))
 
 
 def _reader_books(records: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Texts that are one typing error apart, found by equi-joins.
 
-One error leaves the first or the second half of a text intact, so texts that share no half with
-the other side are ruled out first. Each remaining known text is filed under every way to cut one
-character out of its other half, and a typed text asks for those cuts that a replaced, missing or
-extra character would explain. Every match is a true one, so each key can be reduced to its best
-text before the join, and no pairs are formed.
+One error leaves all of a text intact but for one quarter. So each text gets four outlines, with one
+quarter blanked out in each, and those that the other side lacks are ruled out first. A remaining
+known text is filed under every way to cut one character out of its blanked quarter, and a typed
+text asks for those cuts that a replaced, missing or extra character would explain. Every match is a
+true one, so each key can be reduced to its best text before the join, and no pairs are formed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from phraseshelf.operators.joins import lookup_join
 from phraseshelf.operators.placement import spread
 from phraseshelf.scratch import materialize
 
+_PARTS = 4
 # The kinds of error, by how much longer the known text is than the typed one.
 _MISSING, _REPLACED, _EXTRA = 1, 0, -1
 _UNCUT = 0
@@ -28,10 +29,10 @@ def best_neighbors(typed: DataFrame, known: DataFrame, text: str, preference: Co
     Typed texts must not be known themselves. Those without a neighbour give no row.
     """
     errors = typed.select(text, F.explode(F.lit([_MISSING, _REPLACED, _EXTRA])).alias("error"))
-    typed_halves = errors.select("*", _halves(text, F.length(text) + F.col("error")))
-    known_halves = known.select(text, preference.alias("preference"), _halves(text, F.length(text)))
-    near = materialize(_sharing_a_half(known_halves, typed_halves))
-    hopeful = _sharing_a_half(typed_halves, near)
+    ranked = known.select(text, preference.alias("preference"))
+    typed_outlines = _outlines(errors, text, F.length(text) + F.col("error"))
+    near = materialize(_also_in(_outlines(ranked, text, F.length(text)), typed_outlines))
+    hopeful = _also_in(typed_outlines, near)
 
     answered = _questions(hopeful, text).join(_offers(near, text), _KEY).groupBy(text)
     return answered.agg(F.min("best").alias("best"), F.max("worst").alias("worst"))
@@ -51,46 +52,47 @@ def phrase_suggestions(search_history: DataFrame, bigrams: DataFrame) -> DataFra
     )
 
 
-def _halves(text: str, known_length: Column) -> Column:
-    """A row for either end of the text, cut as in a known text of that length.
+def _outlines(rows: DataFrame, text: str, known_length: Column) -> DataFrame:
+    """A row per part of a known text of that length, with a hash of the text around that part.
 
-    If this `half` is intact, the error lies at a place from `first` to `last`. Each range reaches
-    one place beyond the text, which stands for leaving it uncut.
+    The part takes the places after `start` and up to `end`, counted from 1.
     """
-    middle = F.shiftright(known_length, 1)
-    head = F.xxhash64(known_length, F.left(text, middle))
-    tail = F.xxhash64(F.right(text, known_length - middle), known_length)
-
-    def half(content: Column, first: Column, last: Column) -> Column:
-        return F.struct(content.alias("half"), first.alias("first"), last.alias("last"))
-
-    return F.inline(F.array(half(head, middle + 1, known_length + 1), half(tail, F.lit(0), middle)))
+    part, start, end = F.col("part"), F.col("start"), F.col("end")
+    parts = rows.withColumn("part", F.explode(F.lit(list(range(_PARTS))))).withColumns(
+        {
+            "start": (known_length * part / _PARTS).cast("int"),
+            "end": (known_length * (part + 1) / _PARTS).cast("int"),
+        }
+    )
+    around = F.xxhash64(known_length, part, F.left(text, start), F.right(text, known_length - end))
+    return parts.withColumn("outline", around)
 
 
-def _sharing_a_half(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return lookup_join(rows, others.select("half").distinct(), "half", "left_semi")
+def _also_in(outlines: DataFrame, others: DataFrame) -> DataFrame:
+    return lookup_join(outlines, others.select("outline").distinct(), "outline", "left_semi")
 
 
-def _offers(known_halves: DataFrame, text: str) -> DataFrame:
-    cut = F.when(F.col("place") <= F.length(text), F.col("place")).otherwise(_UNCUT)
-    by_key = _keyed(known_halves, text, cut, _shortened(text)).groupBy(_KEY)
+def _offers(known: DataFrame, text: str) -> DataFrame:
+    cut = F.when(F.col("place") <= F.col("end"), F.col("place")).otherwise(_UNCUT)
+    by_key = _keyed(known, text, cut, _without(text, cut)).groupBy(_KEY)
     return by_key.agg(F.min("preference").alias("best"), F.max("preference").alias("worst"))
 
 
-def _questions(typed_halves: DataFrame, text: str) -> DataFrame:
-    error = F.col("error")
-    cut = F.when(error == _EXTRA, _UNCUT).otherwise(F.col("place"))
-    rest = F.when(error == _MISSING, F.col(text)).otherwise(_shortened(text))
-    return _keyed(typed_halves, text, cut, rest)
+def _questions(typed: DataFrame, text: str) -> DataFrame:
+    error, place = F.col("error"), F.col("place")
+    cut = F.when(error == _EXTRA, _UNCUT).otherwise(place)
+    rest = F.when(error == _MISSING, F.col(text)).otherwise(_without(text, place))
+    return _keyed(typed, text, cut, rest)
 
 
-def _keyed(halves: DataFrame, text: str, cut: Column, rest: Column) -> DataFrame:
-    """A row with its key for every `place` at which the error may lie."""
-    places = spread(halves, text).withColumn("place", F.explode(F.sequence("first", "last")))
-    keyed = places.withColumns({"cut": cut, "rest": rest})
+def _keyed(outlines: DataFrame, text: str, cut: Column, rest: Column) -> DataFrame:
+    """A row with its key for every `place` of the blanked part, and one for an extra character."""
+    places = F.explode(F.sequence(F.col("start") + 1, F.col("end") + 1))
+    expanded = spread(outlines, text).withColumn("place", places)
+    keyed = expanded.withColumns({"cut": cut, "rest": rest})
     return keyed.withColumn("hash", F.xxhash64("cut", "rest"))
 
 
-def _shortened(text: str) -> Column:
+def _without(text: str, place: Column) -> Column:
     """The text without its character at `place`, counted from 1, if it has one there."""
-    return F.concat_ws("", F.left(text, F.col("place") - 1), F.substr(text, F.col("place") + 1))
+    return F.concat(F.left(text, place - 1), F.substr(text, place + 1))
