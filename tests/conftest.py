@@ -10,6 +10,12 @@ from phraseshelf.sources.tables import SCHEMAS
 from tests import awkward
 from tests.inputs import write_tables
 
+# These settings spread even a few rows over many tasks, as large data would be.
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -45,13 +51,7 @@ def configure(spark):
 
 @pytest.fixture
 def many_tasks(configure):
-    """Spread even a few rows over many tasks, as large data would be."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(MANY_TASKS)
 
 
 @pytest.fixture

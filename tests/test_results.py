@@ -1,32 +1,70 @@
-"""Every job that has a SQL statement returns what the statement does."""
+"""Every job that has a SQL statement returns what the statement does.
+
+On tables this small, one job leaves most cores idle. So the jobs of a set of tables run side by
+side, and each test then looks at the outcome of its own.
+"""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from phraseshelf.cli import jobs
+from phraseshelf.cli import Job, jobs
 from phraseshelf.specs import sql_for
-from tests.compare import assert_matches_sql, plan_of
+from tests.compare import assert_same_rows, plan_of, run_sql
+from tests.conftest import MANY_TASKS
+
+JOBS_AT_ONCE = 4
 
 every_job = pytest.mark.parametrize("job", jobs().values(), ids=jobs())
 exact_jobs = pytest.mark.parametrize("job", [job for job in jobs().values() if sql_for(job)])
 
 
+def run_selected(request, session, data_dir) -> dict[Job, Future]:
+    """Run the jobs of the selected tests that use a fixture, giving each one's frame and rows."""
+
+    def run(job):
+        frame = job(session, data_dir)
+        return frame, frame.toArrow()
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    selected = [test.callspec.params["job"] for test in tests]
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return {job: pool.submit(run, job) for job in selected}
+
+
+@pytest.fixture(scope="module")
+def on_samples(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_dir):
+    session = spark.newSession()
+    for key, value in {**MANY_TASKS, "spark.sql.session.timeZone": "America/New_York"}.items():
+        session.conf.set(key, value)
+    return run_selected(request, session, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_nothing(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
 @exact_jobs
-def test_sample_tables(spark, job, sample_dir):
-    result = job(spark, sample_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_matches_sql(result, job, sample_dir)
+def test_sample_tables(job, on_samples, sample_dir):
+    frame, rows = on_samples[job].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame))
+    assert_same_rows(rows, run_sql(sql_for(job), sample_dir))
 
 
 @exact_jobs
-def test_awkward_rows_in_many_tasks_and_a_foreign_zone(
-    spark, job, awkward_dir, many_tasks, configure
-):
-    configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert_matches_sql(job(spark, awkward_dir), job, awkward_dir)
+def test_awkward_rows_in_many_tasks_and_a_foreign_zone(job, on_awkward_rows, awkward_dir):
+    _, rows = on_awkward_rows[job].result()
+    assert_same_rows(rows, run_sql(sql_for(job), awkward_dir))
 
 
 @every_job
-def test_empty_tables_give_no_rows(spark, job, empty_dir):
-    assert job(spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(job, on_nothing):
+    _, rows = on_nothing[job].result()
+    assert len(rows) == 0
