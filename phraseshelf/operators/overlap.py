@@ -22,23 +22,29 @@ from phraseshelf.operators.joins import lookup_join
 from phraseshelf.operators.ranking import with_running_totals
 from phraseshelf.scratch import materialize
 
+# More sets than this that would be paired over one member make a crowd.
+CROWD_SIZE = 200
+
 
 @dataclass(frozen=True)
 class Overlaps:
-    """Similar sets in a form that stays small however many owners hold sets that are alike.
+    """Sets prepared for the search, in a form that stays small however many of them are alike.
 
     `owners` gives each `owner` that may have a match its `set_id`, the lowest owner of a set that
-    is alike. `matches` has the similar pairs `set_a`, `set_b`. A set is paired with itself if it
-    stands for several owners that are similar to each other.
+    is alike. `members` lists the ordered members of each `set_id`.
     """
 
     owners: DataFrame
-    matches: DataFrame
+    members: DataFrame
+    min_shared: int
+    min_similarity: float
 
     def pairs(self) -> DataFrame:
         """Every similar pair `owner_a` < `owner_b`, with `shared` and `similarity`."""
-        ones = lookup_join(self.matches, self.owners.toDF("set_a", "one"), "set_a")
-        both = lookup_join(ones, self.owners.toDF("set_b", "other"), "set_b")
+        matches = self._matches(self._candidates(*self._prefixes()))
+        owners = self.owners.select("set_id", "owner")
+        ones = lookup_join(matches, owners.toDF("set_a", "one"), "set_a")
+        both = lookup_join(ones, owners.toDF("set_b", "other"), "set_b")
         once = (F.col("set_a") != F.col("set_b")) | (F.col("one") < F.col("other"))
         return both.where(once).select(
             F.least("one", "other").alias("owner_a"),
@@ -49,30 +55,85 @@ class Overlaps:
 
     def links(self) -> DataFrame:
         """Arrays `nodes` that connect the same owners as `pairs`, but are far fewer."""
-        between = materialize(self.matches.select(F.array("set_a", "set_b").alias("nodes")))
+        matches = self._matches(self._connecting_candidates())
+        between = materialize(matches.select(F.array("set_a", "set_b").alias("nodes")))
         matched = between.select(F.explode("nodes").alias("set_id")).distinct()
         within = lookup_join(self.owners, matched, "set_id", "left_semi")
         return between.union(within.select(F.array("owner", "set_id")))
 
+    def _prefixes(self) -> tuple[DataFrame, DataFrame]:
+        """The members over which a set must meet a match, as the smaller set and as the larger."""
+        size, remaining = F.col("size"), F.col("remaining")
+        return (
+            self.members.where(remaining >= self._needed(size, size)),
+            self.members.where(remaining >= self._needed(size * self.min_similarity, size)),
+        )
+
+    def _needed(self, size_a: Column, size_b: Column) -> Column:
+        overlap = (size_a + size_b) * (self.min_similarity / (1 + self.min_similarity))
+        return F.greatest(overlap * (1 - NOISE), F.lit(self.min_shared))
+
+    def _candidates(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        """The pairs, smaller set first, that meet while both still have enough members to come."""
+
+        def side(rows: DataFrame, suffix: str) -> DataFrame:
+            names = [f"{name}_{suffix}" for name in ("set", "size", "remaining")]
+            return rows.select("member", "set_id", "size", "remaining").toDF("member", *names)
+
+        met = side(smaller, "a").join(side(larger, "b"), "member")
+        size_a, size_b = F.col("size_a"), F.col("size_b")
+        in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
+        reachable = F.least("remaining_a", "remaining_b") >= self._needed(size_a, size_b)
+        return met.where(in_order & reachable).select("set_a", "set_b", "size_a", "size_b")
+
+    def _connecting_candidates(self) -> DataFrame:
+        """The candidates, less those in a crowd that could connect nothing new.
+
+        A crowd's smallest set is its hub. Two sets that both match the hub are connected through
+        it, whether or not they match each other.
+        """
+        smaller, larger = self._prefixes()
+        hub = F.min(F.struct("size", "set_id", "remaining"))
+        sizes = smaller.groupBy("member").agg(F.count("*").alias("sets"), hub.alias("hub"))
+        hubs = materialize(sizes.where(F.col("sets") > CROWD_SIZE).select("member", "hub.*"))
+        if hubs.isEmpty():
+            return self._candidates(smaller, larger)
+        spokes = self._matches(self._candidates(hubs, larger)).where("set_a != set_b")
+        crowds = lookup_join(spokes, hubs.selectExpr("member", "set_id AS set_a"), "set_a")
+        attached = materialize(crowds.selectExpr("member", "set_b AS set_id"))
+
+        def loose(rows: DataFrame) -> DataFrame:
+            return rows.join(attached, ["member", "set_id"], "left_anti")
+
+        from_loose = self._candidates(loose(smaller), larger)
+        return from_loose.union(self._candidates(smaller, loose(larger)))
+
+    def _matches(self, candidates: DataFrame) -> DataFrame:
+        """The candidates that are similar, and each set with itself if its several owners are."""
+        between = _with_shared(candidates.distinct(), self.members)
+        copies = self.owners.where(F.col("owner") != F.col("set_id"))
+        within = copies.selectExpr(
+            "set_id AS set_a",
+            "set_id AS set_b",
+            "size AS size_a",
+            "size AS size_b",
+            "common AS shared",
+        )
+        shared = F.col("shared")
+        similarity = shared / (F.col("size_a") + F.col("size_b") - shared)
+        measured = between.unionByName(within.distinct())
+        similar = measured.where((shared >= self.min_shared) & (similarity >= self.min_similarity))
+        return similar.select("set_a", "set_b", shared, similarity.alias("similarity"))
+
 
 def find_overlaps(memberships: DataFrame, min_shared: int, min_similarity: float) -> Overlaps:
-    """Find all similar sets. `memberships` has distinct rows and is read several times."""
+    """Prepare the search. `memberships` has distinct rows and is read several times."""
     holders = memberships.groupBy("member").agg(F.count("*").alias("holders"))
     shareable = materialize(lookup_join(memberships, holders.where("holders > 1"), "member"))
     owners = materialize(_alike_sets(memberships, shareable, min_shared, min_similarity))
-    stands_in = F.col("owner") == F.col("set_id")
-
-    members = materialize(_ordered_members(shareable, owners.where(stands_in)))
-    between = _with_shared(_candidates(members, min_shared, min_similarity), members)
-    within = owners.where(~stands_in).selectExpr(
-        "set_id AS set_a", "set_id AS set_b", "size AS size_a", "size AS size_b", "common AS shared"
-    )
-    similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
-    measured = between.unionByName(within.distinct()).select(
-        "set_a", "set_b", "shared", similarity.alias("similarity")
-    )
-    similar = (F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity)
-    return Overlaps(owners.select("set_id", "owner"), measured.where(similar))
+    sets = owners.where(F.col("owner") == F.col("set_id"))
+    members = materialize(_ordered_members(shareable, sets))
+    return Overlaps(owners, members, min_shared, min_similarity)
 
 
 def _alike_sets(
@@ -104,25 +165,6 @@ def _ordered_members(shareable: DataFrame, sets: DataFrame) -> DataFrame:
     return counted.drop("holders")
 
 
-def _candidates(shareable: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
-    """The pairs, smaller set first, that meet while both still have enough members to come."""
-
-    def needed(size_a: Column, size_b: Column) -> Column:
-        overlap = (size_a + size_b) * (min_similarity / (1 + min_similarity))
-        return F.greatest(overlap * (1 - NOISE), F.lit(min_shared))
-
-    size, remaining = F.col("size"), F.col("remaining")
-    as_smaller = shareable.where(remaining >= needed(size, size))
-    as_larger = shareable.where(remaining >= needed(size * min_similarity, size))
-    met = as_smaller.toDF("member", "set_a", "size_a", "remaining_a").join(
-        as_larger.toDF("member", "set_b", "size_b", "remaining_b"), "member"
-    )
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
-    reachable = F.least("remaining_a", "remaining_b") >= needed(size_a, size_b)
-    return met.where(in_order & reachable).select("set_a", "set_b", "size_a", "size_b").distinct()
-
-
 def _with_shared(candidates: DataFrame, shareable: DataFrame) -> DataFrame:
     """Count each pair's common members by looking up those of its smaller set in the larger."""
     members = shareable.select("set_id", "member")

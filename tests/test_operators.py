@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from phraseshelf.operators import components, crawl, pages, ranking, ratings
+from phraseshelf.operators import components, crawl, overlap, pages, ranking, ratings
 from phraseshelf.operators.overlap import find_overlaps
 from phraseshelf.operators.typos import best_neighbors
 from phraseshelf.sources.tables import SCHEMAS
@@ -86,7 +86,7 @@ def test_components_of_chains_hubs_and_lone_nodes(spark, configure, monkeypatch,
 
 
 @pytest.mark.parametrize(("min_shared", "min_similarity"), [(3, 0.5), (1, 0.2), (2, 0.8)])
-def test_overlaps_equal_a_comparison_of_all_pairs(spark, min_shared, min_similarity):
+def test_overlaps_equal_a_comparison_of_all_pairs(spark, monkeypatch, min_shared, min_similarity):
     random = Random(2)
     sets = {
         f"o{n:03}": {"all", *(f"m{int(random.expovariate(0.2))}" for _ in range(n % 14))}
@@ -104,8 +104,10 @@ def test_overlaps_equal_a_comparison_of_all_pairs(spark, min_shared, min_similar
     expected = [pair for pair in everything if pair[2] >= min_shared and pair[3] >= min_similarity]
     overlaps = find_overlaps(memberships, min_shared, min_similarity)
     assert rows_of(overlaps.pairs()) == expected
-    links = [row.nodes for row in overlaps.links().collect()]
-    assert joined_by(links) == joined_by(pair[:2] for pair in expected)
+    for crowd_size in (overlap.CROWD_SIZE, 2):
+        monkeypatch.setattr(overlap, "CROWD_SIZE", crowd_size)
+        links = [row.nodes for row in overlaps.links().collect()]
+        assert joined_by(links) == joined_by(pair[:2] for pair in expected)
 
 
 def joined_by(links) -> set[frozenset]:
@@ -117,10 +119,16 @@ def joined_by(links) -> set[frozenset]:
 
 
 def test_a_crowd_of_near_copies_is_linked_without_pairing_it(spark):
-    members = "explode(array('a', 'b', 'c', 'd', concat('own', id))) AS member"
-    overlaps = find_overlaps(spark.range(20_000).selectExpr("string(id) AS owner", members), 3, 0.5)
-    assert overlaps.matches.count() == 1
-    assert overlaps.links().count() == 20_001
+    owners = 20_000
+
+    def links(extras: str) -> int:
+        members = f"explode(concat(split('abcdefgh', ''), array({extras}))) AS member"
+        memberships = spark.range(owners).selectExpr("string(id) AS owner", members)
+        return find_overlaps(memberships, 3, 0.5).links().count()
+
+    assert links("string(id)") == owners + 1
+    with_the_hub, other_neighbors = owners - 1, owners - 2
+    assert links("string(id), string(id + 1)") == owners + with_the_hub + other_neighbors
 
 
 def test_typo_neighbors_equal_edit_distance_one(spark):
