@@ -18,7 +18,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: str
 ) -> DataFrame:
     """Apply `function` to the batches of each partition."""
-    _send_code_with_tasks()
+    send_code_with_tasks()
     return rows.mapInArrow(function, schema)
 
 
@@ -39,7 +39,7 @@ def map_groups(
     rows: DataFrame, group: list[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Apply `function` to the rows of each group, whose size the caller must have bounded."""
-    _send_code_with_tasks()
+    send_code_with_tasks()
     return rows.groupBy(group).applyInArrow(lambda table: function(table), schema)
 
 
@@ -54,6 +54,6 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def _send_code_with_tasks() -> None:
+def send_code_with_tasks() -> None:
     """Have this package's functions pickled whole, so that executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules["phraseshelf"])

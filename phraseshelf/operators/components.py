@@ -21,7 +21,7 @@ EDGES_PER_PORTION = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label the texts in the arrays `nodes`, each of which links all its members.
+    """Label the texts or numbers in the arrays `nodes`, each of which links all its members.
 
     Returns `node`, `component`, which is the lowest node connected to it, and `component_size`.
     """
@@ -41,6 +41,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup_join(labels, components, "root").drop("root")
 
 
+def united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Merge the groups that edges connect; `roots` gives each index the lowest of its group."""
+    roots = roots.copy()
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+    return roots
+
+
 def _settle(offers: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Each node's lowest root, and the edges that tie its other roots to that one, if any."""
     several = (F.min("root") < F.max("root")).alias("contested")
@@ -61,7 +72,8 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     gathered = both_ways.hint("rebalance", "node").sortWithinPartitions("node")
     ranked = gathered.withColumn("priority", F.xxhash64("neighbor", F.lit(seed)))
     ranked = ranked.withColumn("own_priority", F.xxhash64("node", F.lit(seed)))
-    return map_partitions(ranked, _contract_partition, "node STRING, root STRING")
+    kind = edges.schema["node"].dataType.simpleString()
+    return map_partitions(ranked, _contract_partition, f"node {kind}, root {kind}")
 
 
 def _composed(levels: list[DataFrame]) -> DataFrame:
@@ -93,12 +105,6 @@ def _local_roots(edges: pa.RecordBatch) -> pa.RecordBatch:
     priority[codes] = np.concatenate([edges["own_priority"], edges["priority"]])
     order = np.argsort(priority, kind="stable")
     left, right = np.argsort(order)[codes].reshape(2, -1)
-    parent = np.arange(len(order))
-    while len(left):
-        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(parent, parent[parent]):
-            parent = parent[parent]
-        apart = parent[left] != parent[right]
-        left, right = parent[left[apart]], parent[right[apart]]
+    parent = united(np.arange(len(order)), left, right)
     nodes = ends.dictionary.take(order)
     return pa.record_batch({"node": nodes, "root": nodes.take(parent)})
