@@ -5,6 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A hash table of this many rows of a few numbers each takes some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Count stored rows of a few numbers, and have them broadcast only if they are few enough."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_ROWS else ids
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
