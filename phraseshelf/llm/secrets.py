@@ -1,0 +1,154 @@
+"""Finding and redacting secrets, with Spark's own functions alone.
+
+Three patterns find the secrets that announce themselves. Beyond them, every long run of key
+characters goes through a battery of randomness tests. A run is cleared as ordinary text if its
+p-value is below a cutoff, and reported otherwise. The cutoff controls the rate of false discoveries
+over the whole corpus, separately for each band of lengths, since the tests see far more in a long
+string than in a short one.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from phraseshelf.llm.randomness import inferred_encoding, p_value
+from phraseshelf.llm.spans import let, matches, replaced, running
+from phraseshelf.llm.tasks import whole_text
+
+MARKER = "[SECRET]"
+# Spans that start together are listed in this order. The first three come from patterns.
+KINDS = ("assign", "access", "hex", "random")
+
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
+MIN_ASSIGNED_LENGTH = 12
+ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
+HEX_RUN = "[0-9a-f]{16,}"
+CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+
+# P-values are rounded up to a grid, so that counting them gives a table of fixed size. A step's
+# number is its evidence against randomness.
+_STEPS_PER_DECADE = 20
+_SMALLEST_P = 1e-15
+
+
+@dataclass(frozen=True)
+class ErrorRates:
+    """The share of cleared runs that may be random, and of reported ones that may be text."""
+
+    cleared: float = 0.01
+    reported: float = 0.05
+
+
+def find_secrets(documents: DataFrame, rates: ErrorRates = ErrorRates()) -> DataFrame:
+    """Add `secrets`, the spans in the whole `text` with their `kind`, `start` and `end`.
+
+    "assign" is the value given to a name such as `password`, "access" an access key id, "hex" a
+    long hexadecimal run, and "random" a run that passed the tests and is not within one of those.
+    Spans of different kinds may overlap; they are ordered by start and then by kind.
+
+    A null or empty text has no spans. Repeated rows get equal spans, and a repeated run is tested
+    once. Other columns are kept unread, but `secrets` is replaced. No rows give no rows.
+    """
+    return documents.withColumn("secrets", _secrets(documents, rates))
+
+
+def redact_secrets(
+    documents: DataFrame, rates: ErrorRates = ErrorRates(), *, marker: str = MARKER
+) -> DataFrame:
+    """Replace in `text` each stretch that `find_secrets` covers by `marker`.
+
+    Every row stays, and so do its other columns and any text without secrets, even a null one.
+    """
+    secrets = _secrets(documents, rates)
+    text = F.make_valid_utf8(F.col("text"))
+    return documents.withColumn("text", let(secrets, lambda spans: replaced(text, spans, marker)))
+
+
+def clearing_evidence(documents: DataFrame, rates: ErrorRates = ErrorRates()) -> dict[int, int]:
+    """Per band of lengths, the least evidence that clears a run; a band may have none.
+
+    The Benjamini-Hochberg procedure clears what is surely not random. Where a band is mostly text,
+    that leaves too much. Since half of all random runs have a p-value above one half and hardly any
+    text does, their number is known (Storey, 2002), and the cutoff rises until they account for
+    the reported runs.
+    """
+    found = F.explode(F.regexp_extract_all(whole_text(), F.lit(CANDIDATE), 0))
+    runs, run = documents.select(found.alias("run")).distinct(), F.col("run")
+    tested = runs.groupBy(_band(run).alias("band"), _evidence(run).alias("evidence")).count()
+    band, p = Window.partitionBy("band"), F.pow(10, -F.col("evidence") / _STEPS_PER_DECADE)
+    counted = F.sum(F.when(p.isNotNull(), F.col("count")))
+    share_as_orderly = counted.over(band.orderBy(F.desc("evidence"))) / counted.over(band)
+    upper_half = F.sum(F.when(p > 0.51, F.col("count")).otherwise(0)).over(band)
+    # Two standard errors of slack keep a band of a few true keys from being doubted.
+    random_runs = 2 * (upper_half + 2 * F.sqrt(upper_half) + 1)
+    reported = counted.over(band.orderBy("evidence"))
+    too_many = (p < 0.51) & ((1 - rates.reported) * reported > (1 - p) * random_runs + 1)
+    steps = tested.withColumn("clears", (p <= rates.cleared * share_as_orderly) | too_many)
+    return dict(steps.where("clears").groupBy("band").agg(F.min("evidence")).collect())
+
+
+def _secrets(documents: DataFrame, rates: ErrorRates) -> Column:
+    cutoffs = clearing_evidence(documents, rates)
+    needed = F.array(*(F.lit(cutoffs.get(band)).cast("int") for band in range(32)))
+
+    def is_random(run: Column) -> Column:
+        return _evidence(run) < F.ifnull(needed[_band(run)], F.lit(2**31 - 1))
+
+    def of_text(text: Column) -> Column:
+        assigned = F.transform(
+            matches(text, ASSIGNMENT),
+            lambda match: match.withField("text", F.regexp_extract(match.text, ASSIGNMENT, 2)),
+        )
+        found = (
+            F.filter(assigned, lambda match: F.length(match.text) >= MIN_ASSIGNED_LENGTH),
+            matches(text, ACCESS_KEY),
+            matches(text, HEX_RUN),
+            F.filter(matches(text, CANDIDATE), lambda match: is_random(match.text)),
+        )
+        spans = F.concat(*(_as_spans(rank, each) for rank, each in enumerate(found)))
+        return let(F.sort_array(spans), _without_known)
+
+    return let(whole_text(), of_text)
+
+
+def _as_spans(rank: int, found: Column) -> Column:
+    def span(match: Column) -> Column:
+        start = match.end - F.length(match.text)
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), match.end.alias("end"))
+
+    return F.transform(found, span)
+
+
+def _without_known(spans: Column) -> Column:
+    """Name the ordered spans' kinds, and drop the random ones that an earlier span covers."""
+
+    def named(span: Column) -> Column:
+        kind = F.lit(list(KINDS))[span["rank"]]
+        return F.struct(kind.alias("kind"), span.start.alias("start"), span.end.alias("end"))
+
+    def uncovered(covered: Column) -> Column:
+        def is_news(span: Column, at: Column) -> Column:
+            beyond = span.end > F.ifnull(F.get(covered, at - 1), F.lit(0))
+            return (span["rank"] != KINDS.index("random")) | beyond
+
+        return F.filter(spans, is_news)
+
+    return F.transform(let(running(spans["end"], F.greatest), uncovered), named)
+
+
+def _band(run: Column) -> Column:
+    """Lengths from one power of two up to the next share a band."""
+    return (F.length(F.bin(F.length(run))) - 1).cast("int")
+
+
+def _evidence(run: Column) -> Column:
+    """The run's evidence against being random, or null if it fits no encoding."""
+
+    def under(encoding: Column) -> Column:
+        p = F.greatest(p_value(run, encoding["alphabet"]), F.lit(_SMALLEST_P))
+        return F.when(encoding.isNotNull(), F.floor(-_STEPS_PER_DECADE * F.log10(p)).cast("int"))
+
+    return let(inferred_encoding(run), under)
