@@ -148,7 +148,7 @@ def _evidence(run: Column) -> Column:
     """The run's evidence against being random, or null if it fits no encoding."""
 
     def under(encoding: Column) -> Column:
-        p = F.greatest(p_value(run, encoding["alphabet"]), F.lit(_SMALLEST_P))
+        p = F.greatest(p_value(run, encoding), F.lit(_SMALLEST_P))
         return F.when(encoding.isNotNull(), F.floor(-_STEPS_PER_DECADE * F.log10(p)).cast("int"))
 
     return let(inferred_encoding(run), under)
