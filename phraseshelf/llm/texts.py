@@ -10,8 +10,8 @@ import xxhash
 
 # A task works on about this much text at a time, which bounds its memory.
 SLICE_BYTES = 4 * 1024**2
-# A memo that has grown beyond this starts afresh.
-MEMO_BYTES = 32 * 1024**2
+# A memo that has grown beyond this forgets the keys that it was asked for least.
+MEMO_BYTES = 48 * 1024**2
 # 2^64 divided by the golden ratio, the usual multiplier for scrambling bits.
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -31,22 +31,28 @@ class Words(NamedTuple):
 class Memo:
     """Remembers what an elementwise function of Arrow arrays gave for the keys seen lately."""
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
-        self._compute = compute
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], limit: int = MEMO_BYTES):
+        self._compute, self._limit = compute, limit
         self._keys = self._values = None
+        self._hits = np.zeros(0, dtype=np.int32)
 
     def __call__(self, distinct: pa.Array) -> pa.Array:
-        if self._keys is None or self._keys.nbytes + self._values.nbytes > MEMO_BYTES:
-            self._keys, self._values = distinct, self._compute(distinct)
-            return self._values
+        if self._keys is None:
+            self._keys, self._values = distinct[:0], self._compute(distinct[:0])
+        if self._keys.nbytes + self._values.nbytes > self._limit:
+            kept = self._hits > np.median(self._hits)
+            self._keys, self._values = self._keys.filter(kept), self._values.filter(kept)
+            self._hits = self._hits[kept] // 2
         asked = pc.index_in(self._keys, value_set=distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        known, places = np.flatnonzero(asked >= 0), np.full(len(distinct), -1)
+        places[asked[known]] = known
+        self._hits[known] += 1
         if len(unknown := np.flatnonzero(places < 0)):
             places[unknown] = len(self._keys) + np.arange(len(unknown))
             keys = distinct.take(unknown)
             self._values = pa.concat_arrays([self._values, self._compute(keys)])
             self._keys = pa.concat_arrays([self._keys, keys])
+            self._hits = np.pad(self._hits, (0, len(unknown)))
         return self._values.take(places)
 
 

@@ -1,9 +1,10 @@
 """Token ids from the `tokenizers` library, which is asked only once for each different word."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from phraseshelf.llm.texts import Memo, as_lists, concatenated, offsets_of, slic
 ID_TYPE = np.dtype("<u4")
 # The library's results take a few hundred times the room of their text.
 _CALL_BYTES = 64 * 1024
+# Much of its cost is per text, so it gets up to this many new words as one.
+_WORDS_PER_TEXT = 100
 # The last byte but one of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
@@ -62,18 +65,30 @@ class _WordwiseTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _splits_after_words(self._tokenizer)
-        self._memo = Memo(self._encode_each)
+        self._memo = Memo(self._encode_words)
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._marks = set(punctuation).difference(*(token.content for token in added.values()))
+        sizes = {id_: len(token) for token, id_ in self._tokenizer.get_vocab().items()}
+        sizes |= {id_: len(token.content.encode()) for id_, token in added.items()}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._may_cut:
             return self._encode_each(texts)
         data, offsets = utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, dtype=bool)
-        is_cut[_word_ends(data)] = is_cut[offsets] = True
+        is_cut = _word_ends(data, self._marks)
+        is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        parts = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        return concatenated(self._memo(parts.dictionary), parts.indices, cuts.searchsorted(offsets))
+        words = _as_texts(data, cuts).dictionary_encode()
+        return concatenated(self._memo(words.dictionary), words.indices, cuts.searchsorted(offsets))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Join the words where a text could be cut, and part their ids again by counting bytes."""
+        data, offsets = utf8_bytes(words)
+        apart = ~_word_ends(data, self._marks)[offsets]
+        apart[::_WORDS_PER_TEXT] = True
+        ids = self._encode_each(_as_texts(data, offsets[apart])).values.to_numpy()
+        return as_lists(ids, offsets_of(self._token_bytes[ids]).searchsorted(offsets))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         ids, lengths = [np.empty(0, ID_TYPE)], []
@@ -87,19 +102,32 @@ class _WordwiseTokenizer:
 
 
 def _splits_after_words(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer itself always starts anew where white space follows something else."""
+    """Whether the tokenizer itself always starts anew at the places of `_word_ends`."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+        and not any(token.rstrip or token.single_word for token in added)
+        and all(token.content.split() == [token.content] for token in added)
     )
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The places of the spaces and line feeds that certainly follow no other white space."""
-    blank = (data[2:] == ord(" ")) | (data[2:] == ord("\n"))
-    ends = np.flatnonzero(blank & (data[1:-1] > ord(" "))) + 2
-    return ends[(data[ends - 1] < 0x80) | ~np.isin(data[ends - 2], _WIDE_SPACE_BYTES)]
+def _word_ends(data: np.ndarray, marks: set[str]) -> np.ndarray:
+    """Flag the blanks that surely follow no white space, and the `marks` that follow a letter."""
+
+    def is_one_of(characters: Iterable[str], values: np.ndarray) -> np.ndarray:
+        return np.isin(np.arange(256), list(map(ord, characters)))[values]
+
+    at = np.flatnonzero(is_one_of([" ", "\n", *marks], data[2:])) + 2
+    last = data[at - 1]
+    may_be_space = (last <= ord(" ")) | (last >= 0x80) & np.isin(data[at - 2], _WIDE_SPACE_BYTES)
+    is_end = np.zeros(len(data) + 1, dtype=bool)
+    is_end[at] = np.where(data[at] <= ord(" "), ~may_be_space, is_one_of(ascii_letters, last))
+    return is_end
+
+
+def _as_texts(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
