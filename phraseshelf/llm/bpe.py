@@ -10,27 +10,19 @@ agree on every Unicode character.
 import heapq
 import json
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from phraseshelf.llm.tasks import by_slice, once_per_worker, whole_text
-from phraseshelf.llm.texts import (
-    Memo,
-    as_lists,
-    concatenated,
-    offsets_of,
-    run_offsets,
-    split_words,
-)
-
-# Applying a rank costs little more for many positions than for one, so portions are large.
-PORTION_BYTES = 8 * 1024**2
+from phraseshelf.llm.texts import Memo, as_lists, concatenated, offsets_of, run_offsets, split_words
+
 # The symbol between two words and at a position that was merged into its left neighbour.
 _NOTHING = -1
 
@@ -42,9 +34,8 @@ def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
     pairs that overlap, the left one is merged. A null or blank text has no ids. Rows are independent,
     so repeats and null ids are no different. Other columns are kept, but `ids` is replaced.
     """
-    definition = _read(tokenizer)
-    encoder = once_per_worker(documents.sparkSession, lambda: Encoder(definition))
-    ids = by_slice(lambda texts: encoder().encode(texts), whole_text(), "ARRAY<INT>", PORTION_BYTES)
+    codec = _shared_codec(documents.sparkSession, tokenizer)
+    ids = by_slice(lambda texts: codec().encode(texts), whole_text(), "ARRAY<INT>")
     return documents.withColumn("ids", ids)
 
 
@@ -54,17 +45,21 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     Null and unknown ids are skipped, and a null or empty list gives the empty text. Other columns
     are kept, but `decoded` is replaced.
     """
-    definition = _read(tokenizer)
-    spellings = once_per_worker(encoded.sparkSession, lambda: _spellings(definition))
+    codec = _shared_codec(encoded.sparkSession, tokenizer)
+    decoded = by_slice(lambda lists: codec().decode(lists), F.col("ids"), "STRING")
+    return encoded.withColumn("decoded", decoded)
 
-    def spell(lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten().fill_null(_NOTHING).to_numpy()
-        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        unknown = np.flatnonzero((ids < 0) | (ids >= len(spellings())))
-        tokens = spellings().take(np.delete(ids, unknown))
-        return pc.binary_join(as_lists(tokens, offsets - unknown.searchsorted(offsets)), " ")
 
-    return encoded.withColumn("decoded", by_slice(spell, F.col("ids"), "STRING"))
+def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker for each task instead of two."""
+    codec, names = _shared_codec(documents.sparkSession, tokenizer), ["ids", "decoded"]
+
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        ids = codec().encode(texts)
+        return pa.StructArray.from_arrays([ids, codec().decode(ids)], names)
+
+    both = by_slice(both_ways, whole_text(), "ids ARRAY<INT>, decoded STRING")
+    return documents.withColumns({name: both[name] for name in names})
 
 
 class Merges:
@@ -122,8 +117,8 @@ class Merges:
         return [(int(ranks[begin]), positions[begin:end]) for begin, end in zip(borders, borders[1:])]
 
 
-class Encoder:
-    """Turns texts into ids, merging each different word only once."""
+class Codec:
+    """Turns texts into ids, merging each different word only once, and ids into texts."""
 
     def __init__(self, definition: dict):
         model = definition["model"]
@@ -143,12 +138,22 @@ class Encoder:
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '$^'})")
         self._memo = Memo(self._encode_runs)
+        tokens = {id_: token for token, id_ in (vocabulary | self._special).items()}
+        self._spellings = pa.array([tokens[id_] for id_ in range(len(tokens))])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         runs = split_words(texts)
         return concatenated(self._memo(runs.distinct), runs.codes, runs.offsets)
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        ids = lists.flatten().fill_null(_NOTHING).to_numpy()
+        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        unknown = np.flatnonzero((ids < 0) | (ids >= len(self._spellings)))
+        tokens = self._spellings.take(np.delete(ids, unknown))
+        return pc.binary_join(as_lists(tokens, offsets - unknown.searchsorted(offsets)), " ")
+
     def _encode_runs(self, runs: pa.Array) -> pa.ListArray:
         """Encode runs without white space, each of which may hold several words."""
         # Special tokens take the first numbers, under their ids, which no word can equal.
@@ -179,18 +184,13 @@ class Encoder:
         return self._merges.apply(symbols, offsets)
 
 
-def _read(tokenizer: str) -> dict:
-    definition = json.loads(Path(tokenizer).read_text(encoding="utf-8"))
+def _shared_codec(spark: SparkSession, tokenizer: str) -> Callable[[], Codec]:
+    content = Path(tokenizer).read_text(encoding="utf-8")
+    definition = json.loads(content)
     model = definition["model"]
     if model["type"] != "BPE" or not model["end_of_word_suffix"] or definition["decoder"]:
         raise ValueError(f"{tokenizer} is not a BPE with marked word ends and without a decoder.")
-    return definition
-
-
-def _spellings(definition: dict) -> pa.Array:
-    tokens = {id_: token for token, id_ in definition["model"]["vocab"].items()}
-    tokens |= {token["id"]: token["content"] for token in definition["added_tokens"]}
-    return pa.array([tokens[id_] for id_ in range(len(tokens))])
+    return once_per_worker(spark, lambda: Codec(json.loads(content)))
 
 
 def _pair_keys(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:

@@ -90,8 +90,7 @@ def encode_and_decode(
 ) -> DataFrame:
     """Encode every document with a byte-pair vocabulary, decode it again, and digest both."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    encoded = bpe.encode(read(spark, data_dir, "documents"), tokenizer).select("doc_id", "ids")
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(read(spark, data_dir, "documents"), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

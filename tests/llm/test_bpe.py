@@ -28,7 +28,7 @@ def library(file):
 
 @pytest.fixture(scope="module")
 def encoder(file):
-    return bpe.Encoder(json.loads(Path(file).read_text(encoding="utf-8")))
+    return bpe.Codec(json.loads(Path(file).read_text(encoding="utf-8")))
 
 
 def round_trip(library, text):
