@@ -10,7 +10,7 @@ import inspect
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -28,6 +28,11 @@ def jobs() -> dict[str, Job]:
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
     ]
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs of some modules by name."""
     return {
         name: function
         for module in modules
@@ -38,9 +43,9 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show or save its result."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: dict[str, Job] | None = None) -> None:
+    """Run one of the `offered` jobs, by default one of `jobs`, and show or save its result."""
+    options = vars(_parser(offered or jobs()).parse_args(arguments))
     job, data_dir = options.pop("job"), options.pop("data_dir")
     save, show = options.pop("save"), options.pop("show")
     spark = build_session(options.pop("master"))
@@ -53,10 +58,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(save)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="phraseshelf", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(
             name, help=description.partition("\n")[0], description=inspect.getdoc(job)
