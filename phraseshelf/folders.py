@@ -1,4 +1,6 @@
-"""A look at folders on any file system that Spark can read."""
+"""Folders and small files on any file system that Spark can read."""
+
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -16,6 +18,29 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same to Arrow on every executor."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new small file, which appears whole or not at all."""
+    file_system, location = locate(spark, path)
+    unfinished = location.suffix(".unfinished")
+    with closing(file_system.create(unfinished, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(unfinished, location):
+        raise OSError(f"Could not finish {path}.")
+
+
 def subfolder_values(spark: SparkSession, folder: str, label: str) -> list[str]:
     """The values of the subfolders that are named `<label>=<value>`."""
     file_system, location = locate(spark, folder)

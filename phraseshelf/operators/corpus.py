@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 
 from phraseshelf.functions.dates import decade_of
 from phraseshelf.functions.text import shard_of
-from phraseshelf.operators.joins import lookup_join
+from phraseshelf.operators.joins import is_small, lookup_join
 from phraseshelf.operators.ranking import first_per_group
 from phraseshelf.scratch import materialize
 
 COLUMNS = ("phrase", "pub_year", "match_count", "volume_count")
 
-# A list of phrases is broadcast up to this size, each counted as its text and a hash table entry.
-MAX_BROADCAST_BYTES = 64 * 1024**2
-_ENTRY_BYTES = 64
-
 
 def usable(bigrams: DataFrame) -> DataFrame:
     """The rows that are fully readable and count at least one occurrence."""
@@ -75,8 +71,7 @@ def for_phrases(
     aggregate, which must treat each phrase on its own. Either way no stored row is shuffled.
     """
     phrases = materialize(wanted.select("phrase").distinct())
-    size = phrases.agg(F.sum(F.octet_length("phrase") + _ENTRY_BYTES)).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if is_small(phrases, "phrase"):
         return aggregate(bigrams.join(F.broadcast(phrases), "phrase", "left_semi"))
     return aggregate(bigrams).join(phrases, "phrase", "left_semi")
 

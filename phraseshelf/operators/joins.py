@@ -5,8 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phraseshelf.scratch import materialize
+
 # A hash table of this many rows of a few numbers each takes some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
+# A list of texts is broadcast up to this size, each counted as itself and a hash table entry.
+MAX_BROADCAST_BYTES = 64 * 1024**2
+_ENTRY_BYTES = 64
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
@@ -14,6 +19,23 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_ROWS else ids
 
 
+def is_small(keys: DataFrame, text: str) -> bool:
+    """Measure whether stored rows that are little more than a `text` may be broadcast."""
+    size = keys.agg(F.sum(F.octet_length(text) + _ENTRY_BYTES)).first()[0] or 0
+    return size <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(keys: DataFrame, text: str) -> DataFrame:
+    """Have the rows broadcast only if `is_small` says so."""
+    return F.broadcast(keys) if is_small(keys, text) else keys
+
+
+def among(rows: DataFrame, wanted: DataFrame, text: str) -> DataFrame:
+    """The rows whose `text` occurs in `wanted`; few texts filter them where they are read."""
+    keys = materialize(wanted.select(text).distinct())
+    return rows.join(broadcast_if_small(keys, text), text, "left_semi")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

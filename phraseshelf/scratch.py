@@ -1,6 +1,8 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
+    """Like `materialize`, for jobs that never end: the subfolder made here is removed after use."""
+    path = new_folder(reader, "batch")
+    rows.write.parquet(path, mode="errorifexists")
+    try:
+        yield reader.read.schema(rows.schema).parquet(path)
+    finally:
+        file_system, made_here = locate(reader, path)
+        file_system.delete(made_here, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -2,31 +2,39 @@
 
 from collections.abc import Sequence
 from hashlib import sha256
-from urllib.parse import unquote
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from phraseshelf import scratch
-from phraseshelf.folders import qualified, subfolder_values
+from phraseshelf.folders import qualified
+from phraseshelf.functions.numbers import NOISE
 from phraseshelf.operators.joins import lookup_join
-from phraseshelf.versions import Versions
+from phraseshelf.partitions import PartitionedTable
+from phraseshelf.sinks.catalog import Catalog, TableExistsError
+from phraseshelf.versions import UNMARKED, Versions
 
 # The name of the subfolders, and of the partition column, that tell a table's appends apart.
 APPEND = "append"
 
 
-class TableExistsError(RuntimeError):
-    """A job was about to overwrite a table that it may only create."""
+class Draft(NamedTuple):
+    """A new version of a table that is written, and can be read as `rows`, but does not count."""
+
+    name: str
+    location: str
+    rows: DataFrame
 
 
 class Warehouse:
     """External tables under `root`, in the catalog database `database`.
 
     Every write goes to a new subfolder, so readers see a table as it was before the write or as it
-    is after it, and a job may read the table that it is replacing. A table is either its newest
-    `version=N` or all its `append=N`. So the folders alone say what is stored, and a new session
-    needs no metastore to carry on.
+    is after it, and a job may read the table that it is replacing. A table is its newest
+    `version=N`, or all its `append=N`, or the partitions that its newest `write=N` names. So the
+    folders alone say what is stored, and a new session needs no metastore to carry on.
 
     Without `root`, the warehouse is a new folder under `spark.checkpoint.dir`, for one-off runs.
     """
@@ -35,6 +43,7 @@ class Warehouse:
         self.spark = spark
         self.root = qualified(spark, root or scratch.new_folder(spark, "warehouse"))
         self.database = database or f"phraseshelf_{sha256(self.root.encode()).hexdigest()[:12]}"
+        self._catalog = Catalog(spark, self.database, self.root)
 
     def path(self, name: str) -> str:
         """The folder of a table or export."""
@@ -42,28 +51,48 @@ class Warehouse:
 
     def table_name(self, name: str) -> str:
         """The name under which SQL finds the table."""
-        return f"`{self.database}`.`{name}`"
+        return self._catalog.full_name(name)
 
     def exists(self, name: str) -> bool:
         """Whether a write of the table has finished."""
-        return bool(self._versions(name).latest() or self._appends(name).latest())
+        whole = self._versions(name).latest() or self._appends(name).latest()
+        return bool(whole or self.partitioned(name).manifest())
 
     def read(self, name: str) -> DataFrame:
-        """Read a table that was stored in this session or an earlier one."""
+        """Read a table that was stored in this session or an earlier one, and let SQL find it."""
+        if manifest := self.partitioned(name).manifest():
+            self._catalog.show_partitions(name, self.path(name), manifest)
+            return self.partitioned(name).read()
         if appends := self._appends(name).complete():
-            reader = self.spark.read.option("basePath", self.path(name))
-            return reader.parquet(*appends).drop(APPEND)
+            return self._attach_appends(name, self.spark.read.parquet(*appends).schema).drop(APPEND)
         location = self._versions(name).latest()
         if location is None:
             raise FileNotFoundError(f"No table has been written to {self.path(name)}.")
         return self.attach(name, location, self.spark.read.parquet(location).schema)
 
+    def version(self, name: str) -> int:
+        """The number of a replaced table's current version."""
+        return int(self._versions(name).latest().rpartition("=")[2])
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's content, and return them as read back."""
         location = self._versions(name).next()
         rows.write.parquet(location)
         return self.attach(name, location, rows.schema)
 
+    def draft(self, name: str, rows: DataFrame) -> Draft:
+        """Write a table's next content, so that it can be checked or built on before it counts."""
+        location = self._versions(name).next()
+        rows.write.options(**UNMARKED).parquet(location)
+        return Draft(name, location, self.spark.read.schema(rows.schema).parquet(location))
+
+    def publish(self, *drafts: Draft) -> None:
+        """Let the drafts count, one right after the other."""
+        for draft in drafts:
+            self._versions(draft.name).finish(draft.location)
+        for draft in drafts:
+            self.attach(draft.name, draft.location, draft.rows.schema)
+
     def create(self, name: str, rows: DataFrame) -> DataFrame:
         """Like `replace`, for a table that must not exist yet."""
         self.require_absent(name)
@@ -73,98 +102,74 @@ class Warehouse:
         """Read the table, which starts as `initial_rows` the first time."""
         return self.read(name) if self.exists(name) else self.replace(name, initial_rows)
 
-    def require_absent(self, *names: str) -> None:
-        """Raise `TableExistsError` if one of the tables exists."""
-        for name in names:
-            if self.exists(name):
-                raise TableExistsError(f"Refusing to overwrite the table in {self.path(name)}.")
-
-    def append_new(
-        self,
-        name: str,
-        rows: DataFrame,
-        key: Sequence[str],
-        partition_by: str | None = None,
-        *,
-        scattered: bool = True,
-    ) -> DataFrame:
+    def require_absent(self, name: str) -> None:
+        """Raise `TableExistsError` if the table exists."""
+        if self.exists(name):
+            raise TableExistsError(f"Refusing to overwrite the table in {self.path(name)}.")
+
+    def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append the rows whose `key` the table lacks, and return the whole table.
 
         They appear all at once or not at all, so the key may also name a group of rows, such as
-        the file they came from. If the rows of a partition are `scattered` over the tasks, they are
-        gathered first, so that not every task writes a file to every partition.
+        the file they came from.
         """
         if self.exists(name):
-            stored = self._attach_appends(name, rows.schema, partition_by)
+            stored = self._attach_appends(name, rows.schema)
             # Once written down, few keys are seen to be few, and spare the rows a shuffle.
             known = scratch.materialize(stored.select(*key).distinct())
             rows = lookup_join(rows, known, key, "left_anti")
-        if partition_by is not None and scattered:
-            rows = rows.hint("rebalance", partition_by)
-        rows.write.parquet(self._appends(name).next(), partitionBy=partition_by)
-        return self._attach_appends(name, rows.schema, partition_by).select(rows.columns)
+        rows.write.parquet(self._appends(name).next())
+        return self._attach_appends(name, rows.schema).drop(APPEND)
+
+    def append_changed(self, name: str, rows: DataFrame, number: str) -> DataFrame:
+        """Append the rows whose `number` is new for their other columns, which are their key.
+
+        The table thus keeps every revision. The view `current_<name>`, which is returned, has the
+        newest of each key.
+        """
+        key, view = rows.drop(number).columns, f"current_{name}"
+        newest = f"max_by({number}, {APPEND}) AS {number}"
+        listed = ", ".join(column if column in key else newest for column in rows.columns)
+
+        def current() -> DataFrame:
+            self._attach_appends(name, rows.schema)
+            self._catalog.show(view, f"SELECT {listed} FROM {self.table_name(name)} GROUP BY ALL")
+            return self.spark.table(self.table_name(view))
+
+        changed = rows
+        if self.exists(name):
+            compared = lookup_join(rows, current().withColumnRenamed(number, "_old"), key, "left")
+            same = F.ifnull(F.abs(F.col(number) - F.col("_old")) <= NOISE, F.lit(False))
+            changed = compared.where(~same).drop("_old")
+        changed.write.parquet(self._appends(name).next())
+        return current()
+
+    def partitioned(self, name: str) -> PartitionedTable:
+        """A table that `write_partitions` keeps."""
+        return PartitionedTable(self.spark, self.path(name))
+
+    def write_partitions(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], **options
+    ) -> None:
+        """Write with the options of `PartitionedTable.write`, and let SQL see the outcome."""
+        table = self.partitioned(name)
+        before = table.manifest()
+        table.write(rows, partition_by, **options)
+        superseded = before.folders if before else ()
+        self._catalog.show_partitions(name, table.folder, table.manifest(), superseded)
 
     def attach(self, name: str, location: str, schema: StructType) -> DataFrame:
         """Point the catalog's table `name` at existing Parquet data, and read it."""
-        table = self.table_name(name)
-        where = f"LOCATION {_quoted(qualified(self.spark, location))}"
-        if self._is_registered(table) and _types(self.spark.table(table).schema) == _types(schema):
-            self.spark.sql(f"ALTER TABLE {table} SET {where}")
-        else:
-            self._register(table, schema, where)
-        return self.spark.table(table)
-
-    def _attach_appends(self, name: str, schema: StructType, partition_by: str | None) -> DataFrame:
-        table = self.table_name(name)
-        levels = APPEND if partition_by is None else f"{APPEND}, {partition_by}"
-        self._register(
-            table,
-            StructType(list(schema)).add(APPEND, "integer"),
-            f"PARTITIONED BY ({levels}) LOCATION {_quoted(self.path(name))}",
-        )
-        partitions = [
-            f"PARTITION ({partition})"
-            for location in self._appends(name).complete()
-            for partition in self._partitions_in(location, partition_by)
-        ]
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
-        return self.spark.table(table)
-
-    def _partitions_in(self, location: str, partition_by: str | None) -> list[str]:
-        append = location.rpartition("/")[2]
-        if partition_by is None:
-            return [append]
-        values = subfolder_values(self.spark, location, partition_by)
-        return [f"{append}, {partition_by}={_quoted(unquote(value))}" for value in values]
-
-    def _register(self, table: str, schema: StructType, clauses: str) -> None:
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root)}"
-        )
-        if self._is_registered(table):
-            self.spark.sql(f"DROP TABLE {table}")
-        columns = ", ".join(f"`{name}` {data_type}" for name, data_type in _types(schema))
-        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {clauses}")
-
-    def _is_registered(self, table: str) -> bool:
-        """Only an external table may be redefined: dropping it leaves its files in place."""
-        if not self.spark.catalog.tableExists(table):
-            return False
-        if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise TableExistsError(f"The catalog has a {table} that this warehouse did not make.")
-        return True
+        return self._catalog.point_at(name, qualified(self.spark, location), schema)
+
+    def _attach_appends(self, name: str, schema: StructType) -> DataFrame:
+        folders = {location.rpartition("/")[2] for location in self._appends(name).complete()}
+        numbered = StructType(list(schema)).add(APPEND, "integer")
+        self._catalog.list_folders(name, self.path(name), numbered, [APPEND], folders)
+        return self.spark.table(self.table_name(name))
 
     def _versions(self, name: str) -> Versions:
         return Versions(self.spark, self.path(name))
 
     def _appends(self, name: str) -> Versions:
         return Versions(self.spark, self.path(name), APPEND)
-
-
-def _types(schema: StructType) -> list[tuple[str, str]]:
-    return [(field.name, field.dataType.simpleString()) for field in schema]
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

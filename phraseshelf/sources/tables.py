@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from phraseshelf.folders import exists
+from phraseshelf.partitions import PartitionedTable
 from phraseshelf.versions import Versions
 
 SCHEMAS = {
@@ -62,9 +63,23 @@ def refreshed_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema; in a refreshed one, sums have widened the counts."""
-    if refreshed := refreshed_path(spark, data_dir, name):
-        return spark.read.parquet(refreshed).select(StructType.fromDDL(SCHEMAS[name]).names)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    partitioned = PartitionedTable(spark, f"{data_dir}/{name}")
+    if partitioned.manifest():
+        stored = partitioned.read()
+    elif refreshed := refreshed_path(spark, data_dir, name):
+        stored = spark.read.parquet(refreshed)
+    else:
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return stored.select(StructType.fromDDL(SCHEMAS[name]).names)
+
+
+def read_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table that a job refreshes, and that a new installation does not have yet."""
+    partitioned = PartitionedTable(spark, f"{data_dir}/{name}")
+    is_stored = partitioned.manifest() or refreshed_path(spark, data_dir, name)
+    if is_stored or exists(spark, table_path(data_dir, name)):
+        return read_table(spark, data_dir, name)
+    return spark.read.schema(SCHEMAS[name]).parquet()
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

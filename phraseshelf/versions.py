@@ -8,7 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from phraseshelf.folders import exists, numbered_subfolders
+from phraseshelf.folders import exists, numbered_subfolders, write_text
+
+# With this option Spark leaves out its marker, so that a write counts only after `finish`.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
@@ -18,11 +21,16 @@ class Versions:
     spark: SparkSession
     folder: str
     label: str = "version"
+    marker: str = "_SUCCESS"
 
     def next(self) -> str:
         """The path for the next write."""
         return self._path(max(self._numbers(), default=0) + 1)
 
+    def finish(self, path: str) -> None:
+        """Mark a write as finished that Spark has not."""
+        write_text(self.spark, f"{path}/{self.marker}", "")
+
     def complete(self) -> list[str]:
         """The paths of all finished writes, oldest first."""
         return [self._path(number) for number in self._numbers() if self._is_complete(number)]
@@ -39,4 +47,4 @@ class Versions:
         return f"{self.folder}/{self.label}={number}"
 
     def _is_complete(self, number: int) -> bool:
-        return exists(self.spark, f"{self._path(number)}/_SUCCESS")
+        return exists(self.spark, f"{self._path(number)}/{self.marker}")

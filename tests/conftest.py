@@ -67,6 +67,8 @@ def tables(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

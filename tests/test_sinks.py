@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from phraseshelf import Warehouse, scratch
 from phraseshelf.sinks import documents, exports
-from phraseshelf.sinks.warehouse import TableExistsError
+from phraseshelf.sinks.catalog import TableExistsError
 from tests.compare import rows_of
 
 
@@ -96,13 +96,31 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
 def test_an_append_skips_stored_keys_and_ignores_an_unfinished_one(spark, warehouse):
     rows = [("a", 1, "x y"), ("a", 2, "it's"), ("b", 3, "x y")]
     frame = spark.createDataFrame(rows, "file STRING, value INT, part STRING")
-    warehouse.append_new("loads", frame.where("file = 'a'"), ["file"], "part")
-    leave_unfinished(frame.drop("part"), f"{warehouse.path('loads')}/append=2/part=x y")
+    warehouse.append_new("loads", frame.where("file = 'a'"), ["file"])
+    leave_unfinished(frame, f"{warehouse.path('loads')}/append=2")
     for _ in range(2):
-        assert rows_of(warehouse.append_new("loads", frame, ["file"], "part")) == rows
+        assert rows_of(warehouse.append_new("loads", frame, ["file"])) == rows
     assert rows_of(warehouse.read("loads")) == rows
 
 
+def test_partitions_are_added_and_replaced_and_an_unfinished_write_is_ignored(spark, warehouse):
+    def write(rows, **options):
+        frame = spark.createDataFrame(rows, "part STRING, value INT")
+        warehouse.write_partitions("loads", frame, ["part"], **options)
+        by_name = rows_of(spark.table(warehouse.table_name("loads")))
+        assert rows_of(Warehouse(spark, warehouse.root, "elsewhere").read("loads")) == by_name
+        assert rows_of(spark.table("elsewhere.loads")) == by_name
+        return by_name
+
+    assert write([]) == []
+    write([("x y", 1), ("it's", 2), ("007", 3)])
+    spark.range(1).toDF("value").write.parquet(f"{warehouse.path('loads')}/write=7/part=x y")
+    assert write([("x y", 4)]) == [("007", 3), ("it's", 2), ("x y", 1), ("x y", 4)]
+    assert write([("x y", 5)], replacing={("x y",), ("it's",)}) == [("007", 3), ("x y", 5)]
+    assert write([]) == [("007", 3), ("x y", 5)]
+    assert list(local(warehouse.path("loads")).glob("write=2/part=x y/*.parquet"))
+
+
 def test_documents_that_a_stopped_job_left_behind_are_not_doubled(spark, tmp_path):
     document = {"query": "a b", "category": None, "rating": 1.0, "timestamp": "2024-03-10 02:30"}
     for doc_id, folder in (("1", "index_name=h"), ("2", "_temporary/0/task_1/index_name=h")):
