@@ -1,28 +1,32 @@
 """Deliveries of corpus files, which recount stored years and add new ones."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phraseshelf.functions.text import shard_of
 from phraseshelf.operators.corpus import COLUMNS, count_sums, for_phrases
+from phraseshelf.operators.joins import lookup_join
 from phraseshelf.operators.series import with_years, year_blocks, yearly_counts
 from phraseshelf.scratch import materialize
 
 KEY = ["phrase", "pub_year"]
-_VALUES = ("match_count", "volume_count", "shard")
+_COUNTS = ("match_count", "volume_count")
 _LINE_ORDER = ("delivery_id", "file_name", "line_no")
 
 
-def is_count() -> Column:
-    """Whether a typed line names a phrase, a year and both counts."""
+def is_count(last_year: int | None = None) -> Column:
+    """Whether a typed line names a phrase, both counts, and a year up to any `last_year`."""
     numbers = F.isnotnull("pub_year") & F.isnotnull("match_count") & F.isnotnull("volume_count")
-    return (F.col("phrase") != "") & numbers
+    is_complete = (F.col("phrase") != "") & numbers
+    return is_complete if last_year is None else is_complete & (F.col("pub_year") <= last_year)
 
 
-def last_counts(counts: DataFrame) -> DataFrame:
-    """The line that was delivered last for each phrase and year."""
-    last = F.max(F.struct(*_LINE_ORDER, "match_count", "volume_count"))
-    return counts.groupBy(KEY).agg(last.alias("last")).select(*KEY, "last.*")
+def last_counts(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The line that was delivered last for each phrase and year, and each value of `within`."""
+    last = F.max(F.struct(*(name for name in _LINE_ORDER if name not in within), *_COUNTS))
+    return counts.groupBy(*KEY, *within).agg(last.alias("last")).select(*KEY, *within, "last.*")
 
 
 def with_shard(rows: DataFrame) -> DataFrame:
@@ -30,56 +34,70 @@ def with_shard(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shard", shard_of(F.col("phrase")))
 
 
-def unique_counts(bigrams: DataFrame) -> DataFrame:
-    """The corpus with one row per phrase and year, as `upsert` needs it."""
-    return with_years(with_shard(year_blocks(bigrams))).select(*COLUMNS, "shard")
+def as_stored(bigrams: DataFrame) -> DataFrame:
+    """An older table in the form and order of `latest_per_year`; all its rows are `original`."""
+    blocks = with_shard(year_blocks(bigrams)).repartitionByRange("shard", "phrase", "block")
+    origin = ["bigint(NULL) AS delivery_id", "string(NULL) AS file_name"]
+    years = with_years(blocks).selectExpr("shard", *KEY, *origin, *_COUNTS, "true AS original")
+    return years.sortWithinPartitions("shard", *KEY)
+
 
+def as_updates(counts: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The delivered lines that count, with the columns of stored rows."""
+    last = last_counts(counts, partition_by).drop("line_no").withColumn("original", F.lit(False))
+    return last.withColumns({name: F.col(name).cast("bigint") for name in _COUNTS})
 
-def upsert(stored: DataFrame, counts: DataFrame) -> DataFrame:
-    """The yearly counts after the delivered ones; `outcome` is 'kept', 'updated' or 'inserted'.
 
-    Deliveries tend to cover recent years. The stored rows of earlier ones are not shuffled.
+def latest_per_year(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Of stored rows and updates, the one from the last delivery for each phrase and year.
+
+    One shuffle serves both to pair them and to order them. A year stays `original` if it was.
     """
-    updates = materialize(with_shard(last_counts(counts).select(*COLUMNS)))
-    earlier = _predates(updates)
-    old, new = stored.where(~earlier).alias("old"), updates.alias("new")
-    outcome = (
-        F.when(F.isnull("new.match_count"), "kept")
-        .when(F.isnull("old.match_count"), "inserted")
-        .otherwise("updated")
-    )
-    merged = old.join(new, KEY, "full").select(
-        *KEY,
-        *(F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in _VALUES),
-        outcome.alias("outcome"),
-    )
-    return merged.union(stored.where(earlier).select(*KEY, *_VALUES, F.lit("kept")))
+    key = [*partition_by, *KEY]
+    last = F.max(F.struct("delivery_id", "file_name", *_COUNTS)).alias("last")
+    paired = rows.repartitionByRange(*key).groupBy(key)
+    merged = paired.agg(last, F.bool_or("original").alias("original"))
+    return merged.select(*key, "last.*", "original").sortWithinPartitions(key)
 
 
-def upsert_summary(merged: DataFrame) -> DataFrame:
-    """Per phrase, its totals after an upsert and how many of its years that touched."""
-    return merged.groupBy("phrase").agg(
+def upsert_summary(stored: DataFrame) -> DataFrame:
+    """Per phrase, its totals and how many of its years the deliveries have recounted or added."""
+    return stored.groupBy("phrase").agg(
         F.count("*").alias("year_count"),
         *count_sums(),
-        F.count_if(F.col("outcome") == "updated").alias("updated_years"),
-        F.count_if(F.col("outcome") == "inserted").alias("inserted_years"),
+        F.count_if(F.col("original") & F.isnotnull("delivery_id")).alias("updated_years"),
+        F.count_if(~F.col("original")).alias("inserted_years"),
     )
 
 
+def per_million(stored: DataFrame) -> DataFrame:
+    """The counts of all editions, each also as a share of its edition's matches in that year."""
+    year = ["edition", "pub_year"]
+    totals = stored.groupBy(year).agg(F.sum("match_count").alias("total"))
+    share = F.try_divide(1e6 * F.col("match_count"), "total").alias("per_million")
+    return lookup_join(stored, materialize(totals), year).select("edition", *COLUMNS, share)
+
+
 def revisions(bigrams: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per delivery and year, what the lines that no later one overrules would do to the corpus.
+    """Per delivery and year, what its last line for each phrase would do to the corpus.
 
-    `revised_share` is the sum of the changes, up or down, as a share of the matches they recount.
+    `overruled` counts the lines that a later delivery recounts again. `revised_share` is the sum of
+    the changes, up or down, as a share of the matches they recount.
     """
-    updates = materialize(last_counts(counts).select("delivery_id", *KEY, "match_count"))
+    own_last = last_counts(counts, ["delivery_id"]).select("delivery_id", *KEY, "match_count")
+    updates = materialize(own_last)
     stored = for_phrases(bigrams.where(~_predates(updates)), updates, yearly_counts)
     compared = updates.join(stored.select(*KEY, F.col("match_count").alias("old")), KEY, "left")
+    # A phrase and year has one row per delivery at most.
+    is_overruled = F.col("delivery_id") < F.max("delivery_id").over(Window.partitionBy(KEY))
+    judged = compared.withColumn("is_overruled", is_overruled)
     change = F.col("match_count") - F.col("old")
-    return compared.groupBy("delivery_id", "pub_year").agg(
+    return judged.groupBy("delivery_id", "pub_year").agg(
         F.count_if(F.isnull("old")).alias("added"),
         F.count_if(change == 0).alias("confirmed"),
         F.count_if(change > 0).alias("raised"),
         F.count_if(change < 0).alias("lowered"),
+        F.count_if("is_overruled").alias("overruled"),
         (F.sum(F.abs(change)) / F.sum("old")).alias("revised_share"),
     )
 

@@ -18,12 +18,14 @@ from phraseshelf.operators.placement import spread
 BLOCK_YEARS = 16
 
 
-def year_blocks(bigrams: DataFrame) -> DataFrame:
+def year_blocks(bigrams: DataFrame, *, zeros: bool = False) -> DataFrame:
     """One row per phrase and `block`, which is named by its first year.
 
     `matches` and `volumes` list the yearly sums, which add up to `all_matches` and `all_volumes`.
+    With `zeros`, the rows must all be readable, and those without matches count as years too.
     """
-    placed = corpus.usable(bigrams).withColumn("place", place_in_block(F.col("pub_year")))
+    counted = bigrams if zeros else corpus.usable(bigrams)
+    placed = counted.withColumn("place", place_in_block(F.col("pub_year")))
     return placed.groupBy("phrase", (F.col("pub_year") - F.col("place")).alias("block")).agg(
         _sum_per_place("match_count").alias("matches"),
         _sum_per_place("volume_count").alias("volumes"),
@@ -61,9 +63,9 @@ def count_before(years: int) -> Column:
     return F.expr(f"get(past, place + {BLOCK_YEARS - years})")
 
 
-def phrase_series(bigrams: DataFrame) -> DataFrame:
+def phrase_series(bigrams: DataFrame, *, zeros: bool = False) -> DataFrame:
     """One row per phrase, with its `first_year` and `matches`, a map from block to yearly sums."""
-    blocks = year_blocks(bigrams).select("phrase", "block", "first_year", "matches")
+    blocks = year_blocks(bigrams, zeros=zeros).select("phrase", "block", "first_year", "matches")
     entries = F.collect_list(F.struct("block", "matches"))
     by_phrase = spread(blocks, "phrase").groupBy("phrase")
     return by_phrase.agg(

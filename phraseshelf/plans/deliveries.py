@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phraseshelf.operators import corpus, deliveries
+from phraseshelf.models import smoothing
+from phraseshelf.operators import corpus, deliveries, series
 from phraseshelf.scratch import materialize, new_folder
+from phraseshelf.sinks.corpus_store import DELIVERED_FILE, CorpusStore
 from phraseshelf.sinks.exports import write_lines
 from phraseshelf.sinks.warehouse import Warehouse
 from phraseshelf.sources import corpus_files
-from phraseshelf.sources.lines import read_lines
-from phraseshelf.sources.tables import read_table, table_path
+from phraseshelf.sources.lines import list_files, read_lines
+from phraseshelf.sources.tables import read_or_empty, read_table, table_path
 
-_DELIVERED_FILE = ["delivery_id", "file_name"]
+_LINES = "bigram_lines"
 
 
 def shard_manifest(
@@ -46,19 +48,22 @@ def load_bigram_shards(
 
     Loads the files of the named `shards` or all, from `first_delivery_id` on. `files` is a folder
     of gzip files, laid out as `delivery_id=<id>/<name>.gz`. A file that the table already holds is
-    not loaded again.
+    not opened again. The lines stay as delivered; `upsert_bigram_deliveries` makes them a corpus.
     """
-    warehouse = warehouse or Warehouse(spark)
-    lines = _delivered_lines(spark, data_dir, files, first_delivery_id, numbered=False)
+    warehouse, name = warehouse or Warehouse(spark), "delivered_bigrams"
+    delivered = _shard_files(spark, data_dir, files, first_delivery_id)
     if shards is not None:
-        lines = lines.where(corpus_files.shard_code(F.col("file_name")).isin(shards))
-    typed = corpus_files.typed_lines(lines.where(F.col("line") != ""))
-    rows = deliveries.with_shard(typed.select(*_DELIVERED_FILE, *corpus.COLUMNS))
+        delivered = delivered.where(corpus_files.shard_code(F.col("file_name")).isin(shards))
+    new = materialize(warehouse.partitioned(name).not_loaded(delivered))
+    if warehouse.exists(name) and new.isEmpty():
+        return warehouse.read(name).drop(*DELIVERED_FILE)
+    lines = read_lines(spark, data_dir, _LINES, files=files, among=new, numbered=False)
+    typed = corpus_files.with_fields(lines.where(F.col("line") != ""))
+    rows = deliveries.with_shard(typed.select(*DELIVERED_FILE, *corpus.COLUMNS))
     # Raw files hold one shard each, so they are loaded without a shuffle.
-    table = warehouse.append_new(
-        "delivered_bigrams", rows, _DELIVERED_FILE, partition_by="shard", scattered=files is None
-    )
-    return table.drop(*_DELIVERED_FILE)
+    gathered = rows.hint("rebalance", "shard") if files is None else rows
+    warehouse.write_partitions(name, gathered, ["shard"], loaded=new.select(DELIVERED_FILE))
+    return warehouse.partitioned(name).read().drop(*DELIVERED_FILE)
 
 
 def upsert_bigram_deliveries(
@@ -66,24 +71,71 @@ def upsert_bigram_deliveries(
     data_dir: str,
     *,
     first_delivery_id: int | None = None,
+    last_year: int | None = None,
     files: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Merge deliveries into the table `bigrams`, and sum up the outcome per phrase.
 
-    It starts as the input table, with one row per phrase and year. A recount replaces that row, and
-    the last delivery wins. Those before `first_delivery_id` are not read. Unreadable lines are kept
-    in the table `quarantined_bigram_lines`.
+    It starts as the input table, if there is one, with one row per phrase and year. A recount
+    replaces that row, and the last delivery wins. Only new files, from `first_delivery_id` on, are
+    read, and only the shards that they touch are rewritten. Unreadable lines, and those of years
+    after `last_year`, collect in the table `quarantined_bigram_lines`.
+    """
+    store = CorpusStore(warehouse or Warehouse(spark))
+    store.start_from(read_or_empty(spark, data_dir, "bigrams"))
+    delivered = _shard_files(spark, data_dir, files, first_delivery_id)
+    return deliveries.upsert_summary(_merge_new(store, delivered, data_dir, files, last_year))
+
+
+def shards_to_trends(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    last_year: int = 2012,
+    phrase: str | None = None,
+    files: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Build the corpus from delivered files alone, and chart and forecast its phrases.
+
+    New files are merged into the table `bigrams` as by `upsert_bigram_deliveries`. Then the table
+    `forecasts` is replaced by the yearly counts, forecast and backtest of `phrase`, for which only
+    its shard is read, or of all phrases.
+    """
+    store = CorpusStore(warehouse or Warehouse(spark))
+    bigrams = _merge_new(store, _shard_files(spark, data_dir, files), data_dir, files, last_year)
+    wanted = bigrams if phrase is None else corpus.lookup(bigrams, phrase)
+    charts = smoothing.chart(series.phrase_series(wanted, zeros=True), store.last_year() or 0)
+    return store.warehouse.replace("forecasts", charts)
+
+
+def load_corpus_editions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    editions: list[str] | None = None,
+    files: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Load the corpora of all languages, phrase lengths and versions side by side.
+
+    Merges the new files of the named `editions`, or all, into the table `corpus_editions`, which is
+    partitioned by edition and shard. Returns it with `per_million`, which compares across editions.
+    `unloaded_corpus_files` lists the other files, and `quarantined_edition_lines` the bad lines.
     """
     warehouse = warehouse or Warehouse(spark)
-    initial = deliveries.unique_counts(read_table(spark, data_dir, "bigrams"))
-    stored = warehouse.read_or_create("bigrams", initial)
-    lines = _delivered_lines(spark, data_dir, files, first_delivery_id)
-    typed = corpus_files.typed_lines(lines)
-    skipped = typed.where(~deliveries.is_count()).select(lines.columns)
-    warehouse.replace("quarantined_bigram_lines", skipped)
-    merged = deliveries.upsert(stored, typed.where(deliveries.is_count()))
-    return deliveries.upsert_summary(warehouse.replace("bigrams", merged))
+    partitions = ("edition", "shard")
+    store = CorpusStore(warehouse, "corpus_editions", "quarantined_edition_lines", partitions)
+    edition = corpus_files.edition_of(F.col("file_name"))
+    waiting = materialize(store.table.not_loaded(list_files(spark, data_dir, _LINES, files)))
+    reason = F.when(edition.isNull(), "unknown name")
+    if editions is not None:
+        reason = reason.when(~edition.isin(editions), "not asked for")
+    passed_over = waiting.select(*DELIVERED_FILE, reason.alias("reason")).dropna(subset="reason")
+    warehouse.replace("unloaded_corpus_files", passed_over)
+    stored = _merge_new(store, waiting.where(reason.isNull()), data_dir, files)
+    return deliveries.per_million(stored)
 
 
 def delivery_revisions(
@@ -96,9 +148,11 @@ def delivery_revisions(
     """Show how far each delivery would change the stored counts, before it is merged into them.
 
     One row per delivery and year, with the numbers of phrases `added`, `confirmed`, `raised` and
-    `lowered`. Nothing is stored.
+    `lowered`, and of those among them that a later delivery has `overruled`. Nothing is stored.
     """
-    typed = corpus_files.typed_lines(_delivered_lines(spark, data_dir, files, first_delivery_id))
+    delivered = materialize(_shard_files(spark, data_dir, files, first_delivery_id))
+    lines = read_lines(spark, data_dir, _LINES, files=files, among=delivered)
+    typed = corpus_files.with_fields(lines)
     bigrams = read_table(spark, data_dir, "bigrams")
     return deliveries.revisions(bigrams, typed.where(deliveries.is_count()))
 
@@ -131,7 +185,7 @@ def shard_delivery_audit(
     copy resumes with the missing ones.
     """
     listed = corpus_files.listed_files(read_table(spark, data_dir, "index_pages"), base_url)
-    lines = read_lines(spark, data_dir, "bigram_lines", files=files, numbered=False)
+    lines = read_lines(spark, data_dir, _LINES, files=files, numbered=False)
     return deliveries.audit(listed, lines)
 
 
@@ -144,13 +198,23 @@ def bigram_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.quality_by_shard(read_table(spark, data_dir, "bigrams"))
 
 
-def _delivered_lines(
-    spark: SparkSession,
+def _shard_files(
+    spark: SparkSession, data_dir: str, files: str | None, first_id: int | None = None
+) -> DataFrame:
+    delivered = list_files(spark, data_dir, _LINES, files)
+    own = delivered.where(corpus_files.is_shard_file(F.col("file_name")))
+    return own if first_id is None else own.where(F.col("delivery_id") >= first_id)
+
+
+def _merge_new(
+    store: CorpusStore,
+    delivered: DataFrame,
     data_dir: str,
     files: str | None,
-    first_id: int | None,
-    *,
-    numbered: bool = True,
+    last_year: int | None = None,
 ) -> DataFrame:
-    only = None if first_id is None else F.col("delivery_id") >= first_id
-    return read_lines(spark, data_dir, "bigram_lines", files=files, only=only, numbered=numbered)
+    new = materialize(store.table.not_loaded(delivered))
+    lines = read_lines(delivered.sparkSession, data_dir, _LINES, files=files, among=new)
+    edition = corpus_files.edition_of(F.col("file_name"))
+    typed = corpus_files.with_fields(lines).withColumn("edition", edition)
+    return store.merge(new, typed, deliveries.is_count(last_year))

@@ -11,6 +11,8 @@ from phraseshelf.operators.placement import computed_once
 EDITION = "eng-all-2gram-20120701"
 SHARD_FILE = "(?s)[a-z]{2}.gz"
 BASE_URL = "http://files.example.org/corpus/"
+# The name of a file of any edition: collection, phrase length and version, then the shard's code.
+EDITION_FILE = r"\Acorpus-([a-z-]+-(?:1gram-[0-9]{8}|[2-5]gram-[0-9]{8}(?=-[a-z]{2})))-[a-z]+\.gz\z"
 
 # The integer fields that follow the phrase on each line.
 NUMBER_FIELDS = ("pub_year", "match_count", "volume_count")
@@ -21,6 +23,11 @@ def is_shard_file(name: Column) -> Column:
     return name.contains(EDITION) & name.rlike(SHARD_FILE)
 
 
+def edition_of(name: Column) -> Column:
+    """The edition that a file belongs to, such as 'fre-all-2gram-20120701', or null."""
+    return F.nullif(F.regexp_extract(name, EDITION_FILE, 1), F.lit(""))
+
+
 def shard_code(name: Column) -> Column:
     """The shard that a file's name announces: 'ab' for '...-ab.gz'."""
     return F.regexp_extract(name, r"-([^-]+).gz[^-]*\z", 1)
@@ -37,12 +44,16 @@ def listed_files(index_pages: DataFrame, base_url: str = BASE_URL) -> DataFrame:
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
-    """The lines of shard files with their fields added; unreadable numbers become null."""
-    own = lines.where(is_shard_file(F.col("file_name")))
+    """The lines of the edition's shard files, `with_fields`."""
+    return with_fields(lines.where(is_shard_file(F.col("file_name"))))
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """The lines with their fields added; unreadable numbers become null."""
     numbers = [
         plain_integer(F.get("_fields", place)).alias(name)
         for place, name in enumerate(NUMBER_FIELDS, start=1)
     ]
     record = F.struct(F.get("_fields", 0).alias("phrase"), *numbers)
-    split = own.withColumn("_fields", F.split("line", "\t"))
+    split = lines.withColumn("_fields", F.split("line", "\t"))
     return computed_once(split, "_record", record).select(*lines.columns, "_record.*")

@@ -8,9 +8,11 @@ from pyspark.sql.types import StructType
 
 from phraseshelf.folders import qualified
 from phraseshelf.functions.text import fits
+from phraseshelf.operators.joins import broadcast_if_small
 from phraseshelf.scratch import materialize
 from phraseshelf.sources.tables import SCHEMAS, read_table
 
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _BLOCK = ["_path", "_block_start"]
 
 
@@ -21,20 +23,25 @@ def read_lines(
     pattern: str = "*",
     *,
     files: str | None = None,
-    only: Column | None = None,
+    among: DataFrame | None = None,
     numbered: bool = True,
 ) -> DataFrame:
     """Read the lines of the files whose name fits `pattern`, in the declared schema of `table`.
 
     With `files`, they come from that folder of plain or gzip UTF-8 files; any further column of
     the table is a subfolder there, as in `delivery_id=3/`. Otherwise they come from the table.
-    `only` is a condition on such columns; the files that fail it are not opened. Numbering the
-    lines of raw files costs a pass, which `numbered=False` saves.
+    `among` is a stored choice of the rows of `list_files`; other files are not opened. Numbering
+    the lines of raw files costs a pass, which `numbered=False` saves.
     """
-    wanted = F.lit(True) if only is None else only
     if files is None:
-        lines = read_table(spark, data_dir, table).where(wanted & fits(F.col("file_name"), pattern))
+        lines = read_table(spark, data_dir, table).where(fits(F.col("file_name"), pattern))
+        if among is not None:
+            lines = lines.join(broadcast_if_small(among, "file_name"), among.columns, "left_semi")
         return lines if numbered else lines.drop("line_no")
+    wanted = F.lit(True)
+    if among is not None:
+        # Spark holds the list of all files here anyway, and applies this condition to that list.
+        wanted = F.col("_metadata.file_path").isin([row.path for row in among.collect()])
     schema = StructType.fromDDL(SCHEMAS[table])
     stored = StructType([field for field in schema if field.name not in ("file_name", "line_no")])
     reader = spark.read.schema(stored).options(lineSep="\n", pathGlobFilter=pattern)
@@ -52,6 +59,22 @@ def read_lines(
     return lines.select([name for name in schema.names if name != "line_no"])
 
 
+def list_files(spark: SparkSession, data_dir: str, table: str, files: str | None) -> DataFrame:
+    """One row per file that `read_lines` would read, with the columns that name it.
+
+    Raw files are not opened for this, and also get their `path`.
+    """
+    schema = StructType.fromDDL(SCHEMAS[table])
+    folders = [field for field in schema if field.name not in ("file_name", "line_no", "line")]
+    names = [field.name for field in folders]
+    if files is None:
+        return read_table(spark, data_dir, table).select(*names, "file_name").distinct()
+    described = StructType([*StructType.fromDDL(_BINARY_FILE), *folders])
+    found = spark.read.schema(described).format("binaryFile").load(files)
+    path = F.col("_metadata.file_path").alias("path")
+    return found.select(*names, _file_name().alias("file_name"), path)
+
+
 def _read_flat(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFrame:
     """Read the files that lie directly in the folder.
 
