@@ -5,31 +5,33 @@ The `evidence` of a link, strongest first:
 - 'identifier': the ISBNs agree, in any form and apart from the check digit, and so do the titles.
 - 'title': the title belongs to one reader book alone. This overrules an ISBN that leads to a book
   with a quite different title.
+- 'similar_title': the title is one typing error, or one swap of neighbouring letters, from that of
+  one reader book alone. This overrules such an ISBN too.
 - 'retitled': the ISBNs agree though the titles do not, as for a translation.
 - 'known_alias': another volume of this title was linked by its ISBN.
-- 'similar_title': the title is one typing error from that of one reader book alone.
 - 'other_edition': several ISBNs have the title, but its words are too rare for that to be chance.
   The link goes to the lowest of them that the readers know.
 
 A volume stays unlinked as 'shared_title' if a plain title fits several books, or else as 'unknown'.
-Every step is a lookup in a table with one row per key, so no candidate pairs are formed.
+A title may leave out what another has in brackets, but titles with different brackets or numbers
+are different books. Every step is a lookup in a table with one row per key, so no candidate pairs
+are formed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraseshelf.functions.identifiers import has_right_check_digit, isbn_stem, normal_isbn
-from phraseshelf.functions.text import title_key, without_accents
+from phraseshelf.functions.text import plain_words, title_key, without_accents
 from phraseshelf.operators.joins import lookup_join
 from phraseshelf.operators.matching import reader_isbn
 from phraseshelf.operators.ratings import given_rating
-from phraseshelf.operators.typos import best_neighbors
+from phraseshelf.operators.typos import best_neighbors, swapped_neighbors
 from phraseshelf.scratch import materialize
 
-# Titles agree if at most this share of their characters must be edited.
+# Titles agree if at most this share of their characters must be edited, so that one error weighs
+# the more the shorter the title is.
 MAX_TITLE_DIFFERENCE = 0.3
-# In a title shorter than this, one other letter tends to make another title rather than a typo.
-MIN_TYPO_LENGTH = 8
 # A title is distinctive if, were words combined at random, fewer titles than this would have its.
 MAX_CHANCE_TITLES = 0.3
 # A reader book is named by its ISBN-13, or by this and its title if it has none.
@@ -42,18 +44,30 @@ def link_books(hits: DataFrame, reader_ratings: DataFrame) -> DataFrame:
     """Each distinct title and identifier of the volumes, with its reader book and the evidence."""
     records = materialize(_reader_records(reader_ratings))
     books = materialize(_reader_books(records))
-    volumes = materialize(_matched_by_isbn(hits, books))
+    volumes = materialize(_matched_by_isbn(_keyed_volumes(hits, records), books))
     titles = materialize(_title_owners(records, volumes))
-    unplaced = volumes.where(F.isnull("by_isbn") & (F.length("key") >= MIN_TYPO_LENGTH))
     looked_up = lookup_join(volumes, titles, "key", "left")
-    decided = _decide(lookup_join(looked_up, _similar_titles(unplaced, titles), "key", "left"))
+    typos = _similar_titles(volumes.where(~_is_identified()), titles)
+    compared = materialize(lookup_join(looked_up, typos, "key", "left"))
+    decided = _decide(lookup_join(compared, _aliases(compared), "key", "left"))
     return lookup_join(decided, books, "reader_book", "left").select(
         "title", "isbn13", "evidence", "reader_book", "reader_title", "reader_rating"
     )
 
 
-def _key() -> Column:
-    return F.nullif(title_key(without_accents(F.col("title"))), F.lit("")).alias("key")
+def _keys() -> list[Column]:
+    """The title's words as `key`, and those before any bracket as `short_key`."""
+    title = without_accents(F.col("title"))
+    whole, short = (F.nullif(words(title), F.lit("")) for words in (plain_words, title_key))
+    return [whole.alias("key"), F.coalesce(short, whole).alias("short_key")]
+
+
+def _is_identified() -> Column:
+    return F.isnotnull("by_isbn") & F.col("titles_agree")
+
+
+def _digits(key: Column | str) -> Column:
+    return F.regexp_replace(key, "[^0-9]", "")
 
 
 def _only(value: Column | str) -> Column:
@@ -64,33 +78,53 @@ def _only(value: Column | str) -> Column:
 def _reader_records(reader_ratings: DataFrame) -> DataFrame:
     """Name each reader row's book. A row without ISBN joins the only ISBN with its title."""
     isbn = reader_isbn().alias("isbn")
-    rows = materialize(reader_ratings.select("title", "rating", _key(), isbn))
-    numbers = rows.where(F.isnotnull("key")).groupBy("key").agg(_only("isbn").alias("title_isbn"))
+    rows = materialize(reader_ratings.select("title", "rating", *_keys(), isbn))
+    numbers = _under_both_keys(rows).groupBy("key").agg(_only("isbn").alias("title_isbn"))
     book = F.coalesce(F.nullif("title_isbn", F.lit(_SEVERAL)), F.concat(F.lit(UNNUMBERED), "key"))
     unnumbered = lookup_join(rows.where(F.isnull("isbn") & F.isnotnull("key")), numbers, "key")
     numbered = rows.where(F.isnotnull("isbn")).withColumn("reader_book", F.col("isbn"))
     return numbered.unionByName(unnumbered.withColumn("reader_book", book).drop("title_isbn"))
 
 
+def _under_both_keys(records: DataFrame) -> DataFrame:
+    both = F.array_distinct(F.array("key", "short_key"))
+    titled = records.where(F.isnotnull("key")).withColumn("whole_key", F.col("key"))
+    return titled.withColumn("key", F.explode(both))
+
+
 def _reader_books(records: DataFrame) -> DataFrame:
     return records.groupBy("reader_book").agg(
         F.min("title").alias("reader_title"),
-        F.min("key").alias("reader_key"),
+        F.min_by(F.struct("key", "short_key"), "key").alias("reader_key"),
         F.avg(given_rating()).alias("reader_rating"),
     )
 
 
-def _matched_by_isbn(hits: DataFrame, books: DataFrame) -> DataFrame:
-    identifier = F.col("isbn13")
+def _keyed_volumes(hits: DataFrame, records: DataFrame) -> DataFrame:
+    """The distinct volumes. One drops its brackets if the readers have its title only without."""
+    stem = isbn_stem(normal_isbn(F.col("isbn13"))).alias("stem")
     distinct = hits.select("title", "isbn13").dropna(how="all").distinct()
-    volumes = distinct.select("*", _key(), isbn_stem(normal_isbn(identifier)).alias("stem"))
+    volumes = distinct.select("*", *_keys(), stem)
+    known = records.select("key", F.lit(True)).dropna().distinct()
+    marked = lookup_join(volumes, known.toDF("key", "is_known"), "key", "left")
+    marked = lookup_join(marked, known.toDF("short_key", "is_known_bare"), "short_key", "left")
+    key = F.when(F.isnull("is_known") & F.col("is_known_bare"), F.col("short_key"))
+    return marked.withColumn("key", F.coalesce(key, "key")).select(volumes.columns)
+
+
+def _matched_by_isbn(volumes: DataFrame, books: DataFrame) -> DataFrame:
     numbered = books.where(~F.col("reader_book").startswith(UNNUMBERED))
     stems = numbered.groupBy(isbn_stem(F.col("reader_book")).alias("stem")).agg(
         F.min("reader_book").alias("by_isbn"), F.min_by("reader_key", "reader_book").alias("theirs")
     )
-    allowed = MAX_TITLE_DIFFERENCE * F.greatest(F.length("key"), F.length("theirs"))
-    agree = (F.col("key") == F.col("theirs")) | (F.levenshtein("key", "theirs") <= allowed)
-    is_sound = has_right_check_digit(identifier)
+    theirs = F.col("theirs")
+    bracketed = (F.col("key") != F.col("short_key")) & (theirs["key"] != theirs["short_key"])
+    own = F.when(bracketed, F.col("key")).otherwise(F.col("short_key"))
+    other = F.when(bracketed, theirs["key"]).otherwise(theirs["short_key"])
+    allowed = MAX_TITLE_DIFFERENCE * F.greatest(F.length(own), F.length(other))
+    are_close = (F.levenshtein(own, other) <= allowed) & (_digits(own) == _digits(other))
+    agree = (own == other) | are_close
+    is_sound = has_right_check_digit(F.col("isbn13"))
     return lookup_join(volumes, stems, "stem", "left").select(
         "title",
         "isbn13",
@@ -103,31 +137,31 @@ def _matched_by_isbn(hits: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def _title_owners(records: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Per title, the reader book that bears it (`by_title`) or is known under it (`by_alias`)."""
-    borne = records.select(
-        "key", F.col("reader_book").alias("bearer"), isbn_stem(F.col("isbn")).alias("stem")
+    """Per title, the reader book that bears it, and whether several ISBNs have `contested` it."""
+    titled = _under_both_keys(records)
+    borne = titled.select(
+        "key",
+        F.nullif("whole_key", "short_key").alias("bracketed"),
+        F.col("reader_book").alias("bearer"),
+        isbn_stem(F.col("isbn")).alias("stem"),
     )
     confirmed = F.when(F.col("titles_agree"), isbn_stem(F.col("by_isbn")))
-    seen = volumes.select("key", "by_isbn", F.coalesce("stem", confirmed).alias("stem"))
+    seen = volumes.select("key", F.coalesce("stem", confirmed).alias("stem"))
     uses = borne.unionByName(seen, allowMissingColumns=True).where(F.isnotnull("key"))
-    contested = _only("stem") == _SEVERAL
-
-    def owner(name: str) -> Column:
-        return F.when(contested & (F.count(name) > 0), _SEVERAL).otherwise(_only(name))
-
+    contested, is_borne = _only("stem").eqNullSafe(_SEVERAL), F.count("bearer") > 0
     owners = uses.groupBy("key").agg(
-        owner("bearer").alias("by_title"),
-        owner("by_isbn").alias("by_alias"),
-        F.min("bearer").alias("first_bearer"),
+        contested.alias("contested"),
+        F.coalesce(F.when(contested & is_borne, _SEVERAL), _only("bearer")).alias("by_title"),
+        F.when(~_only("bracketed").eqNullSafe(_SEVERAL), F.min("bearer")).alias("first_bearer"),
     )
     edition = F.when(F.col("chance_titles") < MAX_CHANCE_TITLES, F.col("first_bearer"))
-    weighed = owners.join(_chance_titles(records), "key", "left")
-    return weighed.select("key", "by_title", "by_alias", edition.alias("by_edition"))
+    weighed = owners.join(_chance_titles(titled), "key", "left")
+    return weighed.select("key", "contested", "by_title", edition.alias("by_edition"))
 
 
 def _chance_titles(records: DataFrame) -> DataFrame:
     """Per reader title, how many titles would have all its words if words came independently."""
-    titles = records.select("key").dropna().distinct()
+    titles = records.select("key").distinct()
     total = titles.count()
     words = titles.withColumn("word", F.explode(F.array_distinct(F.split("key", " "))))
     counted = lookup_join(words, words.groupBy("word").count(), "word")
@@ -136,28 +170,53 @@ def _chance_titles(records: DataFrame) -> DataFrame:
 
 
 def _similar_titles(volumes: DataFrame, titles: DataFrame) -> DataFrame:
-    borne = titles.where(F.isnotnull("by_title"))
-    unknown = volumes.select("key").distinct().join(borne, "key", "left_anti")
-    neighbors = best_neighbors(unknown, borne, "key", F.col("by_title"))
-    agreed = F.when(F.col("best") == F.col("worst"), F.col("best")).otherwise(_SEVERAL)
-    return neighbors.select("key", agreed.alias("by_typo"))
+    # With their digits appended, titles that differ in a number are more than one error apart.
+    spelling = F.concat("key", _digits("key")).alias("spelling")
+    borne = titles.where(F.isnotnull("by_title")).select("key", spelling, "by_title")
+    telling = volumes.where(MAX_TITLE_DIFFERENCE * F.length("key") >= 1).select("key").distinct()
+    unknown = materialize(telling.join(borne, "key", "left_anti").select("key", spelling))
+    searches = (best_neighbors, swapped_neighbors)
+    edited, swapped = (search(unknown, borne, "spelling", F.col("by_title")) for search in searches)
+    book = F.explode(F.array("best", "worst")).alias("book")
+    books = edited.union(swapped).select("spelling", book)
+    agreed = books.groupBy("spelling").agg(_only("book").alias("by_typo"))
+    return unknown.join(agreed, "spelling").drop("spelling")
+
+
+def _aliases(volumes: DataFrame) -> DataFrame:
+    """Per title, the book that its volumes are linked to by an ISBN that nothing has overruled."""
+    linked = volumes.where(F.isnotnull("key") & (_direct_link().reader_book == F.col("by_isbn")))
+    alias = F.when(F.bool_or("contested"), _SEVERAL).otherwise(_only("by_isbn"))
+    return linked.groupBy("key").agg(alias.alias("by_alias"))
+
+
+def _link(evidence: str, book: Column | str) -> Column:
+    return F.named_struct(F.lit("evidence"), F.lit(evidence), F.lit("reader_book"), book)
+
+
+def _has_other_isbn(book: Column) -> Column:
+    return F.isnotnull("stem") & ~book.startswith(UNNUMBERED)
+
+
+def _direct_link() -> Column:
+    """The link that a volume's own identifier and title give, if any."""
+    misspelt = (F.col("by_typo") != _SEVERAL) & ~_has_other_isbn(F.col("by_typo"))
+    return (
+        F.when(_is_identified(), _link("identifier", "by_isbn"))
+        .when(F.col("by_title") != _SEVERAL, _link("title", "by_title"))
+        .when(misspelt, _link("similar_title", "by_typo"))
+        .when(F.isnotnull("by_isbn"), _link("retitled", "by_isbn"))
+    )
 
 
 def _decide(volumes: DataFrame) -> DataFrame:
-    def link(evidence: str, book: Column | str) -> Column:
-        return F.named_struct(F.lit("evidence"), F.lit(evidence), F.lit("reader_book"), book)
-
     nothing = F.lit(None).cast("string")
     by_name = F.coalesce("by_title", "by_alias", "by_typo")
-    other_isbn = F.isnotnull("stem") & ~by_name.startswith(UNNUMBERED)
-    decision = (
-        F.when(F.isnotnull("by_isbn") & F.col("titles_agree"), link("identifier", "by_isbn"))
-        .when(F.col("by_title") != _SEVERAL, link("title", "by_title"))
-        .when(F.isnotnull("by_isbn"), link("retitled", "by_isbn"))
-        .when(F.isnotnull("by_edition"), link("other_edition", "by_edition"))
-        .when((by_name == _SEVERAL) | other_isbn, link("shared_title", nothing))
-        .when(F.isnotnull("by_alias"), link("known_alias", "by_alias"))
-        .when(F.isnotnull("by_typo"), link("similar_title", "by_typo"))
-        .otherwise(link("unknown", nothing))
+    indirect = (
+        F.when(F.isnotnull("by_edition"), _link("other_edition", "by_edition"))
+        .when((by_name == _SEVERAL) | _has_other_isbn(by_name), _link("shared_title", nothing))
+        .when(F.isnotnull("by_alias"), _link("known_alias", "by_alias"))
+        .otherwise(_link("unknown", nothing))
     )
-    return volumes.withColumn("link", decision).select("title", "isbn13", "link.*")
+    decided = volumes.withColumn("link", F.coalesce(_direct_link(), indirect))
+    return decided.select("title", "isbn13", "link.*")

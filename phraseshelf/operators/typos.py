@@ -38,6 +38,21 @@ def best_neighbors(typed: DataFrame, known: DataFrame, text: str, preference: Co
     return answered.agg(F.min("best").alias("best"), F.max("worst").alias("worst"))
 
 
+def swapped_neighbors(
+    typed: DataFrame, known: DataFrame, text: str, preference: Column
+) -> DataFrame:
+    """Like `best_neighbors`, for the known rows that have two adjacent characters the other way."""
+    letters = F.xxhash64(F.sort_array(F.split(text, ""))).alias("letters")
+    anagrams = lookup_join(typed.select(text, letters), known.select(letters).distinct(), "letters")
+    place = F.col("place")
+    pair = F.substr(text, place, F.lit(2))
+    swapped = F.concat(F.left(text, place - 1), F.reverse(pair), F.substr(text, place + 2))
+    places = anagrams.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text))))
+    offers = known.select(F.col(text).alias("swapped"), preference.alias("preference"))
+    found = places.select(text, swapped.alias("swapped")).join(offers, "swapped").groupBy(text)
+    return found.agg(F.min("preference").alias("best"), F.max("preference").alias("worst"))
+
+
 def phrase_suggestions(search_history: DataFrame, bigrams: DataFrame) -> DataFrame:
     """Each searched phrase that the corpus lacks, with its most frequent known neighbour."""
     known = materialize(corpus.phrase_counts(bigrams).select("phrase", "match_count"))

@@ -1,5 +1,7 @@
 """Links between volumes and reader books, on made-up cases and with identifiers held out."""
 
+from random import Random
+
 from pyspark.sql import functions as F
 
 from phraseshelf.operators.linking import link_books
@@ -49,6 +51,58 @@ def test_each_kind_of_evidence(spark, tables, many_tasks):
     assert {r.reader_rating for r in links if r.reader_book == RIVER} == {3.0}
 
 
+def test_typos_overrule_wrong_identifiers_and_brackets_tell_books_apart(spark, tables):
+    titles = {
+        RIVER: "The Long River",
+        HILL: "Over the Green Hill",
+        LAKE: "Dracula",
+        POEMS: "Works (Vol. 1)",
+        OTHER_POEMS: "Works (Vol. 2)",
+        LAKE_REPRINT: "It",
+    }
+    expected = {
+        ("Over the Gren Hill", RIVER): ("similar_title", HILL),
+        ("Over the Gren Hill", None): ("similar_title", HILL),
+        ("Over the Grene Hill", None): ("similar_title", HILL),
+        ("Dracola", None): ("similar_title", LAKE),
+        ("Dracula (Illustrated)", None): ("title", LAKE),
+        ("If", None): ("unknown", None),
+        ("Works (Vol. 2)", None): ("title", OTHER_POEMS),
+        ("Works (Vol. 2)", POEMS): ("title", OTHER_POEMS),
+        ("Wroks (Vol. 1)", None): ("similar_title", POEMS),
+        ("Works (Vol. 3)", None): ("unknown", None),
+        ("Works", None): ("shared_title", None),
+        ("Works", POEMS): ("identifier", POEMS),
+    }
+    data_dir = tables(
+        volume_hits=[hit("a b", isbn13, title) for title, isbn13 in expected],
+        reader_ratings=[(title, None, isbn13, 4.0) for isbn13, title in titles.items()],
+    )
+    links = link_books_across_sources(spark, data_dir).collect()
+    assert {(r.title, r.isbn13): (r.evidence, r.reader_book) for r in links} == expected
+
+
+def test_most_links_survive_damage_to_both_identifier_and_title(spark, sample_dir):
+    (readers,), random = read_tables(spark, sample_dir, "reader_ratings"), Random(1)
+    rows = readers.where(F.col("isbn13").rlike("^97[0-9]{11}$")).dropna(subset="title").toPandas()
+    books = rows.drop_duplicates("isbn13").drop_duplicates("title", keep=False)
+
+    def misspelt(title: str) -> str:
+        """Deliberately corrupted for the test."""
+        at = random.randrange(max(len(title.partition(" (")[0]) - 1, 1))
+        pair = title[at : at + 2]
+        return title[:at] + random.choice([pair[::-1], pair[1:], "x" + pair]) + title[at + 2 :]
+
+    truth = {
+        (misspelt(title), random.choice([None, random.choice(list(books.isbn13))])): isbn13
+        for title, isbn13 in zip(books.title, books.isbn13)
+    }
+    hits = spark.createDataFrame(list(truth), "title STRING, isbn13 STRING")
+    made = link_books(hits, readers).dropna(subset="reader_book").collect()
+    right = sum(row.reader_book == truth[row.title, row.isbn13] for row in made)
+    assert right / len(made) > 0.9 and right / len(truth) > 0.85
+
+
 def test_titles_alone_recover_most_links_and_hardly_a_wrong_one(spark, sample_dir):
     hits, readers = read_tables(spark, sample_dir, "volume_hits", "reader_ratings")
     hidden = hits.withColumn("isbn13", F.concat(F.lit("HIDDEN:"), "isbn13"))
