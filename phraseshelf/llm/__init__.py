@@ -1,6 +1,6 @@
 """Operators that prepare text for training language models.
 
-Filtering: `rules`, `classifier`, `language`, `secrets`. Near duplicates: `jaccard`, `forest`.
+Filtering: `rules`, `classifier`, `language`, `secret_scan`. Near duplicates: `jaccard`, `forest`.
 Tokens and output: `bpe`, `packing`, `token_files`, `sharding`. `jobs` applies each to its table.
 Nothing else in the library depends on this package.
 """

@@ -31,8 +31,9 @@ def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Add `ids`, the tokens of the whole `text`; the string of a special token gives its id.
 
     `tokenizer` is a `tokenizers` file of a BPE that drops white space and marks word ends. Of equal
-    pairs that overlap, the left one is merged. A null or blank text has no ids. Rows are independent,
-    so repeats and null ids are no different. Other columns are kept, but `ids` is replaced.
+    pairs that overlap, the left one is merged. A null or blank text has no ids. Rows are
+    independent, so repeats and null ids are no different. Other columns are kept, but `ids` is
+    replaced.
     """
     codec = _shared_codec(documents.sparkSession, tokenizer)
     ids = by_slice(lambda texts: codec().encode(texts), whole_text(), "ARRAY<INT>")
@@ -114,7 +115,8 @@ class Merges:
         order = ranks.argsort()
         ranks, positions = ranks[order], positions[mergeable][order]
         borders = run_offsets(ranks).tolist()
-        return [(int(ranks[begin]), positions[begin:end]) for begin, end in zip(borders, borders[1:])]
+        runs = zip(borders, borders[1:])
+        return [(int(ranks[begin]), positions[begin:end]) for begin, end in runs]
 
 
 class Codec:

@@ -48,8 +48,8 @@ def similar_vectors(
 
     A vector that is null, empty or zero, or has a null or infinite component or NaN, links with
     nothing, and vectors of different lengths never link. Equal vectors under different ids link.
-    Rows that share an id give one row, for the least of their vectors; those with a null id give one
-    row without links, which is kept. Other columns are ignored, and no rows give no rows.
+    Rows that share an id give one row, for the least of their vectors; those with a null id give
+    one row without links, which is kept. Other columns are ignored, and no rows give no rows.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("The threshold and the recall must lie between 0 and 1.")
@@ -194,7 +194,7 @@ def _link_counts(linked: DataFrame, threshold: float, capacity: int) -> DataFram
         "cell BIGINT, member BIGINT, n_links BIGINT",
     )
     counts = lookup_join(core, fellows, "cell").unionByName(compared)
-    return counts.groupBy("member").agg(F.min("cell").alias("cell"), F.sum("n_links").alias("n_links"))
+    return counts.groupBy("member", "cell").agg(F.sum("n_links").alias("n_links"))
 
 
 def _count_tile(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:

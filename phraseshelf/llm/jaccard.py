@@ -93,8 +93,9 @@ def _similar_links(shingled: DataFrame, percent: int, chunk_weight: int) -> Data
 
     def linked(tiles: DataFrame) -> DataFrame:
         rows = tiles.drop("size", "members", "chunks").join(shingled, "member")
-        order, schema = (F.desc("anchor"), "member"), "cell BIGINT, member BIGINT, doc_id BIGINT"
-        return map_tiles(rows, lambda tile: _link_tile(tile, percent), f"{schema}, root BIGINT", order)
+        order = (F.desc("anchor"), "member")
+        schema = "cell BIGINT, member BIGINT, doc_id BIGINT, root BIGINT"
+        return map_tiles(rows, lambda tile: _link_tile(tile, percent), schema, order)
 
     routed = materialize(routing.cell_members(shingled, percent))
     members, weight = routing.with_partners(routed, percent), F.col("size") + MAX_GROUPS
@@ -150,7 +151,7 @@ class _Sets:
 
 
 def _link_tile(tile: pa.RecordBatch, percent: int) -> pa.RecordBatch:
-    """Search the tree of the tile's high chunk for each set of its low one, and verify the finds."""
+    """Search the tree of the high chunk for each set of the low one, and verify the finds."""
     sets, chunk = _Sets(tile["shingles"]), tile["chunk"].to_numpy()
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     indexed = np.flatnonzero(chunk == high)
@@ -168,5 +169,6 @@ def _link_tile(tile: pa.RecordBatch, percent: int) -> pa.RecordBatch:
             joined = np.zeros(len(tile), dtype=bool)
             joined[roots[similar]] = joined[roots[probe]] = True
             roots[joined[roots]] = joined.argmax()
-    links = tile.select(["cell", "member", "doc_id"]).append_column("root", tile["doc_id"].take(roots))
+    members = tile.select(["cell", "member", "doc_id"])
+    links = members.append_column("root", tile["doc_id"].take(roots))
     return links.filter(np.bincount(roots)[roots] > 1)

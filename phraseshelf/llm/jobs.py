@@ -15,7 +15,7 @@ from phraseshelf.llm.jaccard import similar_documents
 from phraseshelf.llm.language import fit_languages, identify_languages
 from phraseshelf.llm.lattice import Vocabulary
 from phraseshelf.llm.rules import judge_quality
-from phraseshelf.llm.secrets import find_secrets
+from phraseshelf.llm.secret_scan import find_secrets
 from phraseshelf.llm.tokens import tokenizer_file
 from phraseshelf.operators.joins import broadcast_if_few
 from phraseshelf.scratch import materialize, new_folder

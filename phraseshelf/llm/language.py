@@ -61,7 +61,8 @@ def fit_languages(examples: DataFrame, vocabulary: Vocabulary, *, passes: int =
             smoothed = (1 - SMOOTHING) * shares + SMOOTHING / shape[1]
             log_probabilities = np.log(smoothed).astype(np.float32)
     documents = np.array([size for _, size in sizes], dtype=float)
-    return LanguageModel(vocabulary, languages, np.log(documents / documents.sum()), log_probabilities)
+    log_priors = np.log(documents / documents.sum())
+    return LanguageModel(vocabulary, languages, log_priors, log_probabilities)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -148,7 +149,7 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
 
 
 def _score_words(model: LanguageModel, words: pa.Array) -> pa.ListArray:
-    """Each word's log likelihood per language; 0 for a word without a letter, which tells nothing."""
+    """Each word's log likelihood per language; a word without a letter tells nothing, and has 0."""
     scores = np.zeros((len(words), len(model.languages)), dtype=np.float32)
     lettered = np.flatnonzero(_has_letter(words))
     spelt = _as_spelt(words.take(lettered))

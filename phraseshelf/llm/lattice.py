@@ -91,7 +91,11 @@ class Lattice:
         return np.add.reduceat(forward[self._last_nodes], self._first_stretches)
 
     def add_expected_uses(
-        self, uses: np.ndarray, log_probabilities: np.ndarray, models: np.ndarray, counts: np.ndarray
+        self,
+        uses: np.ndarray,
+        log_probabilities: np.ndarray,
+        models: np.ndarray,
+        counts: np.ndarray,
     ) -> None:
         """Add how often each piece is expected in `counts` copies of each word under its model.
 

@@ -31,7 +31,7 @@ class Encoding(NamedTuple):
     alphabet: str
 
     def as_struct(self) -> Column:
-        """The `name` and `alphabet`, and the chances that two and three symbols are of one class."""
+        """The `name` and `alphabet`, and the chances that two and three symbols share a class."""
         sizes = Counter(self.alphabet.translate(_CLASSES)).values()
         shares = [size / len(self.alphabet) for size in sizes]
         return F.struct(

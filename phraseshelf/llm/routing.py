@@ -28,9 +28,9 @@ MIN_BUCKETS = 32
 def sieve(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The `doc_id` of those `sets`, of `n_shingles` each, that may be similar to another.
 
-    A set needs `percent` of its shingles to occur elsewhere. Only the shingles with an even hash are
-    looked up, over all `texts`; the others are assumed to be shared. That halves the shuffle, and
-    errs only towards keeping a set.
+    A set needs `percent` of its shingles to occur elsewhere. Only the shingles with an even hash
+    are looked up, over all `texts`; the others are assumed to be shared. That halves the shuffle,
+    and errs only towards keeping a set.
     """
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(MIN_BUCKETS, math.ceil(total / 2 / BUCKET_SHINGLES))

@@ -95,7 +95,8 @@ def judge_quality(
     """Return each row's `doc_id`, the counts of its whole `text`, and the verdict.
 
     `base_failed` marks texts that are too short or mostly repeats; `kept` those others whose
-    `quality_probability` reaches `min_probability`. `objections` names the rules that voted against.
+    `quality_probability` reaches `min_probability`. `objections` names the rules that voted
+    against.
 
     A null or blank text has counts of 0 and fails. Repeated rows and null ids are judged like any
     other row, other columns are ignored, and no rows give no rows.
@@ -149,7 +150,8 @@ def fit_votes(rows: DataFrame, counts: Column, rules: Sequence[Rule] = RULES) ->
     model = estimated(posterior, posterior)
     for _ in range(_MAX_STEPS):
         prior, gains, losses = model.log_odds()
-        before, posterior = posterior, 1 / (1 + np.exp(-prior - in_favor @ gains - against @ losses))
+        log_odds = prior + in_favor @ gains + against @ losses
+        before, posterior = posterior, 1 / (1 + np.exp(-log_odds))
         model = estimated(frequency * posterior, frequency * (1 - posterior))
         if np.allclose(before, posterior, rtol=0, atol=_TOLERANCE):
             return model

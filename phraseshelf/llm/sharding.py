@@ -22,7 +22,8 @@ MAX_TABLE_SIZE = 2**20
 def lookup_table(shards: Iterable[int], size: int = TABLE_SIZE) -> list[int]:
     """The shard of each slot. The order in which the shards are named does not matter."""
     numbers = sorted(set(shards))
-    if not 2 <= size <= MAX_TABLE_SIZE or any(size % d == 0 for d in range(2, math.isqrt(size) + 1)):
+    divisors = (number for number in range(2, math.isqrt(size) + 1) if size % number == 0)
+    if not 2 <= size <= MAX_TABLE_SIZE or any(divisors):
         raise ValueError(f"The table's size must be a prime up to {MAX_TABLE_SIZE}, not {size}.")
     if not 1 <= len(numbers) <= size:
         raise ValueError(f"There must be between 1 and {size} shards.")

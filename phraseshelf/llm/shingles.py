@@ -37,7 +37,11 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def shingles_of_text(width: int) -> Column:
     """The set of `text`, as an array."""
-    return by_slice(lambda texts: as_lists(*shingle_sets(texts, width)), whole_text(), "ARRAY<BIGINT>")
+
+    def listed(texts: pa.Array) -> pa.ListArray:
+        return as_lists(*shingle_sets(texts, width))
+
+    return by_slice(listed, whole_text(), "ARRAY<BIGINT>")
 
 
 def summary_of_text(width: int) -> Column:

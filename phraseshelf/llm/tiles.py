@@ -1,8 +1,9 @@
 """Bounded pieces of work for comparing the members of cells of any size.
 
-A cell is dealt into chunks, and a tile is one chunk with itself or with another of its cell. Members
-that are `settled` are known to be linked among each other, so their chunks never meet: a cell that
-is one crowd of copies costs no tile at all, and one with a few strangers a tile per chunk.
+A cell is dealt into chunks, and a tile is one chunk with itself or with another of its cell.
+Members that are `settled` are known to be linked among each other, so their chunks never meet: a
+cell that is one crowd of copies costs no tile at all, and one with a few strangers a tile per
+chunk.
 """
 
 from collections.abc import Callable, Iterator
@@ -32,7 +33,8 @@ def deal_tiles(members: DataFrame, weight: Column, chunk_weight: int) -> DataFra
     def chunks(among: Column) -> Column:
         return F.ceil(F.sum(F.when(among, weight).otherwise(0)) / chunk_weight)
 
-    loads = members.groupBy("cell").agg(chunks(~settled).alias("open"), chunks(settled).alias("shut"))
+    cells = members.groupBy("cell")
+    loads = cells.agg(chunks(~settled).alias("open"), chunks(settled).alias("shut"))
     open_, shut, draw = F.col("open"), F.col("shut"), F.xxhash64("cell", "member")
     chunk = F.when(settled, open_ + F.pmod(draw, shut)).otherwise(F.pmod(draw, open_))
     partners = F.sequence(F.lit(0), F.when(settled, open_).otherwise(open_ + shut) - 1)

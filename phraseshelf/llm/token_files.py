@@ -14,7 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phraseshelf.folders import exists, locate
+from phraseshelf.folders import as_uri, exists
 from phraseshelf.llm.codes import CHUNK_WIDTHS, CodeFile, check_widths, encode_file
 from phraseshelf.llm.tasks import whole_text
 from phraseshelf.llm.texts import run_offsets, slices
@@ -50,7 +50,7 @@ def write_token_files(
     check_widths(widths)
     if exists(spark, f"{folder}/index"):
         raise FileExistsError(f"There are token files in {folder} already.")
-    encode, address = document_encoder(spark, tokenizer, end_id), _address(spark, folder)
+    encode, address = document_encoder(spark, tokenizer, end_id), as_uri(spark, folder)
 
     def write(batches: Batches) -> Batches:
         file_system, root = FileSystem.from_uri(address)
@@ -63,7 +63,8 @@ def write_token_files(
             with file_system.open_output_stream(f"{root}/{name}") as file:
                 file.write(encode_file(doc_ids, ids, offsets[1:], widths))
             entry = {"part": [part], "number": [number], "file": [name], "n_tokens": [len(ids)]}
-            yield pa.record_batch(entry | {"first_doc_id": doc_ids[:1], "last_doc_id": doc_ids[-1:]})
+            id_range = {"first_doc_id": doc_ids[:1], "last_doc_id": doc_ids[-1:]}
+            yield pa.record_batch(entry | id_range)
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text())
     order = ["doc_id", F.xxhash64("text")]
@@ -82,7 +83,7 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read every document back: `doc_id`, `start` in the stream, `n_tokens` and binary `ids`."""
-    address = _address(spark, folder)
+    address = as_uri(spark, folder)
 
     def read(batches: Batches) -> Batches:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
@@ -90,7 +91,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 doc_ids, offsets = file.documents()
                 ids = as_binary(file.all_ids(), offsets)
             starts, sizes = entry["start"] + offsets[:-1], np.diff(offsets)
-            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "n_tokens": sizes, "ids": ids})
+            columns = {"doc_id": doc_ids, "start": starts, "n_tokens": sizes, "ids": ids}
+            yield pa.record_batch(columns)
 
     files = spread(_index(spark, folder).select("file", "start"), "file")
     return map_partitions(files, read, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY")
@@ -102,7 +104,7 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     Positions that are null or outside the stream give no row.
     """
     spark = positions.sparkSession
-    address = _address(spark, folder)
+    address = as_uri(spark, folder)
 
     def look_up(batches: Batches) -> Batches:
         for batch in batches:
@@ -129,12 +131,6 @@ def _index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
-def _address(spark: SparkSession, folder: str) -> str:
-    """The folder as a full URI, which means the same to Arrow on every executor."""
-    file_system, location = locate(spark, folder)
-    return file_system.makeQualified(location).toUri().toASCIIString()
-
-
 @contextmanager
 def _opened(address: str, name: str) -> Iterator[CodeFile]:
     file_system, root = FileSystem.from_uri(address)

@@ -60,7 +60,8 @@ def test_any_text_matches_the_library(encoder, library, texts):
 
 
 def test_null_and_unknown_ids_are_skipped(spark, file, library):
-    rows = spark.createDataFrame([(None,), ([],), ([320, None, -4, 10**6, 49407],)], "ids ARRAY<INT>")
+    lists = [None, [], [320, None, -4, 10**6, 49407]]
+    rows = spark.createDataFrame(zip(lists), "ids ARRAY<INT>")
     expected = ["", "", library.decode([320, 49407], skip_special_tokens=False)]
     assert [row.decoded for row in bpe.decode(rows, file).collect()] == expected
 

@@ -39,14 +39,16 @@ def test_planted_groups_match_the_statement(spark, tmp_path):
     draw = np.random.default_rng(0)
     base = units(draw.normal(size=(400, 32)))
     copies = turned(base[draw.integers(0, 50, 200)], draw.uniform(0.85, 1, (200, 1)), draw)
-    pq.write_table(table_of(np.vstack([base, 3 * copies]).astype("f4")), tmp_path / "embeddings.parquet")
+    vectors = np.vstack([base, 3 * copies]).astype(np.float32)
+    pq.write_table(table_of(vectors), tmp_path / "embeddings.parquet")
     assert_matches_sql(spark, jobs.group_similar_vectors, str(tmp_path), "embeddings")
 
 
 def test_pairs_just_above_the_threshold_are_recalled_and_those_below_never_linked(spark):
     draw = np.random.default_rng(1)
     base = units(draw.normal(size=(10_000, 64)))
-    vectors = np.vstack([base, turned(base[:5000], 0.9001, draw), turned(base[5000:], 0.8999, draw)])
+    above, below = turned(base[:5000], 0.9001, draw), turned(base[5000:], 0.8999, draw)
+    vectors = np.vstack([base, above, below])
     found = similar_vectors(spark.createDataFrame(table_of(vectors))).where("NOT kept").collect()
     assert all(row.component_id == row.vec_id - 10_000 < 5000 for row in found)
     assert len(found) >= 0.99 * 5000

@@ -55,13 +55,15 @@ def test_a_crowd_that_is_divided_over_many_tiles_loses_no_link(documents, many_t
 
 def test_other_widths_and_thresholds(documents):
     texts = mixed_texts()
-    assert rows_of(similar_documents(documents(texts), width=2, percent=50)) == all_pairs(texts, 2, 50)
+    found = similar_documents(documents(texts), width=2, percent=50)
+    assert rows_of(found) == all_pairs(texts, width=2, percent=50)
 
 
 def test_odd_texts_and_the_exact_threshold(documents):
     long = prose(60_000)
-    three_of_four, two_of_three = ["a b c d e f g", "A b\nc d e f g h"], ["t u v w x y", "t u v w x y z"]
-    texts = [*ODD_TEXTS, "", "A", "É", "é", *three_of_four, *two_of_three, long, edited(long, 900, 0)]
+    three_of_four = ["a b c d e f g", "A b\nc d e f g h"]
+    two_of_three = ["t u v w x y", "t u v w x y z"]
+    texts = [*ODD_TEXTS, "", *"AÉé", *three_of_four, *two_of_three, long, edited(long, 900, 0)]
     assert rows_of(similar_documents(with_clashing_columns(documents(texts)))) == all_pairs(texts)
 
 
@@ -71,13 +73,15 @@ def test_one_row_of_each_group_stays_whatever_its_ids(documents):
     table = with_clashing_columns(documents([*rows, (None, text), (10, None)]))
     kept = drop_similar(table)
     assert kept.columns == table.columns
-    assert rows_of(kept.select("doc_id", "text")) == [(None, text), (3, text), (9, None), (10, None)]
+    expected = [(None, text), (3, text), (9, None), (10, None)]
+    assert rows_of(kept.select("doc_id", "text")) == expected
 
 
 def test_texts_that_only_share_a_template_are_never_compared(documents):
     template = prose(84, 1)
     texts = [template + "".join(f" own{at}x{word}" for word in range(20)) for at in range(50)]
-    sets = documents(texts).select(F.col("doc_id").alias("member"), shingles_of_text(5).alias("shingles"))
+    columns = {"member": F.col("doc_id"), "shingles": shingles_of_text(5)}
+    sets = documents(texts).withColumns(columns)
     members = routing.cell_members(sets, 75)
     assert members.count() == 50 and routing.with_partners(members, 75).isEmpty()
 

@@ -32,7 +32,7 @@ def probabilities():
 @pytest.fixture(scope="module")
 def model(spark):
     # Both languages are made up for the test.
-    rows = [(prose(300), "one"), ("qwx yyf wqf " * 100, "two"), ("unlabelled", None), (None, "none")]
+    rows = [(prose(300), "one"), ("qwx yyf wqf " * 100, "two"), ("no label", None), (None, "none")]
     examples = spark.createDataFrame([*rows, ("12 !", "digits")], "text STRING, lang STRING")
     return fit_languages(with_clashing_columns(examples), SMALL)
 

@@ -2,7 +2,7 @@
 
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -50,7 +50,7 @@ def test_odd_and_repeated_rows_are_cut_as_the_library_encodes_them(documents, fi
     texts = [*enumerate([*ODD_TEXTS, prose(30_000)]), (4, "a"), (None, "no id")]
     rows = with_clashing_columns(documents(texts))
     pieces = cut_into_pieces(rows, tokenizer_file(file), tokens=16, end_id=2).collect()
-    assert sorted(map(repr, map(tuple, pieces))) == sorted(map(repr, expected_pieces(texts, 16, file)))
+    assert Counter(map(tuple, pieces)) == Counter(expected_pieces(texts, 16, file))
 
 
 def test_assembled_sequences_hold_each_piece_at_its_offset(documents):

@@ -49,5 +49,6 @@ def test_the_samples_end_as_pieces_of_good_and_different_documents(spark, sample
 
 
 def test_no_documents_pass_through_all_stages(spark, sample_dir, tmp_path):
-    jobs.read(spark, sample_dir, "documents").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    nothing = jobs.read(spark, sample_dir, "documents").limit(0)
+    nothing.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

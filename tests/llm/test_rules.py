@@ -77,7 +77,7 @@ def test_one_objection_is_outvoted_but_junk_goes(documents):
     clean = [prose(200, seed) for seed in range(30)]
     with_refrain = prose(300, 99).replace("\n", " ") + "\nla la" * 5
     # Deliberately corrupted for the test.
-    junk = [" ".join(f"{word}###" for word in clean[0].split()), clean[1].upper().replace(" ", "!! ")]
+    junk = [clean[0].replace(" ", "### "), clean[1].upper().replace(" ", "!! ")]
     texts = [*clean, with_refrain, *junk, None, "too short", (0, clean[0]), (None, clean[2])]
     rows = with_clashing_columns(documents(texts))
     kept = keep_good(rows)
