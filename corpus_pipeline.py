@@ -7,7 +7,7 @@ last return the columns of `docs`, extra ones included, and an empty table passe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phraseshelf.llm import jaccard, jobs, language, rules, secrets
+from phraseshelf.llm import jaccard, jobs, language, rules, secret_scan
 from phraseshelf.scratch import materialize
 
 
@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the secrets in each text, and bring `n_chars` up to date; every row stays."""
-    redacted = secrets.redact_secrets(docs)
+    redacted = secret_scan.redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
