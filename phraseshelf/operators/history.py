@@ -7,7 +7,7 @@ from phraseshelf.functions import dates
 from phraseshelf.functions.text import shard_of
 from phraseshelf.operators import corpus
 from phraseshelf.operators.joins import lookup_join
-from phraseshelf.operators.ranking import first_per_group, with_slice
+from phraseshelf.operators.ranking import first_per_group, first_rows, with_slice
 from phraseshelf.scratch import materialize
 
 INDEX_PREFIX = "history_"
@@ -95,6 +95,18 @@ def daily_leaders(history: DataFrame, count: int) -> DataFrame:
     )
 
 
+def leading_phrases(entries: DataFrame, count: int) -> DataFrame:
+    """The `count` phrases with most `runs` among distinct entries, with their rated categories."""
+    runs = entries.groupBy("phrase").agg(F.count_distinct("run_id").alias("runs"))
+    leaders = F.broadcast(first_rows(runs, [F.desc("runs"), "phrase"], count))
+    categories = entries.join(leaders, "phrase").groupBy("place", "phrase", "runs", "category")
+    return categories.agg(
+        F.avg("rating").alias("mean_rating"),
+        F.max_by("rating", F.struct("logged_at", "entry_id")).alias("latest_rating"),
+        F.max("logged_at").alias("last_logged_at"),
+    )
+
+
 def daily_ratings(history: DataFrame) -> DataFrame:
     """Per phrase, category and day, the number of entries and their mean rating."""
     entries = distinct_entries(history.drop("run_id")).where(F.col("category").isNotNull())

@@ -2,5 +2,6 @@
 
 A job works off whatever has landed since its last run and returns the table, or keeps going if it
 is given an interval `every`. Its checkpoint lies in the `warehouse` beside the table, so a restart
-loses and repeats nothing. No job sets a watermark: records count however late they are.
+loses and repeats nothing. No job sets a watermark: records count however late they are. SQL
+finds each live table by its name in the warehouse's database, also while the stream runs.
 """

@@ -62,11 +62,11 @@ def stream_phrase_totals(
     newest delivery counts, in whatever order the files arrive.
     """
     lines = corpus_files.typed_lines(stream_table(spark, data_dir, "bigram_lines"))
-    return PHRASE_TOTALS.follow_facts(
+    return PHRASE_TOTALS.follow_summaries(
         warehouse or Warehouse(spark),
-        lines.where(deliveries.is_count()).drop("line"),
+        deliveries.last_counts(lines.where(deliveries.is_count())),
         every,
-        condense=deliveries.last_counts,
+        detail_key=("phrase", "pub_year"),
         summarize=_phrase_totals,
     )
 

@@ -24,6 +24,18 @@ CATEGORY_RATINGS = LiveTable(
     "start_day DATE, category STRING, entries BIGINT, rating DOUBLE, lowest DOUBLE, highest DOUBLE",
     key=("start_day", "category"),
 )
+RATED_ENTRIES = LiveTable(
+    "live_rated_entries",
+    "log_day DATE, entry_id BIGINT, run_id BIGINT, phrase STRING, category STRING, rating DOUBLE,"
+    " logged_at TIMESTAMP_NTZ",
+    key=("log_day", "entry_id"),
+)
+DASHBOARD = LiveTable(
+    "live_dashboard",
+    "place INT, phrase STRING, runs BIGINT, category STRING, mean_rating DOUBLE,"
+    " latest_rating DOUBLE, last_logged_at TIMESTAMP_NTZ",
+    key=("place", "category"),
+)
 
 
 def stream_history_append(
@@ -104,6 +116,37 @@ def stream_category_ratings(
     return CATEGORY_RATINGS.follow_updates(warehouse or Warehouse(spark), weeks, every)
 
 
+def stream_live_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int = 10,
+    every: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Keep the current week's most searched phrases, with their latest rating per category.
+
+    The week ends with the day of the newest rated entry. `live_rated_entries` holds each entry
+    once, by day, and every batch derives the `count` phrases of `live_dashboard` from its last
+    seven days.
+    """
+    warehouse = warehouse or Warehouse(spark)
+    rated = stream_table(spark, data_dir, "search_history").dropna(subset=["category", "rating"])
+    entry = F.max(F.struct("run_id", "phrase", "category", "rating", "logged_at")).alias("entry")
+    entries = rated.groupBy(history.log_day(), "entry_id").agg(entry).select("*", "entry.*")
+
+    def apply(batch: DataFrame, _: int) -> None:
+        noted = warehouse.partitioned(RATED_ENTRIES.name).notes().get("last_day")
+        newest = batch.agg(F.max(F.unix_date("log_day"))).first()[0]
+        last_day = max((day for day in (noted, newest) if day is not None), default=None)
+        RATED_ENTRIES.upsert(warehouse, batch, last_day=last_day)
+        day = F.date_from_unix_date((F.lit(last_day) - F.col("id")).cast("int")).alias("log_day")
+        week = RATED_ENTRIES.matching(warehouse, spark.range(history.WEEK_DAYS).select(day))
+        DASHBOARD.replace(warehouse, history.leading_phrases(week, count))
+
+    return DASHBOARD.follow(warehouse, entries.drop("entry"), every, apply)
+
+
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries with their `position` in the input, which tells even exact copies apart."""
     position = F.hash("_metadata.file_name", "_metadata.row_index")

@@ -1,6 +1,10 @@
-"""Keyed tables that a stream inserts into, updates and deletes from."""
+"""Keyed tables that a stream inserts into, updates and deletes from, and that SQL reads by name.
 
-from collections.abc import Callable
+A table is partitioned into hash buckets of its first key column. A batch reads and rewrites only
+the buckets that it touches, and readers see all of a batch or nothing of it.
+"""
+
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,15 +13,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from phraseshelf.operators.joins import lookup_join
+from phraseshelf.partitions import Partition, partitions_in
+from phraseshelf.scratch import staged
 from phraseshelf.sinks.warehouse import Warehouse
-from phraseshelf.streaming.batch_log import BatchLog
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_BUCKET = "bucket"
+
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The definition of a table with one row per `key`, stored as the changes of each batch."""
+    """The definition of a table with one row per `key`."""
 
     name: str
     schema: str
@@ -25,7 +32,7 @@ class LiveTable:
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The table as of the last finished batch. Safe to call while the stream runs."""
-        return self._current(self._changes(warehouse).rows()).drop("_batch_id", "_present")
+        return self._stored(warehouse, None)
 
     def follow_updates(
         self,
@@ -35,66 +42,136 @@ class LiveTable:
         present: Column | None = None,
     ) -> DataFrame:
         """Store the rows of a streaming aggregate by `key`; those not `present` are deleted."""
+        return self.follow(
+            warehouse, updates, every, lambda batch, _: self.upsert(warehouse, batch, present)
+        )
 
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            self._upsert(warehouse, batch, batch_id, present)
-
-        writer = updates.writeStream.outputMode("update").foreachBatch(apply)
-        run_stream(writer, warehouse, self.name, every)
-        return self.read(warehouse)
-
-    def follow_facts(
+    def follow_summaries(
         self,
         warehouse: Warehouse,
-        facts: DataFrame,
+        details: DataFrame,
         every: str | None,
         *,
-        condense: Transform,
+        detail_key: tuple[str, ...],
         summarize: Transform,
     ) -> DataFrame:
-        """Store an aggregate of an aggregate, which Spark cannot stream without a watermark.
+        """Store an aggregate of a streaming aggregate, which Spark does not do without a watermark.
 
-        Each batch logs its `facts` in the shorter form that `condense` gives them, with the same
-        columns. Then `summarize` recomputes the rows for just those values of the first key column
-        that the batch touched, from all their condensed facts so far.
+        Spark's state holds the `details`, and those that change are stored too. `summarize` then
+        gets all details of just those values of the first key column that the batch touched.
         """
-        subject = self.key[0]
+        kept = self._details(details, detail_key)
 
-        def for_log(rows: DataFrame) -> DataFrame:
-            return condense(rows).sortWithinPartitions(subject)
+        def apply(batch: DataFrame, _: int) -> None:
+            kept.upsert(warehouse, batch)
+            touched = kept.matching(warehouse, batch.select(self.key[0]))
+            with staged(summarize(touched), warehouse.spark) as summaries:
+                self.upsert(warehouse, summaries)
+
+        return self.follow(warehouse, details, every, apply)
+
+    def follow_sums(
+        self,
+        warehouse: Warehouse,
+        details: DataFrame,
+        every: str | None,
+        *,
+        detail_key: tuple[str, ...],
+        amounts: Mapping[str, Column],
+    ) -> DataFrame:
+        """Store the sums of `amounts` over a streaming aggregate, moving them by what changed."""
+        kept = self._details(details, detail_key)
 
-        folder = f"{warehouse.path(self.name)}/facts"
-        log = BatchLog(warehouse.spark, folder, condense(facts).schema, for_log)
+        def signed(rows: DataFrame, sign: int) -> DataFrame:
+            values = [(sign * amount).alias(name) for name, amount in amounts.items()]
+            return rows.select(*self.key, *values)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            relevant = log.add(batch_id, for_log(batch))
-            if batch_id > 0:
-                earlier = _of_same_subjects(log.rows(before=batch_id), relevant, subject)
-                relevant = condense(relevant.union(earlier))
-            self._upsert(warehouse, summarize(relevant), batch_id)
+            # The sums move before the details do, and only once if the batch is replayed.
+            if warehouse.partitioned(self.name).notes().get("batch_id") != batch_id:
+                before = kept.matching(warehouse, batch.select(*detail_key))
+                sums = self.matching(warehouse, batch.select(*self.key))
+                terms = sums.unionByName(signed(batch, 1)).unionByName(signed(before, -1))
+                moved = terms.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in amounts))
+                with staged(moved, warehouse.spark) as rows:
+                    self.upsert(warehouse, rows, batch_id=batch_id)
+            kept.upsert(warehouse, batch)
+
+        return self.follow(warehouse, details, every, apply)
+
+    def follow(
+        self,
+        warehouse: Warehouse,
+        updates: DataFrame,
+        every: str | None,
+        apply: Callable[[DataFrame, int], None],
+    ) -> DataFrame:
+        """Hand `apply` the rows of a streaming aggregate that each batch changes."""
+
+        def computed_once(batch: DataFrame, batch_id: int) -> None:
+            with staged(batch, warehouse.spark) as rows:
+                apply(rows, batch_id)
 
-        run_stream(facts.writeStream.foreachBatch(apply), warehouse, self.name, every)
+        if warehouse.exists(self.name):
+            warehouse.read(self.name)
+        writer = updates.writeStream.outputMode("update").foreachBatch(computed_once)
+        run_stream(writer, warehouse, self.name, every)
         return self.read(warehouse)
 
-    def _upsert(
-        self, warehouse: Warehouse, rows: DataFrame, batch_id: int, present: Column | None = None
+    def matching(self, warehouse: Warehouse, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the `keys`, which include the first key column."""
+        nearby = self._stored(warehouse, self._buckets_of(warehouse, keys))
+        return lookup_join(nearby, keys.distinct(), keys.columns, "left_semi")
+
+    def upsert(
+        self, warehouse: Warehouse, rows: DataFrame, present: Column | None = None, **notes
+    ) -> None:
+        """Put the rows in place of those with their keys; a row not `present` only deletes."""
+        touched = self._buckets_of(warehouse, rows)
+        new = (rows if present is None else rows.where(present)).select(self._columns())
+        if warehouse.exists(self.name):
+            stored = self._stored(warehouse, touched)
+            new = lookup_join(stored, rows.select(*self.key), self.key, "left_anti").union(new)
+        self._write(warehouse, new, touched, notes)
+
+    def replace(self, warehouse: Warehouse, rows: DataFrame) -> None:
+        """Put the rows in place of all others."""
+        every_bucket = {(str(bucket),) for bucket in range(self._bucket_count(warehouse))}
+        self._write(warehouse, rows.select(self._columns()), every_bucket, {})
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def _details(self, details: DataFrame, key: tuple[str, ...]) -> "LiveTable":
+        schema = ", ".join(f"{name} {kind}" for name, kind in details.dtypes)
+        return LiveTable(f"{self.name}_details", schema, key)
+
+    def _stored(self, warehouse: Warehouse, buckets: set[Partition] | None) -> DataFrame:
+        table = warehouse.partitioned(self.name)
+        if table.manifest() is None:
+            return warehouse.spark.read.schema(self.schema).parquet()
+        return table.read(buckets).drop(_BUCKET)
+
+    def _write(
+        self, warehouse: Warehouse, rows: DataFrame, replacing: set[Partition], notes: dict
     ) -> None:
-        log = self._changes(warehouse)
-        marks = {
-            "_batch_id": F.lit(batch_id).cast("bigint"),
-            "_present": F.lit(True) if present is None else present,
-        }
-        log.add(batch_id, rows.withColumns(marks).select(log.schema.names))
+        noted = notes | {"buckets": self._bucket_count(warehouse)}
+        gathered = self._with_bucket(warehouse, rows).hint("rebalance", _BUCKET)
+        warehouse.write_partitions(
+            self.name, gathered, [_BUCKET], replacing=replacing, note=lambda _: noted
+        )
 
-    def _changes(self, warehouse: Warehouse) -> BatchLog:
-        schema = StructType.fromDDL(f"{self.schema}, _batch_id BIGINT, _present BOOLEAN")
-        folder = f"{warehouse.path(self.name)}/changes"
-        return BatchLog(warehouse.spark, folder, schema, self._current)
+    def _buckets_of(self, warehouse: Warehouse, rows: DataFrame) -> set[Partition]:
+        return partitions_in(self._with_bucket(warehouse, rows), [_BUCKET])
 
-    def _current(self, changes: DataFrame) -> DataFrame:
-        values = F.struct(changes.drop(*self.key).columns)
-        newest = changes.groupBy(*self.key).agg(F.max_by(values, "_batch_id").alias("row"))
-        return newest.select(*self.key, "row.*").where("_present").select(changes.columns)
+    def _with_bucket(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        count = F.lit(self._bucket_count(warehouse))
+        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(self.key[0]), count))
+
+    def _bucket_count(self, warehouse: Warehouse) -> int:
+        """Like Spark's state, a table keeps the number of shuffle partitions that it began with."""
+        first = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+        return warehouse.partitioned(self.name).notes().get("buckets", first)
 
 
 def run_stream(
@@ -108,10 +185,3 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def _of_same_subjects(logged: DataFrame, new: DataFrame, subject: str) -> DataFrame:
-    # The log's files are sorted, so the range lets Parquet skip the parts about other subjects.
-    lowest, highest = new.agg(F.min(subject), F.max(subject)).first()
-    nearby = logged.where(F.col(subject).between(lowest, highest))
-    return lookup_join(nearby, new.select(subject).distinct(), subject, "left_semi")

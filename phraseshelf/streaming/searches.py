@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phraseshelf.operators import pages, ratings, volumes
-from phraseshelf.operators.joins import lookup_join
+from phraseshelf.operators.joins import broadcast_if_small, lookup_join
 from phraseshelf.operators.volumes import BOOK
 from phraseshelf.sinks.warehouse import Warehouse
 from phraseshelf.sources.tables import read_tables, stream_table
 from phraseshelf.streaming.live import LiveTable
-from phraseshelf.streaming.repeats import first_sightings
 
 # A page is timely if it lands at most this long after its search.
 TIMELY_WITHIN = "INTERVAL 60 SECONDS"
@@ -45,23 +44,19 @@ def stream_search_ratings(
     `search_to_history`. A batch recomputes only the searches whose pages it brings.
     """
     found = volumes.rated(pages.flatten(stream_table(spark, data_dir, "volume_pages")))
-    sightings = found.select(
-        "search_id", *BOOK, F.col("rating").alias("rating_sum"), F.lit(1).alias("sightings")
-    )
-
-    def per_book(facts: DataFrame) -> DataFrame:
-        return facts.groupBy("search_id", *BOOK).agg(
-            F.sum("rating_sum").alias("rating_sum"), F.sum("sightings").alias("sightings")
-        )
+    book = ("search_id", *BOOK)
+    books = found.groupBy(*book).agg(F.avg("rating").alias("rating"))
 
-    def per_category(books: DataFrame) -> DataFrame:
+    def per_category(touched: DataFrame) -> DataFrame:
         searches, readers = read_tables(spark, data_dir, "searches", "reader_ratings")
-        rated = books.withColumn("rating", F.col("rating_sum") / F.col("sightings"))
-        summary = ratings.summarize(ratings.blend(rated, readers), ["search_id", "category"])
-        return lookup_join(summary, searches, "search_id")
-
-    return SEARCH_RATINGS.follow_facts(
-        warehouse or Warehouse(spark), sightings, every, condense=per_book, summarize=per_category
+        isbns = broadcast_if_small(touched.select("isbn13").distinct(), "isbn13")
+        merged = ratings.blend(touched, readers.join(isbns, "isbn13", "left_semi"))
+        first, last = touched.agg(F.min("search_id"), F.max("search_id")).first()
+        nearby = searches.where(F.col("search_id").between(first, last))
+        return lookup_join(ratings.summarize(merged, SEARCH_RATINGS.key), nearby, "search_id")
+
+    return SEARCH_RATINGS.follow_summaries(
+        warehouse or Warehouse(spark), books, every, detail_key=book, summarize=per_category
     )
 
 
@@ -82,8 +77,12 @@ def stream_search_progress(
         "search_id", F.col("fetched_at").alias("time"), F.lit(1).alias("pages"), "item_count"
     )
     events = asked.unionByName(answers, allowMissingColumns=True)
-    return SEARCH_PROGRESS.follow_facts(
-        warehouse or Warehouse(spark), events, every, condense=_per_instant, summarize=_progress
+    return SEARCH_PROGRESS.follow_summaries(
+        warehouse or Warehouse(spark),
+        _per_instant(events),
+        every,
+        detail_key=("search_id", "time"),
+        summarize=_progress,
     )
 
 
@@ -99,14 +98,12 @@ def stream_decade_counts(
     In the table `live_decade_counts`, a book counts once however many searches find it.
     """
     found = pages.flatten(stream_table(spark, data_dir, "volume_pages"))
-    book = ["decade", "category", "isbn13"]
-    hits = volumes.dated(volumes.described(found)).select(*book, "page_id")
-    new_books = first_sightings(hits, book, spread_by=F.col("page_id"))
-    both = hits.withColumn("new", F.lit(False)).union(new_books.withColumn("new", F.lit(True)))
-    counts = both.groupBy("decade", "category").agg(
-        F.count_if(~F.col("new")).alias("hits"), F.count_if("new").alias("books")
+    book = ("isbn13", "decade", "category")
+    books = volumes.dated(volumes.described(found)).groupBy(*book).agg(F.count("*").alias("hits"))
+    amounts = {"hits": F.col("hits"), "books": F.lit(1)}
+    return DECADE_COUNTS.follow_sums(
+        warehouse or Warehouse(spark), books, every, detail_key=book, amounts=amounts
     )
-    return DECADE_COUNTS.follow_updates(warehouse or Warehouse(spark), counts, every)
 
 
 def _per_instant(events: DataFrame) -> DataFrame:

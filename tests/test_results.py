@@ -5,7 +5,7 @@ side, and each test then looks at the outcome of its own.
 """
 
 import re
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import pytest
 
@@ -13,8 +13,7 @@ from phraseshelf.cli import Job, jobs
 from phraseshelf.specs import sql_for
 from tests.compare import assert_same_rows, plan_of, run_sql
 from tests.conftest import MANY_TASKS
-
-JOBS_AT_ONCE = 4
+from tests.together import side_by_side
 
 every_job = pytest.mark.parametrize("job", jobs().values(), ids=jobs())
 exact_jobs = pytest.mark.parametrize("job", [job for job in jobs().values() if sql_for(job)])
@@ -27,10 +26,7 @@ def run_selected(request, session, data_dir) -> dict[Job, Future]:
         frame = job(session, data_dir)
         return frame, frame.toArrow()
 
-    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
-    selected = [test.callspec.params["job"] for test in tests]
-    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        return {job: pool.submit(run, job) for job in selected}
+    return side_by_side(request, run)
 
 
 @pytest.fixture(scope="module")

@@ -1,15 +1,19 @@
 """Streams reach the same table whatever the arrival order, batch borders and restarts."""
 
+from datetime import timedelta
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from phraseshelf.streaming import batch_log, feeds, history, searches
-from phraseshelf.streaming.batch_log import BatchLog
+from phraseshelf import Warehouse
+from phraseshelf.sources.corpus_files import EDITION
+from phraseshelf.specs import sql_for
+from phraseshelf.streaming import feeds, history, searches
+from phraseshelf.streaming.live import LiveTable
 from tests.awkward import START, TABLES
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.inputs import body, item, write_tables
+from tests.together import side_by_side
 
 STREAMED_TABLES = {
     searches.stream_search_ratings: ["volume_pages"],
@@ -18,6 +22,7 @@ STREAMED_TABLES = {
     history.stream_history_append: ["search_history"],
     history.stream_search_popularity: ["search_history"],
     history.stream_category_ratings: ["search_history"],
+    history.stream_live_dashboard: ["search_history"],
     feeds.stream_latest_ratings: ["rating_records"],
     feeds.stream_phrase_totals: ["bigram_lines"],
 }
@@ -32,21 +37,36 @@ def forget_commit(folder, batch_id):
         path.unlink()
 
 
+@pytest.fixture(scope="module")
+def after_each_run(request, spark, tmp_path_factory):
+    """Per job and run, its table and what its statement gives for the rows landed by then."""
+
+    def feed(job):
+        folder, names = tmp_path_factory.mktemp(job.__name__), STREAMED_TABLES[job]
+        warehouse = Warehouse(spark, str(folder / "warehouse"))
+        arriving = {name: Random(5).sample(TABLES[name], len(TABLES[name])) for name in names}
+        data_dir = write_tables(folder, {name: TABLES[name] for name in TABLES.keys() - names})
+        outcomes = []
+
+        def run():
+            table = job(spark, data_dir, warehouse=warehouse).toArrow()
+            outcomes.append((table, run_sql(sql_for(job), data_dir)))
+
+        for batch_id in range(BATCHES):
+            write_tables(folder, {name: rows[batch_id::BATCHES] for name, rows in arriving.items()})
+            run()
+            if batch_id % 2 == 0:
+                forget_commit(folder, batch_id)
+        run()
+        return outcomes
+
+    return side_by_side(request, feed)
+
+
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_shuffled_arrivals_with_replayed_batches(
-    spark, job, tables, warehouse, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(batch_log, "BATCHES_PER_SNAPSHOT", 2)
-    arriving = {
-        name: Random(5).sample(TABLES[name], len(TABLES[name])) for name in STREAMED_TABLES[job]
-    }
-    data_dir = tables(**{name: rows for name, rows in TABLES.items() if name not in arriving})
-    for batch_id in range(BATCHES):
-        tables(**{name: rows[batch_id::BATCHES] for name, rows in arriving.items()})
-        assert_matches_sql(job(spark, data_dir, warehouse=warehouse), job, data_dir)
-        if batch_id % 2 == 0:
-            forget_commit(tmp_path, batch_id)
-    assert_matches_sql(job(spark, data_dir, warehouse=warehouse), job, data_dir)
+def test_shuffled_arrivals_with_replayed_batches(job, after_each_run):
+    for table, expected in after_each_run[job].result():
+        assert_same_rows(table, expected)
 
 
 def test_a_book_is_inserted_updated_and_deleted(spark, tables, warehouse):
@@ -62,15 +82,52 @@ def test_a_book_is_inserted_updated_and_deleted(spark, tables, warehouse):
     assert after(5, 9, "eng", "5") == [5.0]
 
 
-def test_a_log_folds_old_batches_and_counts_a_replay_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_log, "BATCHES_PER_SNAPSHOT", 3)
-    schema = StructType.fromDDL("id BIGINT")
-    log = BatchLog(spark, str(tmp_path), schema, lambda rows: rows.agg(F.sum("id").alias("id")))
-    assert rows_of(log.rows()) == []
-    for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 6, 7):
-        log.add(batch_id, spark.range(batch_id, batch_id + 1))
-    assert rows_of(log.rows()) == [(6,), (7,), (sum(range(6)),)]
-    assert rows_of(log.rows(before=7)) == [(6,), (sum(range(6)),)]
+def test_a_small_batch_opens_only_the_buckets_that_it_touches(spark, tables, warehouse, tmp_path):
+    def deliver(delivery_id, phrases):
+        lines = [f"ab {phrase}\t2000\t{delivery_id}\t1" for phrase in phrases]
+        rows = [(delivery_id, f"{EDITION}-ab.gz", *line) for line in enumerate(lines)]
+        feeds.stream_phrase_totals(spark, tables(bigram_lines=rows), warehouse=warehouse)
+
+    deliver(1, range(100))
+    deliver(2, [7])
+    (bucket,) = {path.name for path in tmp_path.glob("warehouse/*/write=2/bucket=*")}
+    for file in tmp_path.glob("warehouse/*/write=1/*/*.parquet"):
+        file.write_text("Made-up damage: reading this file would fail.")
+    deliver(3, [7])
+    table = spark.table(warehouse.table_name("live_phrase_totals"))
+    assert table.where(f"{bucket} AND phrase = 'ab 7'").first().match_count == 3
+
+
+def test_sums_move_once_if_a_batch_stops_halfway(spark, tables, warehouse, monkeypatch):
+    def counts(*page_ids):
+        pages = [(n, 1, 0, START, body(item("T", ["13"], ["Law"], 4, "1983"))) for n in page_ids]
+        job = searches.stream_decade_counts
+        return rows_of(job(spark, tables(volume_pages=pages), warehouse=warehouse))
+
+    def stopping(table, *arguments, upsert=LiveTable.upsert, **notes):
+        assert not table.name.endswith("details"), "stopped"
+        upsert(table, *arguments, **notes)
+
+    assert counts(1) == [(1980, "Law", 1, 1)]
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr(LiveTable, "upsert", stopping)
+        counts(2)
+    assert counts() == [(1980, "Law", 2, 1)]
+
+
+def test_another_session_follows_the_dashboard_by_name_as_its_week_moves(spark, tables, warehouse):
+    reader = spark.newSession()
+
+    def shown(entry_id, phrase, day):
+        entry = (entry_id, entry_id, phrase, "Law", float(entry_id), START + timedelta(day), START)
+        history.stream_live_dashboard(spark, tables(search_history=[entry]), warehouse=warehouse)
+        table = warehouse.table_name("live_dashboard")
+        return rows_of(reader.sql(f"SELECT place, phrase, runs, latest_rating FROM {table}"))
+
+    assert shown(1, "a", 0) == [(1, "a", 1, 1.0)]
+    assert shown(2, "b", 6) == [(1, "a", 1, 1.0), (2, "b", 1, 2.0)]
+    assert shown(3, "b", 7) == [(1, "b", 2, 3.0)]
+    assert shown(4, "b", 1) == [(1, "b", 3, 3.0)]
 
 
 def test_a_missing_table_is_not_taken_for_an_empty_one(spark, tmp_path):
