@@ -1,28 +1,42 @@
 """K-means over phrase curves, with a result that depends on the curves alone.
 
 MLlib's k-means draws its start by row position, so its clusters change with the partitioning. Here
-the start comes from a small sample chosen by hash, and each pass over all curves adds up whole
-numbers, which gives the same sums in any order.
+the draws go by hash, and each pass over all curves adds up whole numbers, which gives the same sums
+in any order. The start follows k-means|| (Bahmani et al., 2012): a few passes draw candidates, the
+more readily the farther a curve is from those so far, and the candidates' groups are then
+clustered.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phraseshelf.models.curves import draw
 from phraseshelf.operators.batches import map_batches, to_lists, to_matrix
 
-SAMPLE_SIZE = 4096
+DRAWS = 3
+CANDIDATES_PER_CLUSTER = 16
 STARTS = 8
 SEED = 1
-MAX_PASSES = 50
-# Clustering stops once at most this share of the curves is nearer to another cluster's mean.
+# Clustering has settled once at most this share of the curves is nearer to another cluster's mean.
 TOLERANCE = 0.01
 
 _FIXED_POINT = 2**40
+# Curves whose squared distance is below this are one shape.
+_SAME_SHAPE = 1e-12
+# Every pass lowers the sum of squares, so so many passes would mean a fault.
+_TOO_MANY_PASSES = 1000
+
+
+class _Groups(NamedTuple):
+    """The curves nearest to each centre: their means and numbers, and the share that has moved."""
+
+    means: np.ndarray
+    sizes: np.ndarray
+    moved_share: float
 
 
 def cluster(curves: DataFrame, count: int) -> DataFrame:
@@ -30,58 +44,93 @@ def cluster(curves: DataFrame, count: int) -> DataFrame:
 
     Clusters are numbered by when their phrases flourished: 0 has faded longest ago.
     """
-    centres = means = _starting_centres(curves, count)
-    for done in range(MAX_PASSES if len(centres) else 0):
-        next_means, moved_share = _member_means(curves, means, centres)
-        if done and moved_share <= TOLERANCE:
-            break
-        centres, means = means, next_means
+    centres = means = np.empty((0, 0))
+    if not curves.isEmpty():
+        centres, means = _settled(curves, _starting_centres(curves, count))
     label = partial(_label, centres=centres, means=means)
     return map_batches(curves, label, "phrase STRING, cluster_id INT, distance DOUBLE")
 
 
+def _settled(curves: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Centres that no longer move much, and the means of the curves nearest to them."""
+    groups = _groups(curves, centres, centres)
+    for done in range(_TOO_MANY_PASSES):
+        if groups.sizes.all():
+            means, groups = groups.means, _groups(curves, groups.means, centres)
+            if groups.moved_share <= TOLERANCE:
+                return centres, means
+            centres = means
+        else:
+            filled = groups.means[groups.sizes > 0]
+            centres = _with_remote(curves, filled, len(centres) - len(filled), seed=DRAWS + done)
+            groups = _groups(curves, centres, centres)
+    raise RuntimeError(f"The clusters have not settled after {_TOO_MANY_PASSES} passes.")
+
+
 def _starting_centres(curves: DataFrame, count: int) -> np.ndarray:
-    """The best of several clusterings of a sample, which saves most passes over all curves."""
-    sample = draw(curves.select(F.col("curve").cast("array<float>")), SAMPLE_SIZE)
-    if not len(sample):
-        return np.empty((0, 0))
-    points = to_matrix(sample["curve"].combine_chunks()).astype(float)
-    random = np.random.default_rng(SEED)
-    trials = [_cluster_sample(points, min(count, len(points)), random) for _ in range(STARTS)]
-    return min(trials, key=lambda centres: _squared_distances(points, centres).sum())
-
-
-def _cluster_sample(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    centres = random.choice(points, 1)
-    while len(centres) < count:
-        remoteness = _squared_distances(points, centres)
+    """The best of several clusterings of the candidates' groups.
+
+    Each group stands in by its mean and size. A clustering's sum of squares over these differs from
+    that over all curves by a constant, so the starts are compared on all of them.
+    """
+    candidates = None
+    for seed in range(DRAWS):
+        candidates = _with_remote(curves, candidates, CANDIDATES_PER_CLUSTER * count, seed)
+    means, sizes, _ = _groups(curves, candidates, candidates)
+    points, weights, random = means[sizes > 0], sizes[sizes > 0], np.random.default_rng(SEED)
+    trials = [_cluster_points(points, weights, count, random) for _ in range(STARTS)]
+    return min(trials, key=lambda centres: weights @ _squared_distances(points, centres))
+
+
+def _with_remote(curves: DataFrame, known: np.ndarray | None, count: int, seed: int) -> np.ndarray:
+    """Add up to `count` curves, drawn in proportion to their squared distance from the `known`."""
+
+    def race(batch: pa.RecordBatch) -> pa.RecordBatch:
+        points = to_matrix(batch["curve"])
+        speed = np.ones(len(points)) if known is None else _squared_distances(points, known)
+        running = np.flatnonzero(speed > _SAME_SHAPE)
+        times = batch["course"].to_numpy()[running] / speed[running]
+        first = np.argsort(times)[:count]
+        return pa.record_batch({"time": times[first], "curve": batch["curve"].take(running[first])})
+
+    course = -F.ln((F.shiftrightunsigned(F.xxhash64("phrase", F.lit(seed)), 12) + 1) / 2.0**52)
+    runners = curves.withColumn("course", course)
+    raced = map_batches(runners, race, "time DOUBLE, curve ARRAY<DOUBLE>")
+    drawn = [] if known is None else list(known)
+    for row in raced.orderBy("time").take(count):
+        if not drawn or ((np.array(drawn) - row.curve) ** 2).sum(axis=1).min() > _SAME_SHAPE:
+            drawn.append(row.curve)
+    return np.array(drawn)
+
+
+def _cluster_points(
+    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
+) -> np.ndarray:
+    centres = random.choice(points, 1, p=weights / weights.sum())
+    while len(centres) < min(count, len(points)):
+        remoteness = weights * _squared_distances(points, centres)
         centres = np.vstack([centres, random.choice(points, p=remoteness / remoteness.sum())])
-    for _ in range(MAX_PASSES):
-        nearest = _nearest(points, centres)
+    squares = np.inf
+    while (lower := weights @ _squared_distances(points, centres)) < squares:
+        squares, nearest = lower, _nearest(points, centres)
         for number in np.unique(nearest):
-            centres[number] = points[nearest == number].mean(axis=0)
-        if np.array_equal(nearest, _nearest(points, centres)):
-            break
+            centres[number] = np.average(points, axis=0, weights=weights * (nearest == number))
     return centres
 
 
-def _member_means(
-    curves: DataFrame, centres: np.ndarray, earlier: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """One pass: the mean of the curves nearest to each centre, which stays put without any.
-
-    Also returns the share of the curves that had another cluster under the `earlier` centres.
-    """
+def _groups(curves: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> _Groups:
+    """One pass over all curves; they have moved if they had another of the `earlier` centres."""
     schema = "number BIGINT, members BIGINT, moved BIGINT, sums ARRAY<BIGINT>"
     batches = map_batches(curves, partial(_sum_members, centres=centres, earlier=earlier), schema)
     sums = (f"sum(CAST(sums[{place}] AS DECIMAL(28)))" for place in range(centres.shape[1]))
     totals = batches.groupBy("number").agg(
         F.sum("members").alias("members"), F.sum("moved").alias("moved"), *map(F.expr, sums)
     )
-    clusters, means = totals.collect(), centres.copy()
+    clusters, means, sizes = totals.collect(), centres.copy(), np.zeros(len(centres))
     for number, members, _, *coordinates in clusters:
         means[number] = [int(total) / (members * _FIXED_POINT) for total in coordinates]
-    return means, sum(row.moved for row in clusters) / sum(row.members for row in clusters)
+        sizes[number] = members
+    return _Groups(means, sizes, sum(row.moved for row in clusters) / sizes.sum())
 
 
 def _sum_members(batch: pa.RecordBatch, centres: np.ndarray, earlier: np.ndarray) -> pa.RecordBatch:

@@ -1,6 +1,5 @@
 """The shape of each phrase's history, apart from how frequent the phrase is."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +7,6 @@ from phraseshelf.functions.dates import decade_of
 from phraseshelf.operators import corpus
 from phraseshelf.scratch import materialize
 
-_SPARE_LOTS = 100
-
 
 def decade_curves(bigrams: DataFrame) -> DataFrame:
     """Per phrase, its `curve`: its share of each decade of the corpus, scaled to length 1."""
@@ -25,14 +22,5 @@ def decade_curves(bigrams: DataFrame) -> DataFrame:
     return materialize(measured.select("phrase", scaled.alias("curve")))
 
 
-def draw(rows: DataFrame, count: int) -> pa.Table:
-    """`count` different rows, or all if fewer, picked by hash so that their order has no say."""
-    lot = F.xxhash64(*rows.columns)
-    different = rows.agg(F.approx_count_distinct(lot)).first()[0]
-    # Without a cut ahead of the sort, each of thousands of tasks would send its own `count` rows.
-    in_reach = lot / 2.0**64 + 0.5 <= (2 * count + _SPARE_LOTS) / max(different, 1)
-    return rows.where(in_reach).distinct().orderBy(lot).limit(count).toArrow()
-
-
 def _length(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))

@@ -1,92 +1,138 @@
-"""Approximate nearest neighbours of every curve, at a cost in proportion to their number.
+"""Approximate nearest neighbours of every curve, at a cost nearly in proportion to their number.
 
-A bounded set of pivot curves divides the space into cells, and each curve joins the cells of its
-two nearest pivots, so that neighbours across a border still meet. Crowded cells are cut by planes
-through their pivot, and crowds of equal curves by a hash, until every block is small. The search
-within a block is exact.
+Pivot curves divide the space into cells, and each curve joins the cells of its two nearest pivots,
+so that neighbours across a border still meet. A cell that is too large to search draws pivots of
+its own and is divided in the same way, as often as it takes. The search within a cell is exact.
 """
 
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phraseshelf.models.curves import draw
-from phraseshelf.operators.batches import map_batches, map_groups, to_matrix
+from phraseshelf.operators.batches import BATCH_ROWS, map_groups, to_matrix
 from phraseshelf.operators.joins import lookup_join
+from phraseshelf.operators.placement import spread
+from phraseshelf.operators.ranking import first_per_group
 from phraseshelf.scratch import materialize
 
-CURVES_PER_PIVOT = 128
-MAX_PIVOTS = 2048
+CURVES_PER_PIVOT = 256
+# A cell is divided at most so many ways at once; what is still too large is divided again.
+FANOUT = 1000
 CELLS_PER_CURVE = 2
-# Planes aim at blocks of at most this many curves; the hash splits what is twice as large still.
-BLOCK_SIZE = 1024
-PLANES = 30
-SEED = 1
+# A cell of at most this many curves is searched, and a task places about as many at a time.
+BLOCK_SIZE = 4096
+# Curves that agree to this precision are one shape.
+_PRECISION = 1e-9
 
 
 def nearest(curves: DataFrame, count: int) -> DataFrame:
-    """For each phrase, `count` others with nearly the closest curves, and the true distances."""
-    pivot_count = min(curves.count() // CURVES_PER_PIVOT + 1, MAX_PIVOTS)
-    pivots = draw(curves, max(pivot_count, count + 1))
-    # A few curves stand by in every block, so that one with few members has enough to offer.
-    search = partial(_search_block, standby=pivots.slice(0, count + 1), count=count)
-    found = map_groups(
-        _blocks(curves, pivots.slice(0, pivot_count)),
-        ["cell", "part", "piece"],
-        search,
-        "phrase STRING, neighbor STRING, distance DOUBLE",
-    )
+    """For each phrase, `count` others with nearly the closest curves, and the true distances.
+
+    Of the phrases with one shape, only `count + 1` take part in the search. They are the
+    neighbours of all the others.
+    """
+    shape = F.transform("curve", lambda share: F.rint(share / _PRECISION))
+    shaped = curves.withColumn("shape", shape)
+    delegates = materialize(first_per_group(shaped, ["shape"], ["phrase"], count + 1))
+    crowds = delegates.where(F.col("place") > count).selectExpr("shape", "phrase AS last_delegate")
+    others = lookup_join(shaped, crowds, "shape").where("phrase > last_delegate")
+    offered = delegates.where(F.col("place") <= count)
+    offers = offered.selectExpr("shape", "place", "phrase AS neighbor")
+    equal = lookup_join(others, offers, "shape").withColumn("distance", F.lit(0.0))
+    searched = _search(delegates.select("phrase", "curve"), count)
+    return searched.union(equal.select(searched.columns))
+
+
+def _search(curves: DataFrame, count: int) -> DataFrame:
+    # A few curves stand by in every cell, so that one with few members has enough to offer.
+    standby = curves.orderBy(F.xxhash64("phrase"), "phrase").limit(count + 1).toArrow()
+    search = partial(_search_cell, standby=standby, count=count)
+    # Equal curves cannot be parted, so a cell must have room for the delegates of a few shapes.
+    cells = reduce(DataFrame.union, _small_cells(curves, max(BLOCK_SIZE, 4 * (count + 1))))
+    schema = "phrase STRING, neighbor STRING, distance DOUBLE"
+    found = map_groups(spread(cells, "cell"), ["cell"], search, schema)
     offers = F.sort_array(F.collect_set(F.struct("distance", "neighbor")))
-    closest = found.groupBy("phrase").agg(F.slice(offers, 1, count).alias("closest"))
+    by_phrase = found.repartition("phrase").groupBy("phrase")
+    closest = by_phrase.agg(F.slice(offers, 1, count).alias("closest"))
     return closest.select("phrase", F.posexplode("closest").alias("index", "offer")).select(
         "phrase", (F.col("index") + 1).alias("place"), "offer.neighbor", "offer.distance"
     )
 
 
-def _blocks(curves: DataFrame, pivots: pa.Table) -> DataFrame:
-    schema = "phrase STRING, curve ARRAY<DOUBLE>, cell BIGINT, sides BIGINT"
-    members = materialize(map_batches(curves, partial(_place, pivots=pivots), schema))
-    cuts = F.greatest(F.ceil(F.log2(F.count("*") / BLOCK_SIZE)), F.lit(0))
-    cells = members.groupBy("cell").agg(F.pow(2, cuts).cast("bigint").alias("parts"))
-    # `cells` has at most MAX_PIVOTS rows.
-    sized = members.join(F.broadcast(cells), "cell")
-    parted = sized.withColumn("part", F.col("sides") % F.col("parts"))
-    pieces = F.ceil(F.count("*") / (2 * BLOCK_SIZE)).alias("pieces")
-    crowds = parted.groupBy("cell", "part").agg(pieces).where(F.col("pieces") > 1)
-    piece = F.pmod(F.xxhash64("phrase", "cell"), F.coalesce("pieces", F.lit(1))).alias("piece")
-    split = lookup_join(parted, materialize(crowds), ["cell", "part"], "left")
-    return split.select("cell", "part", piece, "phrase", "curve")
-
-
-def _place(batch: pa.RecordBatch, pivots: pa.Table) -> pa.RecordBatch:
-    """Repeat each curve for its nearest cells; `sides` has a bit for its side of each plane."""
-    points, centres = to_matrix(batch["curve"]), to_matrix(pivots["curve"].combine_chunks())
-    cells = _largest(points @ centres.T, CELLS_PER_CURVE)
-    rows, cells = np.repeat(np.arange(len(points)), cells.shape[1]), cells.ravel()
-    planes = np.random.default_rng(SEED).normal(size=(points.shape[1], PLANES))
-    sides = ((points[rows] - centres[cells]) @ planes > 0) @ (1 << np.arange(PLANES))
-    return batch.take(rows).append_column("cell", cells).append_column("sides", sides)
-
-
-def _search_block(block: pa.Table, standby: pa.Table, count: int) -> pa.Table:
-    own = block.select(["phrase", "curve"]).cast(standby.schema).sort_by("phrase")
-    absent = ~np.isin(standby["phrase"].to_numpy(), own["phrase"].to_numpy())
+def _small_cells(curves: DataFrame, limit: int) -> Iterator[DataFrame]:
+    """Level by level, the members of the cells that need no further division."""
+    members = curves.withColumn("cell", F.lit(0).cast("bigint"))
+    while True:
+        sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
+        crowded = materialize(sizes.where(F.col("size") > limit))
+        yield lookup_join(members, crowded, "cell", "left_anti")
+        if crowded.isEmpty():
+            return
+        members = materialize(_divided(lookup_join(members, crowded, "cell"), limit))
+
+
+def _divided(members: DataFrame, limit: int) -> DataFrame:
+    """Deal each cell's members into portions, and hand every portion all of the cell's pivots."""
+    size, lot = F.col("size"), F.xxhash64("phrase", "cell")
+    portions = F.ceil(size / limit)
+    drawn = first_per_group(members, ["cell"], [lot], FANOUT)
+    pivots = drawn.where(F.col("place") <= size / min(CURVES_PER_PIVOT, limit / 8))
+    shared = pivots.withColumn("portion", F.explode(F.sequence(F.lit(0), portions - 1)))
+    dealt = members.withColumn("portion", F.pmod(lot, portions))
+    rows = dealt.unionByName(shared, allowMissingColumns=True).drop("size")
+    schema = "phrase STRING, curve ARRAY<DOUBLE>, cell BIGINT, pivot BIGINT"
+    placed = map_groups(spread(rows, "cell", "portion"), ["cell", "portion"], _place, schema)
+    return placed.select("phrase", "curve", F.xxhash64("cell", "pivot").alias("cell"))
+
+
+def _place(portion: pa.Table) -> pa.Table:
+    """Repeat each member for its nearest pivots, which are the rows that have a `place`."""
+    members = portion.filter(pc.field("place").is_null()).select(["phrase", "curve", "cell"])
+    if not len(members):
+        return members.append_column("pivot", pa.array([], pa.int64()))
+    pivots = np.unique(_points(portion.filter(pc.field("place").is_valid())), axis=0)
+    # With only two pivots, joining both would divide nothing.
+    closest = _closest(_points(members), pivots, min(CELLS_PER_CURVE, (len(pivots) + 1) // 2))
+    rows = np.repeat(np.arange(len(members)), closest.shape[1])
+    return members.take(rows).append_column("pivot", pa.array(closest.ravel()))
+
+
+def _search_cell(cell: pa.Table, standby: pa.Table, count: int) -> pa.Table:
+    own = cell.select(["phrase", "curve"]).cast(standby.schema).sort_by("phrase")
+    absent = pc.invert(pc.is_in(standby["phrase"], own["phrase"].combine_chunks()))
     pool = pa.concat_tables([own, standby.filter(absent)])
-    points = to_matrix(pool["curve"].combine_chunks())
-    # Among vectors of length 1, the nearest is the one with the largest product.
-    closeness = points[: len(own)] @ points.T
-    np.fill_diagonal(closeness, -np.inf)
-    others = _largest(closeness, min(count, len(pool) - 1))
+    points = _points(pool)
+    others = _closest(points[: len(own)], points, min(count, len(pool) - 1), skip_self=True)
     rows, others = np.repeat(np.arange(len(own)), others.shape[1]), others.ravel()
     distances = np.linalg.norm(points[rows] - points[others], axis=1)
     phrases, neighbors = pool["phrase"].take(rows), pool["phrase"].take(others)
     return pa.table({"phrase": phrases, "neighbor": neighbors, "distance": distances})
 
 
-def _largest(scores: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each row's `count` highest scores, in no particular order."""
-    count = min(count, scores.shape[1])
-    return np.argpartition(-scores, count - 1, axis=1)[:, :count]
+def _closest(
+    points: np.ndarray, others: np.ndarray, count: int, *, skip_self: bool = False
+) -> np.ndarray:
+    """The indexes of each point's `count` nearest `others`, perhaps without its own index."""
+    # Measuring from the middle keeps the precision where all curves are nearly equal.
+    middle = others.mean(axis=0)
+    points, others = points - middle, others - middle
+    found = np.empty((len(points), count), dtype=np.int64)
+    for first in range(0, len(points), BATCH_ROWS):
+        closeness = points[first : first + BATCH_ROWS] @ others.T
+        closeness -= (others**2).sum(axis=1) / 2
+        rows = np.arange(len(closeness))
+        if skip_self:
+            closeness[rows, first + rows] = -np.inf
+        for place in range(count):
+            found[first + rows, place] = best = closeness.argmax(axis=1)
+            closeness[rows, best] = -np.inf
+    return found
+
+
+def _points(rows: pa.Table) -> np.ndarray:
+    return to_matrix(rows["curve"].combine_chunks())

@@ -2,11 +2,15 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from phraseshelf.models import neighbors
+from phraseshelf.models import clusters, neighbors
 from phraseshelf.models.clusters import cluster
 from phraseshelf.models.curves import decade_curves
+from phraseshelf.operators.batches import to_lists
 from phraseshelf.plans import predictions
 from phraseshelf.sources.tables import read_table
 from tests.compare import rows_of
@@ -60,6 +64,29 @@ def test_clusters_do_not_depend_on_the_layout_of_rows(spark, sample_dir, configu
     assert rows_of(cluster(decade_curves(bigrams).repartition(5), 8)) == first
 
 
+def test_a_cluster_that_loses_all_members_is_seeded_again(spark, sample_dir, monkeypatch):
+    curves = decade_curves(read_table(spark, sample_dir, "bigrams"))
+    one = np.array(curves.first().curve)
+    monkeypatch.setattr(clusters, "_starting_centres", lambda *_: np.array([one, -one, -2 * one]))
+    assert rows_of(cluster(curves, 3).select("cluster_id").distinct()) == [(0,), (1,), (2,)]
+
+
+def test_neighbors_stay_close_among_a_million_varied_curves(spark, tmp_path):
+    count = 1_000_000
+    shapes = np.exp(np.random.default_rng(0).normal(0, 0.5, (count, 21)).cumsum(axis=1))
+    shapes /= np.linalg.norm(shapes, axis=1, keepdims=True)
+    table = pa.table({"phrase": pa.array(range(count)).cast("string"), "curve": to_lists(shapes)})
+    pq.write_table(table, tmp_path / "curves.parquet", row_group_size=50_000)
+    found = neighbors.nearest(spark.read.parquet(str(tmp_path)), 5)
+    checked = found.where(F.col("phrase").cast("int") % 2500 == 0).toPandas()
+    fifth = {
+        phrase: np.sqrt(2 - 2 * np.partition(shapes @ shapes[int(phrase)], -6)[-6])
+        for phrase in set(checked.phrase)
+    }
+    assert len(checked) == 5 * 400
+    assert (checked.distance <= 0.01 + 1.2 * checked.phrase.map(fifth)).mean() > 0.97
+
+
 def test_neighbors_are_nearly_the_nearest(spark, sample_dir):
     result = predictions.approx_trend_neighbors(spark, sample_dir).toPandas()
     assert share_of_close_neighbors(result, true_curves(sample_dir)) > 0.98
@@ -76,10 +103,10 @@ def test_few_or_equal_curves(spark, tables, monkeypatch, copies):
     monkeypatch.setattr(neighbors, "BLOCK_SIZE", 16)
     equal = [bigram(f"copy {n}", year, n + 1) for n in range(copies) for year in (1950, 1990)]
     data_dir = tables(bigrams=[*equal, bigram("lone one", 1900, 1), bigram(None, 1800, 1)])
-    clusters = predictions.trend_clusters(spark, data_dir).toPandas()
-    assert len(clusters) == copies + 1
-    assert clusters.cluster_id.nunique() == min(copies + 1, 2)
-    assert np.allclose(clusters.distance, 0)
+    kinds = predictions.trend_clusters(spark, data_dir).toPandas()
+    assert len(kinds) == copies + 1
+    assert kinds.cluster_id.nunique() == min(copies + 1, 2)
+    assert np.allclose(kinds.distance, 0)
 
     result = predictions.approx_trend_neighbors(spark, data_dir).toPandas()
     if copies == 0:
