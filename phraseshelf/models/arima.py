@@ -6,7 +6,6 @@ Coefficients minimize the conditional sum of squares. Every array has a column p
 fits its whole batch in each NumPy call.
 """
 
-from functools import partial
 from itertools import product
 
 import numpy as np
@@ -18,35 +17,49 @@ from phraseshelf.functions.numbers import NOISE, zero_if_negligible
 from phraseshelf.models.series import HORIZON, log_counts, steps
 from phraseshelf.operators.batches import map_batches, to_lists
 
-# Each of p, d and q is at most 2, so a model has these coefficients; unused ones are 0.
-MAX_ORDER = 2
-COEFFICIENTS = ("ar1", "ar2", "ma1", "ma2")
+# A series is differenced at most this often. By default, p and q have the same bound.
+MAX_DIFFERENCES = 2
+DEFAULT_MAX_ORDER = 2
 # The 5% critical value of the KPSS test for stationarity around a level.
 KPSS_CRITICAL = 0.463
 # The standard normal quantiles that bound the 80% and the 95% interval.
 INTERVALS = {80: 1.2815516, 95: 1.9599640}
 # Models with a root nearer to the unit circle than this are rejected as unstable.
 MIN_ROOT = 1.01
-# A fit ends after this many steps, or when the next promises to remove less of the squares.
-FITTING_STEPS = 12
+# A fit has converged once a step removes, or promises, less than this share of the squares.
 FITTING_TOLERANCE = 1e-4
+# It has stalled, as at the edge of stability, if no step longer than this improves it.
+SHORTEST_STEP = 1e-3
 # The last digits of a sum depend on the shape of the batch, so estimates are cut to this many.
 DECIMALS = 8
 
-_MODEL = {"p": "INT", "d": "INT", "q": "INT"} | dict.fromkeys(
-    [*COEFFICIENTS, "constant", "variance", "aicc"], "DOUBLE"
-)
 
+def forecast(
+    series: DataFrame,
+    last_year: int,
+    keep: tuple[str, ...] = ("phrase",),
+    max_order: int = DEFAULT_MAX_ORDER,
+) -> DataFrame:
+    """Per series and year after `last_year`: the columns `keep`, the model, forecast and intervals.
 
-def forecast(series: DataFrame, last_year: int) -> DataFrame:
-    """Per phrase and year after `last_year`: its model, its forecast and the intervals around it.
-
-    `constant` is the mean of the differenced series, which for d = 1 is the yearly drift.
-    `variance` is that of the innovations. `aicc` is null for a series too short to have one.
+    There are `max_order` coefficients `ar` and as many `ma`; unused ones are 0. `constant` is the
+    mean of the differenced series, which for d = 1 is the yearly drift. `variance` is that of the
+    innovations. `aicc` is null for a series too short to have one. A fit that has not `converged`
+    is the best that was found short of an unstable model.
     """
-    model = ", ".join(f"{name} {data_type}" for name, data_type in _MODEL.items())
-    schema = f"phrase STRING, {model}, centres ARRAY<DOUBLE>, spreads ARRAY<DOUBLE>"
-    fitted = map_batches(series, partial(_fit_batch, last_year=last_year), schema)
+    if max_order < 1:
+        raise ValueError("The highest order must be at least 1.")
+    coefficients = [f"{kind}{lag + 1}" for kind in ("ar", "ma") for lag in range(max_order)]
+    numbers = dict.fromkeys([*coefficients, "constant", "variance", "aicc"], "DOUBLE")
+    model = dict.fromkeys("pdq", "INT") | numbers | {"converged": "BOOLEAN"}
+    results = model | dict.fromkeys(["centres", "spreads"], "ARRAY<DOUBLE>")
+    schema = ", ".join([series.select(*keep).schema.toDDL(), *map(" ".join, results.items())])
+
+    def fit(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns = [*batch.select(keep).columns, *_fit_batch(batch, last_year, max_order)]
+        return pa.record_batch(columns, [*keep, *results])
+
+    fitted = map_batches(series, fit, schema)
 
     def count_at(deviations: float) -> Column:
         centre, spread = (F.element_at(name, F.col("step")) for name in ("centres", "spreads"))
@@ -59,13 +72,13 @@ def forecast(series: DataFrame, last_year: int) -> DataFrame:
     ]
     pub_year = (F.col("step") + last_year).alias("pub_year")
     years = fitted.withColumn("step", F.explode(steps()))
-    return years.select("phrase", pub_year, *_MODEL, count_at(0).alias("forecast"), *bounds)
+    return years.select(*keep, pub_year, *model, count_at(0).alias("forecast"), *bounds)
 
 
-def _fit_batch(batch: pa.RecordBatch, last_year: int) -> pa.RecordBatch:
+def _fit_batch(batch: pa.RecordBatch, last_year: int, max_order: int) -> list:
     values, begun = log_counts(batch, last_year)
     d, last_values = np.zeros(len(batch), dtype=np.int32), []
-    for done in range(MAX_ORDER):
+    for done in range(MAX_DIFFERENCES):
         drifting = (d == done) & (_kpss(values, begun) > KPSS_CRITICAL)
         last_values.append(values[-1])
         begun = np.where(drifting, _lagged(begun, 1), begun)
@@ -75,20 +88,19 @@ def _fit_batch(batch: pa.RecordBatch, last_year: int) -> pa.RecordBatch:
     constant = np.where(has_constant, values.sum(axis=0) / length, 0).round(DECIMALS)
     centred = (values - constant) * begun
 
-    p, q, coefficients, aicc = _select(centred, length, has_constant)
+    p, q, coefficients, aicc, converged = _select(centred, length, has_constant, max_order)
     shocks = _innovations(centred, coefficients)[0]
     freedom = np.maximum(length - p - q - has_constant, 1)
     variance = ((shocks**2).sum(axis=0) / freedom).round(DECIMALS)
     centres = _response(np.pad(shocks, ((0, HORIZON), (0, 0))), coefficients)[-HORIZON:] + constant
     weights = _response(np.eye(HORIZON, 1) * np.ones(len(batch)), coefficients)
-    for done in reversed(range(MAX_ORDER)):
+    for done in reversed(range(MAX_DIFFERENCES)):
         centres = np.where(d > done, last_values[done] + centres.cumsum(axis=0), centres)
         weights = np.where(d > done, weights.cumsum(axis=0), weights)
     spreads = np.sqrt(variance * (weights**2).cumsum(axis=0))
 
     model = [p, d, q, *coefficients, constant, variance, pa.array(aicc, mask=np.isinf(aicc))]
-    columns = [batch["phrase"], *model, to_lists(centres.T), to_lists(spreads.T)]
-    return pa.record_batch(columns, ["phrase", *_MODEL, "centres", "spreads"])
+    return [*model, converged, to_lists(centres.T), to_lists(spreads.T)]
 
 
 def _kpss(values: np.ndarray, begun: np.ndarray) -> np.ndarray:
@@ -102,49 +114,57 @@ def _kpss(values: np.ndarray, begun: np.ndarray) -> np.ndarray:
     return (residuals.cumsum(axis=0) ** 2).sum(axis=0) / (length * np.maximum(long_run, NOISE))
 
 
-def _select(centred: np.ndarray, length: np.ndarray, has_constant: np.ndarray) -> tuple:
-    """Fit every p and q, and return the orders, coefficients and AICc of each phrase's best."""
-    fits = _fit_all_orders(centred)
+def _select(
+    centred: np.ndarray, length: np.ndarray, has_constant: np.ndarray, max_order: int
+) -> tuple:
+    """Fit every p and q; return the orders, coefficients, AICc and convergence of the best."""
+    fits = _fit_all_orders(centred, max_order)
     orders = np.array(list(fits), dtype=np.int32)
-    coefficients, squares = map(np.array, zip(*fits.values()))
+    coefficients, squares, converged = map(np.array, zip(*fits.values()))
     parameters = orders.sum(axis=1)[:, None] + has_constant + 1
     spare = length - parameters - 1
     deviance = length * (np.log(2 * np.pi * np.maximum(squares, NOISE) / length) + 1)
     aicc = np.where(spare > 0, deviance + 2 * parameters * length / np.maximum(spare, 1), np.inf)
     best, phrases = aicc.argmin(axis=0), np.arange(len(length))
-    return *orders[best].T, coefficients[best, :, phrases].T, aicc[best, phrases].round(DECIMALS)
+    chosen = coefficients[best, :, phrases].T
+    return *orders[best].T, chosen, aicc[best, phrases].round(DECIMALS), converged[best, phrases]
 
 
-def _fit_all_orders(centred: np.ndarray) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
-    """The coefficients and sum of squares per p and q. Each fit starts from a simpler one."""
-    white_noise = np.zeros((len(COEFFICIENTS), centred.shape[1])), (centred**2).sum(axis=0)
+def _fit_all_orders(centred: np.ndarray, max_order: int) -> dict[tuple[int, int], tuple]:
+    """What `_least_squares` gives for each p and q. Each fit starts from a simpler one."""
+    phrases = centred.shape[1]
+    no_coefficients = np.zeros((2 * max_order, phrases))
+    white_noise = no_coefficients, (centred**2).sum(axis=0), np.full(phrases, True)
     fits = {(0, 0): white_noise}
-    for p, q in list(product(range(MAX_ORDER + 1), repeat=2))[1:]:
-        fewer_ar, ar_squares = fits.get((p - 1, q), white_noise)
-        fewer_ma, ma_squares = fits.get((p, q - 1), white_noise)
+    for p, q in list(product(range(max_order + 1), repeat=2))[1:]:
+        fewer_ar, ar_squares, _ = fits.get((p - 1, q), white_noise)
+        fewer_ma, ma_squares, _ = fits.get((p, q - 1), white_noise)
         start = np.where(ar_squares < ma_squares + NOISE, fewer_ar, fewer_ma)
         fits[p, q] = _least_squares(centred, start, p, q)
     return fits
 
 
-def _least_squares(
-    centred: np.ndarray, start: np.ndarray, p: int, q: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Step on while that promises a gain; after a step that is unstable or no better, less far."""
+def _least_squares(centred: np.ndarray, start: np.ndarray, p: int, q: int) -> tuple:
+    """The coefficients, their sum of squares, and whether they converged rather than stalled.
+
+    After a step that is unstable or no better, the next goes less far.
+    """
     best, step = start.copy(), np.zeros_like(start)
     lowest, active = np.full(centred.shape[1], np.inf), np.arange(centred.shape[1])
-    for _ in range(FITTING_STEPS):
-        trial = (best + step).round(DECIMALS)
-        stable = _is_stable(trial[:MAX_ORDER]) & _is_stable(-trial[MAX_ORDER:])
-        trial = np.where(stable, trial, best).take(active, axis=1)
+    converged = np.zeros(len(active), dtype=bool)
+    while len(active):
+        trial = (best + step).round(DECIMALS).take(active, axis=1)
+        ar, ma = np.split(trial, 2)
+        trial = np.where(_is_stable(ar) & _is_stable(-ma), trial, best[:, active])
         squares, onward, promised = _gauss_newton(centred.take(active, axis=1), trial, p, q)
-        better = squares < lowest[active] - NOISE
+        gained = lowest[active] - squares
+        better = gained > NOISE
         best[:, active[better]], lowest[active[better]] = trial[:, better], squares[better]
         step[:, active] = np.where(better, onward, step[:, active] / 3)
-        active = active[promised > FITTING_TOLERANCE * squares]
-        if not len(active):
-            break
-    return best, lowest
+        progress = np.where(better, np.minimum(gained, promised), promised)
+        converged[active] = progress <= FITTING_TOLERANCE * squares
+        active = active[~converged[active] & (np.abs(step[:, active]).max(axis=0) > SHORTEST_STEP)]
+    return best, lowest, converged
 
 
 def _gauss_newton(
@@ -152,7 +172,8 @@ def _gauss_newton(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sum of squares at these coefficients, the step from there, and the gain it promises."""
     shocks, unsmoothed = _innovations(centred, coefficients)
-    echoes = _recursion(shocks, -coefficients[MAX_ORDER:])
+    max_order = len(coefficients) // 2
+    echoes = _recursion(shocks, -coefficients[max_order:])
     slopes = np.array(
         [_lagged(unsmoothed, lag + 1) for lag in range(p)]
         + [_lagged(echoes, lag + 1) for lag in range(q)]
@@ -161,24 +182,32 @@ def _gauss_newton(
     descent = np.einsum("itn,tn->ni", slopes, shocks)
     solution = np.linalg.solve(gram, descent[..., None])[..., 0]
     step = np.zeros_like(coefficients)
-    step[[*range(p), *range(MAX_ORDER, MAX_ORDER + q)]] = solution.T
+    step[[*range(p), *range(max_order, max_order + q)]] = solution.T
     return np.einsum("tn,tn->n", shocks, shocks), step, (solution * descent).sum(axis=1)
 
 
 def _is_stable(feedback: np.ndarray) -> np.ndarray:
-    first, second = feedback[0] * MIN_ROOT, feedback[1] * MIN_ROOT**2
-    return (np.abs(second) < 1) & (np.abs(first) + second < 1)
+    """Step the polynomial down one degree at a time; its last coefficient must stay below 1."""
+    rest = feedback * MIN_ROOT ** np.arange(1, len(feedback) + 1)[:, None]
+    stable = np.full(feedback.shape[1], True)
+    while len(rest):
+        stable &= np.abs(rest[-1]) < 1
+        last = np.where(stable, rest[-1], 0)
+        rest = (rest[:-1] + last * rest[-2::-1]) / (1 - last**2)
+    return stable
 
 
 def _innovations(centred: np.ndarray, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The model's one-step errors, and the series with only the moving average undone."""
-    unsmoothed = _recursion(centred, -coefficients[MAX_ORDER:])
-    return _moving_sum(unsmoothed, -coefficients[:MAX_ORDER]), unsmoothed
+    ar, ma = np.split(coefficients, 2)
+    unsmoothed = _recursion(centred, -ma)
+    return _moving_sum(unsmoothed, -ar), unsmoothed
 
 
 def _response(shocks: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     """The series that the model makes of these innovations."""
-    return _recursion(_moving_sum(shocks, coefficients[MAX_ORDER:]), coefficients[:MAX_ORDER])
+    ar, ma = np.split(coefficients, 2)
+    return _recursion(_moving_sum(shocks, ma), ar)
 
 
 def _moving_sum(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -189,12 +218,13 @@ def _moving_sum(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _recursion(values: np.ndarray, feedback: np.ndarray) -> np.ndarray:
-    if not feedback.any():
-        return values
-    result = np.pad(values, ((2, 0), (0, 0)))
-    for year in range(2, len(result)):
-        result[year] += feedback[0] * result[year - 1] + feedback[1] * result[year - 2]
-    return result[2:]
+    lags = [(lag, weight) for lag, weight in enumerate(feedback, start=1) if weight.any()]
+    result = np.pad(values, ((len(feedback), 0), (0, 0)))
+    years = list(result)
+    for year in range(len(feedback), len(result) if lags else 0):
+        for lag, weight in lags:
+            years[year] += weight * years[year - lag]
+    return result[len(feedback) :]
 
 
 def _lagged(values: np.ndarray, lag: int) -> np.ndarray:

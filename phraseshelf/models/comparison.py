@@ -19,24 +19,25 @@ def compare(series: DataFrame, last_year: int) -> DataFrame:
     """
     origin = last_year - HORIZON
     tested = materialize(series.where(F.col("first_year") <= origin))
-    year = F.col("pub_year")
-    years = tested.withColumn("years_ahead", F.explode(steps()))
-    years = years.withColumn("pub_year", F.col("years_ahead") + origin)
+    # Each model hands on the counts that followed, so its forecasts are scored where they are made.
+    followed = F.transform(steps(), lambda step: count_in(step + origin))
+    cases, keep = tested.withColumn("followed", followed), ("followed",)
+    years_ahead = (F.col("pub_year") - origin).alias("years_ahead")
+    observed = F.element_at("followed", years_ahead).alias("observed")
+    years = cases.withColumn("pub_year", F.explode(F.sequence(F.lit(origin + 1), F.lit(last_year))))
+    with_bounds = ["forecast", F.col("low80").alias("low"), F.col("high80").alias("high")]
     forecasts = {
-        "last": years.select("phrase", year, count_in(F.lit(origin)).alias("forecast")),
-        "damped": smoothing.forecast(tested, origin).drop("alpha", "beta"),
-        "arima": arima.forecast(tested, origin).selectExpr(
-            "phrase", "pub_year", "forecast", "low80 AS low", "high80 AS high"
-        ),
-        "pooled": pooled.backtest(tested, last_year).drop("observed"),
+        "last": years.select(years_ahead, observed, count_in(F.lit(origin)).alias("forecast")),
+        "damped": smoothing.forecast(cases, origin, keep).select(years_ahead, observed, "forecast"),
+        "arima": arima.forecast(cases, origin, keep).select(years_ahead, observed, *with_bounds),
+        "pooled": pooled.backtest(tested, last_year).withColumn("years_ahead", years_ahead),
     }
     predicted = reduce(
         lambda some, more: some.unionByName(more, allowMissingColumns=True),
         (rows.withColumn("model", F.lit(name)) for name, rows in forecasts.items()),
     )
-    observed = years.select("phrase", year, "years_ahead", count_in(year).alias("observed"))
     inside = F.col("observed").between(F.col("low"), F.col("high"))
-    by_model = predicted.join(observed, ["phrase", "pub_year"]).groupBy("model", "years_ahead")
+    by_model = predicted.groupBy("model", "years_ahead")
     return by_model.agg(
         F.count("*").alias("phrases"),
         F.avg(F.abs(F.log1p("forecast") - F.log1p("observed"))).alias("log_error"),

@@ -22,7 +22,8 @@ REWEIGHTINGS = 2
 SMALLEST_ERROR = 0.05
 # Rare phrases are noisier, so errors are pooled per whole step of the predicted logarithm.
 BANDS = 6
-MIN_BAND_EXAMPLES = 50
+# A band's margins are reckoned as if it had this many more examples with those of all bands.
+BAND_PRIOR = 25
 
 _LEVELS = [f"level_{near}_{far}" for near, far in SPANS]
 _FEATURES = ["step", *_LEVELS, *(f"{level}_by_step" for level in _LEVELS)]
@@ -94,13 +95,14 @@ def _fit(examples: DataFrame) -> Column:
 
 
 def _margins(predicted: DataFrame) -> DataFrame:
-    """The error quantiles of each of the HORIZON x BANDS cells; a thin band takes its step's."""
+    """The error quantiles of each of the HORIZON x BANDS cells; a thin band leans on its step's."""
     # With two decimals there are few different errors, so exact quantiles take little memory.
     error = F.rint((F.col("target") - F.col("centre")) * 100) / 100
     pools = predicted.groupingSets([["step", "band"], ["step"]], "step", "band").agg(
         F.percentile(error, list(INTERVAL)).alias("margins"), F.count("*").alias("examples")
     )
-    usable = pools.where(F.col("band").isNull() | (F.col("examples") >= MIN_BAND_EXAMPLES))
+    weight = F.when(F.isnull("band"), BAND_PRIOR).otherwise(F.col("examples"))
     served = F.sequence(F.ifnull("band", F.lit(0)), F.ifnull("band", F.lit(BANDS - 1)))
-    cells = usable.withColumn("band", F.explode(served)).groupBy("step", "band")
-    return cells.agg(F.min_by("margins", "examples").alias("margins"))
+    cells = pools.withColumn("weight", weight).withColumn("band", F.explode(served))
+    blended = [F.sum(F.col("weight") * F.get("margins", end)) / F.sum("weight") for end in (0, 1)]
+    return cells.groupBy("step", "band").agg(F.array(blended).alias("margins"))

@@ -2,7 +2,8 @@
 
 A count is taken as Poisson with a mean in proportion to the size of that year's corpus. Of all ways
 to cut a series into two spans with a rate each, the likeliest wins. Running sums give the
-likelihood of every cut of every phrase in a batch at once.
+likelihood of every cut of every phrase in a batch at once. A steady rise or fall has a best cut
+too, so the cut must also be likelier than the best exponential trend.
 """
 
 from collections.abc import Mapping
@@ -19,6 +20,9 @@ from phraseshelf.operators.batches import map_batches
 
 # A level must last this many corpus years, so that a spike is not taken for one.
 MIN_SPAN = 5
+# The best trend is sought among growth rates up to this, per year, by halving the range so often.
+_STEEPEST_TREND = 4
+_HALVINGS = 40
 
 _SCHEMA = "phrase STRING, pub_year INT, before DOUBLE, after DOUBLE, explained DOUBLE"
 
@@ -26,7 +30,7 @@ _SCHEMA = "phrase STRING, pub_year INT, before DOUBLE, after DOUBLE, explained D
 def level_shifts(
     series: DataFrame, year_totals: Mapping[int, int], min_explained: float
 ) -> DataFrame:
-    """The phrases whose best cut accounts for `min_explained` of how their rate varies.
+    """The phrases whose best cut beats a trend and explains `min_explained` of how they vary.
 
     `pub_year` opens the new level. `before` and `after` are the occurrences per million in the two
     spans, and `explained` is the share of the Poisson deviance that the cut removes.
@@ -48,7 +52,9 @@ def _best_cuts(batch: pa.RecordBatch, year_totals: Mapping[int, int]) -> pa.Reco
     deviance = _log_likelihood(counts, sizes).sum(axis=0) - one_level
     allowed = (sizes > 0) & (np.minimum(*_sides(sizes > 0)) >= MIN_SPAN)
     varied = np.flatnonzero(allowed.any(axis=0) & (deviance > NEGLIGIBLE * counts_after[0]))
-    best = np.where(allowed, two_levels, -np.inf).argmax(axis=0)[varied], varied
+    cuts = np.where(allowed, two_levels, -np.inf)
+    varied = varied[cuts.max(axis=0)[varied] > _best_trend(counts[:, varied], sizes[:, varied])]
+    best = cuts.argmax(axis=0)[varied], varied
     return pa.record_batch(
         {
             "phrase": batch["phrase"].take(varied),
@@ -60,6 +66,23 @@ def _best_cuts(batch: pa.RecordBatch, year_totals: Mapping[int, int]) -> pa.Reco
     )
 
 
+def _best_trend(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The log likelihood of a rate that changes by the same factor every year.
+
+    It is highest where the mean year that the trend expects of a match is the observed one.
+    """
+    years, total = np.arange(len(counts))[:, None], counts.sum(axis=0)
+    mean_year = (years * counts).sum(axis=0) / total
+    log_sizes = np.log(sizes, out=np.full_like(sizes, -np.inf), where=sizes > 0)
+    growth = np.zeros(len(total))
+    for halving in range(1, _HALVINGS + 1):
+        logs = log_sizes + growth * (years - mean_year)
+        expected = np.exp(logs - logs.max(axis=0))
+        too_late = np.sign((expected * (years - mean_year)).sum(axis=0))
+        growth -= too_late * _STEEPEST_TREND / 2**halving
+    return total * (np.log(total / expected.sum(axis=0)) - logs.max(axis=0))
+
+
 def _sides(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For a cut at each year, the sums over the years before it and over the rest."""
     return values.cumsum(axis=0) - values, values[::-1].cumsum(axis=0)[::-1]

@@ -25,13 +25,13 @@ BETAS = (0.0, 0.1, 0.3)
 _FIT = "STRUCT<alpha: DOUBLE, beta: DOUBLE, forecast: ARRAY<DOUBLE>>"
 
 
-def forecast(series: DataFrame, last_year: int) -> DataFrame:
-    """Each phrase's forecast for the years after `last_year`, with the parameters it chose."""
-    fitted = _with_fits(series, {"fit": last_year}, keep=["phrase"])
+def forecast(series: DataFrame, last_year: int, keep: tuple[str, ...] = ("phrase",)) -> DataFrame:
+    """The columns `keep` of each series, its chosen parameters, and its years after `last_year`."""
+    fitted = _with_fits(series, {"fit": last_year}, keep=list(keep))
     ahead = F.posexplode("fit.forecast").alias("place", "forecast")
     pub_year = (F.col("place") + last_year + 1).alias("pub_year")
-    years = fitted.select("phrase", "fit.alpha", "fit.beta", ahead)
-    return years.select("phrase", pub_year, "alpha", "beta", "forecast")
+    years = fitted.select(*keep, "fit.alpha", "fit.beta", ahead)
+    return years.select(*keep, pub_year, "alpha", "beta", "forecast")
 
 
 def chart(series: DataFrame, last_year: int) -> DataFrame:

@@ -46,14 +46,16 @@ def damped_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothing.forecast(*_series_and_last_year(spark, data_dir))
 
 
-def auto_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def auto_arima_forecast(
+    spark: SparkSession, data_dir: str, *, max_order: int = arima.DEFAULT_MAX_ORDER
+) -> DataFrame:
     """Choose and fit an ARIMA model for every phrase, and forecast with 80% and 95% intervals.
 
     One row per phrase and each of the next ten years. It has the orders `p`, `d` and `q`, the
     coefficients and the `aicc` of the model of ln(1 + count), and the `forecast` and its bounds as
-    counts.
+    counts. `p` and `q` are at most `max_order`, and `converged` tells whether the fit did.
     """
-    return arima.forecast(*_series_and_last_year(spark, data_dir))
+    return arima.forecast(*_series_and_last_year(spark, data_dir), max_order=max_order)
 
 
 def pooled_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +82,8 @@ def phrase_level_shifts(
     """Find the phrases whose share of the corpus moved to a lasting new level, and when.
 
     Gives the first year of the new level, and the matches per million `before` and `after`. The
-    step must account for `min_explained` of how the phrase's share varies.
+    step must account for `min_explained` of how the phrase's share varies, and for more than a
+    steady trend does.
     """
     bigrams = read_table(spark, data_dir, "bigrams")
     # One row per calendar year, however large the corpus is.

@@ -116,6 +116,18 @@ def test_arima_recovers_known_processes(spark, tables):
     assert result.eval("low95 <= actual <= high95").mean() == pytest.approx(0.95, abs=0.03)
 
 
+def test_arima_finds_a_third_order_when_allowed_to(spark, tables):
+    values = np.random.default_rng(7).normal(0, 0.1, (200, 40))
+    for year in range(3, len(values)):
+        values[year] += 0.7 * values[year - 3]
+    counts = np.ndenumerate(np.expm1(10 + values))
+    data_dir = tables(bigrams=[bigram(f"a {n}", 1809 + year, int(x)) for (year, n), x in counts])
+    result = predictions.auto_arima_forecast(spark, data_dir, max_order=3).toPandas()
+    assert result.value_counts(["p", "d", "q"]).idxmax() == (3, 0, 0)
+    pure = result.query("p == 3 and d == 0 and q == 0")
+    assert pure.ar3.mean() == pytest.approx(0.7, abs=0.05) and pure.converged.all()
+
+
 def test_arima_fits_every_awkward_series_whatever_its_batch(spark, awkward_dir, configure):
     series = phrase_series(read_table(spark, awkward_dir, "bigrams"))
     together = arima.forecast(series, LAST_YEAR).orderBy("phrase", "pub_year").toPandas()
@@ -162,7 +174,7 @@ def best_cut(counts: pd.Series, totals: pd.Series) -> tuple[int, float]:
     return counts.index[cut], 1 - left / deviance(counts)
 
 
-def test_a_lasting_step_is_a_shift_but_a_spike_or_a_growing_corpus_is_not(spark, tables):
+def test_a_lasting_step_is_a_shift_but_a_spike_or_a_trend_is_not(spark, tables):
     years, random = np.arange(1950, 2009), np.random.default_rng(8)
     rates = {
         "the rest": 10_000,
@@ -171,6 +183,8 @@ def test_a_lasting_step_is_a_shift_but_a_spike_or_a_growing_corpus_is_not(spark,
         "died out": np.where(years < 1991, 30, 0),
         "one spike": np.where(years == 1975, 400, 20),
         "late start": np.where(years < 1985, 0, 50),
+        "steady rise": 20 * 1.02 ** (years - 1950),
+        "steady fall": 200 * 0.9 ** (years - 1950),
     }
     rows = [
         bigram(phrase, int(year), int(count))
@@ -184,7 +198,8 @@ def test_a_lasting_step_is_a_shift_but_a_spike_or_a_growing_corpus_is_not(spark,
 
     counts = true_counts(data_dir)
     every_cut = predictions.phrase_level_shifts(spark, data_dir, min_explained=0).collect()
-    assert {row.phrase for row in every_cut} == set(rates)
+    assert {row.phrase for row in every_cut} >= {"step up", "died out", "one spike", "no change"}
+    assert not [row for row in every_cut if row.phrase.startswith("steady")]
     for row in every_cut:
         expected = best_cut(counts.loc[row.phrase], counts.sum())
         assert (row.pub_year, row.explained) == pytest.approx(expected)
