@@ -9,7 +9,8 @@ other set equally. So one of them is compared for all, however many copies and n
 Members are put in one order, rarest first. Two similar sets must then meet among their first few
 members (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008), so only
 those propose pairs. A member that nearly everyone holds comes last and proposes none, yet counts
-when a pair is verified. No set is ever gathered in one row.
+when a pair is verified. If even a set's first members are frequent, it proposes over two of them at
+once, which far fewer sets have in common. No set is ever gathered in one row.
 """
 
 from dataclasses import dataclass
@@ -19,11 +20,14 @@ from pyspark.sql import functions as F
 
 from phraseshelf.functions.numbers import NOISE
 from phraseshelf.operators.joins import lookup_join
+from phraseshelf.operators.placement import spread
 from phraseshelf.operators.ranking import with_running_totals
 from phraseshelf.scratch import materialize
 
 # More sets than this that would be paired over one member make a crowd.
 CROWD_SIZE = 200
+# A member with this many times more holders than a set has members is frequent for that set.
+FREQUENT = 2
 
 
 @dataclass(frozen=True)
@@ -39,9 +43,13 @@ class Overlaps:
     min_shared: int
     min_similarity: float
 
+    def candidates(self) -> DataFrame:
+        """The pairs of sets that `pairs` has to verify, some of them more than once."""
+        return self._candidates(*self._prefixes())
+
     def pairs(self) -> DataFrame:
         """Every similar pair `owner_a` < `owner_b`, with `shared` and `similarity`."""
-        matches = self._matches(self._candidates(*self._prefixes()))
+        matches = self._matches(self.candidates())
         owners = self.owners.select("set_id", "owner")
         ones = lookup_join(matches, owners.toDF("set_a", "one"), "set_a")
         both = lookup_join(ones, owners.toDF("set_b", "other"), "set_b")
@@ -62,12 +70,32 @@ class Overlaps:
         return between.union(within.select(F.array("owner", "set_id")))
 
     def _prefixes(self) -> tuple[DataFrame, DataFrame]:
-        """The members over which a set must meet a match, as the smaller set and as the larger."""
-        size, remaining = F.col("size"), F.col("remaining")
-        return (
-            self.members.where(remaining >= self._needed(size, size)),
-            self.members.where(remaining >= self._needed(size * self.min_similarity, size)),
-        )
+        """The keys over which a set must meet a match, as the smaller set and as the larger.
+
+        The smaller set decides whether a member needs a second; the larger offers both kinds.
+        """
+        size = F.col("size")
+        least = size * self.min_similarity
+
+        def is_frequent_for(smaller_size: Column) -> Column:
+            return (F.col("holders") > FREQUENT * smaller_size) & (self.min_shared > 1)
+
+        is_frequent = is_frequent_for(size)
+        smaller = self._keys(self._needed(size, size), ~is_frequent, is_frequent)
+        larger = self._keys(self._needed(least, size), F.lit(True), is_frequent_for(least))
+        return materialize(smaller), materialize(larger)
+
+    def _keys(self, needed: Column, alone: Column, with_second: Column) -> DataFrame:
+        """A `key` for each member that can be a pair's first in common, alone or with a second."""
+        reaching, remaining = self.members.withColumn("needed", needed), F.col("remaining")
+        firsts = reaching.where(remaining >= F.col("needed"))
+        seconds = reaching.where(with_second & (remaining + 1 >= F.col("needed")))
+        later = seconds.selectExpr("set_id", "member AS second", "remaining AS later")
+        doubles = firsts.where(with_second).join(later, "set_id").where(F.col("later") < remaining)
+        doubles = doubles.withColumn("remaining", F.col("later") + 1)
+        both = firsts.where(alone).unionByName(doubles, allowMissingColumns=True)
+        # Two keys with one hash would only propose a pair in vain.
+        return both.select(F.xxhash64("member", "second").alias("key"), "set_id", "size", remaining)
 
     def _needed(self, size_a: Column, size_b: Column) -> Column:
         overlap = (size_a + size_b) * (self.min_similarity / (1 + self.min_similarity))
@@ -78,9 +106,15 @@ class Overlaps:
 
         def side(rows: DataFrame, suffix: str) -> DataFrame:
             names = [f"{name}_{suffix}" for name in ("set", "size", "remaining")]
-            return rows.select("member", "set_id", "size", "remaining").toDF("member", *names)
-
-        met = side(smaller, "a").join(side(larger, "b"), "member")
+            return rows.select("key", "set_id", "size", "remaining").toDF("key", *names)
+
+        # A key of few bytes may make many pairs, so each task gets at most a crowd's share of them.
+        tiles = smaller.groupBy("key").agg(F.ceil(F.count("*") / CROWD_SIZE).alias("tiles"))
+        own_tile = F.pmod(F.xxhash64("set_a"), "tiles")
+        every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+        ones = lookup_join(side(smaller, "a"), tiles, "key").withColumn("tile", own_tile)
+        others = lookup_join(side(larger, "b"), tiles, "key").withColumn("tile", every_tile)
+        met = spread(ones, "key", "tile").join(spread(others, "key", "tile"), ["key", "tile"])
         size_a, size_b = F.col("size_a"), F.col("size_b")
         in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
         reachable = F.least("remaining_a", "remaining_b") >= self._needed(size_a, size_b)
@@ -94,16 +128,16 @@ class Overlaps:
         """
         smaller, larger = self._prefixes()
         hub = F.min(F.struct("size", "set_id", "remaining"))
-        sizes = smaller.groupBy("member").agg(F.count("*").alias("sets"), hub.alias("hub"))
-        hubs = materialize(sizes.where(F.col("sets") > CROWD_SIZE).select("member", "hub.*"))
+        sizes = smaller.groupBy("key").agg(F.count("*").alias("sets"), hub.alias("hub"))
+        hubs = materialize(sizes.where(F.col("sets") > CROWD_SIZE).select("key", "hub.*"))
         if hubs.isEmpty():
             return self._candidates(smaller, larger)
         spokes = self._matches(self._candidates(hubs, larger)).where("set_a != set_b")
-        crowds = lookup_join(spokes, hubs.selectExpr("member", "set_id AS set_a"), "set_a")
-        attached = materialize(crowds.selectExpr("member", "set_b AS set_id"))
+        crowds = lookup_join(spokes, hubs.selectExpr("key", "set_id AS set_a"), "set_a")
+        attached = materialize(crowds.selectExpr("key", "set_b AS set_id"))
 
         def loose(rows: DataFrame) -> DataFrame:
-            return rows.join(attached, ["member", "set_id"], "left_anti")
+            return rows.join(attached, ["key", "set_id"], "left_anti")
 
         from_loose = self._candidates(loose(smaller), larger)
         return from_loose.union(self._candidates(smaller, loose(larger)))
@@ -161,8 +195,7 @@ def _ordered_members(shareable: DataFrame, sets: DataFrame) -> DataFrame:
     """The shareable members of `sets`; `remaining` counts those from here to the set's end."""
     members = shareable.join(sets, "owner").select("member", "holders", "set_id", "size")
     most_common_first = [F.desc("holders"), F.desc("member")]
-    counted = with_running_totals(members, {"remaining": F.lit(1)}, ["set_id"], most_common_first)
-    return counted.drop("holders")
+    return with_running_totals(members, {"remaining": F.lit(1)}, ["set_id"], most_common_first)
 
 
 def _with_shared(candidates: DataFrame, shareable: DataFrame) -> DataFrame:

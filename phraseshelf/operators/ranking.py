@@ -16,6 +16,7 @@ Order = Sequence[Column | str]
 
 # Ratings and correlations are ranked at this precision, so that float noise breaks no tie.
 RANKING_DECIMALS = 9
+_LARGEST_EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def highest_first(name: str) -> Column:
@@ -32,8 +33,12 @@ def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first `count` rows of each group, numbered in `place`.
 
-    Spark applies the limit on both sides of the shuffle, so a hot group arrives cut down.
+    Spark applies the limit on both sides of the shuffle, so a hot group arrives cut down. It does
+    so only for small limits; for a larger one the rows are numbered in slices.
     """
+    if count > int(rows.sparkSession.conf.get(_LARGEST_EARLY_LIMIT)):
+        numbered = with_running_totals(rows, {"place": F.lit(1)}, group, order)
+        return numbered.where(F.col("place") <= count).withColumn("place", F.expr("int(place)"))
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 

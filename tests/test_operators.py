@@ -1,6 +1,7 @@
 """The general operators against brute force, with their rows spread over many tasks."""
 
 from collections import Counter
+from collections import defaultdict
 from itertools import accumulate, combinations, groupby, product
 from random import Random
 
@@ -12,7 +13,7 @@ from phraseshelf.operators.overlap import find_overlaps
 from phraseshelf.operators.typos import best_neighbors
 from phraseshelf.sources.tables import SCHEMAS
 from tests.awkward import START
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.inputs import body
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -110,6 +111,28 @@ def test_overlaps_equal_a_comparison_of_all_pairs(spark, monkeypatch, min_shared
         assert joined_by(links) == joined_by(pair[:2] for pair in expected)
 
 
+def test_a_few_popular_members_each_propose_few_pairs(spark):
+    random = Random(7)
+    sets = {f"o{n:05}": sorted(random.sample(range(300), 4)) for n in range(20_000)}
+    holders = defaultdict(list)
+    for owner, members in sets.items():
+        for three in combinations(members, 3):
+            holders[three].append(owner)
+    expected = {pair for owners in holders.values() for pair in combinations(owners, 2)}
+    rows = [(owner, str(member)) for owner, members in sets.items() for member in members]
+    overlaps = find_overlaps(spark.createDataFrame(rows, ["owner", "member"]), 3, 0.5)
+    assert rows_of(overlaps.pairs().select("owner_a", "owner_b")) == sorted(expected)
+    assert overlaps.candidates().count() < 200_000
+
+
+def test_a_top_list_too_long_for_an_early_limit_is_the_same(spark, configure, many_tasks):
+    rows = spark.range(200).selectExpr("id % 3 AS name", "id")
+    expected = ranking.first_per_group(rows, ["name"], [F.desc("id")], 20).toArrow()
+    configure({"spark.sql.optimizer.windowGroupLimitThreshold": "10"})
+    found = ranking.first_per_group(rows, ["name"], [F.desc("id")], 20)
+    assert_same_rows(found.toArrow(), expected)
+
+
 def joined_by(links) -> set[frozenset]:
     groups = set()
     for link in map(frozenset, links):
