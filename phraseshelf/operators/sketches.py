@@ -1,19 +1,21 @@
 """Estimates from mergeable sketches: a task ships a summary of bounded size instead of its rows."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraseshelf.functions.dates import period_start
 from phraseshelf.operators import corpus
+from phraseshelf.operators.batches import Batches, map_partitions
 from phraseshelf.operators.ranking import first_rows
-from phraseshelf.scratch import materialize
 
 # A distinct-count sketch keeps the 2**13 smallest hashes. It is exact up to that many values, has
 # a standard error of 1.1% beyond, and does not depend on the order of the rows.
 DISTINCT_SKETCH_BITS = 13
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 4_000
-# With this many counters, a frequency is off by less than 0.0003 times the number of rows.
+# With this many counters, a frequency is off by less than 0.0001 times the number of rows.
 FREQUENCY_COUNTERS = 10_000
 
 PERIOD_YEARS = {"year": 1, "decade": 10, "century": 100}
@@ -55,16 +57,27 @@ def count_quantiles(bigrams: DataFrame) -> DataFrame:
 def frequent_phrases(searches: DataFrame, count: int) -> DataFrame:
     """The `count` most searched phrases, with their estimated number of searches.
 
-    The sketch names only phrases that stand out from its error. If too few do, they are counted.
+    Every task sums up its rows in a bounded number of counters (Misra and Gries, 1982), and these
+    are added. An estimate is never too high. Counters that have fallen to 0 still name a phrase, so
+    all places are filled even if no phrase stands out.
     """
-    sketch = F.call_function(
-        "approx_top_k", F.col("phrase"), F.lit(count), F.lit(max(count, FREQUENCY_COUNTERS))
-    )
-    leaders = materialize(searches.agg(sketch.alias("leaders")).select(F.inline("leaders")))
-    if leaders.count() < count:
-        leaders = searches.groupBy("phrase").count()
-    named = leaders.toDF("phrase", "approx_searches")
-    return first_rows(named, [F.desc("approx_searches"), "phrase"], count)
+    size = max(count, FREQUENCY_COUNTERS)
+
+    def summarize(batches: Batches) -> Batches:
+        counters = pa.schema({"phrase": pa.string(), "count": pa.int64()}).empty_table()
+        for batch in batches:
+            new = pa.table({"phrase": batch["phrase"], "count": np.ones(len(batch), np.int64)})
+            by_phrase = pa.concat_tables([counters, new]).group_by("phrase")
+            sums = by_phrase.aggregate([("count", "sum")])
+            ordered = sums.sort_by([("count_sum", "descending"), ("phrase", "ascending")])
+            counts = ordered["count_sum"].to_numpy()
+            lowered = counts[:size] - counts[size:].max(initial=0)
+            counters = pa.table({"phrase": ordered["phrase"][:size], "count": lowered})
+        yield from counters.to_batches()
+
+    counters = map_partitions(searches.select("phrase"), summarize, "phrase STRING, count BIGINT")
+    estimates = counters.groupBy("phrase").agg(F.sum("count").alias("approx_searches"))
+    return first_rows(estimates, [F.desc("approx_searches"), "phrase"], count)
 
 
 def _distinct_sketch(name: str) -> Column:
