@@ -42,9 +42,14 @@ def title_key(title: Column) -> Column:
     return plain_words(F.substring_index(title, "(", 1))
 
 
+def all_words(text: Column) -> Column:
+    """The words of a text in lower case, repeats included."""
+    return F.array_remove(F.split(plain_words(text), " "), "")
+
+
 def distinct_words(text: Column) -> Column:
     """The different words of a text, in lower case."""
-    return F.array_distinct(F.array_remove(F.split(plain_words(text), " "), ""))
+    return F.array_distinct(all_words(text))
 
 
 def without_accents(text: Column) -> Column:

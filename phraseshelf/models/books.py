@@ -13,13 +13,11 @@ from phraseshelf.models.regression import fit_linear
 from phraseshelf.operators import volumes
 from phraseshelf.operators.joins import lookup_join
 from phraseshelf.operators.matching import reader_isbn
-from phraseshelf.operators.placement import spread
 from phraseshelf.operators.ratings import given_rating
+from phraseshelf.operators.retrieval import best_items
 from phraseshelf.operators.volumes import BOOK
 from phraseshelf.scratch import materialize
 
-# A word is a cue for a category if at least this share of its training titles have it.
-MIN_CUE_SHARE = 0.05
 # A word's share is reckoned as if it had this many more titles, which weakens rare words.
 WORD_PRIOR = 2
 # A category's mean rating is reckoned as if it had this many more books of average rating.
@@ -30,17 +28,16 @@ RATING_SCALE = (1.0, 5.0)
 def predict_categories(hits: DataFrame) -> DataFrame:
     """Per title: its usual `category`, its `data_set`, and the category its words vote for.
 
-    A title without any cue gets the most common category.
+    A title none of whose words occurs in training gets the most common category.
     """
     counted = hits.where(F.col("title").isNotNull()).groupBy("title", "category").count()
     titles = counted.groupBy("title").agg(_leading_category(F.col("count")).alias("category"))
     titles = materialize(titles.withColumn("data_set", _data_set("category", "unlabeled")))
     training = titles.where(F.col("data_set") == "train")
 
-    words = lookup_join(_words(titles).select("title", "word"), _cues(training), "word")
-    votes = spread(words, "title").select("title", F.inline("cues"))
-    scores = votes.groupBy("title", "category").agg(F.sum("strength").alias("score"))
-    winners = scores.groupBy("title").agg(_leading_category(F.col("score")).alias("predicted"))
+    terms = _words(titles).select(F.col("title").alias("query"), "word")
+    best = best_items(terms, _votes(training), 1)
+    winners = best.selectExpr("query AS title", "item AS predicted")
     commonest = training.groupBy("category").count().agg(_leading_category(F.col("count"))).scalar()
     voted = titles.join(winners, "title", "left")
     return voted.withColumn("predicted", F.coalesce("predicted", commonest))
@@ -76,17 +73,16 @@ def _words(titles: DataFrame) -> DataFrame:
     return titles.withColumn("word", F.explode(distinct_words(F.col("title"))))
 
 
-def _cues(training: DataFrame) -> DataFrame:
-    """The model: per word, its `cues`. Their shares add up to 1 at most, so there are few."""
+def _votes(training: DataFrame) -> DataFrame:
+    """The model: a `weight` for every word and category that occur together."""
     pairs = _words(training).groupBy("word", "category").agg(F.count("*").alias("titles"))
     totals = pairs.groupBy("word").agg(F.sum("titles").alias("word_titles"))
     share = F.col("titles") / (F.col("word_titles") + WORD_PRIOR)
     # Squaring lets one telling word outvote several vague ones. Whole numbers add up the same in
     # any order.
-    strength = (share * share * 1e9).cast("bigint")
-    cues = lookup_join(pairs, totals, "word").where(share >= MIN_CUE_SHARE)
-    entries = F.collect_list(F.struct("category", strength.alias("strength")))
-    return cues.groupBy("word").agg(entries.alias("cues"))
+    weight = F.ceil(share * share * 1e12).alias("weight")
+    shares = lookup_join(pairs, totals, "word")
+    return shares.select("word", F.col("category").alias("item"), weight)
 
 
 def _rated_books(hits: DataFrame, reader_ratings: DataFrame) -> DataFrame:
