@@ -45,14 +45,21 @@ def parse_pages(pages: DataFrame, item_schema: str = VOLUME_ITEM) -> DataFrame:
     """Add `page`: the parsed `body`, or null unless the body is one complete JSON object.
 
     Spark's parser stops at the end of the first value and ignores what follows. Read inside an
-    envelope, a body with anything left over breaks the envelope and is noticed.
+    envelope, between two seals that depend on the body and that it cannot foresee, a body with
+    anything left over breaks the envelope or displaces a seal, and is noticed.
     """
-    wrapped = F.concat(F.lit('{"pages":['), "body", F.lit('],"closed":true}'))
+    seal = F.concat(F.lit('{"totalItems":'), "_seal", F.lit("}"))
+    inside = F.concat_ws(",", seal, F.ifnull("body", F.lit("")), seal)
+    wrapped = F.concat(F.lit('{"pages":['), inside, F.lit('],"closed":true}'))
     schema = _ENVELOPE_SCHEMA.format(item=item_schema)
-    parsed = computed_once(pages, "_envelope", F.from_json(wrapped, schema, _STRICT_JSON))
+    sealed = pages.withColumn("_seal", F.hash("body"))
+    parsed = computed_once(sealed, "_envelope", F.from_json(wrapped, schema, _STRICT_JSON))
     envelope = F.col("_envelope")
-    whole = envelope.closed & envelope.unreadable.isNull() & (F.array_size(envelope.pages) == 1)
-    return parsed.withColumn("page", F.when(whole, F.get(envelope.pages, 0))).drop("_envelope")
+    whole = envelope.closed & envelope.unreadable.isNull() & (F.array_size(envelope.pages) == 3)
+    for place in (0, 2):
+        whole &= F.get(envelope.pages, place).totalItems == F.col("_seal")
+    page = F.when(whole, F.get(envelope.pages, 1))
+    return parsed.withColumn("page", page).drop("_envelope", "_seal")
 
 
 def _read_page_files(spark: SparkSession, folder: str) -> DataFrame:
