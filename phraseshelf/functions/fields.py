@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
+# No floating-point number needs more places after the point.
+_MAX_DECIMALS = 339
 
 
 def plain_decimal(text: Column) -> Column:
@@ -25,6 +27,13 @@ def plain_year(text: Column) -> Column:
     return F.when(F.length(text) <= 4, plain_integer(text))
 
 
+def decimal_text(number: Column) -> Column:
+    """The number in digits with a point, never with an exponent or as minus zero."""
+    text = (number + 0.0).cast("string")
+    in_full = F.call_function("format_number", number, F.lit("0.0" + "#" * _MAX_DECIMALS))
+    return F.when(text.contains("E"), in_full).otherwise(text)
+
+
 def quoted_if_needed(text: Column, separator: str) -> Column:
     """The text as a field: in quotes, with its own doubled, if a reader could mistake any of it."""
     quote = F.lit('"')

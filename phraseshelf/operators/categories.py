@@ -33,6 +33,14 @@ def largest_cells(dated_volumes: DataFrame, count: int) -> DataFrame:
     return largest.select("phrase", "place", "decade", "category", "total")
 
 
+def leading_decades(cells: DataFrame) -> DataFrame:
+    """Per category of one phrase's `decade_shares`, its fullest decade; on a tie, the earliest."""
+    earliest_fullest = F.min_by("decade", F.struct(-F.col("total"), "decade"))
+    return cells.groupBy("category").agg(
+        earliest_fullest.alias("top_decade"), F.max("total").alias("top_decade_total")
+    )
+
+
 def largest(volumes: DataFrame, count: int) -> DataFrame:
     """The `count` largest categories, with the distinct books and phrases of each."""
     sizes = volumes.groupBy("category").agg(

@@ -11,7 +11,7 @@ from phraseshelf.scratch import materialize
 
 def report(hits: DataFrame, reader_ratings: DataFrame, bigrams: DataFrame) -> DataFrame:
     """One row per phrase of `hits`, even if it has neither corpus counts nor rated books."""
-    frequency = corpus.phrase_counts(bigrams)
+    frequency = corpus.for_phrases(bigrams, hits, corpus.phrase_counts)
     books = ratings.phrase_books(hits, reader_ratings).groupBy("phrase")
     esteem = books.agg(
         F.count("*").alias("books"),

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from phraseshelf.functions.dates import decade_of
 from phraseshelf.operators import volumes
-from phraseshelf.operators.joins import lookup_join
+from phraseshelf.operators.joins import among, lookup_join
 from phraseshelf.operators.ranking import (
+    RANKING_DECIMALS,
     as_of_join,
     first_per_group,
     highest_first,
     with_running_totals,
 )
 from phraseshelf.operators.volumes import BOOK
+from phraseshelf.scratch import materialize
 
 
 def given_rating() -> Column:
@@ -94,7 +96,11 @@ def shelf_order(books: DataFrame) -> DataFrame:
 
 def category_summary(hits: DataFrame, reader_ratings: DataFrame) -> DataFrame:
     """Per phrase and category: all its books, the rated ones, and their mean merged rating."""
-    books = merge(volumes.described(hits), reader_ratings, ["phrase", *BOOK])
+    return count_and_rate(merge(volumes.described(hits), reader_ratings, ["phrase", *BOOK]))
+
+
+def count_and_rate(books: DataFrame) -> DataFrame:
+    """The `category_summary` of books that are merged already."""
     return books.groupBy("phrase", "category").agg(
         F.count("*").alias("books"),
         F.count("rating").alias("rated_books"),
@@ -102,6 +108,27 @@ def category_summary(hits: DataFrame, reader_ratings: DataFrame) -> DataFrame:
     )
 
 
+def best_per_category(books: DataFrame) -> DataFrame:
+    """Per category: all its `books`, and the mean `rating` and `best_title` of the rated ones."""
+    merit = F.struct(-F.round("rating", RANKING_DECIMALS), "title")
+    return books.groupBy("category").agg(
+        F.count("*").alias("books"),
+        F.avg("rating").alias("rating"),
+        F.min(F.when(F.isnotnull("rating"), merit))["title"].alias("best_title"),
+    )
+
+
+def rerated_categories(hits: DataFrame, reader_ratings: DataFrame, updated: DataFrame) -> DataFrame:
+    """`summarize` for just the phrases and categories with a book among the `updated` ISBNs."""
+    rated, group = volumes.rated(hits), ["phrase", "category"]
+    updated_books = among(rated, updated, "isbn13").select("phrase", *BOOK).distinct()
+    touched = materialize(updated_books.groupBy(group).agg(F.count("*").alias("updated_books")))
+    affected = materialize(lookup_join(rated.drop("published_date"), touched, group))
+    readers = among(reader_ratings, affected, "isbn13")
+    books = merge(affected, readers, ["phrase", "updated_books", *BOOK])
+    return summarize(books, [*group, "updated_books"])
+
+
 def best_phrases(books: DataFrame, count: int, min_books: int) -> DataFrame:
     """Per category, the `count` best rated phrases among those with `min_books` books in it."""
     rivals = summarize(books, ["category", "phrase"]).where(F.col("books") >= min_books)

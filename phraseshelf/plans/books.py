@@ -1,8 +1,10 @@
 """Reports on the books that earlier searches found: their dates, categories and merged ratings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from phraseshelf.operators import categories, ratings, sketches, volumes
+from phraseshelf.operators.joins import among
 from phraseshelf.operators.ranking import first_rows
 from phraseshelf.operators.volumes import BOOK
 from phraseshelf.sources.tables import read_table, read_tables
@@ -35,22 +37,24 @@ def ratings_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.scored_pairs(volumes.rated(hits).drop("published_date"), readers)
 
 
-def books_by_category_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def books_by_category_rating(
+    spark: SparkSession, data_dir: str, *, phrase: str | None = None
+) -> DataFrame:
     """List each phrase's books with merged ratings, numbered by category and then best first.
 
     One row per rated book of a phrase. `place` counts from 1 within the phrase, so that the front
-    end can page through the list without sorting it.
+    end can page through the list without sorting it. Covers `phrase` or all phrases.
     """
-    hits, readers = read_tables(spark, data_dir, "volume_hits", "reader_ratings")
-    return ratings.shelf_order(ratings.phrase_books(hits, readers))
+    return ratings.shelf_order(ratings.phrase_books(*both_sources(spark, data_dir, phrase)))
 
 
-def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_summary(spark: SparkSession, data_dir: str, *, phrase: str | None = None) -> DataFrame:
     """Give the number of books, and their mean merged rating, per phrase and category.
 
-    `books` counts unrated books too, and `rated_books` those that the `rating` rests on.
+    `books` counts unrated books too, and `rated_books` those that the `rating` rests on. Covers
+    `phrase` or all phrases.
     """
-    return ratings.category_summary(*read_tables(spark, data_dir, "volume_hits", "reader_ratings"))
+    return ratings.category_summary(*both_sources(spark, data_dir, phrase))
 
 
 def top_phrases_per_category(
@@ -74,20 +78,25 @@ def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.spellings(read_table(spark, data_dir, "volume_hits"))
 
 
-def category_decade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_decade_counts(
+    spark: SparkSession, data_dir: str, *, phrase: str | None = None
+) -> DataFrame:
     """Count each phrase's volumes per decade and category, with their share of the decade.
 
-    This feeds the chart of categories over time. Every dated hit counts, rated or not.
+    This feeds the chart of categories over time. Every dated hit counts, rated or not. Covers
+    `phrase` or all phrases.
     """
-    return categories.decade_shares(_dated_hits(spark, data_dir))
+    return categories.decade_shares(_dated_hits(spark, data_dir, phrase))
 
 
-def top_decade_categories(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+def top_decade_categories(
+    spark: SparkSession, data_dir: str, *, count: int = 10, phrase: str | None = None
+) -> DataFrame:
     """Find each phrase's largest combinations of decade and category.
 
-    Gives `count` combinations per phrase, by their `total` of dated hits.
+    Gives `count` combinations for `phrase` or for every phrase, by their `total` of dated hits.
     """
-    return categories.largest_cells(_dated_hits(spark, data_dir), count)
+    return categories.largest_cells(_dated_hits(spark, data_dir, phrase), count)
 
 
 def top_categories(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
@@ -124,5 +133,16 @@ def approx_books_per_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.books_per_phrase(read_table(spark, data_dir, "volume_hits"))
 
 
-def _dated_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return volumes.dated(volumes.described(read_table(spark, data_dir, "volume_hits")))
+def both_sources(session: SparkSession, folder: str, phrase: str | None) -> list[DataFrame]:
+    """The stored hits and reader ratings; for one `phrase`, only its hits and their ratings."""
+    hits, readers = _hits(session, folder, phrase), read_table(session, folder, "reader_ratings")
+    return [hits, readers if phrase is None else among(readers, hits, "isbn13")]
+
+
+def _hits(spark: SparkSession, data_dir: str, phrase: str | None) -> DataFrame:
+    hits = read_table(spark, data_dir, "volume_hits")
+    return hits if phrase is None else hits.where(F.col("phrase") == phrase)
+
+
+def _dated_hits(spark: SparkSession, data_dir: str, phrase: str | None = None) -> DataFrame:
+    return volumes.dated(volumes.described(_hits(spark, data_dir, phrase)))

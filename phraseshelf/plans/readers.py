@@ -10,7 +10,14 @@ from phraseshelf.sinks.exports import write_delimited, write_lines
 from phraseshelf.sinks.warehouse import Warehouse
 from phraseshelf.sources import rating_files
 from phraseshelf.sources.lines import read_lines
-from phraseshelf.sources.tables import SCHEMAS, read_table, read_tables, refreshed_path, table_path
+from phraseshelf.sources.tables import (
+    SCHEMAS,
+    read_or_empty,
+    read_table,
+    read_tables,
+    refreshed_path,
+    table_path,
+)
 
 READER_RATINGS = "reader_ratings"
 # The name under which earlier merges left their output among the crawl's files.
@@ -80,7 +87,8 @@ def upsert_reader_ratings(
     whether a row was 'kept', 'updated' or 'inserted'.
     """
     warehouse = warehouse or Warehouse(spark)
-    stored = warehouse.read_or_create(READER_RATINGS, read_table(spark, data_dir, READER_RATINGS))
+    initial = read_or_empty(spark, data_dir, READER_RATINGS)
+    stored = warehouse.read_or_create(READER_RATINGS, initial)
     records = read_table(spark, data_dir, "rating_records")
     return warehouse.replace(READER_RATINGS, crawl.upsert(stored, records))
 

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phraseshelf.operators import crawl, history, pages, ratings, results, volumes
-from phraseshelf.operators.joins import lookup_join
+from phraseshelf.folders import exists
+from phraseshelf.operators import crawl, history, pages, ratings, results, retrieval, volumes
+from phraseshelf.operators.joins import among, lookup_join
+from phraseshelf.operators.ranking import RANKING_DECIMALS
 from phraseshelf.operators.volumes import BOOK
 from phraseshelf.plans.history import HISTORY_FOLDER
 from phraseshelf.plans.readers import catalog_reader_ratings
 from phraseshelf.scratch import materialize
-from phraseshelf.sinks.documents import append_documents
+from phraseshelf.sinks.documents import append_documents, outdated_documents
 from phraseshelf.sinks.warehouse import Warehouse
 from phraseshelf.sources.pages import read_pages
-from phraseshelf.sources.tables import read_table, read_tables
+from phraseshelf.sources.tables import read_or_empty, read_table, read_tables
 
 
 def search_to_history(
@@ -29,7 +31,8 @@ def search_to_history(
     This is the main job. It runs the searches for `phrase` or all, from `first_search_id` on, and
     returns one row per search and category. It replaces the tables `search_volumes` and
     `search_books`, and leaves the merge's inputs as the session views `search_volumes` and
-    `search_reader_ratings`. Running it again appends no document twice.
+    `search_reader_ratings`. Running it again appends no document twice; where late pages or new
+    reader ratings have changed a published rating, `history_corrections` gets a row instead.
     """
     warehouse = warehouse or Warehouse(spark)
     searches, landed = read_table(spark, data_dir, "searches"), read_pages(spark, data_dir, files)
@@ -43,6 +46,8 @@ def search_to_history(
 
     kept = warehouse.replace("search_volumes", lookup_join(found, searches, "search_id"))
     readers = catalog_reader_ratings(warehouse, data_dir)
+    if phrase is not None or first_search_id is not None:
+        readers = among(readers, kept, "isbn13")
     kept.createOrReplaceTempView("search_volumes")
     readers.createOrReplaceTempView("search_reader_ratings")
 
@@ -50,7 +55,12 @@ def search_to_history(
     books = warehouse.replace("search_books", ratings.merge(kept, readers, [*search, *BOOK]))
     categories = ratings.summarize(books, [*search, "category"])
     documents = materialize(history.search_documents(categories))
-    append_documents(documents, warehouse.path(HISTORY_FOLDER))
+    folder = warehouse.path(HISTORY_FOLDER)
+    if exists(spark, folder):
+        outdated = outdated_documents(documents, folder)
+        corrections = outdated.withColumn("rating", F.round("rating", RANKING_DECIMALS))
+        warehouse.append_new("history_corrections", corrections, ["doc_id", "rating"])
+    append_documents(documents, folder)
     return documents.select(
         "search_id", "category", "phrase", "rating", "logged_minute", "index_name"
     )
@@ -74,6 +84,8 @@ def dated_rating_merge(
     dated = volumes.dated(volumes.rated(found)).select(*edition, "rating")
     kept = warehouse.replace("dated_volumes", dated)
     readers = catalog_reader_ratings(warehouse, data_dir)
+    if search_id is not None:
+        readers = among(readers, kept, "isbn13")
     return warehouse.replace("dated_books", ratings.merge(kept, readers, edition))
 
 
@@ -82,7 +94,9 @@ def ratings_as_of_search(
 ) -> DataFrame:
     """Rate each search's categories with the reader ratings as they stood when it was made.
 
-    The main job uses today's ratings. This one rebuilds a lost history without that hindsight.
+    The main job uses today's ratings. This one rebuilds a lost history without that hindsight. It
+    uses the crawl's records alone, since the stored `reader_ratings` do not say since when they
+    hold.
     """
     searches, records = read_tables(spark, data_dir, "searches", "rating_records")
     found = pages.flatten(read_pages(spark, data_dir, files))
@@ -98,10 +112,10 @@ def replace_phrase_results(
 ) -> DataFrame:
     """Refresh the table `volume_hits`, so that a phrase holds only its latest result.
 
-    It starts as the input table. `search_id` names the search that a row came from.
+    It starts as the input table, if any. `search_id` names the search that a row came from.
     """
     warehouse = warehouse or Warehouse(spark)
-    hits = read_table(spark, data_dir, "volume_hits")
+    hits = read_or_empty(spark, data_dir, "volume_hits")
     initial = hits.withColumn("search_id", F.lit(None).cast("bigint"))
     stored = warehouse.read_or_create("volume_hits", initial)
     found = pages.flatten(read_pages(spark, data_dir, files))
@@ -109,6 +123,20 @@ def replace_phrase_results(
     return warehouse.replace("volume_hits", refreshed)
 
 
+def search_stored_titles(
+    spark: SparkSession, data_dir: str, *, phrase: str | None = None, count: int = 10
+) -> DataFrame:
+    """Answer searches from the stored titles, for when the volume service's quota is spent.
+
+    Gives the `count` most relevant titles, by BM25, for `phrase` or for every searched phrase.
+    """
+    if phrase is None:
+        phrases = read_table(spark, data_dir, "searches").select("phrase")
+    else:
+        phrases = spark.range(1).select(F.lit(phrase).alias("phrase"))
+    return retrieval.search_titles(phrases, read_table(spark, data_dir, "volume_hits"), count)
+
+
 def search_result_changes(
     spark: SparkSession, data_dir: str, *, files: str | None = None
 ) -> DataFrame:

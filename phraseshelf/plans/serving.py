@@ -1,11 +1,20 @@
 """The tables that the front end reads."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phraseshelf.functions.numbers import NOISE
 from phraseshelf.models import smoothing
-from phraseshelf.operators import corpus, popularity, ratings, series
+from phraseshelf.operators import categories, corpus, crawl, popularity, ratings, series, volumes
 from phraseshelf.operators.joins import lookup_join
+from phraseshelf.operators.volumes import BOOK
+from phraseshelf.plans.books import both_sources
+from phraseshelf.plans.corpus import DEFAULT_PHRASE
+from phraseshelf.plans.readers import READER_RATINGS
+from phraseshelf.scratch import materialize
+from phraseshelf.sinks.corpus_store import CorpusStore
 from phraseshelf.sinks.warehouse import Warehouse
 from phraseshelf.sources.tables import read_table, read_tables
 
@@ -19,11 +28,83 @@ def rating_and_decade_tables(
     """
     warehouse = warehouse or Warehouse(spark)
     hits, readers = read_tables(spark, data_dir, "volume_hits", "reader_ratings")
-    books = warehouse.replace("ratings", ratings.one_per_identifier(hits, readers))
-    counts = books.groupBy("decade", "category").agg(F.count("*").alias("decade_books"))
-    decades = warehouse.replace("decades", counts)
-    require_counts_add_up(decades, books)
-    return lookup_join(books, decades, ["decade", "category"])
+    books = warehouse.draft("ratings", ratings.one_per_identifier(hits, readers))
+    counts = books.rows.groupBy("decade", "category").agg(F.count("*").alias("decade_books"))
+    decades = warehouse.draft("decades", counts)
+    require_counts_add_up(decades.rows, books.rows)
+    warehouse.publish(books, decades)
+    return lookup_join(books.rows, decades.rows, ["decade", "category"])
+
+
+def phrase_category_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    phrase: str = DEFAULT_PHRASE,
+    count: int = 10,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Answer one phrase with its books, rating, best book and leading decade per category.
+
+    Also replaces the phrase's rows, and no others, in the tables `category_summary`,
+    `category_decade_counts`, `top_decade_categories` (with `count` rows) and
+    `books_by_category_rating`. They are partitioned by `phrase_key`, which is `sha2(phrase, 256)`.
+    """
+    warehouse = warehouse or Warehouse(spark)
+    hits, readers = both_sources(spark, data_dir, phrase)
+    described = materialize(volumes.described(hits))
+    books = materialize(ratings.merge(described, readers, ["phrase", *BOOK]))
+    dated = volumes.dated(described)
+    reports = {
+        "category_summary": ratings.count_and_rate(books),
+        "category_decade_counts": (cells := categories.decade_shares(dated)),
+        "top_decade_categories": categories.largest_cells(dated, count),
+        "books_by_category_rating": ratings.shelf_order(books.dropna(subset="rating")),
+    }
+    key = sha256(phrase.encode()).hexdigest()
+    for name, rows in reports.items():
+        keyed = rows.withColumn("phrase_key", F.lit(key))
+        warehouse.write_partitions(name, keyed, ["phrase_key"], replacing={(key,)})
+    decades = categories.leading_decades(cells)
+    return ratings.best_per_category(books).join(decades, "category", "left")
+
+
+def crawl_to_served_ratings(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Carry a new crawl through `reader_ratings` to the served rating of each phrase and category.
+
+    The table `served_ratings` starts from the reader ratings as they stand. Only its rows with an
+    updated book are recomputed, and those that change are also appended to `rating_corrections`.
+    Returns every row with its `old_rating`. The served table is replaced last, so a rerun after a
+    stop finishes the work, and a rerun after that changes nothing.
+    """
+    warehouse, group = warehouse or Warehouse(spark), ["phrase", "category"]
+    hits, records = read_tables(spark, data_dir, "volume_hits", "rating_records")
+    readers = warehouse.read_or_create(READER_RATINGS, read_table(spark, data_dir, READER_RATINGS))
+    initial = ratings.summarize(ratings.phrase_books(hits, readers), group)
+    served = warehouse.read_or_create("served_ratings", initial)
+
+    readers = warehouse.replace(READER_RATINGS, crawl.upsert(readers, records))
+    rerated = ratings.rerated_categories(hits, readers, readers.where(F.col("outcome") != "kept"))
+    old, new = F.col("old.rating"), F.col("new.rating")
+    compared = materialize(
+        served.alias("old")
+        .join(rerated.alias("new"), group, "full")
+        .select(
+            *group,
+            F.coalesce("new.books", "old.books").alias("books"),
+            F.ifnull("updated_books", F.lit(0)).alias("updated_books"),
+            old.alias("old_rating"),
+            F.when(new.isNull() | (F.abs(new - old) <= NOISE), old).otherwise(new).alias("rating"),
+        )
+    )
+    changed = compared.where(~F.col("rating").eqNullSafe(F.col("old_rating")))
+    version = F.lit(warehouse.version("served_ratings")).alias("corrected_version")
+    corrections = changed.select(version, *group, "old_rating", "rating")
+    warehouse.append_new("rating_corrections", corrections, ["corrected_version", *group])
+    warehouse.replace("served_ratings", compared.select(served.columns))
+    return compared
 
 
 def popularity_report(
@@ -38,9 +119,10 @@ def popularity_report(
     Covers `phrase` or all phrases, and replaces the table `popularity`.
     """
     warehouse = warehouse or Warehouse(spark)
-    hits, readers, bigrams = _popularity_inputs(spark, data_dir)
+    hits, readers = both_sources(spark, data_dir, phrase)
+    bigrams = read_table(spark, data_dir, "bigrams")
     if phrase is not None:
-        hits, bigrams = hits.where(F.col("phrase") == phrase), corpus.lookup(bigrams, phrase)
+        bigrams = corpus.lookup(bigrams, phrase)
     return warehouse.replace("popularity", popularity.report(hits, readers, bigrams))
 
 
@@ -71,7 +153,9 @@ def searched_phrase_forecast(
         wanted = corpus.for_phrases(bigrams, searches, series.phrase_series)
     else:
         wanted = series.phrase_series(corpus.lookup(bigrams, phrase))
-    return warehouse.replace("forecasts", smoothing.chart(wanted, corpus.latest_year(bigrams)))
+    noted = CorpusStore(Warehouse(spark, data_dir)).last_year(with_matches=True)
+    last_year = corpus.latest_year(bigrams) if noted is None else noted
+    return warehouse.replace("forecasts", smoothing.chart(wanted, last_year))
 
 
 def frequency_rating_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,16 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phraseshelf.functions.dates import at_noon
+from phraseshelf.functions.fields import decimal_text, quoted_if_needed
 from phraseshelf.operators import categories, pages, ratings, volumes
 from phraseshelf.operators.joins import lookup_join
 from phraseshelf.operators.volumes import BOOK
-from phraseshelf.scratch import new_folder
-from phraseshelf.sinks.exports import write_delimited
+from phraseshelf.scratch import materialize, new_folder
+from phraseshelf.sinks.exports import write_delimited, write_named_files
 from phraseshelf.sinks.warehouse import Warehouse
 from phraseshelf.sources.lines import read_lines
 from phraseshelf.sources.pages import read_pages
@@ -58,6 +59,47 @@ def export_dated_volumes(
     return _export(kept, columns, search_id, output)
 
 
+def export_search_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files: str | None = None,
+    output: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Export every search as files that the typed loads accept, and load them back as a check.
+
+    A search gets `search-<id>.dated.tsv` and, for its rated volumes, `search-<id>.rated.tsv`. The
+    lines that would fail a load go to the table `quarantined_export_lines` instead. Returns per
+    search and `layout` how many were `set_aside` and how many were `loaded`.
+    """
+    warehouse = warehouse or Warehouse(spark)
+    found = pages.flatten(read_pages(spark, data_dir, files))
+    lines = materialize(_search_file_lines(volumes.dated(volumes.described(found))))
+    breaks = F.col("line").rlike(r"[\r\n]")
+    bad = lines.where(breaks).withColumn("reason", F.lit("line break"))
+    for layout in (RATED, DATED):
+        bad = bad.unionByName(bad_lines(lines.where(~breaks), layout))
+    set_aside = warehouse.replace("quarantined_export_lines", bad)
+    sound = lines.join(set_aside, ["file_name", "page_id", "item_no"], "left_anti")
+    folder = write_named_files(sound, output or new_folder(spark, "export"))
+
+    written = materialize(read_lines(spark, data_dir, "volume_lines", files=folder, numbered=False))
+    if rejected := bad_lines(written, RATED).unionByName(bad_lines(written, DATED)).first():
+        raise RuntimeError(f"A load would reject {rejected.file_name} ({rejected.reason}).")
+    outcomes = set_aside.select("file_name", "reason")
+    for layout in (RATED, DATED):
+        loaded = typed_rows(written, layout).select("file_name", "title", "pub_date")
+        outcomes = outcomes.unionByName(loaded, allowMissingColumns=True)
+    search_id, kind = (F.regexp_extract("file_name", r"search-(.+)\.(.+)\.tsv", n) for n in (1, 2))
+    return outcomes.groupBy(search_id.cast("bigint").alias("search_id"), kind.alias("layout")).agg(
+        F.count("reason").alias("set_aside"),
+        F.count("title").alias("loaded"),
+        F.ifnull(F.sum(F.length("title")), F.lit(0)).alias("title_chars"),
+        F.min("pub_date").alias("first_date"),
+    )
+
+
 def volume_file_validation(
     spark: SparkSession,
     data_dir: str,
@@ -88,8 +130,8 @@ def load_and_merge_volume_files(
 
     Takes the files whose name fits `pattern`, each whole or not at all. Unless `quoted`, quotes are
     plain text, as in a database's bulk load. Replaces the tables `rated_export`,
-    `rated_export_rejects` and `rated_export_readers`. A book and date that `merged_ratings` already
-    holds is not appended again.
+    `rated_export_rejects` and `rated_export_readers`. `merged_ratings` gets a row for each book
+    and date that is new or whose rating has changed, and `current_merged_ratings` shows the newest.
     """
     warehouse = warehouse or Warehouse(spark)
     layout = replace(RATED, pattern=pattern, quoted=quoted)
@@ -98,7 +140,7 @@ def load_and_merge_volume_files(
     edition = [*BOOK, "pub_date", "pub_year", "decade"]
     merged = ratings.merge(loaded, warehouse.replace("rated_export_readers", readers), edition)
     in_order = merged.select(*BOOK, "rating", "pub_date", "pub_year", "decade")
-    return warehouse.append_new("merged_ratings", in_order, key=edition)
+    return warehouse.append_changed("merged_ratings", in_order, "rating")
 
 
 def top_category_tables(
@@ -114,16 +156,36 @@ def top_category_tables(
     """Load the sound files of dated volumes, and store those in each file's largest categories.
 
     Replaces the tables `dated_export` and `dated_export_rejects`, and creates `top_categories` and
-    `top_category_volumes`. If one of the last two exists, it stops before changing anything.
+    `top_category_volumes`. If an earlier run has finished those, it stops before changing anything.
     `pattern` and `quoted` are as in `load_and_merge_volume_files`.
     """
     warehouse = warehouse or Warehouse(spark)
-    warehouse.require_absent("top_categories", "top_category_volumes")
+    warehouse.require_absent("top_category_volumes")
     layout = replace(DATED, pattern=pattern, quoted=quoted)
     loaded = _load(warehouse, "dated_export", data_dir, files, layout)
     largest = categories.largest_per_group(loaded, "file_name", count)
-    members = loaded.join(warehouse.create("top_categories", largest), ["file_name", "category"])
-    return warehouse.create("top_category_volumes", members)
+    top = warehouse.draft("top_categories", largest)
+    in_top = loaded.join(top.rows, ["file_name", "category"])
+    members = warehouse.draft("top_category_volumes", in_top)
+    warehouse.publish(top, members)
+    return members.rows
+
+
+def _search_file_lines(dated: DataFrame) -> DataFrame:
+    """Each volume's `line` in the layouts that it belongs to, with the `file_name` for it."""
+
+    def entry(layout: str, *fields: Column) -> Column:
+        name = F.concat(F.lit("search-"), "search_id", F.lit(f".{layout}.tsv"))
+        texts = [quoted_if_needed(field.cast("string"), "\t") for field in fields]
+        return F.struct(name.alias("file_name"), F.concat_ws("\t", *texts).alias("line"))
+
+    head = [F.col("isbn13"), F.col("category"), F.col("date_text")]
+    tail = [F.col("title"), F.col("pub_year"), F.col("decade")]
+    entries = F.array(
+        entry("dated", *head, *tail, at_noon(F.col("date_text"))),
+        F.when(F.isnotnull("rating"), entry("rated", *head, decimal_text(F.col("rating")), *tail)),
+    )
+    return dated.select("page_id", "item_no", F.inline(entries)).dropna(subset="line")
 
 
 def _export(

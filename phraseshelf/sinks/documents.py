@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phraseshelf.folders import exists
+from phraseshelf.functions.numbers import NOISE
 
 SCHEMA = (
     "doc_id STRING, run STRING,"
@@ -25,13 +26,25 @@ def append_documents(documents: DataFrame, folder: str) -> None:
     spark = documents.sparkSession
     new = documents.select("doc_id", "run", "document", "index_name")
     if exists(spark, folder):
-        first, last = new.agg(F.min("index_name"), F.max("index_name")).first()
-        stored = read_documents(spark, folder).where(F.col("index_name").between(first, last))
-        new = new.join(stored, "doc_id", "left_anti")
+        new = new.join(_of_same_days(new, folder), "doc_id", "left_anti")
     writer = new.hint("rebalance", "index_name").write.options(**JSON_FORMAT, **_COMMIT_PER_TASK)
     writer.partitionBy("index_name").json(folder, mode="append")
 
 
+def outdated_documents(documents: DataFrame, folder: str) -> DataFrame:
+    """The `doc_id`, `published_rating` and `rating` of those stored with another rating."""
+    rating = F.col("document.rating")
+    stored = _of_same_days(documents, folder).select("doc_id", rating.alias("published_rating"))
+    compared = stored.join(documents.select("doc_id", rating), "doc_id")
+    return compared.where(F.abs(F.col("rating") - F.col("published_rating")) > NOISE)
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read the documents of all days."""
     return spark.read.schema(SCHEMA).json(folder)
+
+
+def _of_same_days(documents: DataFrame, folder: str) -> DataFrame:
+    first, last = documents.agg(F.min("index_name"), F.max("index_name")).first()
+    stored = read_documents(documents.sparkSession, folder)
+    return stored.where(F.col("index_name").between(first, last))

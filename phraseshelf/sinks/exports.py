@@ -1,10 +1,19 @@
 """Text exports. A rerun supersedes the earlier output with a new version folder."""
 
+from collections.abc import Iterator
+from itertools import groupby
+from uuid import uuid4
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from phraseshelf.folders import as_uri
 from phraseshelf.functions.fields import BYTE_ORDER_MARK, quoted_if_needed
+from phraseshelf.operators.batches import Batches, map_partitions
 from phraseshelf.versions import Versions
 
 # A file whose fields may hold line breaks cannot be split among tasks, so files are kept small.
@@ -56,9 +65,44 @@ def write_lines(lines: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema("line STRING").text(current_version(spark, folder), lineSep="\n")
 
 
+def write_named_files(lines: DataFrame, folder: str) -> str:
+    """Export each `line` to the file with its `file_name`, and return the folder that has them.
+
+    Spark's writers choose their own names, so the tasks write these files. One task streams all
+    lines of a file, under a hidden name until it is whole.
+    """
+    spark, versions = lines.sparkSession, Versions(lines.sparkSession, folder)
+    location = versions.next()
+    address = as_uri(spark, location)
+
+    def write(batches: Batches) -> Batches:
+        file_system, root = FileSystem.from_uri(address)
+        file_system.create_dir(root)
+        for name, stretches in groupby(_file_stretches(batches), key=lambda stretch: stretch[0]):
+            unfinished = f"{root}/_{uuid4().hex}"
+            with file_system.open_output_stream(unfinished) as file:
+                file.writelines(content for _, content in stretches)
+            file_system.move(unfinished, f"{root}/{name}")
+            yield pa.record_batch({"file_name": [name]})
+
+    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line")
+    map_partitions(ordered, write, "file_name STRING").write.format("noop").save(mode="append")
+    versions.finish(location)
+    return location
+
+
 def current_version(spark: SparkSession, folder: str) -> str:
     """The folder that holds the files of the newest finished export."""
     location = Versions(spark, folder).latest()
     if location is None:
         raise FileNotFoundError(f"No export has been written to {folder}.")
     return location
+
+
+def _file_stretches(batches: Batches) -> Iterator[tuple[str, bytes]]:
+    """Each batch's runs of lines for one file, as that file's name and content."""
+    for batch in batches:
+        names, lines = pc.run_end_encode(batch["file_name"]), batch["line"].to_pylist()
+        ends = names.run_ends.to_pylist()
+        for name, begin, end in zip(names.values.to_pylist(), [0, *ends], ends):
+            yield name, "\n".join([*lines[begin:end], ""]).encode()

@@ -7,13 +7,13 @@ import pytest
 
 from phraseshelf.plans import corpus, deliveries, fetching, history, readers, searches, serving
 from phraseshelf.plans import volume_files as files
+from phraseshelf.sinks.catalog import TableExistsError
 from phraseshelf.sinks.documents import read_documents
-from phraseshelf.sinks.warehouse import TableExistsError
 from phraseshelf.sources.corpus_files import EDITION
 from phraseshelf.sources.tables import table_path
 from tests.awkward import START, TABLES
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.inputs import bigram, body, item, write_files
+from tests.inputs import bigram, body, hit, item, write_files
 
 
 def stored(warehouse, name):
@@ -136,6 +136,7 @@ def raw_folders(tmp_path_factory):
         (readers.load_reader_ratings, "ratings"),
         (deliveries.load_bigram_shards, "corpus"),
         (deliveries.upsert_bigram_deliveries, "corpus"),
+        (deliveries.load_corpus_editions, "corpus"),
         (deliveries.shard_delivery_audit, "corpus"),
     ],
 )
@@ -201,6 +202,15 @@ def test_failed_pages_and_missing_offsets_are_stored(spark, tables, warehouse):
     assert rows_of(stored(warehouse, "pages_to_fetch").select("start_index")) == [(40,), (80,)]
 
 
+def test_a_body_cannot_break_out_of_its_envelope(spark, tables):
+    # Deliberately corrupted for the test.
+    whole = '{"totalItems":1,"items":[{}]}'
+    bodies = [whole, whole + '],"x":[1', '{}],"pages":[{},' + whole, whole + ',{}],"x":[1']
+    data_dir = tables(volume_pages=[(n, 1, 0, START, text) for n, text in enumerate(bodies)])
+    classes = fetching.page_validation(spark, data_dir).select("page_id", "page_status")
+    assert rows_of(classes) == [(0, "ok"), (1, "malformed"), (2, "malformed"), (3, "malformed")]
+
+
 def test_the_manifest_is_written_for_the_copy(spark, awkward_dir, tmp_path):
     listed = deliveries.shard_manifest(spark, awkward_dir, output=str(tmp_path)).collect()
     assert sorted(exported_text(tmp_path).splitlines()) == sorted(row.file_name for row in listed)
@@ -267,6 +277,13 @@ def test_one_phrase_gives_its_part_of_the_whole(spark, job, table, awkward_dir,
     assert_same_rows(stored(warehouse, table).toArrow(), part)
 
 
+def test_one_phrase_is_answered_from_the_stored_titles(spark, tables):
+    titles = ["Red River", "Red red red", "A River Runs", "Other", "...", "Red River"]
+    data_dir = tables(volume_hits=[hit("any", "13", title) for title in titles])
+    found = searches.search_stored_titles(spark, data_dir, phrase="river, RED!", count=2)
+    assert rows_of(found.select("place", "title")) == [(1, "Red River"), (2, "Red red red")]
+
+
 def test_decade_counts_that_do_not_add_up_are_refused(spark):
     with pytest.raises(RuntimeError, match="counts 1 books, but 3"):
         serving.require_counts_add_up(spark.range(2).toDF("decade_books"), spark.range(3))

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phraseshelf.operators import corpus, ranking, ratings, series
+from phraseshelf.operators import joins, popularity, ranking, ratings, series
 from phraseshelf.operators.joins import lookup_join
 from phraseshelf.plans import books, deliveries, serving
 from phraseshelf.plans import corpus as reports
+from phraseshelf.sources.tables import read_tables
 from tests.compare import assert_matches_sql, plan_of
 
 ROWS = 300_000
@@ -69,7 +70,7 @@ def test_a_hot_group_is_numbered_by_many_tasks(lopsided):
 
 @pytest.mark.parametrize("job", [serving.frequency_rating_by_decade, deliveries.delivery_revisions])
 def test_too_many_phrases_to_broadcast(spark, job, awkward_dir, many_tasks, monkeypatch):
-    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     result = job(spark, awkward_dir)
     assert "Broadcast" not in plan_of(result)
     assert_matches_sql(result, job, awkward_dir)
@@ -98,5 +99,19 @@ def test_the_merge_reads_only_the_columns_it_needs(spark, awkward_dir):
     ]
 
 
+def semi_join_precedes_aggregate(frame: DataFrame, aggregate: str) -> bool:
+    """Whether rows are cut down in the same stage in which they first meet the aggregate."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return "LeftSemi" in plan.partition(aggregate)[2].partition("Exchange")[0]
+
+
+def test_corpus_and_readers_are_cut_down_before_they_are_aggregated(spark, awkward_dir):
+    inputs = read_tables(spark, awkward_dir, "volume_hits", "reader_ratings", "bigrams")
+    assert semi_join_precedes_aggregate(popularity.report(*inputs), "partial_sum(match_count")
+    one_phrase = books.category_summary(spark, awkward_dir, phrase="thalen voric")
+    assert semi_join_precedes_aggregate(one_phrase, "partial_avg(CASE WHEN")
+    assert "EqualTo(phrase,thalen voric)" in plan_of(one_phrase)
+
+
 def test_a_top_list_per_group_is_cut_before_its_shuffle(spark, awkward_dir):
     assert "20, Partial" in plan_of(reports.top_phrases_per_decade(spark, awkward_dir))
