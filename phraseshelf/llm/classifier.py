@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phraseshelf.llm.tasks import by_slice, once_per_worker, whole_text
+from phraseshelf.llm.tasks import by_partition, by_slice, once_per_worker, whole_text
 from phraseshelf.llm.texts import (
     chained,
     hashed,
@@ -26,7 +26,7 @@ from phraseshelf.llm.texts import (
     slices,
     split_words,
 )
-from phraseshelf.operators.batches import Batches, map_partitions
+from phraseshelf.operators.batches import Batches
 from phraseshelf.scratch import materialize
 
 NGRAM_LENGTHS = (2, 3, 4)
@@ -185,7 +185,7 @@ def _averaged_epoch(
     shuffled = dealt.repartitionById(training.tasks, F.col("task").cast("int"))
     shuffled = shuffled.sortWithinPartitions(F.xxhash64("draw", F.lit(epoch)))
     schema = "embeddings BINARY, output BINARY, bias BINARY"
-    trained = map_partitions(shuffled.select("text", "label"), descend, schema).toArrow()
+    trained = by_partition(shuffled.select("text", "label"), descend, schema).toArrow()
 
     def averaged(name: str) -> np.ndarray:
         layers = [np.frombuffer(value.as_buffer(), np.float32) for value in trained[name]]

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phraseshelf.llm.lattice import Lattice, Vocabulary
-from phraseshelf.llm.tasks import by_slice, once_per_worker, whole_text
+from phraseshelf.llm.tasks import by_partition, by_slice, once_per_worker, whole_text
 from phraseshelf.llm.texts import Memo, run_numbers, slices, split_words
-from phraseshelf.operators.batches import Batches, map_partitions, to_lists
+from phraseshelf.operators.batches import Batches, to_lists
 from phraseshelf.scratch import materialize
 
 UNDETERMINED = "und"
@@ -101,7 +101,7 @@ def _word_counts(labelled: DataFrame, languages: list[str]) -> DataFrame:
                 counted = {"language": pairs >> 32, "word": _as_spelt(found), "count": counts}
                 yield pa.record_batch(counted).filter(_has_letter(found))
 
-    counts = map_partitions(labelled, count, "language BIGINT, word STRING, count BIGINT")
+    counts = by_partition(labelled, count, "language BIGINT, word STRING, count BIGINT")
     return counts.groupBy("language", "word").agg(F.sum("count").alias("count"))
 
 
@@ -121,7 +121,7 @@ def _expected_uses(
         cells = np.flatnonzero(uses)
         yield pa.record_batch({"cell": cells, "uses": uses.reshape(-1)[cells]})
 
-    partial = map_partitions(words, expect, "cell BIGINT, uses DOUBLE")
+    partial = by_partition(words, expect, "cell BIGINT, uses DOUBLE")
     totals = partial.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     uses = np.zeros(log_probabilities.size)
     uses[totals["cell"].to_numpy()] = totals["uses"].to_numpy()

@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phraseshelf.llm.tasks import whole_text
+from phraseshelf.llm.tasks import by_partition, whole_text
 from phraseshelf.llm.texts import offsets_of, ranges, slices
 from phraseshelf.llm.tokens import as_binary, document_encoder
-from phraseshelf.operators.batches import Batches, map_groups, map_partitions
+from phraseshelf.operators.batches import Batches, map_groups
 from phraseshelf.operators.placement import spread
 from phraseshelf.scratch import materialize
 
@@ -77,7 +77,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer: str, *, tokens: int, end_id
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text())
     schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
-    return map_partitions(texts, cut, schema)
+    return by_partition(texts, cut, schema)
 
 
 def pack(

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from phraseshelf.llm.rtree import reaches
 from phraseshelf.llm.shingles import shingle_sets
-from phraseshelf.llm.tasks import whole_text
+from phraseshelf.llm.tasks import by_partition, whole_text
 from phraseshelf.llm.texts import as_lists, run_numbers, run_offsets, slices
-from phraseshelf.operators.batches import Batches, map_groups, map_partitions
+from phraseshelf.operators.batches import Batches, map_groups
 from phraseshelf.operators.joins import lookup_join
 
 # The sieve sorts about this many shingles at a time, and has enough buckets to keep tasks busy.
@@ -41,7 +41,7 @@ def sieve(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFr
                 yield _postings(batch[stretch], width, buckets)
 
     named = texts.where(F.col("doc_id").isNotNull()).select("doc_id", whole_text())
-    postings = map_partitions(named, post, "bucket BIGINT, keys ARRAY<INT>, holders ARRAY<BIGINT>")
+    postings = by_partition(named, post, "bucket BIGINT, keys ARRAY<INT>, holders ARRAY<BIGINT>")
     private = map_groups(postings, ["bucket"], _count_private, "doc_id BIGINT, private BIGINT")
     shared = F.sum("n_shingles") - F.ifnull(F.sum("private"), F.lit(0))
     return (

@@ -5,11 +5,11 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phraseshelf.llm.texts import SLICE_BYTES, slices
-from phraseshelf.operators.batches import send_code_with_tasks
+from phraseshelf.operators.batches import Batches, map_partitions, send_code_with_tasks
 
 Built = TypeVar("Built")
 
@@ -25,14 +25,23 @@ def by_slice(
     """A column of type `kind` that `function` computes from bounded slices of `values`."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for stretch in slices(batch, limit):
-                yield function(batch[stretch])
+        yield from (function(batch[at]) for batch in batches for at in slices(batch, limit))
+        _release_memory()
 
     send_code_with_tasks()
     return F.arrow_udf(apply, kind)(values)
 
 
+def by_partition(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """The rows that `function` makes of the batches of each partition."""
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    return map_partitions(rows, apply, schema)
+
+
 def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
     """Broadcast `build`, and return a function that calls it once in each Python worker.
 
@@ -48,3 +57,9 @@ def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable
         return held["built"]
 
     return built
+
+
+def _release_memory() -> None:
+    """Spark keeps idle workers of every kind alive, and each would hold on to its highest use."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phraseshelf.llm.tasks import by_partition
 from phraseshelf.llm.texts import run_offsets
-from phraseshelf.operators.batches import Batches, map_partitions
+from phraseshelf.operators.batches import Batches
 from phraseshelf.operators.joins import lookup_join
 from phraseshelf.operators.placement import spread
 
@@ -68,7 +69,7 @@ def map_tiles(
         while gathered := list(islice(results, _RESULTS_PER_BATCH)):
             yield pa.concat_batches(gathered)
 
-    return map_partitions(spread(rows, *TILE).sortWithinPartitions(*TILE, *order), apply, schema)
+    return by_partition(spread(rows, *TILE).sortWithinPartitions(*TILE, *order), apply, schema)
 
 
 def _runs(batches: Batches) -> Iterator[tuple[list[int], pa.RecordBatch]]:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from phraseshelf.folders import as_uri, exists
 from phraseshelf.llm.codes import CHUNK_WIDTHS, CodeFile, check_widths, encode_file
-from phraseshelf.llm.tasks import whole_text
+from phraseshelf.llm.tasks import by_partition, whole_text
 from phraseshelf.llm.texts import run_offsets, slices
 from phraseshelf.llm.tokens import as_binary, document_encoder
-from phraseshelf.operators.batches import Batches, map_partitions
+from phraseshelf.operators.batches import Batches
 from phraseshelf.operators.joins import lookup_join
 from phraseshelf.operators.placement import spread
 from phraseshelf.operators.ranking import with_running_totals
@@ -73,7 +73,7 @@ def write_token_files(
         "part BIGINT, number BIGINT, file STRING, n_tokens BIGINT, first_doc_id BIGINT,"
         " last_doc_id BIGINT"
     )
-    files = map_partitions(ordered.withColumn("part", F.spark_partition_id()), write, schema)
+    files = by_partition(ordered.withColumn("part", F.spark_partition_id()), write, schema)
     ends = {"end": F.col("n_tokens")}
     placed = with_running_totals(materialize(files), ends, [], ["part", "number"])
     start = (F.col("end") - F.col("n_tokens")).alias("start")
@@ -95,7 +95,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.record_batch(columns)
 
     files = spread(_index(spark, folder).select("file", "start"), "file")
-    return map_partitions(files, read, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY")
+    return by_partition(files, read, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY")
 
 
 def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
@@ -122,7 +122,7 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     asked = positions.select(position, F.floor(position / _STRETCH_TOKENS).alias("stretch"))
     found = lookup_join(asked, files, "stretch").where(position.between(first, last))
     by_file = found.select("file", "start", "position").sortWithinPartitions("position")
-    return map_partitions(by_file, look_up, "position BIGINT, token_id BIGINT")
+    return by_partition(by_file, look_up, "position BIGINT, token_id BIGINT")
 
 
 def _index(spark: SparkSession, folder: str) -> DataFrame:
