@@ -13,6 +13,8 @@ from phraseshelf.operators.batches import Batches, map_partitions, send_code_wit
 
 Built = TypeVar("Built")
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text() -> Column:
     """The column `text`, with null as the empty text and invalid bytes replaced."""
@@ -28,6 +30,7 @@ def by_slice(
         yield from (function(batch[at]) for batch in batches for at in slices(batch, limit))
         _release_memory()
 
+    _prefer_small_batches(SparkSession.active())
     send_code_with_tasks()
     return F.arrow_udf(apply, kind)(values)
 
@@ -39,6 +42,7 @@ def by_partition(rows: DataFrame, function: Callable[[Batches], Batches], schema
         yield from function(batches)
         _release_memory()
 
+    _prefer_small_batches(rows.sparkSession)
     return map_partitions(rows, apply, schema)
 
 
@@ -59,6 +63,12 @@ def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable
     return built
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Lower Spark's default of 64 MB, which it buffers several times over outside its heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES)
+
+
 def _release_memory() -> None:
     """Spark keeps idle workers of every kind alive, and each would hold on to its highest use."""
     pa.default_memory_pool().release_unused()
