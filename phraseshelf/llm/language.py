@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phraseshelf.llm.lattice import Lattice, Vocabulary
+from phraseshelf.llm.lattice import Vocabulary
 from phraseshelf.llm.tasks import by_partition, by_slice, once_per_worker, whole_text
 from phraseshelf.llm.texts import Memo, run_numbers, slices, split_words
 from phraseshelf.operators.batches import Batches, to_lists
@@ -25,8 +25,6 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 # This share of each language's probability is spread over all pieces, for those it has not seen.
 SMOOTHING = 1e-3
-# A lattice takes about two hundred times the room of its words.
-_LATTICE_BYTES = 128 * 1024
 
 
 @dataclass(frozen=True)
@@ -115,9 +113,9 @@ def _expected_uses(
         pieces, weights = current()
         uses = np.zeros(weights.shape)
         for batch in batches:
-            for part in (batch[stretch] for stretch in slices(batch["word"], _LATTICE_BYTES)):
-                models, counts = part["language"].to_numpy(), part["count"].to_numpy()
-                Lattice(pieces, part["word"]).add_expected_uses(uses, weights, models, counts)
+            models, counts = batch["language"].to_numpy(), batch["count"].to_numpy()
+            for lattice, owners in pieces.lattices(batch["word"]):
+                lattice.add_expected_uses(uses, weights, models[owners], counts[owners])
         cells = np.flatnonzero(uses)
         yield pa.record_batch({"cell": cells, "uses": uses.reshape(-1)[cells]})
 
@@ -150,14 +148,12 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
 
 def _score_words(model: LanguageModel, words: pa.Array) -> pa.ListArray:
     """Each word's log likelihood per language; a word without a letter tells nothing, and has 0."""
-    scores = np.zeros((len(words), len(model.languages)), dtype=np.float32)
+    scores = np.zeros((len(model.languages), len(words)))
     lettered = np.flatnonzero(_has_letter(words))
-    spelt = _as_spelt(words.take(lettered))
-    for stretch in slices(spelt, _LATTICE_BYTES):
-        lattice = Lattice(model.vocabulary, spelt[stretch])
-        for language, log_probabilities in enumerate(model.log_probabilities):
-            scores[lettered[stretch], language] = lattice.log_likelihoods(log_probabilities)
-    return to_lists(scores)
+    for lattice, owners in model.vocabulary.lattices(_as_spelt(words.take(lettered))):
+        for totals, log_probabilities in zip(scores, model.log_probabilities):
+            np.add.at(totals, lettered[owners], lattice.log_likelihoods(log_probabilities))
+    return to_lists(np.ascontiguousarray(scores.T, dtype=np.float32))
 
 
 def _as_spelt(words: pa.Array) -> pa.Array:

@@ -1,31 +1,46 @@
-"""All the ways to spell words with the pieces of a fixed vocabulary, and sums over them."""
+"""All the ways to spell words with the pieces of a fixed vocabulary, and exact sums over them."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from phraseshelf.llm.texts import offsets_of, ranges, utf8_bytes
+from phraseshelf.llm.texts import offsets_of, ranges, run_numbers, run_offsets, utf8_bytes
 
-# No piece reaches across every so many bytes of a word, which bounds the steps of a pass.
-STRETCH_BYTES = 256
+# A lattice takes about two hundred times the room of its words.
+LATTICE_BYTES = 64 * 1024
+# Forward sums are brought back to 1 after this many bytes, long before they could underflow.
+_RESCALE_BYTES = 16
 
 
 class Vocabulary:
-    """Pieces as a trie over their bytes. Single bytes are pieces, so any text has a spelling."""
+    """Pieces as a trie over their bytes. Single bytes are pieces, so any text has a spelling.
+
+    A state's edges lie in one table, each at the state's base plus its byte.
+    """
 
     def __init__(self, pieces: Sequence[str]):
         single_bytes = {bytes([byte]) for byte in range(256)}
         self.pieces = sorted(single_bytes | {piece.encode() for piece in pieces})
         prefixes = sorted({piece[:end] for piece in self.pieces for end in range(len(piece) + 1)})
         states = {prefix: number for number, prefix in enumerate(prefixes)}
-        edges = sorted((states[text[:-1]] * 256 + text[-1], states[text]) for text in prefixes[1:])
-        self._edges, self._targets = np.array([*edges, (2**62, 0)]).T.copy()
         self._piece_of_state = np.full(len(prefixes), -1, dtype=np.int32)
         self._piece_of_state[[states[piece] for piece in self.pieces]] = range(len(self.pieces))
 
+        edges = sorted((states[text[:-1]], text[-1], states[text]) for text in prefixes[1:])
+        parents, labels, children = np.array(edges).T
+        gaps = np.where(np.diff(parents) == 0, np.diff(labels), 1)
+        slots = 256 + offsets_of(gaps)
+        self._bases = np.zeros(len(prefixes), dtype=np.int32)
+        self._bases[parents] = slots - labels
+        self._parents, self._children = np.full((2, slots[-1] + 256), -1, dtype=np.int32)
+        self._parents[slots], self._children[slots] = parents, children
+
+        self._side_by_side = np.zeros((256, 256), dtype=bool)
+        for first, second in {text[-2:] for text in prefixes if len(text) > 1}:
+            self._side_by_side[first, second] = True
+
     @classmethod
     def from_sentencepiece(cls, path: str) -> "Vocabulary":
         """The ordinary pieces of a SentencePiece model, with a space where a word begins."""
@@ -34,61 +49,67 @@ class Vocabulary:
         ids = [id_ for id_ in range(len(model)) if not any(test(id_) for test in reserved)]
         return cls([model.id_to_piece(id_).replace("▁", " ") for id_ in ids])
 
-    def endings(self, data: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """Row `i`, column `n`: the piece of `n + 1` bytes that ends with byte `i`, or -1.
+    def lattices(self, words: pa.Array) -> Iterator[tuple["Lattice", np.ndarray]]:
+        """Small lattices of the words' parts, each with the word that each of its parts is from.
 
-        A piece that begins at a byte must end before that byte's limit.
+        A word is parted only between bytes that no piece has side by side. No spelling is lost, so
+        its probability is the product of its parts', even for a whole text without a space.
         """
+        data, offsets = utf8_bytes(words)
+        is_cut = np.ones(len(data) + 1, dtype=bool)
+        is_cut[1:-1] = ~self._side_by_side[data[:-1], data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        owners = run_numbers(cuts.searchsorted(offsets))
+        borders = run_offsets(cuts[:-1] // LATTICE_BYTES)
+        for begin, end in zip(borders, borders[1:]):
+            yield Lattice(self, parts[begin:end]), owners[begin:end]
+
+    def occurrences(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        """The last byte, the length and the number of every piece within the words at `offsets`."""
+        goes_on = np.ones(len(data), dtype=bool)
+        goes_on[offsets[1:] - 1] = False
         found = []
-        at, states = np.arange(len(data)), np.zeros(len(data), dtype=np.int64)
+        at, states = np.arange(len(data)), self._children.take(self._bases[0] + data)
         while len(at):
-            wanted = states * 256 + data[at]
-            edge = self._edges.searchsorted(wanted)
-            matched = np.flatnonzero(self._edges[edge] == wanted)
-            at, states = at[matched], self._targets[edge[matched]]
-            found.append((at, self._piece_of_state[states]))
-            goes_on = np.flatnonzero(at + 1 < limits[at])
-            at, states = at[goes_on] + 1, states[goes_on]
-        table = np.full((len(data), len(found)), -1, dtype=np.int32)
-        for column, (at, pieces) in enumerate(found):
-            table[at, column] = pieces
-        return table
-
-
-class _Step(NamedTuple):
-    """The arcs that end a given number of bytes into their word, ordered by the node they reach."""
-
-    sources: np.ndarray
-    targets: np.ndarray
-    pieces: np.ndarray
-    firsts: np.ndarray
+            pieces = self._piece_of_state.take(states)
+            whole = np.flatnonzero(pieces >= 0)
+            found.append((at[whole], np.full(len(whole), len(found) + 1), pieces[whole]))
+            slots = self._bases.take(states) + data.take(at + 1, mode="clip")
+            matched = np.flatnonzero((self._parents.take(slots) == states) & goes_on[at])
+            at, states = at[matched] + 1, self._children.take(slots[matched])
+        return [np.concatenate(column) for column in zip(*found)]
 
 
 class Lattice:
-    """The spellings of several non-empty words. Node `i` lies after byte `i`; -1 begins a word."""
+    """The spellings of several non-empty words, which are all read in step, a byte at a time.
+
+    Row `n` has a node for each word of at least `n` bytes, the longest first. An arc is a piece; it
+    leads to its word's node in the row where the piece ends. Arcs are ordered by that row.
+    """
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
         data, offsets = utf8_bytes(words)
-        counts = -(-np.diff(offsets) // STRETCH_BYTES)
-        within = ranges(np.zeros_like(counts), counts) * STRETCH_BYTES
-        starts = np.repeat(offsets[:-1], counts) + within
-        ends = np.append(starts[1:], len(data))
-        endings = vocabulary.endings(data, np.repeat(ends, ends - starts))
-        self._word_of_node = np.repeat(np.arange(len(words)), np.diff(offsets))
-        self._last_nodes, self._first_stretches = ends - 1, offsets_of(counts)[:-1]
-        self._steps = []
-        for depth in range((ends - starts).max()):
-            nodes = starts[ends - starts > depth] + depth
-            table = endings[nodes, : depth + 1]
-            rows, extra = np.nonzero(table >= 0)
-            sources = np.where(extra == depth, -1, nodes[rows] - extra - 1)
-            firsts = np.flatnonzero(extra == 0)
-            self._steps.append(_Step(sources, nodes[rows], table[rows, extra], firsts))
+        sizes = np.diff(offsets)
+        self._longest_first = np.argsort(-sizes, kind="stable")
+        self._place_of_word = np.argsort(self._longest_first)
+        self._widths = np.bincount(sizes)[::-1].cumsum()[::-1]
+        self._rows = offsets_of(self._widths)
+        self._last_nodes = self._rows[sizes] + self._place_of_word
+
+        ends, lengths, pieces = vocabulary.occurrences(data, offsets)
+        rows = ranges(np.ones_like(sizes), sizes)[ends]
+        order = np.argsort(rows.astype(np.min_scalar_type(sizes.max())), kind="stable")
+        self._places = np.repeat(self._place_of_word, sizes)[ends[order]]
+        self._sources = self._rows[(rows - lengths)[order]] + self._places
+        self._pieces, self._reach = pieces[order].astype(np.intp), lengths.max()
+        self._first_arcs = offsets_of(np.bincount(rows))
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Each word's probability, summed over all its spellings, under one model of the pieces."""
-        forward = self._forward([log_probabilities[step.pieces] for step in self._steps])
-        return np.add.reduceat(forward[self._last_nodes], self._first_stretches)
+        return self._forward(np.exp(log_probabilities, dtype=np.float64)[self._pieces])
 
     def add_expected_uses(
         self,
@@ -101,20 +122,34 @@ class Lattice:
 
         `uses` and `log_probabilities` have a row for each model and a column for each piece.
         """
-        cells = [(models[self._word_of_node[step.targets]], step.pieces) for step in self._steps]
-        weights = [log_probabilities[cell] for cell in cells]
-        forward = self._forward(weights)
-        flow = np.zeros(len(forward))
-        flow[self._last_nodes] = counts[self._word_of_node[self._last_nodes]]
-        for step, cell, weight in reversed(list(zip(self._steps, cells, weights))):
-            share = np.exp(forward[step.sources] + weight - forward[step.targets])
-            through = flow[step.targets] * share
-            flow[step.sources] += through
-            np.add.at(uses.reshape(-1), np.ravel_multi_index(cell, uses.shape), through)
-
-    def _forward(self, weights: list[np.ndarray]) -> np.ndarray:
-        forward = np.zeros(len(self._word_of_node) + 1)
-        for step, weight in zip(self._steps, weights):
-            reached = np.logaddexp.reduceat(forward[step.sources] + weight, step.firsts)
-            forward[step.targets[step.firsts]] = reached
-        return forward
+        cells = (models[self._longest_first] * uses.shape[1])[self._places] + self._pieces
+        through = np.empty(len(cells))
+        self._forward(np.exp(log_probabilities.reshape(-1)[cells]), through)
+        flow = np.zeros(self._rows[-1])
+        flow[self._last_nodes] = counts
+        for row in range(len(self._widths) - 1, 0, -1):
+            arcs = self._arcs(row)
+            through[arcs] *= flow[self._nodes(row)][self._places[arcs]]
+            flow[self._sources[arcs]] += through[arcs]
+        np.add.at(uses.reshape(-1), cells, through)
+
+    def _forward(self, weights: np.ndarray, shares: np.ndarray | None = None) -> np.ndarray:
+        """The log of each word's sum. `shares` is given each arc's part in the sum of its node."""
+        sums, log_scales = np.ones(self._rows[-1]), np.zeros(self._widths[0])
+        for row in range(1, len(self._widths)):
+            arcs = self._arcs(row)
+            arriving, places = sums[self._sources[arcs]] * weights[arcs], self._places[arcs]
+            sums[self._nodes(row)] = reached = np.bincount(places, arriving)
+            if shares is not None:
+                shares[arcs] = arriving / reached[places]
+            if row % _RESCALE_BYTES == 0:
+                within_reach = self._rows[max(row + 1 - self._reach, 0) : row + 1]
+                sums[within_reach[:, None] + np.arange(len(reached))] /= reached
+                log_scales[: len(reached)] += np.log(reached)
+        return np.log(sums[self._last_nodes]) + log_scales[self._place_of_word]
+
+    def _nodes(self, row: int) -> slice:
+        return slice(self._rows[row], self._rows[row + 1])
+
+    def _arcs(self, row: int) -> slice:
+        return slice(self._first_arcs[row], self._first_arcs[row + 1])

@@ -60,6 +60,22 @@ def test_every_byte_of_a_very_long_word_is_scored(probabilities):
     assert found[0] == pytest.approx(100_000 * math.log(probabilities[0][SMALL.pieces.index(b"z")]))
 
 
+@pytest.mark.parametrize("word", ["ab" * 700, "b" * 999, "aébbbzabab" * 8000], ids=len)
+def test_no_spelling_of_a_long_word_is_lost(word, probabilities):
+    data, weights = word.encode(), np.log(probabilities)
+    weight_of = dict(zip(SMALL.pieces, weights[0]))
+    sums = [0.0]
+    for end in range(1, len(data) + 1):
+        starts = [at for at in range(max(end - 4, 0), end) if data[at:end] in weight_of]
+        sums.append(np.logaddexp.reduce([sums[at] + weight_of[data[at:end]] for at in starts]))
+    found, uses = np.zeros(3), np.zeros(weights.shape)
+    for lattice, owners in SMALL.lattices(pa.array(["ba", word, "a"])):
+        np.add.at(found, owners, lattice.log_likelihoods(weights[0]))
+        lattice.add_expected_uses(uses, weights, np.zeros_like(owners), owners == 1)
+    assert found[1] == pytest.approx(sums[-1], rel=1e-10)
+    assert uses[0] @ list(map(len, SMALL.pieces)) == pytest.approx(len(data))
+
+
 def test_held_out_samples_are_identified(spark, sample_dir):
     predicted = jobs.predict_languages(spark, sample_dir)
     rows = predicted.join(jobs.read(spark, sample_dir, "documents"), "doc_id").toPandas()
