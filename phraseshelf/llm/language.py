@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from phraseshelf.llm.lattice import Vocabulary
 from phraseshelf.llm.tasks import by_partition, by_slice, once_per_worker, whole_text
-from phraseshelf.llm.texts import Memo, run_numbers, slices, split_words
+from phraseshelf.llm.texts import SLICE_BYTES, Memo, run_numbers, slices, split_words
 from phraseshelf.operators.batches import Batches, to_lists
 from phraseshelf.scratch import materialize
 
@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 # This share of each language's probability is spread over all pieces, for those it has not seen.
 SMOOTHING = 1e-3
+# Every word has a score per language, so beyond this many, less text is scored at a time.
+_FEW_LANGUAGES = 16
 
 
 @dataclass(frozen=True)
@@ -143,7 +145,8 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
         columns = [pa.array(names).take(best), pa.array(score)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
-    return by_slice(identify, whole_text(), "lang_pred STRING, score DOUBLE")
+    limit = SLICE_BYTES * _FEW_LANGUAGES // max(len(model.languages), _FEW_LANGUAGES)
+    return by_slice(identify, whole_text(), "lang_pred STRING, score DOUBLE", limit)
 
 
 def _score_words(model: LanguageModel, words: pa.Array) -> pa.ListArray:
