@@ -181,11 +181,12 @@ def _link_tile(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
 def _link_counts(linked: DataFrame, threshold: float, capacity: int) -> DataFrame:
     """Count each member's links within its `cell`, without listing them.
 
-    The vectors within half the threshold's angle of one anchor all link with each other, so their
-    number is enough. Only the others are compared, with the whole component.
+    A small component is one tile. In a larger one, the vectors within half the threshold's angle of
+    its centre all link with each other, so their number is enough. Only the others are compared.
     """
     half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
-    members = materialize(_around_anchor(linked, half_angle).drop("anchor"))
+    centred = lookup_join(linked, _centres(linked, capacity // 2), "cell", "left")
+    members = materialize(centred.select(*linked.columns, _settled_by("centre", half_angle)))
     core = members.where("settled").select("cell", "member")
     fellows = core.groupBy("cell").agg((F.count("*") - 1).alias("n_links"))
     compared = map_tiles(
@@ -216,14 +217,29 @@ def _around_anchor(members: DataFrame, cosine: float) -> DataFrame:
     """Draw an `anchor` in each cell, and mark the members that close to it as `settled`."""
     drawn = F.min_by(F.struct("member", "vector"), F.xxhash64("member", "cell"))
     anchors = members.groupBy("cell").agg(drawn.alias("drawn"))
-    own, other = F.col("vector").cast("array<double>"), F.col("drawn.vector").cast("array<double>")
-    found = F.try_divide(_dot(own, other), F.sqrt(_dot(own, own)) * F.sqrt(_dot(other, other)))
-    settled = F.ifnull(found.between(cosine, 1 + 1e-9), F.lit(False))
     return lookup_join(members, anchors, "cell").select(
-        *members.columns, F.col("drawn.member").alias("anchor"), settled.alias("settled")
+        *members.columns, F.col("drawn.member").alias("anchor"), _settled_by("drawn.vector", cosine)
     )
 
 
+def _centres(members: DataFrame, size: int) -> DataFrame:
+    """The mean direction of each cell that has more members than `size`, as its `centre`."""
+    large = members.groupBy("cell").count().where(F.col("count") > size)
+    own = F.col("vector").cast("array<double>")
+    crowded = lookup_join(members, large, "cell").withColumn("length", F.sqrt(_dot(own, own)))
+    values = crowded.select("cell", "length", F.posexplode(own).alias("axis", "value"))
+    sums = values.groupBy("cell", "axis").agg(F.sum(F.try_divide("value", "length")).alias("sum"))
+    by_axis = F.sort_array(F.collect_list(F.struct("axis", "sum")))
+    return sums.groupBy("cell").agg(by_axis["sum"].alias("centre"))
+
+
+def _settled_by(direction: str, cosine: float) -> Column:
+    """Whether `vector` is that close to the column `direction`, which may be null."""
+    own, other = (F.col(name).cast("array<double>") for name in ("vector", direction))
+    found = F.try_divide(_dot(other, own), F.sqrt(_dot(other, other)) * F.sqrt(_dot(own, own)))
+    return F.ifnull(found.between(cosine, 1 + 1e-9), F.lit(False)).alias("settled")
+
+
 def _dot(left: Column, right: Column) -> Column:
     products = F.zip_with(left, right, lambda a, b: a * b)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from phraseshelf.llm import jobs
+from phraseshelf.llm import forest, jobs
 from phraseshelf.llm.forest import similar_vectors, trees_needed
 from tests.compare import rows_of
 from tests.llm.compare import assert_matches_sql, lowest_connected
@@ -65,6 +65,14 @@ def test_a_third_of_all_vectors_in_one_crowd_is_split_and_counted(spark, many_ta
     assert rows_of(found) == all_pairs(vectors)
 
 
+def test_a_loose_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    vectors = turned(np.repeat(units(draw.normal(size=(1, 32))), 600, axis=0), 0.98, draw)
+    monkeypatch.setattr(forest, "_count_tile", lambda *_: 1 / 0)
+    found = similar_vectors(spark.createDataFrame(table_of(vectors)), task_vectors=1000)
+    assert rows_of(found) == all_pairs(vectors)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     usable = [[1.0, 1.0], [1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0, 0.0], [-1.0, -1.0]]
