@@ -31,6 +31,8 @@ TASK_VECTORS = 8192
 SPILL = 0.25
 # A split that leaves more than this share on one side has met a crowd, which no plane divides.
 _CROWDED = 0.85
+# Comparing this many vectors with each other costs less than finding their centre.
+_FEW_VECTORS = 16
 
 
 def similar_vectors(
@@ -96,13 +98,13 @@ def _forest_links(nodes: DataFrame, size: int, threshold: float, capacity: int)
     nodes = nodes.withColumn("before", F.lit(size).cast("long"))
     while True:
         levels = F.greatest(F.ceil(F.log2(2 * F.col("before") / capacity)), F.lit(0))
-        grown = map_batches(
-            nodes.withColumn("levels", levels),
-            lambda batch: _descend(batch, threshold),
-            nodes.schema,
+        growing = nodes.withColumn("levels", levels)
+        grown = map_batches(growing, lambda batch: _descend(batch, threshold), nodes.schema)
+        # Spark cannot prune what Python returns, and the loads need no vectors.
+        cells = map_batches(
+            growing, lambda batch: _descend(batch, threshold).select(["cell"]), "cell BIGINT"
         )
-        loads = grown.groupBy("cell").count().where(F.col("count") > capacity)
-        overfull = materialize(loads)
+        overfull = materialize(cells.groupBy("cell").count().where(F.col("count") > capacity))
         if overfull.isEmpty():
             tiles.append(own_tiles(grown.drop("before"), F.lit(0)))
             break
@@ -185,7 +187,7 @@ def _link_counts(linked: DataFrame, threshold: float, capacity: int) -> DataFram
     its centre all link with each other, so their number is enough. Only the others are compared.
     """
     half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
-    centred = lookup_join(linked, _centres(linked, capacity // 2), "cell", "left")
+    centred = lookup_join(linked, _centres(linked, _FEW_VECTORS), "cell", "left")
     members = materialize(centred.select(*linked.columns, _settled_by("centre", half_angle)))
     core = members.where("settled").select("cell", "member")
     fellows = core.groupBy("cell").agg((F.count("*") - 1).alias("n_links"))
