@@ -66,7 +66,7 @@ def predict_languages(
     documents, held_out = read(spark, data_dir, "documents"), _fold(5) == 0
     model = fit_languages(documents.where(~held_out), language_pieces(tokenizer_dir))
     identified = identify_languages(documents, model)
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "familiar")
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

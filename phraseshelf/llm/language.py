@@ -4,6 +4,9 @@ Every language has its own probabilities for the pieces of one fixed vocabulary.
 is the sum over all ways to spell it with these pieces, by the forward algorithm. No piece spans two
 words, so that sum is a product over words, and each different word is scored once. The
 probabilities are fitted by expectation-maximisation on the word counts of all labelled texts.
+
+Even a text in none of the languages has a likeliest one. So it is also scored by a model to which
+all pieces are equally likely, and is familiar only if a language explains it better than that.
 """
 
 from dataclasses import dataclass
@@ -27,6 +30,8 @@ MAX_LANGUAGES = 500
 SMOOTHING = 1e-3
 # Every word has a score per language, so beyond this many, less text is scored at a time.
 _FEW_LANGUAGES = 16
+# What is said of a text that gives nothing to go by.
+_NO_VERDICT = {"lang_pred": UNDETERMINED, "score": 0.0, "familiar": False}
 
 
 @dataclass(frozen=True)
@@ -51,14 +56,13 @@ def fit_languages(examples: DataFrame, vocabulary: Vocabulary, *, passes: int =
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} different values of lang.")
     languages = [language for language, _ in sizes]
-    shape = (len(languages), len(vocabulary.pieces))
-    log_probabilities = np.full(shape, -np.log(shape[1]), dtype=np.float32)
+    log_probabilities = np.tile(_uniform(vocabulary), (len(languages), 1))
     if languages:
         words = materialize(_word_counts(labelled, languages))
         for _ in range(passes):
             uses = _expected_uses(words, vocabulary, log_probabilities)
             shares = uses / np.maximum(uses.sum(axis=1, keepdims=True), 1)
-            smoothed = (1 - SMOOTHING) * shares + SMOOTHING / shape[1]
+            smoothed = (1 - SMOOTHING) * shares + SMOOTHING / len(vocabulary.pieces)
             log_probabilities = np.log(smoothed).astype(np.float32)
     documents = np.array([size for _, size in sizes], dtype=float)
     log_priors = np.log(documents / documents.sum())
@@ -68,12 +72,14 @@ def fit_languages(examples: DataFrame, vocabulary: Vocabulary, *, passes: int =
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the likeliest language of the whole `text`, and its probability as `score`.
 
-    A text that is null or has no letter is "und" with a score of 0, and so is any text if the model
-    knows no language. A tie goes to the first language in the alphabet. Only the text is read, so
-    repeated rows get equal results. Other columns are kept, but these two are replaced.
+    The score compares the known languages alone; `familiar` says whether the text is in one at all.
+
+    A text that is null or has no letter is "und", unfamiliar and scores 0, and so is any text if
+    the model knows no language. A tie goes to the first language in the alphabet. Only the text is
+    read, so repeated rows get equal results. Other columns are kept, but these three are replaced.
     """
     verdict = _verdict(documents.sparkSession, model)
-    return documents.withColumns({name: verdict[name] for name in ("lang_pred", "score")})
+    return documents.withColumns({name: verdict[name] for name in _NO_VERDICT})
 
 
 def keep_identified(
@@ -83,10 +89,13 @@ def keep_identified(
     min_score: float = 0.65,
     languages: list[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, that are in one of `languages` (any known one) with that certainty."""
+    """The rows, unchanged, that are in one of `languages` (any known one) with that certainty.
+
+    Texts that are null, have no letter, or are in a language that the model never saw, go.
+    """
     verdict = _verdict(documents.sparkSession, model)
     wanted = verdict["lang_pred"].isin(model.languages if languages is None else languages)
-    return documents.where(wanted & (verdict["score"] >= min_score))
+    return documents.where(wanted & verdict["familiar"] & (verdict["score"] >= min_score))
 
 
 def _word_counts(labelled: DataFrame, languages: list[str]) -> DataFrame:
@@ -130,35 +139,43 @@ def _expected_uses(
 
 def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return F.struct(*(F.lit(value).alias(name) for name, value in _NO_VERDICT.items()))
     memo = once_per_worker(spark, lambda: Memo(lambda words: _score_words(model, words)))
     names, log_priors = [*model.languages, UNDETERMINED], model.log_priors
 
     def identify(texts: pa.Array) -> pa.StructArray:
         words = split_words(texts)
-        per_word = memo()(words.distinct).flatten().to_numpy().reshape(-1, len(log_priors))
-        likelihoods = np.column_stack([words.totals(column.copy()) for column in per_word.T])
-        lettered = likelihoods.any(axis=1)
+        per_word = memo()(words.distinct).flatten().to_numpy().reshape(-1, len(names))
+        totals = np.column_stack([words.totals(column.copy()) for column in per_word.T])
+        likelihoods, by_chance = totals[:, :-1], totals[:, -1]
+        lettered = by_chance < 0
         joint = likelihoods + log_priors
         best = np.where(lettered, joint.argmax(axis=1), len(log_priors))
         score = lettered / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        columns = [pa.array(names).take(best), pa.array(score)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+        familiar = likelihoods.max(axis=1) > by_chance
+        columns = [pa.array(names).take(best), pa.array(score), pa.array(familiar)]
+        return pa.StructArray.from_arrays(columns, list(_NO_VERDICT))
 
     limit = SLICE_BYTES * _FEW_LANGUAGES // max(len(model.languages), _FEW_LANGUAGES)
-    return by_slice(identify, whole_text(), "lang_pred STRING, score DOUBLE", limit)
+    kind = "lang_pred STRING, score DOUBLE, familiar BOOLEAN"
+    return by_slice(identify, whole_text(), kind, limit)
 
 
 def _score_words(model: LanguageModel, words: pa.Array) -> pa.ListArray:
-    """Each word's log likelihood per language; a word without a letter tells nothing, and has 0."""
-    scores = np.zeros((len(model.languages), len(words)))
+    """Each word's log likelihood per language and then by chance; without a letter it has 0."""
+    models = [*model.log_probabilities, _uniform(model.vocabulary)]
+    scores = np.zeros((len(models), len(words)))
     lettered = np.flatnonzero(_has_letter(words))
     for lattice, owners in model.vocabulary.lattices(_as_spelt(words.take(lettered))):
-        for totals, log_probabilities in zip(scores, model.log_probabilities):
+        for totals, log_probabilities in zip(scores, models):
             np.add.at(totals, lettered[owners], lattice.log_likelihoods(log_probabilities))
     return to_lists(np.ascontiguousarray(scores.T, dtype=np.float32))
 
 
+def _uniform(vocabulary: Vocabulary) -> np.ndarray:
+    return np.full(len(vocabulary.pieces), -np.log(len(vocabulary.pieces)), dtype=np.float32)
+
+
 def _as_spelt(words: pa.Array) -> pa.Array:
     """In lower case and after a space, as the vocabulary begins a word."""
     return pc.utf8_replace_slice(pc.utf8_lower(words), 0, 0, " ")

@@ -82,6 +82,8 @@ def test_held_out_samples_are_identified(spark, sample_dir):
     held_out = rows[rows.held_out]
     assert 0.15 < len(held_out) / len(rows) < 0.25 and rows.score.between(0, 1).all()
     assert (held_out.lang_pred == held_out.lang).mean() > 0.97
+    good = jobs.read(spark, sample_dir, "labels").where("quality = 1").toPandas()
+    assert held_out.merge(good, on="doc_id").familiar.all()
 
 
 def test_only_texts_without_a_letter_are_undetermined(documents, model):
@@ -101,14 +103,26 @@ def test_the_whole_text_decides_and_the_filter_keeps_rows_unchanged(documents, m
     assert rows_of(kept) == rows_of(rows.where("doc_id IS DISTINCT FROM 2"))
 
 
+def test_a_text_in_none_of_the_languages_is_dropped_however_sure_its_score(documents, model):
+    foreign = ["Это текст на другом языке. " * 20, "日本語のテキスト、空白なし。" * 20]
+    quoting = f"{prose(200, 1)} Это цитата."
+    rows = documents([*(f"{prose(10)} {text}" for text in foreign), quoting])
+    identified = identify_languages(rows, model).orderBy("doc_id").collect()
+    assert all(row.score > 0.99 for row in identified)
+    assert [row.familiar for row in identified] == [False, False, True]
+    assert rows_of(keep_identified(rows, model)) == [(2, quoting)]
+
+
 def test_a_tie_goes_to_the_first_language_and_is_too_unsure_to_keep(spark, documents):
     examples = spark.createDataFrame([("same", "zz"), ("same", "aa")], "text STRING, lang STRING")
     tied = fit_languages(examples, SMALL, passes=1)
-    assert rows_of(identify_languages(documents(["same"]), tied)) == [(0, "same", "aa", 0.5)]
+    identified = identify_languages(documents(["same"]), tied)
+    assert rows_of(identified) == [(0, "same", "aa", 0.5, True)]
     assert keep_identified(documents(["same"]), tied).collect() == []
 
 
 def test_nothing_to_learn_from_and_nothing_to_identify(spark, documents, model):
     ignorant = fit_languages(spark.createDataFrame([], "text STRING, lang STRING"), SMALL)
-    assert rows_of(identify_languages(documents(["text"]), ignorant)) == [(0, "text", "und", 0.0)]
+    identified = identify_languages(documents(["text"]), ignorant)
+    assert rows_of(identified) == [(0, "text", "und", 0.0, False)]
     assert identify_languages(documents([]), model).collect() == []

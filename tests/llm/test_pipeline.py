@@ -41,6 +41,13 @@ def test_the_language_stage_drops_texts_without_letters(spark, documents):
     assert corpus_pipeline.filter_by_language(spark, unlabelled, "unused").count() == 3
 
 
+def test_the_language_stage_drops_a_language_that_no_row_is_labelled_with(spark, documents):
+    docs = documents([prose(2000), prose(100, 1), "Это текст на другом языке. " * 20])
+    labelled = docs.withColumn("lang", F.when(F.col("doc_id") == 0, "xx"))
+    kept = corpus_pipeline.filter_by_language(spark, labelled, "unused")
+    assert rows_of(kept.select("doc_id")) == [(0,), (1,)]
+
+
 def test_the_samples_end_as_pieces_of_good_and_different_documents(spark, sample_dir):
     packed = corpus_pipeline.run(spark, sample_dir).select("doc_id").distinct()
     rows = jobs.read(spark, sample_dir, "documents").join(packed, "doc_id")

@@ -46,5 +46,6 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     names = (
         "row counts count set member cell root size shingles ids decoded score lang_pred secrets"
         " slot shard piece start length offset sequence_id pool part kept run vector draw n_words"
+        " familiar"
     )
     return rows.withColumns({name: F.lit("extra") for name in names.split()})
