@@ -4,7 +4,8 @@ A node splits its vectors by a random direction, and those close to the border g
 Spark grows the upper levels, until a node fits a task; the task grows the rest and compares the
 vectors within each leaf. Verified links are united at once, so only a spanning set of them leaves
 the task. The forest has as many trees as its depth needs to find a pair that is just similar enough
-with the wanted probability; closer pairs are found more surely.
+with the wanted probability; closer pairs are found more surely. Every tree shuffles all vectors, so
+a large table grows a few trees at a time and writes their links down before it plants the next.
 
 The links of each vector are then counted exactly within its component.
 """
@@ -27,6 +28,8 @@ from phraseshelf.scratch import materialize
 
 LEAF_VECTORS = 256
 TASK_VECTORS = 8192
+# As many trees grow side by side as hold this many vectors together. No result depends on it.
+WAVE_VECTORS = 50_000_000
 # The spill reaches this share of the distance between two just similar vectors to either side.
 SPILL = 0.25
 # A split that leaves more than this share on one side has met a crowd, which no plane divides.
@@ -42,6 +45,7 @@ def similar_vectors(
     recall: float = 0.999,
     seed: int = 0,
     task_vectors: int = TASK_VECTORS,
+    wave_vectors: int = WAVE_VECTORS,
 ) -> DataFrame:
     """Link the rows whose `embedding` has a cosine of at least `threshold`, in double precision.
 
@@ -60,10 +64,12 @@ def similar_vectors(
     every = materialize(rows.groupBy("member").agg(F.min(usable).alias("vector")))
     vectors = every.where(F.col("vector").isNotNull())
     size = vectors.count()
-    trees = F.explode(F.sequence(F.lit(1), F.lit(trees_needed(size, threshold, recall))))
-    root = F.xxhash64("tree", F.size("vector"), F.lit(seed))
-    planted = vectors.withColumn("tree", trees).select(root.alias("cell"), "member", "vector")
-    links = _forest_links(planted, size, threshold, task_vectors)
+    trees = list(range(1, trees_needed(size, threshold, recall) + 1))
+    at_once, waves = max(1, wave_vectors // max(size, 1)), []
+    for first in range(0, len(trees), at_once):
+        planted = _planted(vectors, trees[first : first + at_once], seed)
+        waves.append(materialize(_forest_links(planted, size, threshold, task_vectors)))
+    links = reduce(DataFrame.union, waves)
     components = connected_components(links.select(F.array("member", "root").alias("nodes")))
     labels = components.select(F.col("node").alias("member"), F.col("component").alias("cell"))
     linked = materialize(vectors.join(labels, "member"))
@@ -92,6 +98,12 @@ def trees_needed(vectors: int, threshold: float, recall: float) -> int:
     return math.ceil(math.log1p(-recall) / math.log1p(-((1 - parted) ** depth)))
 
 
+def _planted(vectors: DataFrame, trees: list[int], seed: int) -> DataFrame:
+    """Each vector in the root `cell` of each tree; vectors of different lengths never share one."""
+    root = F.xxhash64("tree", F.size("vector"), F.lit(seed)).alias("cell")
+    return vectors.withColumn("tree", F.explode(F.lit(trees))).select(root, "member", "vector")
+
+
 def _forest_links(nodes: DataFrame, size: int, threshold: float, capacity: int) -> DataFrame:
     """Grow the nodes until they fit a task or hold a crowd, and link their vectors."""
     tiles, links = [], []

@@ -84,6 +84,16 @@ def test_odd_vectors_link_with_nothing(spark):
     assert rows_of(similar_vectors(with_clashing_columns(table))) == expected
 
 
+def test_trees_grown_in_waves_find_what_all_at_once_find(spark):
+    draw = np.random.default_rng(4)
+    base = units(draw.normal(size=(1500, 64)))
+    table = spark.createDataFrame(table_of(np.vstack([base, turned(base, 0.9001, draw)])))
+    # With so few trees some pairs are missed, and every tree finds some of its own.
+    together = similar_vectors(table, recall=0.8)
+    assert trees_needed(3000, 0.9, 0.8) == 2 and 1200 < together.where("NOT kept").count() < 1500
+    assert rows_of(similar_vectors(table, recall=0.8, wave_vectors=1)) == rows_of(together)
+
+
 def test_the_forest_grows_with_the_table():
     sizes = [trees_needed(count, 0.9, 0.99) for count in (0, 10**4, 10**7, 10**10)]
     assert sizes == sorted(set(sizes))
