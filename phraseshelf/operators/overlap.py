@@ -14,6 +14,7 @@ once, which far fewer sets have in common. No set is ever gathered in one row.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +22,19 @@ from pyspark.sql import functions as F
 from phraseshelf.functions.numbers import NOISE
 from phraseshelf.operators.joins import lookup_join
 from phraseshelf.operators.placement import spread
-from phraseshelf.operators.ranking import with_running_totals
+from phraseshelf.operators.ranking import first_per_group, with_running_totals
 from phraseshelf.scratch import materialize
 
 # More sets than this that would be paired over one member make a crowd.
 CROWD_SIZE = 200
 # A member with this many times more holders than a set has members is frequent for that set.
 FREQUENT = 2
+# A loose set is tried against so many sets of a crowd, so many times, before it meets all of them.
+PROBES = 16
+PROBING_PASSES = 3
+
+_OFFER = ["key", "set_id", "size", "remaining"]
+_PAIR = ["set_a", "set_b", "size_a", "size_b"]
 
 
 @dataclass(frozen=True)
@@ -103,44 +110,57 @@ class Overlaps:
 
     def _candidates(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
         """The pairs, smaller set first, that meet while both still have enough members to come."""
-
-        def side(rows: DataFrame, suffix: str) -> DataFrame:
-            names = [f"{name}_{suffix}" for name in ("set", "size", "remaining")]
-            return rows.select("key", "set_id", "size", "remaining").toDF("key", *names)
-
         # A key of few bytes may make many pairs, so each task gets at most a crowd's share of them.
         tiles = smaller.groupBy("key").agg(F.ceil(F.count("*") / CROWD_SIZE).alias("tiles"))
         own_tile = F.pmod(F.xxhash64("set_a"), "tiles")
         every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-        ones = lookup_join(side(smaller, "a"), tiles, "key").withColumn("tile", own_tile)
-        others = lookup_join(side(larger, "b"), tiles, "key").withColumn("tile", every_tile)
+        ones = lookup_join(_side(smaller, "a"), tiles, "key").withColumn("tile", own_tile)
+        others = lookup_join(_side(larger, "b"), tiles, "key").withColumn("tile", every_tile)
         met = spread(ones, "key", "tile").join(spread(others, "key", "tile"), ["key", "tile"])
         size_a, size_b = F.col("size_a"), F.col("size_b")
         in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
-        reachable = F.least("remaining_a", "remaining_b") >= self._needed(size_a, size_b)
-        return met.where(in_order & reachable).select("set_a", "set_b", "size_a", "size_b")
+        return met.where(in_order & self._reachable()).select(_PAIR)
+
+    def _reachable(self) -> Column:
+        needed = self._needed(F.col("size_a"), F.col("size_b"))
+        return F.least("remaining_a", "remaining_b") >= needed
 
     def _connecting_candidates(self) -> DataFrame:
         """The candidates, less those in a crowd that could connect nothing new.
 
-        A crowd's smallest set is its hub. Two sets that both match the hub are connected through
-        it, whether or not they match each other.
+        A crowd's smallest set is its hub. The sets that match it are attached to it, and so, pass
+        by pass, are those that match one of a few sets attached before. Two attached sets are
+        connected, whether or not they match each other. Only sets that stay loose meet everyone.
         """
         smaller, larger = self._prefixes()
         hub = F.min(F.struct("size", "set_id", "remaining"))
         sizes = smaller.groupBy("key").agg(F.count("*").alias("sets"), hub.alias("hub"))
-        hubs = materialize(sizes.where(F.col("sets") > CROWD_SIZE).select("key", "hub.*"))
-        if hubs.isEmpty():
+        newest = materialize(sizes.where(F.col("sets") > CROWD_SIZE).select("key", "hub.*"))
+        if newest.isEmpty():
             return self._candidates(smaller, larger)
-        spokes = self._matches(self._candidates(hubs, larger)).where("set_a != set_b")
-        crowds = lookup_join(spokes, hubs.selectExpr("key", "set_id AS set_a"), "set_a")
-        attached = materialize(crowds.selectExpr("key", "set_b AS set_id"))
+        attached, pairs = newest.select("key", "set_id"), []
 
         def loose(rows: DataFrame) -> DataFrame:
             return rows.join(attached, ["key", "set_id"], "left_anti")
 
-        from_loose = self._candidates(loose(smaller), larger)
-        return from_loose.union(self._candidates(smaller, loose(larger)))
+        for _ in range(PROBING_PASSES):
+            spokes = materialize(self._spokes(newest, loose(larger)))
+            if spokes.isEmpty():
+                break
+            pairs.append(spokes.select(_PAIR))
+            newest = spokes.select("key", "set_b", "size_b", "remaining_b").toDF(*_OFFER)
+            attached = attached.union(newest.select("key", "set_id"))
+        pairs.append(self._candidates(loose(smaller), larger))
+        pairs.append(self._candidates(smaller, loose(larger)))
+        return reduce(DataFrame.union, pairs)
+
+    def _spokes(self, attached: DataFrame, loose: DataFrame) -> DataFrame:
+        """Per key, one match for each loose set that has any among a few of the attached ones."""
+        probes = first_per_group(attached, ["key"], [F.xxhash64("set_id"), "set_id"], PROBES)
+        met = lookup_join(_side(loose, "b"), _side(probes, "a"), "key")
+        tried = materialize(met.where(self._reachable()))
+        similar = tried.join(self._matches(tried.select(_PAIR)), ["set_a", "set_b"], "left_semi")
+        return similar.dropDuplicates(["key", "set_b"])
 
     def _matches(self, candidates: DataFrame) -> DataFrame:
         """The candidates that are similar, and each set with itself if its several owners are."""
@@ -198,6 +218,11 @@ def _ordered_members(shareable: DataFrame, sets: DataFrame) -> DataFrame:
     return with_running_totals(members, {"remaining": F.lit(1)}, ["set_id"], most_common_first)
 
 
+def _side(offers: DataFrame, suffix: str) -> DataFrame:
+    names = [f"{name}_{suffix}" for name in ("set", "size", "remaining")]
+    return offers.select(_OFFER).toDF("key", *names)
+
+
 def _with_shared(candidates: DataFrame, shareable: DataFrame) -> DataFrame:
     """Count each pair's common members by looking up those of its smaller set in the larger."""
     members = shareable.select("set_id", "member")

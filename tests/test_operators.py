@@ -1,7 +1,6 @@
 """The general operators against brute force, with their rows spread over many tasks."""
 
-from collections import Counter
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, combinations, groupby, product
 from random import Random
 
@@ -154,6 +153,16 @@ def test_a_crowd_of_near_copies_is_linked_without_pairing_it(spark):
     assert links("string(id), string(id + 1)") == owners + with_the_hub + other_neighbors
 
 
+def test_a_crowd_that_mostly_misses_its_hub_is_linked_without_pairing_it(spark):
+    sets = Random(4).sample(list(combinations("abcdefghijklmnop", 10)), 5000)
+    rows = [(f"o{n:04}", member) for n, members in enumerate(sets) for member in members]
+    links = find_overlaps(spark.createDataFrame(rows, ["owner", "member"]), 3, 0.5).links()
+    # Two in five of the 12 million pairs are similar.
+    assert links.count() < 100_000
+    topics = components.connected_components(links).select("component", "component_size")
+    assert rows_of(topics.distinct()) == [("o0000", len(sets))]
+
+
 def test_typo_neighbors_equal_edit_distance_one(spark):
     alphabet = "a \U0001f4d6"
     texts = ["".join(text) for length in range(6) for text in product(alphabet, repeat=length)]
