@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind each column expression makes plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no classes, and a class loader per session slows down compiling every stage.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
