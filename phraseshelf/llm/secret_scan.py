@@ -85,7 +85,9 @@ def clearing_evidence(documents: DataFrame, rates: ErrorRates = ErrorRates()) ->
     # Two standard errors of slack keep a band of a few true keys from being doubted.
     random_runs = 2 * (upper_half + 2 * F.sqrt(upper_half) + 1)
     reported = counted.over(band.orderBy("evidence"))
-    too_many = (p < 0.51) & ((1 - rates.reported) * reported > (1 - p) * random_runs + 1)
+    # The reported runs include the whole of this step, whose p-values reach down to the next one.
+    expected = (1 - p * 10 ** (-1 / _STEPS_PER_DECADE)) * random_runs
+    too_many = (p < 0.51) & ((1 - rates.reported) * reported > expected + 1)
     steps = tested.withColumn("clears", (p <= rates.cleared * share_as_orderly) | too_many)
     return dict(steps.where("clears").groupBy("band").agg(F.min("evidence")).collect())
 
