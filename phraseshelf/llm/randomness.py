@@ -64,7 +64,10 @@ def inferred_encoding(text: Column) -> Column:
 def p_value(text: Column, encoding: Column) -> Column:
     """How often a random string of the encoding would look this orderly, by Fisher's method."""
     surprise = _sum(p_values(text, encoding), lambda p: -F.ln(p + 1e-300))
-    return let(surprise, lambda s: F.least(F.exp(-s) * (1 + s + s * s / 2), F.lit(1.0)))
+    third_test = _has_classes(encoding).cast("int")
+    return let(
+        surprise, lambda s: F.least(F.exp(-s) * (1 + s + third_test * s * s / 2), F.lit(1.0))
+    )
 
 
 def p_values(text: Column, encoding: Column) -> Column:
@@ -104,7 +107,13 @@ def _runs(text: Column, encoding: Column) -> Column:
     runs = F.regexp_count(text, F.lit("[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+"))
     steps, two, three = F.length(text) - 1, encoding["two_alike"], encoding["three_alike"]
     variance = steps * two * (1 - two) + 2 * (steps - 1) * (three - two * two)
-    return _both_tails((runs - 1 - steps * (1 - two)) / F.sqrt(variance))
+    p = _both_tails((runs - 1 - steps * (1 - two)) / F.sqrt(variance))
+    return F.when(_has_classes(encoding), p).otherwise(1.0)
+
+
+def _has_classes(encoding: Column) -> Column:
+    """Digits alone are always one run, so counting runs is no test of them."""
+    return encoding["two_alike"] < 1
 
 
 def _serial(values: Column, symbols: Column) -> Column:

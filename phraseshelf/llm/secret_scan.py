@@ -1,10 +1,12 @@
 """Finding and redacting secrets, with Spark's own functions alone.
 
 Three patterns find the secrets that announce themselves. Beyond them, every long run of key
-characters goes through a battery of randomness tests. A run is cleared as ordinary text if its
-p-value is below a cutoff, and reported otherwise. The cutoff controls the rate of false discoveries
-over the whole corpus, separately for each band of lengths, since the tests see far more in a long
-string than in a short one.
+characters goes through a battery of randomness tests: whole if it fits an encoding, and otherwise
+by those of its long parts that do. What has none, such as a word of one case, is ordinary text.
+
+A run is cleared as ordinary text if its p-value is below a cutoff, and reported otherwise. The
+cutoff controls the rate of false discoveries over the whole corpus, separately for each band of
+lengths, since the tests see far more in a long string than in a short one.
 """
 
 from dataclasses import dataclass
@@ -27,6 +29,10 @@ MIN_ASSIGNED_LENGTH = 12
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEX_RUN = "[0-9a-f]{16,}"
 CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+_PART = "[A-Za-z0-9]{20,}"
+_BASE64_PARTS = ("[A-Za-z0-9+/]{20,}", "[A-Za-z0-9_-]{20,}")
+# Neighbours that no plain word or number has.
+_SCRAMBLED = "[a-z0-9][A-Z]|[0-9][a-z]|[A-Z]{2}[a-z]"
 
 # P-values are rounded up to a grid, so that counting them gives a table of fixed size. A step's
 # number is its evidence against randomness.
@@ -47,7 +53,7 @@ def find_secrets(documents: DataFrame, rates: ErrorRates = ErrorRates()) -> Data
 
     "assign" is the value given to a name such as `password`, "access" an access key id, "hex" a
     long hexadecimal run, and "random" a run that passed the tests and is not within one of those.
-    Spans of different kinds may overlap; they are ordered by start and then by kind.
+    Spans may overlap; they are ordered by start and then by kind.
 
     A null or empty text has no spans. Repeated rows get equal spans, and a repeated run is tested
     once. Other columns are kept unread, but `secrets` is replaced. No rows give no rows.
@@ -76,7 +82,8 @@ def clearing_evidence(documents: DataFrame, rates: ErrorRates = ErrorRates()) ->
     the reported runs.
     """
     found = F.explode(F.regexp_extract_all(whole_text(), F.lit(CANDIDATE), 0))
-    runs, run = documents.select(found.alias("run")).distinct(), F.col("run")
+    whole, run = documents.select(found.alias("run")), F.col("run")
+    runs = whole.select(F.explode(_stretches(run)["text"]).alias("run")).distinct()
     tested = runs.groupBy(_band(run).alias("band"), _evidence(run).alias("evidence")).count()
     band, p = Window.partitionBy("band"), F.pow(10, -F.col("evidence") / _STEPS_PER_DECADE)
     counted = F.sum(F.when(p.isNotNull(), F.col("count")))
@@ -108,7 +115,7 @@ def _secrets(documents: DataFrame, rates: ErrorRates) -> Column:
             F.filter(assigned, lambda match: F.length(match.text) >= MIN_ASSIGNED_LENGTH),
             matches(text, ACCESS_KEY),
             matches(text, HEX_RUN),
-            F.filter(matches(text, CANDIDATE), lambda match: is_random(match.text)),
+            F.filter(_candidates(text), lambda match: is_random(match.text)),
         )
         spans = F.concat(*(_as_spans(rank, each) for rank, each in enumerate(found)))
         return let(F.sort_array(spans), _without_known)
@@ -116,10 +123,41 @@ def _secrets(documents: DataFrame, rates: ErrorRates) -> Column:
     return let(whole_text(), of_text)
 
 
+def _candidates(text: Column) -> Column:
+    """The stretches of all long runs, each with its `text` and its `end` in the whole text."""
+
+    def placed(run: Column) -> Column:
+        def counted_from(start: Column) -> Column:
+            return F.transform(
+                _stretches(run.text), lambda part: part.withField("end", start + part.end)
+            )
+
+        return let(run.end - F.length(run.text), counted_from)
+
+    return F.flatten(F.transform(matches(text, CANDIDATE), placed))
+
+
+def _stretches(run: Column) -> Column:
+    """What is tested of a run: all of it if it fits an encoding, and otherwise its long parts.
+
+    Two of the four separators are symbols in either kind of base64. So a stretch that spans them is
+    tested as well, unless all that it adds to the long parts is plain words.
+    """
+
+    def adds_symbols(stretch: Column) -> Column:
+        return F.regexp_replace(stretch.text, _PART, "").rlike(_SCRAMBLED)
+
+    whole = F.array(F.struct(run.alias("text"), F.length(run).alias("end")))
+    wider = F.filter(F.concat(*(matches(run, each) for each in _BASE64_PARTS)), adds_symbols)
+    parts = F.concat(matches(run, _PART), wider)
+    return F.when(inferred_encoding(run).isNotNull(), whole).otherwise(parts)
+
+
 def _as_spans(rank: int, found: Column) -> Column:
     def span(match: Column) -> Column:
-        start = match.end - F.length(match.text)
-        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), match.end.alias("end"))
+        start = (match.end - F.length(match.text)).alias("start")
+        longest_first = (-match.end).alias("order")
+        return F.struct(start, F.lit(rank).alias("rank"), longest_first, match.end.alias("end"))
 
     return F.transform(found, span)
 
