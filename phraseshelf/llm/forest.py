@@ -7,6 +7,9 @@ the task. The forest has as many trees as its depth needs to find a pair that is
 with the wanted probability; closer pairs are found more surely. Every tree shuffles all vectors, so
 a large table grows a few trees at a time and writes their links down before it plants the next.
 
+Dense clusters get the same recall. A task stops splitting them once it has parted as many close
+pairs as it would among evenly spread vectors, and trees are added if the upper levels alone do so.
+
 The links of each vector are then counted exactly within its component.
 """
 
@@ -64,11 +67,21 @@ def similar_vectors(
     every = materialize(rows.groupBy("member").agg(F.min(usable).alias("vector")))
     vectors = every.where(F.col("vector").isNotNull())
     size = vectors.count()
-    trees = list(range(1, trees_needed(size, threshold, recall) + 1))
-    at_once, waves = max(1, wave_vectors // max(size, 1)), []
-    for first in range(0, len(trees), at_once):
-        planted = _planted(vectors, trees[first : first + at_once], seed)
-        waves.append(materialize(_forest_links(planted, size, threshold, task_vectors)))
+    at_once = max(1, wave_vectors // max(size, 1))
+    waves, loads = [], []
+
+    def grow(trees: range) -> None:
+        for first in range(0, len(trees), at_once):
+            planted = _planted(vectors, list(trees[first : first + at_once]), seed)
+            found, ends = _forest_links(planted, size, threshold, task_vectors)
+            waves.append(materialize(found))
+            loads.extend(ends)
+
+    planned = trees_needed(size, threshold, recall)
+    grow(range(1, planned + 1))
+    deep = reduce(DataFrame.union, loads).where(F.col("depth") > _even_depth(size, threshold))
+    depth = deep.agg(F.sum(F.col("depth") * F.col("count")) / F.sum("count")).first()[0]
+    grow(range(planned + 1, trees_needed(size, threshold, recall, depth or 0) + 1))
     links = reduce(DataFrame.union, waves)
     components = connected_components(links.select(F.array("member", "root").alias("nodes")))
     labels = components.select(F.col("node").alias("member"), F.col("component").alias("cell"))
@@ -83,19 +96,34 @@ def similar_vectors(
     )
 
 
-def trees_needed(vectors: int, threshold: float, recall: float) -> int:
+def trees_needed(vectors: int, threshold: float, recall: float, depth: float = 0) -> int:
     """How many trees bring a pair at the threshold into one leaf with probability `recall`.
 
+    The trees are as deep as evenly spread vectors make them, or the observed `depth` if greater.
+    """
+    together = (1 - _parted(threshold)) ** max(depth, _even_depth(vectors, threshold))
+    return math.ceil(math.log1p(-recall) / math.log1p(-together))
+
+
+def _parted(threshold: float) -> float:
+    """The chance that one split of evenly spread vectors parts a pair at the threshold.
+
     Along a random direction, unit vectors spread like a standard normal, and the pair differs by a
     normal with its distance as deviation. It is parted if that gap spans the whole spill zone.
     """
-    distance, zone = _distance(threshold), 2 * SPILL
-    density = 1 / math.sqrt(2 * math.pi)
+    zone, density = 2 * SPILL, 1 / math.sqrt(2 * math.pi)
     beyond = density * math.exp(-(zone**2) / 2) - zone * math.erfc(zone / math.sqrt(2)) / 2
-    parted = math.acos(threshold) / math.pi * beyond / density
-    share = (1 + math.erf(SPILL * distance / math.sqrt(2))) / 2
-    depth = max(1, math.ceil(math.log(LEAF_VECTORS / max(vectors, 1), share)))
-    return math.ceil(math.log1p(-recall) / math.log1p(-((1 - parted) ** depth)))
+    return math.acos(threshold) / math.pi * beyond / density
+
+
+def _even_spill(threshold: float) -> float:
+    """The share of evenly spread vectors that a split sends to both sides."""
+    return math.erf(SPILL * _distance(threshold) / math.sqrt(2))
+
+
+def _even_depth(vectors: int, threshold: float) -> int:
+    share = (1 + _even_spill(threshold)) / 2
+    return max(1, math.ceil(math.log(LEAF_VECTORS / max(vectors, 1), share)))
 
 
 def _planted(vectors: DataFrame, trees: list[int], seed: int) -> DataFrame:
@@ -104,33 +132,42 @@ def _planted(vectors: DataFrame, trees: list[int], seed: int) -> DataFrame:
     return vectors.withColumn("tree", F.explode(F.lit(trees))).select(root, "member", "vector")
 
 
-def _forest_links(nodes: DataFrame, size: int, threshold: float, capacity: int) -> DataFrame:
-    """Grow the nodes until they fit a task or hold a crowd, and link their vectors."""
-    tiles, links = [], []
-    nodes = nodes.withColumn("before", F.lit(size).cast("long"))
+def _forest_links(
+    nodes: DataFrame, size: int, threshold: float, capacity: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Grow the nodes until they fit a task or hold a crowd, and link their vectors.
+
+    Also returns the `depth` and `count` of the cells in which that growth ended.
+    """
+    tiles, links, ends = [], [], []
+    nodes = nodes.withColumns({"before": F.lit(size).cast("long"), "depth": F.lit(0).cast("long")})
+    stuck = F.col("count") > _CROWDED * F.col("before")
     while True:
         levels = F.greatest(F.ceil(F.log2(2 * F.col("before") / capacity)), F.lit(0))
-        growing = nodes.withColumn("levels", levels)
+        growing = nodes.withColumns({"levels": levels, "depth": F.col("depth") + levels})
         grown = map_batches(growing, lambda batch: _descend(batch, threshold), nodes.schema)
         # Spark cannot prune what Python returns, and the loads need no vectors.
+        key = ["cell", "before", "depth"]
         cells = map_batches(
-            growing, lambda batch: _descend(batch, threshold).select(["cell"]), "cell BIGINT"
+            growing, lambda batch: _descend(batch, threshold).select(key), nodes.select(key).schema
         )
-        overfull = materialize(cells.groupBy("cell").count().where(F.col("count") > capacity))
+        loads = materialize(cells.groupBy(key).count())
+        ends.append(loads.where((F.col("count") <= capacity) | stuck))
+        overfull = materialize(loads.where(F.col("count") > capacity).select("cell", "count"))
         if overfull.isEmpty():
             tiles.append(own_tiles(grown.drop("before"), F.lit(0)))
             break
         marked = grown.join(broadcast_if_few(overfull), "cell", "left")
         tiles.append(own_tiles(marked.where(F.isnull("count")).drop("before", "count"), F.lit(0)))
         rest = materialize(marked.where(F.isnotnull("count")))
-        stuck = F.col("count") > _CROWDED * F.col("before")
         crowds = materialize(_around_anchor(rest.where(stuck).drop("before", "count"), threshold))
         links.append(crowds.where("settled").select("member", F.col("anchor").alias("root")))
         tiles.append(deal_tiles(crowds.drop("anchor"), F.lit(1), capacity // 2))
         nodes = rest.where(~stuck).drop("before").withColumnRenamed("count", "before")
-    schema = "member BIGINT, root BIGINT"
-    links += [map_tiles(part, lambda tile: _link_tile(tile, threshold), schema) for part in tiles]
-    return reduce(DataFrame.union, links)
+    schema, depth = "member BIGINT, root BIGINT", _even_depth(size, threshold)
+    for part in tiles:
+        links.append(map_tiles(part, lambda tile: _link_tile(tile, threshold, depth), schema))
+    return reduce(DataFrame.union, links), ends
 
 
 def _descend(batch: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
@@ -166,23 +203,29 @@ def _sides(heights: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarra
     return heights <= margin, heights >= -margin
 
 
-def _leaves(units: np.ndarray, threshold: float, seed: int) -> Iterator[np.ndarray]:
-    """Split at the median, with spill, until the nodes are small or will not shrink."""
-    random, nodes = np.random.default_rng(seed % 2**64), [np.arange(len(units))]
+def _leaves(units: np.ndarray, threshold: float, seed: int, levels: int) -> Iterator[np.ndarray]:
+    """Split at the median, with spill, until the nodes are small, will not shrink or lack `levels`.
+
+    A split parts close pairs in proportion to the vectors at its border. So one that spills twice
+    as many as among evenly spread vectors counts as two levels.
+    """
+    random, nodes = np.random.default_rng(seed % 2**64), [(np.arange(len(units)), levels)]
     while nodes:
-        node = nodes.pop()
+        node, left = nodes.pop()
         if len(node) > LEAF_VECTORS:
             heights = units[node] @ random.normal(size=units.shape[1])
-            children = [node[side] for side in _sides(heights - np.median(heights), threshold)]
-            if max(map(len, children)) <= _CROWDED * len(node):
-                nodes.extend(children)
+            below, above = _sides(heights - np.median(heights), threshold)
+            left -= np.mean(below & above) / _even_spill(threshold)
+            if left >= 0 and max(below.sum(), above.sum()) <= _CROWDED * len(node):
+                nodes += [(node[below], left), (node[above], left)]
                 continue
         yield node
 
 
-def _link_tile(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+def _link_tile(tile: pa.RecordBatch, threshold: float, depth: int) -> pa.RecordBatch:
     matrix, roots = _scaled(tile["vector"]), np.arange(len(tile))
-    for leaf in _leaves(_units(tile["vector"]), threshold, tile["cell"][0].as_py()):
+    levels = depth - tile["depth"][0].as_py()
+    for leaf in _leaves(_units(tile["vector"]), threshold, tile["cell"][0].as_py(), levels):
         for begin in range(0, len(leaf), LEAF_VECTORS):
             some, others = leaf[begin : begin + LEAF_VECTORS], leaf[begin:]
             close = _cosines(matrix[some], matrix[others]) >= threshold

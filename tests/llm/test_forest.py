@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from phraseshelf.llm import forest, jobs
 from phraseshelf.llm.forest import similar_vectors, trees_needed
@@ -54,6 +55,18 @@ def test_pairs_just_above_the_threshold_are_recalled_and_those_below_never_linke
     assert len(found) >= 0.99 * 5000
 
 
+@pytest.mark.parametrize("task_vectors", [forest.TASK_VECTORS, 1000])
+def test_pairs_just_above_the_threshold_are_recalled_within_a_dense_cluster(spark, task_vectors):
+    draw = np.random.default_rng(5)
+    own = units(draw.normal(size=(2000, 127)))
+    # The shared first axis gives all vectors a cosine of about 0.8, and each pair one of 0.901.
+    paired = np.vstack([own, turned(own, 0.505, draw)])
+    vectors = np.hstack([np.full((4000, 1), math.sqrt(0.8)), math.sqrt(0.2) * paired])
+    found = similar_vectors(spark.createDataFrame(table_of(vectors)), task_vectors=task_vectors)
+    right = len(set(rows_of(found)) & set(all_pairs(vectors)))
+    assert right >= 0.997 * len(vectors)
+
+
 def test_a_third_of_all_vectors_in_one_crowd_is_split_and_counted(spark, many_tasks):
     draw = np.random.default_rng(2)
     others = units(draw.normal(size=(1200, 32)))
