@@ -7,17 +7,22 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from phraseshelf.folders import as_uri
+from phraseshelf.folders import as_uri, locate
 from phraseshelf.functions.fields import BYTE_ORDER_MARK, quoted_if_needed
 from phraseshelf.operators.batches import Batches, map_partitions
+from phraseshelf.scratch import materialize
 from phraseshelf.versions import Versions
 
 # A file whose fields may hold line breaks cannot be split among tasks, so files are kept small.
 MAX_RECORDS_PER_FILE = 1_000_000
+_COPY_BYTES = 8 * 2**20
+# The bytes from `start` to `end` of the file `part` belong to `file_name`, in the order of `rank`.
+_PIECES = "file_name STRING, rank BIGINT, part STRING, start BIGINT, end BIGINT"
 
 # With these options, Spark's CSV reader returns every field exactly as it was exported.
 _DIALECT = {
@@ -68,25 +73,31 @@ def write_lines(lines: DataFrame, folder: str) -> DataFrame:
 def write_named_files(lines: DataFrame, folder: str) -> str:
     """Export each `line` to the file with its `file_name`, and return the folder that has them.
 
-    Spark's writers choose their own names, so the tasks write these files. One task streams all
-    lines of a file, under a hidden name until it is whole.
+    Spark's writers choose their own names, so the tasks write these files. The lines are sorted and
+    written in ranges, which spreads a large file over many tasks. Only the joining of its finished
+    bytes falls to one task, under a hidden name until the file is whole.
     """
     spark, versions = lines.sparkSession, Versions(lines.sparkSession, folder)
     location = versions.next()
-    address = as_uri(spark, location)
-
-    def write(batches: Batches) -> Batches:
-        file_system, root = FileSystem.from_uri(address)
-        file_system.create_dir(root)
-        for name, stretches in groupby(_file_stretches(batches), key=lambda stretch: stretch[0]):
-            unfinished = f"{root}/_{uuid4().hex}"
-            with file_system.open_output_stream(unfinished) as file:
-                file.writelines(content for _, content in stretches)
-            file_system.move(unfinished, f"{root}/{name}")
-            yield pa.record_batch({"file_name": [name]})
-
-    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line")
-    map_partitions(ordered, write, "file_name STRING").write.format("noop").save(mode="append")
+    parts = f"{location}/_parts-{uuid4().hex}"
+    address, parts_address = as_uri(spark, location), as_uri(spark, parts)
+    # Any other columns let a line that is repeated very often span several ranges.
+    ranged = lines.repartitionByRange("file_name", "line", F.xxhash64(*lines.columns))
+    ordered = ranged.select("file_name", "line").sortWithinPartitions("file_name", "line")
+    file_system, made_here = locate(spark, parts)
+    file_system.mkdirs(made_here)
+    try:
+        written = map_partitions(ordered, lambda rows: _write_part(rows, parts_address), _PIECES)
+        pieces = materialize(written)
+        # Left to itself, Spark would give these few rows to one task, whatever they stand for.
+        tasks = max(1, pieces.select("part").distinct().count())
+        by_file = pieces.repartition(tasks, "file_name").sortWithinPartitions("file_name", "rank")
+        joined = map_partitions(
+            by_file, lambda rows: _join_pieces(rows, parts_address, address), "file_name STRING"
+        )
+        joined.write.format("noop").save(mode="append")
+    finally:
+        file_system.delete(made_here, True)
     versions.finish(location)
     return location
 
@@ -99,6 +110,33 @@ def current_version(spark: SparkSession, folder: str) -> str:
     return location
 
 
+def _write_part(batches: Batches, address: str) -> Batches:
+    """Write a task's ordered lines to one new part, and list the piece of each file in it."""
+    file_system, root = FileSystem.from_uri(address)
+    part, rank = uuid4().hex, TaskContext.get().partitionId()
+    with file_system.open_output_stream(f"{root}/{part}") as file:
+        for name, stretches in groupby(_file_stretches(batches), key=lambda stretch: stretch[0]):
+            piece = {"file_name": name, "rank": rank, "part": part, "start": file.tell()}
+            file.writelines(content for _, content in stretches)
+            yield pa.RecordBatch.from_pylist([piece | {"end": file.tell()}])
+
+
+def _join_pieces(batches: Batches, parts_address: str, address: str) -> Batches:
+    """Copy the ordered pieces of each file into it, and list the finished files."""
+    file_system, root = FileSystem.from_uri(address)
+    _, parts = FileSystem.from_uri(parts_address)
+    listed = (piece for batch in batches for piece in batch.to_pylist())
+    for name, pieces in groupby(listed, key=lambda piece: piece["file_name"]):
+        unfinished = f"{root}/_{uuid4().hex}"
+        with file_system.open_output_stream(unfinished) as file:
+            for piece in pieces:
+                with file_system.open_input_file(f"{parts}/{piece['part']}") as part:
+                    for at in range(piece["start"], piece["end"], _COPY_BYTES):
+                        file.write(part.read_at(min(_COPY_BYTES, piece["end"] - at), at))
+        file_system.move(unfinished, f"{root}/{name}")
+        yield pa.record_batch({"file_name": [name]})
+
+
 def _file_stretches(batches: Batches) -> Iterator[tuple[str, bytes]]:
     """Each batch's runs of lines for one file, as that file's name and content."""
     for batch in batches:

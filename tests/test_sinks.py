@@ -143,3 +143,29 @@ def test_a_cluster_gets_no_local_temporary_folder(master):
     context = SimpleNamespace(master=master, applicationId="1", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+
+
+def test_a_large_named_file_is_written_by_many_tasks_and_joined_in_order(
+    spark, many_tasks, monkeypatch, tmp_path
+):
+    stretches = exports._file_stretches
+
+    def at_most_a_third(batches):
+        batches = list(batches)
+        if sum(map(len, batches)) > 3000:
+            raise RuntimeError("One task got too many lines.")
+        return stretches(batches)
+
+    monkeypatch.setattr(exports, "_file_stretches", at_most_a_third)
+    expected = {
+        "a.tsv": ["", "é"],
+        "large.tsv": [f"é {number}" for number in range(5000)] + ["again"] * 4000,
+        "z.tsv": ["last"],
+    }
+    named = [(name, line) for name, lines in expected.items() for line in lines]
+    rows = [(number, *row) for number, row in enumerate(named)]
+    table = spark.createDataFrame(rows, "number BIGINT, file_name STRING, line STRING")
+    folder = local(exports.write_named_files(table, str(tmp_path / "out")))
+    assert {path.name for path in folder.glob("[!.]*")} == {*expected, "_SUCCESS"}
+    for name, lines in expected.items():
+        assert (folder / name).read_bytes().decode().split("\n") == [*sorted(lines), ""]
