@@ -51,14 +51,14 @@ class ErrorRates:
 def find_secrets(documents: DataFrame, rates: ErrorRates = ErrorRates()) -> DataFrame:
     """Add `secrets`, the spans in the whole `text` with their `kind`, `start` and `end`.
 
-    "assign" is the value given to a name such as `password`, "access" an access key id, "hex" a
-    long hexadecimal run, and "random" a run that passed the tests and is not within one of those.
+    "assign" is a name such as `password` with its value, "access" an access key id, "hex" a long
+    hexadecimal run, and "random" a run that passed the tests and is not within one of those.
     Spans may overlap; they are ordered by start and then by kind.
 
     A null or empty text has no spans. Repeated rows get equal spans, and a repeated run is tested
     once. Other columns are kept unread, but `secrets` is replaced. No rows give no rows.
     """
-    return documents.withColumn("secrets", _secrets(documents, rates))
+    return documents.withColumn("secrets", _secrets(documents, rates, with_names=True))
 
 
 def redact_secrets(
@@ -66,9 +66,10 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace in `text` each stretch that `find_secrets` covers by `marker`.
 
-    Every row stays, and so do its other columns and any text without secrets, even a null one.
+    An assignment loses only its value, since the name is no secret. Every row stays, and so do its
+    other columns and any text without secrets, even a null one.
     """
-    secrets = _secrets(documents, rates)
+    secrets = _secrets(documents, rates, with_names=False)
     text = F.make_valid_utf8(F.col("text"))
     return documents.withColumn("text", let(secrets, lambda spans: replaced(text, spans, marker)))
 
@@ -99,7 +100,7 @@ def clearing_evidence(documents: DataFrame, rates: ErrorRates = ErrorRates()) ->
     return dict(steps.where("clears").groupBy("band").agg(F.min("evidence")).collect())
 
 
-def _secrets(documents: DataFrame, rates: ErrorRates) -> Column:
+def _secrets(documents: DataFrame, rates: ErrorRates, *, with_names: bool) -> Column:
     cutoffs = clearing_evidence(documents, rates)
     needed = F.array(*(F.lit(cutoffs.get(band)).cast("int") for band in range(32)))
 
@@ -107,12 +108,8 @@ def _secrets(documents: DataFrame, rates: ErrorRates) -> Column:
         return _evidence(run) < F.ifnull(needed[_band(run)], F.lit(2**31 - 1))
 
     def of_text(text: Column) -> Column:
-        assigned = F.transform(
-            matches(text, ASSIGNMENT),
-            lambda match: match.withField("text", F.regexp_extract(match.text, ASSIGNMENT, 2)),
-        )
         found = (
-            F.filter(assigned, lambda match: F.length(match.text) >= MIN_ASSIGNED_LENGTH),
+            _assignments(text, with_names),
             matches(text, ACCESS_KEY),
             matches(text, HEX_RUN),
             F.filter(_candidates(text), lambda match: is_random(match.text)),
@@ -123,6 +120,19 @@ def _secrets(documents: DataFrame, rates: ErrorRates) -> Column:
     return let(whole_text(), of_text)
 
 
+def _assignments(text: Column, with_names: bool) -> Column:
+    """The assignments of a long enough value: whole, or cut down to that value."""
+
+    def value(match: Column) -> Column:
+        return F.regexp_extract(match.text, ASSIGNMENT, 2)
+
+    found = matches(text, ASSIGNMENT)
+    whole = F.filter(found, lambda match: F.length(value(match)) >= MIN_ASSIGNED_LENGTH)
+    if with_names:
+        return whole
+    return F.transform(whole, lambda match: match.withField("text", value(match)))
+
+
 def _candidates(text: Column) -> Column:
     """The stretches of all long runs, each with its `text` and its `end` in the whole text."""
 
