@@ -43,6 +43,19 @@ def map_groups(
     return rows.groupBy(group).applyInArrow(lambda table: function(table), schema)
 
 
+def map_group_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    group: list[str],
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Like `map_groups`, for the rows that two tables have of each group; either may have none."""
+    send_code_with_tasks()
+    both = left.groupBy(group).cogroup(right.groupBy(group))
+    return both.applyInArrow(lambda first, second: function(first, second), schema)
+
+
 def to_matrix(lists: pa.ListArray) -> np.ndarray:
     """A column of equally long lists as a matrix with one row per list."""
     return lists.flatten().to_numpy().reshape(len(lists), -1)

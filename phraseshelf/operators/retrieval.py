@@ -4,21 +4,36 @@ The result is exact, yet the long lists of common words are not paired with ever
 them. An item that shares only one word with a query cannot beat that word's own best items. And an
 item whose shared words cannot add up to a score that enough others already have is out of the race
 (Turtle and Flood's MaxScore, 1995).
+
+A query of many common words still has many contenders. Those are scored in tiles, each a bounded
+share of the queries and of the items, so that only a tile's best pairs are ever written down.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phraseshelf.functions.numbers import NEGLIGIBLE
 from phraseshelf.functions.text import all_words, distinct_words
+from phraseshelf.operators.batches import map_group_pairs
 from phraseshelf.operators.joins import among, lookup_join
 from phraseshelf.operators.placement import spread
-from phraseshelf.operators.ranking import first_per_group, highest_first
+from phraseshelf.operators.ranking import RANKING_DECIMALS, first_per_group, highest_first
 from phraseshelf.scratch import materialize
 
 # BM25's saturation of repeated words, and how much it discounts long titles.
 BM25_K1 = 1.2
 BM25_B = 0.75
+# A query whose contenders times its words come to more than this is scored in tiles.
+MAX_JOINED_ROWS = 1000
+# A tile holds about this many weights and as many terms at most, and makes this many additions.
+TILE_ROWS = 1_000_000
+TILE_ADDITIONS = 200_000_000
 
 
 def best_items(terms: DataFrame, weights: DataFrame, count: int) -> DataFrame:
@@ -27,47 +42,134 @@ def best_items(terms: DataFrame, weights: DataFrame, count: int) -> DataFrame:
     `terms` has distinct rows of `query` and `word`, and `weights` a positive `weight` for each
     `word` and `item`.
     """
-    weights = materialize(weights)
+    weights = materialize(weights.select("word", "item", "weight"))
     by_weight = [highest_first("weight"), "item"]
-    leaders = materialize(first_per_group(weights, ["word"], by_weight, count))
-    last_leader = F.when(F.col("place") == count, F.col("weight")).otherwise(0)
-    bounds = leaders.groupBy("word").agg(F.max(last_leader).alias("assured"))
-    words = weights.groupBy("word").agg(F.count("*").alias("items"), F.max("weight").alias("most"))
-    known = materialize(lookup_join(terms, words.join(bounds, "word"), "word"))
-
-    query = Window.partitionBy("query")
-    commonest_first = query.orderBy(F.desc("items"), "word")
-    may_win = F.sum("most").over(commonest_first) >= F.max("assured").over(query) - NEGLIGIBLE
-    needed = may_win & (F.row_number().over(commonest_first) > 1) & (F.col("items") > count)
-    expanded = known.withColumn("needed", needed).where("needed")
-
-    def offered(asking: DataFrame, items: DataFrame) -> DataFrame:
-        pairs = lookup_join(asking.select("query", "word"), items.select("word", "item"), "word")
-        return pairs.drop("word")
-
-    candidates = offered(known, leaders).union(offered(expanded, weights))
-    asked = spread(candidates, "query").distinct().join(known.select("query", "word"), "query")
-    shared = lookup_join(asked, weights, ["word", "item"])
-    scores = spread(shared, "query").groupBy("query", "item").agg(F.sum("weight").alias("score"))
+    ahead = materialize(first_per_group(weights, ["word"], by_weight, count + 1))
+    leaders = ahead.where(F.col("place") <= count).drop("place")
+    known = materialize(_with_bounds(terms, weights, ahead, count))
+    joined = _scored_by_joins(known.where("NOT tiled"), leaders, weights)
+    scores = joined.unionByName(_scored_in_tiles(known.where("tiled"), weights, count))
     return first_per_group(scores, ["query"], [highest_first("score"), "item"], count)
 
 
 def search_titles(phrases: DataFrame, hits: DataFrame, count: int) -> DataFrame:
     """The `count` stored titles that are most relevant to each distinct `phrase`, by BM25."""
-    distinct = hits.select("title").dropna().distinct()
-    titles = materialize(distinct.withColumn("words", all_words(F.col("title"))))
+    # Numbers stand in for the texts, which would otherwise travel with each of their words. Those
+    # of the titles rise with them, and so break ties alike.
+    number = F.monotonically_increasing_id()
+    distinct = hits.select("title").dropna().distinct().orderBy("title")
+    titles = materialize(distinct.withColumns({"item": number, "words": all_words(F.col("title"))}))
     total, mean_length = titles.agg(F.count("*"), F.avg(F.array_size("words"))).first()
-    word = F.explode(distinct_words(F.col("phrase"))).alias("word")
-    terms = materialize(phrases.distinct().select(F.col("phrase").alias("query"), word))
+    queries = materialize(phrases.select("phrase").distinct().withColumn("query", number))
+    terms = queries.select("query", F.explode(distinct_words(F.col("phrase"))).alias("word"))
 
     length = F.array_size("words").alias("length")
-    uses = among(titles.select("title", length, F.explode("words").alias("word")), terms, "word")
-    postings = materialize(uses.groupBy("word", "title", "length").agg(F.count("*").alias("uses")))
+    uses = among(titles.select("item", length, F.explode("words").alias("word")), terms, "word")
+    postings = materialize(uses.groupBy("word", "item", "length").agg(F.count("*").alias("uses")))
     holders, uses = F.count("*"), F.col("uses")
     rarity = F.log1p((total - holders + 0.5) / (holders + 0.5)).alias("rarity")
     damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / (mean_length or 1))
     weight = F.col("rarity") * (BM25_K1 + 1) * uses / (uses + damping)
     weighed = lookup_join(postings, postings.groupBy("word").agg(rarity), "word")
-    weights = weighed.select("word", F.col("title").alias("item"), weight.alias("weight"))
-    best = best_items(terms, weights, count)
-    return best.selectExpr("query AS phrase", "place", "item AS title", "score")
+    best = best_items(terms, weighed.select("word", "item", weight.alias("weight")), count)
+    named = lookup_join(best.join(queries, "query"), titles.select("item", "title"), "item")
+    return named.select("phrase", "place", "title", "score")
+
+
+def _with_bounds(terms: DataFrame, weights: DataFrame, ahead: DataFrame, count: int) -> DataFrame:
+    """The terms that any item has, with what the first items of their words tell about the query.
+
+    `count` items reach its `assured` score. A word offers its leaders, or all its items if they are
+    `needed`. Any other item has at most `unseen` for that word, and `all_unseen` for all of them.
+    """
+
+    def weight_at(place: int) -> Column:
+        return F.max(F.when(F.col("place") == place, F.col("weight")).otherwise(0))
+
+    last, following = weight_at(count).alias("last"), weight_at(count + 1).alias("following")
+    sizes = weights.groupBy("word").agg(F.count("*").alias("items"))
+    words = sizes.join(ahead.groupBy("word").agg(last, following), "word")
+    query = Window.partitionBy("query")
+    known = lookup_join(terms, words, "word").withColumn("assured", F.max("last").over(query))
+
+    commonest_first = query.orderBy(F.desc("items"), "word")
+    so_far = commonest_first.rowsBetween(Window.unboundedPreceding, 0)
+    may_win = F.sum("following").over(so_far) >= F.col("assured") - NEGLIGIBLE
+    needed = may_win & (F.row_number().over(so_far) > 1) & (F.col("items") > count)
+    unseen = F.when(F.col("needed"), 0).otherwise(F.col("following"))
+    offers = F.when(F.col("needed"), F.col("items")).otherwise(F.least("items", F.lit(count)))
+    tiled = F.sum(offers).over(query) * F.count("*").over(query) > MAX_JOINED_ROWS
+    bounds = {"unseen": unseen, "all_unseen": F.sum(unseen).over(query), "tiled": tiled}
+    return known.withColumn("needed", needed).withColumns(bounds).drop("last", "following")
+
+
+def _scored_by_joins(known: DataFrame, leaders: DataFrame, weights: DataFrame) -> DataFrame:
+    """The `score` of each offered item that could reach the one that its query is assured of."""
+    from_leaders = lookup_join(known.where("NOT needed"), leaders, "word")
+    offered = from_leaders.unionByName(lookup_join(known.where("needed"), weights, "word"))
+    at_most = F.sum(F.col("weight") - F.col("unseen")) + F.max("all_unseen")
+    may_win = (at_most >= F.max("assured") - NEGLIGIBLE).alias("may_win")
+    contenders = spread(offered, "query").groupBy("query", "item").agg(may_win).where("may_win")
+    asked = contenders.join(known.select("query", "word"), "query")
+    shared = lookup_join(asked, weights, ["word", "item"])
+    return spread(shared, "query").groupBy("query", "item").agg(F.sum("weight").alias("score"))
+
+
+def _scored_in_tiles(known: DataFrame, weights: DataFrame, count: int) -> DataFrame:
+    """The `score` of the best items of each query in every share of the items."""
+    lists = materialize(among(weights, known, "word"))
+    terms, additions = known.agg(F.count("*"), F.ifnull(F.sum("items"), F.lit(0))).first()
+    item_shares = max(1, ceil(lists.count() / TILE_ROWS))
+    query_shares = max(1, ceil(terms / TILE_ROWS), ceil(additions / item_shares / TILE_ADDITIONS))
+    shares, tile = {"query": query_shares, "item": item_shares}, ["query_share", "item_share"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        one = F.pmod(F.hash(own), F.lit(shares[own]))
+        every = F.explode(F.sequence(F.lit(0), F.lit(shares[other] - 1)))
+        placed = rows.withColumn(f"{own}_share", one).withColumn(f"{other}_share", every)
+        return placed.repartition(query_shares * item_shares, *tile)
+
+    types = dict(known.dtypes + weights.dtypes)
+    return map_group_pairs(
+        dealt(known.select("query", "word", "assured"), "query", "item"),
+        dealt(lists, "item", "query"),
+        tile,
+        partial(_best_in_tile, count=count),
+        "query {query}, item {item}, score {weight}".format(**types),
+    )
+
+
+def _best_in_tile(terms: pa.Table, lists: pa.Table, count: int) -> pa.Table:
+    """Add up the lists of each query's words, and keep the `count` best items."""
+    words, items = pc.unique(lists["word"]).sort(), pc.unique(lists["item"]).sort()
+    terms = terms.filter(pc.is_in(terms["word"], words)).sort_by("word")
+    queries = pc.unique(terms["query"])
+    item_of, weight_of = pc.index_in(lists["item"], items).to_numpy(), lists["weight"].to_numpy()
+    entries = [(item_of[rows], weight_of[rows]) for rows in _rows_with(lists["word"], words)]
+    word_of, assured = pc.index_in(terms["word"], words).to_numpy(), terms["assured"].to_numpy()
+
+    totals, askers, winners, scores = np.zeros(len(items), weight_of.dtype), [], [], []
+    for query, rows in enumerate(_rows_with(terms["query"], queries)):
+        own = [entries[word] for word in word_of[rows]]
+        for holders, weights in own:
+            totals[holders] += weights
+        touched = np.concatenate([holders for holders, _ in own])
+        high = np.unique(touched[totals[touched] >= assured[rows[0]] - NEGLIGIBLE])
+        best = high[np.argsort(-totals[high].round(RANKING_DECIMALS), kind="stable")[:count]]
+        askers += [query] * len(best)
+        winners += best.tolist()
+        scores += totals[best].tolist()
+        totals[touched] = 0
+    return pa.table(
+        {
+            "query": queries.take(pa.array(askers, pa.int64())),
+            "item": items.take(pa.array(winners, pa.int64())),
+            "score": pa.array(scores, lists["weight"].type),
+        }
+    )
+
+
+def _rows_with(column: pa.ChunkedArray, values: pa.Array) -> list[np.ndarray]:
+    """For each of a column's distinct `values`, the numbers of the rows that have it."""
+    codes = pc.index_in(column, values).to_numpy()
+    return np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes)))[:-1]
