@@ -32,14 +32,15 @@ def predict_categories(hits: DataFrame) -> DataFrame:
     """
     counted = hits.where(F.col("title").isNotNull()).groupBy("title", "category").count()
     titles = counted.groupBy("title").agg(_leading_category(F.col("count")).alias("category"))
-    titles = materialize(titles.withColumn("data_set", _data_set("category", "unlabeled")))
+    titles = titles.withColumn("data_set", _data_set("category", "unlabeled"))
+    # A number stands in for the title, which would otherwise travel with each of its words.
+    titles = materialize(titles.withColumn("query", F.monotonically_increasing_id()))
     training = titles.where(F.col("data_set") == "train")
 
-    terms = _words(titles).select(F.col("title").alias("query"), "word")
-    best = best_items(terms, _votes(training), 1)
-    winners = best.selectExpr("query AS title", "item AS predicted")
+    best = best_items(_words(titles).select("query", "word"), _votes(training), 1)
+    winners = best.selectExpr("query", "item AS predicted")
     commonest = training.groupBy("category").count().agg(_leading_category(F.col("count"))).scalar()
-    voted = titles.join(winners, "title", "left")
+    voted = titles.join(winners, "query", "left").drop("query")
     return voted.withColumn("predicted", F.coalesce("predicted", commonest))
 
 
