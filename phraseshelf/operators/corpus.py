@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from phraseshelf.functions.dates import decade_of
 from phraseshelf.functions.text import shard_of
 from phraseshelf.operators.joins import is_small, lookup_join
+from phraseshelf.operators.placement import grouped_in_ranges
 from phraseshelf.operators.ranking import first_per_group
 from phraseshelf.scratch import materialize
 
@@ -129,7 +130,9 @@ def quality_by_shard(bigrams: DataFrame) -> DataFrame:
         "nonpositive_rows": (matches <= 0) | (volumes <= 0),
         "inverted_rows": volumes > matches,
     }
-    keys = bigrams.groupBy("shard", "phrase", "pub_year").agg(
+    keys = grouped_in_ranges(
+        bigrams,
+        ["shard", "phrase", "pub_year"],
         F.count("*").alias("row_count"),
         *(F.count_if(fault).alias(name) for name, fault in faults.items()),
         (_differs(matches) | _differs(volumes)).alias("conflicting"),

@@ -1,8 +1,16 @@
 """Control over where expensive work is done, and how often."""
 
+from collections.abc import Sequence
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Sorting or grouping this many narrow rows takes a task a few hundred megabytes.
+TASK_ROWS = 1_000_000
+# A sample with this many of a task's rows does not miss a key that would fill the task.
+_SAMPLED_PER_TASK = 100
+
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column like `withColumn`, but compute it once per row whatever follows.
@@ -19,3 +27,29 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     Spark merges partitions that are small in bytes, unless it was told how many to make.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def in_ranges(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Count the rows, and cut them by `key` into ranges of about TASK_ROWS at most.
+
+    Spark only ever merges its set number of partitions, so its own ranges grow with the table.
+    """
+    tasks, cores = rows.count() / TASK_ROWS, rows.sparkSession.sparkContext.defaultParallelism
+    # While cores would be idle, ranges of a tenth of that size are still worth a task.
+    return rows.repartitionByRange(max(1, ceil(tasks), min(cores, ceil(10 * tasks))), *key)
+
+
+def grouped_in_ranges(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by a `key` that few rows share, in tasks of bounded size. `rows` are read often.
+
+    Aggregating where the rows are read would save nothing, and hold all of them in memory. That is
+    left to the keys that would crowd a range; a sample finds those, and has no part in the result.
+    """
+    fingerprint = F.xxhash64(*key)
+    sampled = rows.sample(_SAMPLED_PER_TASK / TASK_ROWS, seed=0).groupBy(fingerprint).count()
+    hot = [row[0] for row in sampled.where(F.col("count") >= _SAMPLED_PER_TASK / 2).collect()]
+    if not hot:
+        return in_ranges(rows, key).groupBy(*key).agg(*aggregates)
+    is_hot = fingerprint.isin(hot)
+    others = in_ranges(rows.where(~is_hot), key).groupBy(*key).agg(*aggregates)
+    return others.union(rows.where(is_hot).groupBy(*key).agg(*aggregates))
