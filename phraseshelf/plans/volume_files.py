@@ -84,7 +84,9 @@ def export_search_files(
     sound = lines.join(set_aside, ["file_name", "page_id", "item_no"], "left_anti")
     folder = write_named_files(sound, output or new_folder(spark, "export"))
 
-    written = materialize(read_lines(spark, data_dir, "volume_lines", files=folder, numbered=False))
+    written = materialize(
+        read_lines(spark, data_dir, "volume_lines", files=folder, named=sound, numbered=False)
+    )
     if rejected := bad_lines(written, RATED).unionByName(bad_lines(written, DATED)).first():
         raise RuntimeError(f"A load would reject {rejected.file_name} ({rejected.reason}).")
     outcomes = set_aside.select("file_name", "reason")

@@ -1,7 +1,7 @@
 """Text exports. A rerun supersedes the earlier output with a new version folder."""
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from uuid import uuid4
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from phraseshelf.folders import as_uri, locate
 from phraseshelf.functions.fields import BYTE_ORDER_MARK, quoted_if_needed
-from phraseshelf.operators.batches import Batches, map_partitions
+from phraseshelf.operators.batches import BATCH_ROWS, Batches, map_partitions
 from phraseshelf.scratch import materialize
 from phraseshelf.versions import Versions
 
@@ -87,13 +87,17 @@ def write_named_files(lines: DataFrame, folder: str) -> str:
     file_system, made_here = locate(spark, parts)
     file_system.mkdirs(made_here)
     try:
-        written = map_partitions(ordered, lambda rows: _write_part(rows, parts_address), _PIECES)
+        written = map_partitions(
+            ordered, lambda rows: _batched(_write_part(rows, parts_address)), _PIECES
+        )
         pieces = materialize(written)
         # Left to itself, Spark would give these few rows to one task, whatever they stand for.
         tasks = max(1, pieces.select("part").distinct().count())
         by_file = pieces.repartition(tasks, "file_name").sortWithinPartitions("file_name", "rank")
         joined = map_partitions(
-            by_file, lambda rows: _join_pieces(rows, parts_address, address), "file_name STRING"
+            by_file,
+            lambda rows: _batched(_join_pieces(rows, parts_address, address)),
+            "file_name STRING",
         )
         joined.write.format("noop").save(mode="append")
     finally:
@@ -110,7 +114,13 @@ def current_version(spark: SparkSession, folder: str) -> str:
     return location
 
 
-def _write_part(batches: Batches, address: str) -> Batches:
+def _batched(rows: Iterator[dict]) -> Batches:
+    """Gather the rows, since handing over a batch costs more than writing a small file."""
+    while some := list(islice(rows, BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def _write_part(batches: Batches, address: str) -> Iterator[dict]:
     """Write a task's ordered lines to one new part, and list the piece of each file in it."""
     file_system, root = FileSystem.from_uri(address)
     part, rank = uuid4().hex, TaskContext.get().partitionId()
@@ -118,10 +128,10 @@ def _write_part(batches: Batches, address: str) -> Batches:
         for name, stretches in groupby(_file_stretches(batches), key=lambda stretch: stretch[0]):
             piece = {"file_name": name, "rank": rank, "part": part, "start": file.tell()}
             file.writelines(content for _, content in stretches)
-            yield pa.RecordBatch.from_pylist([piece | {"end": file.tell()}])
+            yield piece | {"end": file.tell()}
 
 
-def _join_pieces(batches: Batches, parts_address: str, address: str) -> Batches:
+def _join_pieces(batches: Batches, parts_address: str, address: str) -> Iterator[dict]:
     """Copy the ordered pieces of each file into it, and list the finished files."""
     file_system, root = FileSystem.from_uri(address)
     _, parts = FileSystem.from_uri(parts_address)
@@ -134,7 +144,7 @@ def _join_pieces(batches: Batches, parts_address: str, address: str) -> Batches:
                     for at in range(piece["start"], piece["end"], _COPY_BYTES):
                         file.write(part.read_at(min(_COPY_BYTES, piece["end"] - at), at))
         file_system.move(unfinished, f"{root}/{name}")
-        yield pa.record_batch({"file_name": [name]})
+        yield {"file_name": name}
 
 
 def _file_stretches(batches: Batches) -> Iterator[tuple[str, bytes]]:

@@ -10,6 +10,7 @@ from phraseshelf.folders import qualified
 from phraseshelf.functions.text import fits
 from phraseshelf.operators.joins import broadcast_if_small
 from phraseshelf.scratch import materialize
+from phraseshelf.sources.named_files import read_named_files
 from phraseshelf.sources.tables import SCHEMAS, read_table
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -24,6 +25,7 @@ def read_lines(
     *,
     files: str | None = None,
     among: DataFrame | None = None,
+    named: DataFrame | None = None,
     numbered: bool = True,
 ) -> DataFrame:
     """Read the lines of the files whose name fits `pattern`, in the declared schema of `table`.
@@ -32,28 +34,22 @@ def read_lines(
     the table is a subfolder there, as in `delivery_id=3/`. Otherwise they come from the table.
     `among` is a stored choice of the rows of `list_files`; other files are not opened. Numbering
     the lines of raw files costs a pass, which `numbered=False` saves.
+
+    A caller that knows each `file_name` of a flat folder of plain files gives them as `named`,
+    instead of `among`. The folder is then never listed, however many files it has.
     """
     if files is None:
         lines = read_table(spark, data_dir, table).where(fits(F.col("file_name"), pattern))
         if among is not None:
             lines = lines.join(broadcast_if_small(among, "file_name"), among.columns, "left_semi")
         return lines if numbered else lines.drop("line_no")
-    wanted = F.lit(True)
-    if among is not None:
-        # Spark holds the list of all files here anyway, and applies this condition to that list.
-        wanted = F.col("_metadata.file_path").isin([row.path for row in among.collect()])
     schema = StructType.fromDDL(SCHEMAS[table])
-    stored = StructType([field for field in schema if field.name not in ("file_name", "line_no")])
-    reader = spark.read.schema(stored).options(lineSep="\n", pathGlobFilter=pattern)
-    text = _read_flat(spark, reader, files) if stored.names == ["line"] else reader.text(files)
-    lines = text.where(wanted).withColumns(
-        {
-            "file_name": _file_name(),
-            "line": _without_carriage_return(F.col("line")),
-            "_path": F.col("_metadata.file_path"),
-            "_block_start": F.col("_metadata.file_block_start"),
-        }
-    )
+    if named is None:
+        text = _read_listed(spark, schema, files, pattern, among)
+    else:
+        text = read_named_files(named.where(fits(F.col("file_name"), pattern)), files)
+        text = text.withColumns({"_path": F.col("file_name"), "_block_start": F.col("start")})
+    lines = text.withColumn("line", _without_carriage_return(F.col("line")))
     if numbered:
         return _with_line_numbers(lines).select(schema.names)
     return lines.select([name for name in schema.names if name != "line_no"])
@@ -75,6 +71,25 @@ def list_files(spark: SparkSession, data_dir: str, table: str, files: str | None
     return found.select(*names, _file_name().alias("file_name"), path)
 
 
+def _read_listed(
+    spark: SparkSession, schema: StructType, folder: str, pattern: str, among: DataFrame | None
+) -> DataFrame:
+    wanted = F.lit(True)
+    if among is not None:
+        # Spark holds the list of all files here anyway, and applies this condition to that list.
+        wanted = F.col("_metadata.file_path").isin([row.path for row in among.collect()])
+    stored = StructType([field for field in schema if field.name not in ("file_name", "line_no")])
+    reader = spark.read.schema(stored).options(lineSep="\n", pathGlobFilter=pattern)
+    text = _read_flat(spark, reader, folder) if stored.names == ["line"] else reader.text(folder)
+    return text.where(wanted).withColumns(
+        {
+            "file_name": _file_name(),
+            "_path": F.col("_metadata.file_path"),
+            "_block_start": F.col("_metadata.file_block_start"),
+        }
+    )
+
+
 def _read_flat(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFrame:
     """Read the files that lie directly in the folder.
 
