@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from phraseshelf.functions.text import shard_of
 from phraseshelf.operators.corpus import COLUMNS, count_sums, for_phrases
 from phraseshelf.operators.joins import lookup_join
+from phraseshelf.operators.placement import in_ranges
 from phraseshelf.operators.series import with_years, year_blocks, yearly_counts
 from phraseshelf.scratch import materialize
 
@@ -36,7 +37,7 @@ def with_shard(rows: DataFrame) -> DataFrame:
 
 def as_stored(bigrams: DataFrame) -> DataFrame:
     """An older table in the form and order of `latest_per_year`; all its rows are `original`."""
-    blocks = with_shard(year_blocks(bigrams)).repartitionByRange("shard", "phrase", "block")
+    blocks = with_shard(year_blocks(bigrams, ranged=True))
     origin = ["bigint(NULL) AS delivery_id", "string(NULL) AS file_name"]
     years = with_years(blocks).selectExpr("shard", *KEY, *origin, *_COUNTS, "true AS original")
     return years.sortWithinPartitions("shard", *KEY)
@@ -55,7 +56,7 @@ def latest_per_year(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """
     key = [*partition_by, *KEY]
     last = F.max(F.struct("delivery_id", "file_name", *_COUNTS)).alias("last")
-    paired = rows.repartitionByRange(*key).groupBy(key)
+    paired = in_ranges(rows, key).groupBy(key)
     merged = paired.agg(last, F.bool_or("original").alias("original"))
     return merged.select(*key, "last.*", "original").sortWithinPartitions(key)
 

@@ -12,21 +12,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phraseshelf.operators import corpus
-from phraseshelf.operators.placement import spread
+from phraseshelf.operators.placement import grouped_in_ranges, spread
 
 # Wider blocks make fewer rows to shuffle, but more sums to update for each stored row.
 BLOCK_YEARS = 16
 
 
-def year_blocks(bigrams: DataFrame, *, zeros: bool = False) -> DataFrame:
+def year_blocks(bigrams: DataFrame, *, zeros: bool = False, ranged: bool = False) -> DataFrame:
     """One row per phrase and `block`, which is named by its first year.
 
     `matches` and `volumes` list the yearly sums, which add up to `all_matches` and `all_volumes`.
     With `zeros`, the rows must all be readable, and those without matches count as years too.
+    With `ranged`, a task gets a range of phrases that a bounded number of stored rows fall into.
     """
     counted = bigrams if zeros else corpus.usable(bigrams)
     placed = counted.withColumn("place", place_in_block(F.col("pub_year")))
-    return placed.groupBy("phrase", (F.col("pub_year") - F.col("place")).alias("block")).agg(
+    rows, key = placed.withColumn("block", F.col("pub_year") - F.col("place")), ["phrase", "block"]
+    sums = (
         _sum_per_place("match_count").alias("matches"),
         _sum_per_place("volume_count").alias("volumes"),
         F.sum("match_count").alias("all_matches"),
@@ -34,6 +36,7 @@ def year_blocks(bigrams: DataFrame, *, zeros: bool = False) -> DataFrame:
         F.min("pub_year").alias("first_year"),
         F.max("pub_year").alias("last_year"),
     )
+    return grouped_in_ranges(rows, key, *sums) if ranged else rows.groupBy(key).agg(*sums)
 
 
 def with_years(blocks: DataFrame) -> DataFrame:

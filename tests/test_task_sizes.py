@@ -24,3 +24,12 @@ def test_the_audit_bounds_the_rows_of_a_task(spark, tables, bigrams):
     with usage(spark) as used:
         assert_matches_sql(job(spark, data_dir), job, data_dir)
     assert used.most_rows < 2 * TASK_ROWS
+
+
+def test_the_merge_bounds_the_rows_of_a_task(spark, tables, bigrams):
+    name = "corpus-eng-all-2gram-20120701-ab.gz"
+    lines = [(1, name, 1, "ab 3\t1901\t8\t2"), (1, name, 2, "ab 9\t2001\t5\t1")]
+    job, data_dir = deliveries.upsert_bigram_deliveries, tables(bigrams=bigrams, bigram_lines=lines)
+    with usage(spark) as used:
+        assert_matches_sql(job(spark, data_dir), job, data_dir)
+    assert used.most_rows < 2 * TASK_ROWS
