case_insensitive_series: shuffle rival spellings as whole blocks

Symptom: Pooling spellings wrote 132 MB of shuffle and read 187 MB for 27 MB of input.
Evidence: Phrases with several spellings were shuffled as 2.0 million single years (73 MB), and both branches read the 55 MB of year blocks; once the list of such phrases outgrows a broadcast, its join shuffles all blocks again.
Fix: Look up rivals once per phrase, mark their blocks while these are summed, keep the marked blocks for both branches, and shuffle only the rivals again, as blocks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 667 -> 714 s, shuffle 1.66 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 1.01 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 440 -> 201 MB; at 6 GB of input CPU 2443 -> 2173 s, shuffle 10.17 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 6.17 GB, longest task 16 -> 27 s, peak JVM execution memory of a task 604 -> 235 MB; with hot keys, at 1 GB of input CPU 684 -> 766 s, shuffle 1.65 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.98 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 440 -> 201 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from phraseshelf.functions.text import fits, is_tagged
 from phraseshelf.operators import corpus, series
 from phraseshelf.operators.joins import lookup_join
+from phraseshelf.operators.placement import spread
 from phraseshelf.operators.ranking import first_rows
 from phraseshelf.operators.series import BLOCK_YEARS
 from phraseshelf.scratch import materialize
@@ -25,21 +26,22 @@ def with_yearly_change(bigrams: DataFrame) -> DataFrame:
 def pooled_spellings(bigrams: DataFrame) -> DataFrame:
     """Yearly counts of the untagged phrases in lower case, with each year's leading spelling.
 
-    Most phrases have one spelling, and are spared the shuffle of their single years.
+    Only phrases with several spellings are shuffled a second time, and those as whole blocks.
     """
-    folded = F.lower("phrase").alias("folded_phrase")
-    varied = bigrams.select("phrase").distinct().groupBy(folded).count()
-    blocks = series.year_blocks(bigrams.where(~is_tagged(F.col("phrase")))).select("*", folded)
-    marked = lookup_join(blocks, materialize(varied.where("count > 1")), "folded_phrase", "left")
-    years, alone = series.with_years(marked), F.isnull("count")
-    key = ["folded_phrase", "pub_year"]
-    rivals = years.where(~alone).groupBy(key)
-    pooled = rivals.agg(
+    untagged = bigrams.where(~is_tagged(F.col("phrase")))
+    marked = series.year_blocks(untagged, marks=_rival_marks(bigrams))
+    blocks = _with_folded(materialize(marked.select("phrase", "block", "matches", "has_rivals")))
+    alone, together = F.isnull("has_rivals"), ["folded_phrase", "block"]
+    rivals = series.with_years(spread(blocks.where(~alone), *together))
+    pooled = rivals.groupBy(*together, "pub_year").agg(
         F.sum("match_count").alias("match_count"),
         F.count("*").alias("spellings"),
         F.min_by("phrase", F.struct(-F.col("match_count"), "phrase")).alias("top_spelling"),
     )
-    return pooled.union(years.where(alone).select(*key, "match_count", F.lit(1), "phrase"))
+    others = series.with_years(blocks.where(alone))
+    return pooled.drop("block").union(
+        others.select("folded_phrase", "pub_year", "match_count", F.lit(1), "phrase")
+    )
 
 
 def leading_matches(bigrams: DataFrame, pattern: str, count: int) -> DataFrame:
@@ -86,6 +88,24 @@ def smoothed_frequency(bigrams: DataFrame, radius: int) -> DataFrame:
     )
 
 
+def _with_folded(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("folded_phrase", F.lower("phrase"))
+
+
+def _rival_marks(bigrams: DataFrame) -> DataFrame:
+    """`has_rivals` for each block, from first to last, of the phrases with another spelling."""
+    block = series.block_of(F.col("pub_year"))
+    spans = bigrams.groupBy("phrase").agg(F.min(block).alias("first"), F.max(block).alias("last"))
+    spellings = _with_folded(materialize(spans))
+    varied = materialize(spellings.groupBy("folded_phrase").count().where("count > 1"))
+    rivals = lookup_join(spellings, varied, "folded_phrase").select(spans.columns)
+    # However large the corpus is, this has one row per block of the calendar at most.
+    calendar = F.broadcast(bigrams.select(block.alias("block")).distinct())
+    within = F.col("block").between(F.col("first"), F.col("last"))
+    marks = spread(rivals, "phrase").join(calendar, within)
+    return marks.select("phrase", "block", F.lit(True).alias("has_rivals"))
+
+
 def _calendar(bigrams: DataFrame, radius: int) -> Column:
     """An array of the corpus's blocks, each with its `years`.
 

@@ -18,33 +18,43 @@ from phraseshelf.operators.placement import grouped_in_ranges, spread
 BLOCK_YEARS = 16
 
 
-def year_blocks(bigrams: DataFrame, *, zeros: bool = False, ranged: bool = False) -> DataFrame:
+def year_blocks(
+    bigrams: DataFrame, *, zeros: bool = False, ranged: bool = False, marks: DataFrame | None = None
+) -> DataFrame:
     """One row per phrase and `block`, which is named by its first year.
 
     `matches` and `volumes` list the yearly sums, which add up to `all_matches` and `all_volumes`.
     With `zeros`, the rows must all be readable, and those without matches count as years too.
     With `ranged`, a task gets a range of phrases that a bounded number of stored rows fall into.
+
+    `marks` has one row at most per phrase and block, whose other columns that block gets; a marked
+    block that has no rows comes out without years. Marks travel in the shuffle that sums the
+    blocks, where a join would have to sort the blocks or hold all marks in memory.
     """
     counted = bigrams if zeros else corpus.usable(bigrams)
     placed = counted.withColumn("place", place_in_block(F.col("pub_year")))
     rows, key = placed.withColumn("block", F.col("pub_year") - F.col("place")), ["phrase", "block"]
-    sums = (
+    sums = [
         _sum_per_place("match_count").alias("matches"),
         _sum_per_place("volume_count").alias("volumes"),
         F.sum("match_count").alias("all_matches"),
         F.sum("volume_count").alias("all_volumes"),
         F.min("pub_year").alias("first_year"),
         F.max("pub_year").alias("last_year"),
-    )
+    ]
+    if marks is not None:
+        rows = rows.unionByName(marks, allowMissingColumns=True)
+        sums += [F.max(name).alias(name) for name in marks.columns if name not in key]
     return grouped_in_ranges(rows, key, *sums) if ranged else rows.groupBy(key).agg(*sums)
 
 
 def with_years(blocks: DataFrame) -> DataFrame:
     """Repeat each block for every `pub_year` that has counts, which are at its `place` in it."""
     years = blocks.select("*", F.posexplode("matches").alias("place", "match_count"))
-    return years.where(F.col("match_count") > 0).withColumns(
-        {"pub_year": F.col("block") + F.col("place"), "volume_count": F.get("volumes", "place")}
-    )
+    added = {"pub_year": F.col("block") + F.col("place")}
+    if "volumes" in blocks.columns:
+        added["volume_count"] = F.get("volumes", "place")
+    return years.where(F.col("match_count") > 0).withColumns(added)
 
 
 def yearly_counts(bigrams: DataFrame) -> DataFrame:
@@ -93,6 +103,11 @@ def place_in_block(year: Column) -> Column:
     return F.pmod(year, F.lit(BLOCK_YEARS))
 
 
+def block_of(year: Column) -> Column:
+    """The block that holds `year`."""
+    return year - place_in_block(year)
+
+
 def _sum_per_place(count: str) -> Column:
     sums = (f"sum(if(place = {place}, {count}, 0))" for place in range(BLOCK_YEARS))
     return F.expr(f"array({', '.join(sums)})")
