phrase_year_series: shuffle the blocks of years once

Symptom: The yearly series wrote and read 208 MB of shuffle for 27 MB of input.
Evidence: After the shuffle that sums the blocks (98 MB), a window by phrase moved all of them again (110 MB), only to learn the year before each block and the phrase's first year.
Fix: Let both values travel in the first shuffle: a block's last year also counts towards the next block, and a second scan finds each phrase's first year; the window and its sort are gone, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 536 -> 601 s, shuffle 2.20 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.60 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1993 -> 1943 s, shuffle 13.26 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 3.60 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 552 -> 522 s, shuffle 2.23 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.59 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -17,9 +17,9 @@ from phraseshelf.scratch import materialize
 def with_yearly_change(bigrams: DataFrame) -> DataFrame:
     """Yearly counts with `match_change` from the calendar year before; null in the first year."""
     change = F.col("match_count") - series.count_before(1)
-    return series.with_years(series.with_past(series.year_blocks(bigrams))).select(
-        *corpus.COLUMNS,
-        F.when(F.col("pub_year") > F.col("first_year"), change).alias("match_change"),
+    is_first = F.col("pub_year").eqNullSafe(F.col("first_year"))
+    return series.with_years(series.with_past(series.linked_blocks(bigrams))).select(
+        *corpus.COLUMNS, F.when(~is_first, change).alias("match_change")
     )
 
 

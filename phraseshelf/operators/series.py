@@ -19,13 +19,19 @@ BLOCK_YEARS = 16
 
 
 def year_blocks(
-    bigrams: DataFrame, *, zeros: bool = False, ranged: bool = False, marks: DataFrame | None = None
+    bigrams: DataFrame,
+    *,
+    zeros: bool = False,
+    ranged: bool = False,
+    overlap: bool = False,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """One row per phrase and `block`, which is named by its first year.
 
     `matches` and `volumes` list the yearly sums, which add up to `all_matches` and `all_volumes`.
     With `zeros`, the rows must all be readable, and those without matches count as years too.
     With `ranged`, a task gets a range of phrases that a bounded number of stored rows fall into.
+    With `overlap`, `before` has the matches of the year before the block, which may have no years.
 
     `marks` has one row at most per phrase and block, whose other columns that block gets; a marked
     block that has no rows comes out without years. Marks travel in the shuffle that sums the
@@ -42,6 +48,9 @@ def year_blocks(
         F.min("pub_year").alias("first_year"),
         F.max("pub_year").alias("last_year"),
     ]
+    if overlap:
+        rows = _with_overlap(rows)
+        sums.append(F.sum(F.coalesce("before", F.lit(0))).alias("before"))
     if marks is not None:
         rows = rows.unionByName(marks, allowMissingColumns=True)
         sums += [F.max(name).alias(name) for name in marks.columns if name not in key]
@@ -62,18 +71,32 @@ def yearly_counts(bigrams: DataFrame) -> DataFrame:
     return with_years(year_blocks(bigrams)).select(*corpus.COLUMNS)
 
 
+def linked_blocks(bigrams: DataFrame) -> DataFrame:
+    """`year_blocks` that overlap by a year; a phrase's first has its first year as `debut`."""
+    debuts = corpus.usable(bigrams).groupBy("phrase").agg(F.min("pub_year").alias("debut"))
+    marks = spread(debuts.withColumn("block", block_of(F.col("debut"))), "phrase", "block")
+    return year_blocks(bigrams, overlap=True, marks=marks)
+
+
 def with_past(blocks: DataFrame) -> DataFrame:
-    """Give each block the `first_year` of its phrase, and what `count_before` needs."""
-    in_order = Window.partitionBy("phrase").orderBy("block")
-    follows = F.lag("block").over(in_order) + BLOCK_YEARS == F.col("block")
-    before = F.when(follows, F.lag("matches").over(in_order)).otherwise(_empty_block())
-    first_year = F.min("first_year").over(in_order)
+    """Give each block the `first_year` of its phrase, and what `count_before` needs.
+
+    This shuffles the blocks again, unless they are `linked_blocks`. Those look only one year back,
+    and their `first_year` is null after the block that holds it.
+    """
+    if "debut" in blocks.columns:
+        before, first_year = F.array("before"), F.col("debut")
+    else:
+        in_order = Window.partitionBy("phrase").orderBy("block")
+        follows = F.lag("block").over(in_order) + BLOCK_YEARS == F.col("block")
+        before = F.when(follows, F.lag("matches").over(in_order)).otherwise(_empty_block())
+        first_year = F.min("first_year").over(in_order)
     return blocks.withColumns({"past": F.concat(before, "matches"), "first_year": first_year})
 
 
 def count_before(years: int) -> Column:
     """In `with_years` of `with_past`, the count that many years back, BLOCK_YEARS at most."""
-    return F.expr(f"get(past, place + {BLOCK_YEARS - years})")
+    return F.element_at("past", F.col("place") - BLOCK_YEARS - years)
 
 
 def phrase_series(bigrams: DataFrame, *, zeros: bool = False) -> DataFrame:
@@ -108,6 +131,20 @@ def block_of(year: Column) -> Column:
     return year - place_in_block(year)
 
 
+def _with_overlap(rows: DataFrame) -> DataFrame:
+    """Copy the rows of a block's last year to the next block, with only their matches, `before`."""
+    is_last, is_copy = F.col("place") == BLOCK_YEARS - 1, F.col("is_copy")
+    copies = F.when(is_last, F.lit([False, True])).otherwise(F.lit([False]))
+    next_block = F.try_add("block", F.lit(BLOCK_YEARS))
+    own = ("place", "pub_year", "match_count", "volume_count")
+    return rows.withColumn("is_copy", F.explode(copies)).select(
+        "phrase",
+        F.when(is_copy, next_block).otherwise(F.col("block")).alias("block"),
+        F.when(is_copy, F.col("match_count")).alias("before"),
+        *(F.when(~is_copy, F.col(name)).alias(name) for name in own),
+    )
+
+
 def _sum_per_place(count: str) -> Column:
     sums = (f"sum(if(place = {place}, {count}, 0))" for place in range(BLOCK_YEARS))
     return F.expr(f"array({', '.join(sums)})")

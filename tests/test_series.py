@@ -78,3 +78,28 @@ def test_spellings_are_pooled_despite_repeats_nulls_and_odd_years(spark, scatter
         ("only one", 1950, 8, 1, "Only One"),
         ("é d", 1950, 7, 2, "É d"),
     ]
+
+
+def test_yearly_changes_shuffle_each_block_once(spark, long_series):
+    assert shuffled_rows(spark, corpus.phrase_year_series, long_series) < 1.5 * BLOCKS
+
+
+def test_yearly_changes_cross_blocks_despite_repeats_nulls_and_odd_years(spark, scattered):
+    rows = [
+        *[bigram("a b", 1983, HIGHEST)] * 2,
+        *[bigram("a b", year, 3) for year in (1984, 1999, 2016)],
+        bigram("a b", 2015, 7, None),
+        bigram("A b", 1984, 5),
+        *[bigram("", year, 2) for year in (LOWEST, -1, 0, HIGHEST)],
+    ]
+    assert rows_of(corpus.phrase_year_series(spark, scattered(rows))) == [
+        ("", LOWEST, 2, 1, None),
+        ("", -1, 2, 1, 2),
+        ("", 0, 2, 1, 0),
+        ("", HIGHEST, 2, 1, 2),
+        ("A b", 1984, 5, 1, None),
+        ("a b", 1983, 2 * HIGHEST, 2, None),
+        ("a b", 1984, 3, 1, 3 - 2 * HIGHEST),
+        ("a b", 1999, 3, 1, 3),
+        ("a b", 2016, 3, 1, 3),
+    ]
