phrase_totals: shuffle again only the blocks that repeat a year

Symptom: The totals per phrase wrote and read 118 MB of shuffle for 27 MB of input.
Evidence: Every block of years carried its own totals and span (72 MB), and as a phrase's blocks land in different tasks, 736,000 partial totals (39 MB) were shuffled again for 123,000 phrases.
Fix: Total each phrase where its rows are read, and use the blocks only to correct the year count and the peak where a year is repeated; no broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 409 -> 409 s, shuffle 1.26 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.63 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 369 -> 269 MB; at 6 GB of input CPU 1077 -> 1111 s, shuffle 8.34 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 3.79 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 269 MB; with hot keys, at 1 GB of input CPU 417 -> 423 s, shuffle 1.25 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.63 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 369 -> 269 MB.

@@ -13,20 +13,21 @@ COMPARED_YEARS = 10
 
 
 def ranked_totals(bigrams: DataFrame) -> DataFrame:
-    """Per phrase: its counts, its span of years, its peak, and its rank, which ties share."""
-    peak = F.array_max("matches")
-    peak_year = (F.col("block") + F.array_position("matches", peak) - 1).cast("int")
-    blocks = series.year_blocks(bigrams).withColumns({"peak": peak, "peak_year": peak_year})
-    # Higher peaks win, then earlier years. As a struct, this order would make Spark sort the rows.
-    height = F.col("peak").cast("decimal(20)") * 2**32 - F.col("peak_year")
+    """Per phrase: its counts, its span of years, its peak, and its rank, which ties share.
+
+    The stored rows are totalled where they are read, each as a year of its own. Only the blocks
+    that repeat a year are shuffled a second time, to correct that.
+    """
+    rows = corpus.usable(bigrams)
+    stored = rows.withColumns({"years": F.lit(1), "peak": F.col("match_count")})
+    corrected = stored.unionByName(_repeat_corrections(rows), allowMissingColumns=True)
     totals = materialize(
-        blocks.groupBy("phrase").agg(
-            F.sum("all_matches").alias("match_count"),
-            F.sum("all_volumes").alias("volume_count"),
-            F.sum(F.array_size(F.array_remove("matches", 0))).alias("year_count"),
-            F.min("first_year").alias("first_year"),
-            F.max("last_year").alias("last_year"),
-            F.max_by("peak_year", height).alias("peak_year"),
+        corrected.groupBy("phrase").agg(
+            *corpus.count_sums(),
+            F.sum("years").alias("year_count"),
+            F.min("pub_year").alias("first_year"),
+            F.max("pub_year").alias("last_year"),
+            _peak_year().alias("peak_year"),
             F.max("peak").alias("peak_count"),
         )
     )
@@ -122,6 +123,36 @@ def most_correlated(bigrams: DataFrame, phrase: str, count: int) -> DataFrame:
     return first_rows(correlated, [highest_first("correlation"), "phrase"], count)
 
 
+def _repeat_corrections(rows: DataFrame) -> DataFrame:
+    """Per block that repeats a year: the `years` to take off, its `peak` and that one's `pub_year`.
+
+    Matches are positive, so no single row of a repeated year reaches that peak.
+    """
+    # With one volume for each row, `all_volumes` counts a block's rows.
+    blocks = series.year_blocks(rows.withColumn("volume_count", F.lit(1)))
+    years = F.array_size(F.array_remove("matches", 0)) - F.col("all_volumes")
+    peak = F.array_max("matches")
+    peak_year = (F.col("block") + F.array_position("matches", peak) - 1).cast("int")
+    return blocks.where(years < 0).select(
+        "phrase", years.alias("years"), peak.alias("peak"), peak_year.alias("pub_year")
+    )
+
+
+def _peak_year() -> Column:
+    """The aggregate that picks the `pub_year` of the highest `peak`, and of several the earliest.
+
+    As a struct, this order would make Spark sort the rows. Decimals are slow, so they are left to
+    the peaks that are too high for a long.
+    """
+
+    def best(among: Column, kind: str) -> Column:
+        height = F.col("peak").cast(kind) * 2**32 - F.col("pub_year")
+        return F.max_by("pub_year", F.when(among, height))
+
+    is_huge = F.col("peak") >= 2**31
+    return F.coalesce(best(is_huge, "decimal(20)"), best(~is_huge, "long"))
+
+
 def _last_two_spans(bigrams: DataFrame, years: int) -> DataFrame:
     """Per phrase, its matches in the corpus's last `years` (`recent`) and as many `earlier`."""
     border = corpus.latest_year(bigrams) - years

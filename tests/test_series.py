@@ -3,6 +3,7 @@
 import pytest
 
 from phraseshelf.operators.series import BLOCK_YEARS
+from phraseshelf.operators.trends import ranked_totals
 from phraseshelf.plans import corpus
 from tests.compare import assert_matches_sql, rows_of
 from tests.inputs import bigram
@@ -103,3 +104,36 @@ def test_yearly_changes_cross_blocks_despite_repeats_nulls_and_odd_years(spark,
         ("a b", 1999, 3, 1, 3),
         ("a b", 2016, 3, 1, 3),
     ]
+
+
+def test_totals_shuffle_a_block_without_repeats_once(spark, long_series):
+    assert shuffled_rows(spark, corpus.phrase_totals, long_series) < 1.3 * BLOCKS
+
+
+def test_totals_add_up_repeated_years_despite_nulls_and_odd_years(spark, scattered):
+    rows = [
+        *[bigram("a b", 1990, 3)] * 2,
+        *[bigram("a b", year, 5) for year in (1950, 1991)],
+        *[bigram("early repeat", 1950, 3)] * 2,
+        bigram("early repeat", 1990, 6),
+        *[bigram("late repeat", 1990, 3)] * 2,
+        bigram("late repeat", 1950, 6),
+        *[bigram("", year, HIGHEST, -1) for year in (LOWEST, HIGHEST)],
+        *[bigram("huge", year, HIGHEST) for year in (LOWEST, HIGHEST, HIGHEST)],
+    ]
+    assert rows_of(corpus.phrase_totals(spark, scattered(rows))) == [
+        ("", 2 * HIGHEST, -2, 2, LOWEST, HIGHEST, LOWEST, HIGHEST, 2),
+        ("a b", 16, 4, 3, 1950, 1991, 1990, 6, 3),
+        ("early repeat", 12, 3, 2, 1950, 1990, 1950, 6, 4),
+        ("huge", 3 * HIGHEST, 3, 2, LOWEST, HIGHEST, HIGHEST, 2 * HIGHEST, 1),
+        ("late repeat", 12, 3, 2, 1950, 1990, 1950, 6, 4),
+    ]
+
+
+def test_the_peak_is_exact_in_a_table_of_widened_counts(spark):
+    counts = {1900: 7, 1950: 2**60, 1970: 2**60 + 1, 1990: 2**60 + 1}
+    bigrams = spark.createDataFrame(
+        [("a b", year, count, 1) for year, count in counts.items()],
+        "phrase STRING, pub_year INT, match_count BIGINT, volume_count BIGINT",
+    )
+    assert rows_of(ranked_totals(bigrams).select("peak_year", "peak_count")) == [(1970, 2**60 + 1)]
